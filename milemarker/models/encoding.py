@@ -20,7 +20,7 @@ from milemarker.operators.ranking import medians
 UNKNOWN = "unknown"
 
 # Every level is a weight in a dense model; more than this means an id was taken for a category.
-MAX_LEVELS = 10_000
+MAX_LEVELS = 5_000
 
 
 @dataclass(frozen=True)

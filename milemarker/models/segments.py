@@ -1,5 +1,6 @@
 """Behaviour segments for tiered campaigns."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -24,6 +25,7 @@ SEGMENTS = 4
 SEEDS = (1, 2, 3)
 MAX_ITERATIONS = 200
 CENTRE_TOLERANCE = 1e-3
+POINTS_PER_TASK = 200_000
 
 Point = Sequence[float]
 
@@ -34,13 +36,16 @@ def owner_segments(user_features: DataFrame, segments: int = SEGMENTS) -> DataFr
     Columns are standardised first, and a missing value counts as average.
     """
     points = materialize(_standardised(user_features))
-    if points.isEmpty():
+    different = points.select(*BEHAVIOUR).distinct().take(segments + 1)
+    if not different:
         return points.select("user_id", *_assignment(F.lit(0), F.lit(0.0)))
 
-    centres = _best_centres(points, segments)
+    centres = different if len(different) <= segments else _best_centres(points, segments)
     clusters = _describe_clusters(points, centres)
-    # With very few different points k-means can leave a cluster empty; an outlier then founds it.
-    while len(clusters) < segments and any(cluster.spread_out for cluster in clusters):
+    # K-means can leave a cluster empty; the worst-placed point then founds it anew.
+    for _ in range(MAX_ITERATIONS):
+        if len(clusters) == min(segments, len(different)):
+            break
         centres = [cluster.centre for cluster in clusters]
         centres.append(_farthest_point(points, centres))
         clusters = _describe_clusters(points, centres)
@@ -76,13 +81,14 @@ def _standardised(user_features: DataFrame) -> DataFrame:
 
 def _best_centres(points: DataFrame, segments: int) -> list[Point]:
     # The random start is drawn partition by partition, so the layout is fixed to make it repeat.
-    slices = points.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    laid_out = points.repartition(int(slices), "user_id").sortWithinPartitions("user_id")
+    slices = math.ceil(points.count() / POINTS_PER_TASK)
+    laid_out = points.repartition(slices, "user_id").sortWithinPartitions("user_id")
     vectors = materialize(laid_out.select(array_to_vector(F.array(*BEHAVIOUR)).alias("features")))
 
     def attempt(seed: int) -> tuple[float, list[Point]]:
-        search = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE)
-        model = search.fit(vectors)
+        model = KMeans(
+            k=segments, initSteps=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE
+        ).fit(vectors)
         return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
     _, centres = min(run_together(points.sparkSession, attempt, SEEDS))
@@ -90,11 +96,10 @@ def _best_centres(points: DataFrame, segments: int) -> list[Point]:
 
 
 def _describe_clusters(points: DataFrame, centres: Sequence[Point]) -> list[Row]:
-    """The size and mean of the points nearest to each centre, and whether they differ at all."""
+    """The size and mean of the points nearest to each centre."""
     clusters = points.groupBy(_nearest(centres)["cluster"].alias("cluster")).agg(
         F.count("*").alias("size"),
         F.array(*map(F.avg, BEHAVIOUR)).alias("centre"),
-        F.greatest(*(F.min(name) < F.max(name) for name in BEHAVIOUR)).alias("spread_out"),
     )
     return clusters.collect()
 

@@ -9,11 +9,13 @@ from milemarker.operators.audiences import AUDIENCE_SIZE, RENEWAL_AUDIENCE_KEY
 from milemarker.operators.experiments import conversion_label
 from milemarker.operators.frames import with_float_money
 from milemarker.plans import owners
-from milemarker.sources.exports import export_csv, read_csv
+from milemarker.sources.exports import export_csv
 from milemarker.sources.keyed_table import KeyedTable
 from milemarker.sources.storage import fresh_folder, join_path, materialize
 from milemarker.sources.warehouse import Warehouse
 
+AUDIENCE_EXPORT = "high_value_audience"
+
 # A new renewal audience starts from this many days ago, so that its first merge shows changes.
 RENEWAL_BASELINE_DAYS = 30
 
@@ -61,7 +63,7 @@ def export_high_value_audience(
 ) -> DataFrame:
     """Export the owners with the best purchase scores, whether or not they may be contacted."""
     audience = audiences.high_value_audience(_scored_owners(spark, warehouse), size)
-    return _exported(audience, output, "high_value_audience")
+    return _exported(audience, output, AUDIENCE_EXPORT)
 
 
 def guarded_audience(
@@ -113,6 +115,6 @@ def _scored_owners(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def _exported(audience: DataFrame, output: str | None, name: str) -> DataFrame:
-    spark = audience.sparkSession
-    path = export_csv(audience, output or fresh_folder(spark, "audience"), name)
-    return read_csv(spark, path, audience.schema)
+    chosen = materialize(audience)
+    export_csv(chosen, output or fresh_folder(audience.sparkSession, "audience"), name)
+    return chosen

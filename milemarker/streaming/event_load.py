@@ -13,6 +13,8 @@ from milemarker.sources import storage
 from milemarker.sources.schemas import TABLES
 from milemarker.streaming.job import StreamJob
 
+_STORED = "events"
+_QUARANTINED = "quarantined_events"
 _EVENT = TABLES["app_events"]
 _REJECTED_EVENT = StructType(list(_EVENT)).add("reason", "string")
 
@@ -34,11 +36,11 @@ class EventLoad(StreamJob):
 
     def stored(self) -> DataFrame:
         """The accepted events, partitioned by their date."""
-        return self._table("events", _EVENT)
+        return self._table(_STORED, _EVENT)
 
     def quarantined(self) -> DataFrame:
         """The rejected events, each with its ``reason``."""
-        return self._table("quarantined_events", _REJECTED_EVENT)
+        return self._table(_QUARANTINED, _REJECTED_EVENT)
 
     def read(self) -> DataFrame:
         """Per event date: the events stored, those quarantined, and those stored late."""
@@ -54,17 +56,16 @@ class EventLoad(StreamJob):
         )
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        numbered = batch.withColumn("batch", F.lit(number))
+        """Write the batch to partitions of its own, so that a replay replaces and never adds."""
         rejected = F.col("reason").isNotNull()
         # Ranges spread a busy day over many writers and still give a quiet day only one file.
-        accepted = numbered.where(~rejected).repartitionByRange("event_timestamp", "event_id")
-        self._replace_batch(accepted.drop("reason"), "events", "event_timestamp")
-        self._replace_batch(numbered.where(rejected), "quarantined_events")
-
-    def _replace_batch(self, rows: DataFrame, table: str, *partitions: str) -> None:
-        """Write the batch to partitions of its own, so that a replay replaces and never adds."""
-        writer = rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-        writer.partitionBy(*partitions, "batch").parquet(self._path(table))
+        accepted = batch.where(~rejected).repartitionByRange("event_timestamp", "event_id")
+        writers = {
+            _STORED: accepted.drop("reason").write.partitionBy("event_timestamp"),
+            _QUARANTINED: batch.where(rejected).write,
+        }
+        for table, writer in writers.items():
+            writer.parquet(storage.join_path(self._path(table), f"batch={number}"), "overwrite")
 
     def _table(self, name: str, schema: StructType) -> DataFrame:
         paths = [self._path(name)] if storage.exists(self.spark, self._path(name)) else []

@@ -1,7 +1,7 @@
 """What all streaming jobs share: checkpoints, triggers and repeatable sinks."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar
@@ -30,11 +30,15 @@ class StreamJob(ABC):
 
     With an ``interval`` such as ``"5 minutes"`` it runs until stopped. Without one it works off
     what has arrived and ends, which suits a scheduler.
+
+    The first run fixes the number of ``state_partitions`` for good, by default at the session's
+    shuffle partitions, so choose it for the size that the state will grow to.
     """
 
     spark: SparkSession
     output: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     # The tables that ``start`` takes, in order: first the streamed ones, then the fixed ones.
     feeds: ClassVar[tuple[str, ...]]
@@ -91,18 +95,24 @@ class StreamJob(ABC):
     def _launch(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = join_path(self.output, "checkpoints", name)
-        with _state_settings(self.spark):
+        settings = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _temporarily(self.spark, settings):
             return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply ``STATE_SETTINGS`` just long enough for a starting query to copy them."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings just long enough for a starting query to copy them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
