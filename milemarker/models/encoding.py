@@ -58,8 +58,8 @@ class Encoding:
         """A row's inputs as an array."""
 
         def indicators(name: str) -> Column:
-            own = _level_of(name)
-            return F.transform(_texts(self.levels[name]), lambda level: (level == own).cast("double"))
+            levels = _texts(self.levels[name])
+            return F.transform(levels, lambda level: (level == _level_of(name)).cast("double"))
 
         filled = self.filled()
         numbers = F.array(*(filled[name] for name in self.fills))

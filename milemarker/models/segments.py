@@ -1,7 +1,7 @@
 """Behaviour segments for tiered campaigns."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from milemarker.concurrency import run_together
 from milemarker.functions.columns import first_match, record
+from milemarker.operators.frames import local_frame
 from milemarker.sources.storage import materialize
 
 BEHAVIOUR = (
@@ -27,6 +28,8 @@ MAX_ITERATIONS = 200
 CENTRE_TOLERANCE = 1e-3
 POINTS_PER_TASK = 200_000
 
+_SCHEMA = "user_id string, segment int, squared_distance double"
+
 Point = Sequence[float]
 
 
@@ -38,7 +41,7 @@ def owner_segments(user_features: DataFrame, segments: int = SEGMENTS) -> DataFr
     points = materialize(_standardised(user_features))
     different = points.select(*BEHAVIOUR).distinct().take(segments + 1)
     if not different:
-        return points.select("user_id", *_assignment(F.lit(0), F.lit(0.0)))
+        return local_frame(points.sparkSession, [], _SCHEMA)
 
     centres = different if len(different) <= segments else _best_centres(points, segments)
     clusters = _describe_clusters(points, centres)
@@ -51,20 +54,16 @@ def owner_segments(user_features: DataFrame, segments: int = SEGMENTS) -> DataFr
         clusters = _describe_clusters(points, centres)
 
     by_size = sorted(clusters, key=lambda cluster: (-cluster.size, cluster.centre))
-    own = first_match(
-        (F.col("cluster") == row.cluster, F.struct(*_assignment(F.lit(rank), _distance(row.centre))))
-        for rank, row in enumerate(by_size)
+    members = [F.col("cluster") == cluster.cluster for cluster in by_size]
+    segment = first_match(zip(members, range(segments)))
+    distance = first_match(zip(members, (_distance(cluster.centre) for cluster in by_size)))
+    return points.withColumn("cluster", _nearest(centres)["cluster"]).select(
+        "user_id", segment.alias("segment"), distance.alias("squared_distance")
     )
-    labelled = points.withColumn("cluster", _nearest(centres)["cluster"]).withColumn("own", own)
-    return labelled.select("user_id", "own.*")
-
-
-def _assignment(segment: Column, distance: Column) -> list[Column]:
-    return [segment.alias("segment"), distance.alias("squared_distance")]
 
 
 def _standardised(user_features: DataFrame) -> DataFrame:
-    spreads: Mapping[str, Row] = user_features.agg(
+    spreads = user_features.agg(
         *(
             record(
                 mean=F.avg(name), deviation=F.when(F.min(name) < F.max(name), F.stddev_pop(name))

@@ -95,13 +95,12 @@ def apply_frequency_cap(
 
 
 def _admitted(queue: Column, contacts: int, days: int) -> Column:
-    """The touches of one user's queue that pass, each with the count that it was judged on."""
+    """The touches of one user's queue that pass, newest first, with their ``allowed_before``."""
 
     def decide(passed: Column, touch: Column) -> Column:
         newest = F.slice(passed, 1, contacts)
-        recent = F.size(
-            F.filter(newest, lambda old: F.datediff(touch.touchpoint_time, old.touchpoint_time) < days)
-        )
+        forgotten = F.date_sub(touch.touchpoint_time, days)
+        recent = F.size(F.filter(newest, lambda earlier: earlier.touchpoint_time > forgotten))
         admitted = F.array(touch.withField("allowed_before", recent))
         return F.when(recent < contacts, F.concat(admitted, passed)).otherwise(passed)
 

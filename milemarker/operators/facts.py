@@ -37,9 +37,9 @@ def dated(touchpoints: DataFrame) -> DataFrame:
     return touchpoints.where(F.col("touchpoint_time").isNotNull())
 
 
-def journey_touches(touchpoints: DataFrame) -> DataFrame:
-    """Each delivered, dated touch once: the touches that can have influenced an order."""
-    return distinct_touches(dated(touchpoints).where(is_delivered()))
+def influential(touchpoints: DataFrame) -> DataFrame:
+    """The touch rows that can have caused something: those delivered on a known day."""
+    return dated(touchpoints).where(is_delivered())
 
 
 def high_pressure_contacts() -> Column:

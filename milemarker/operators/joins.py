@@ -21,6 +21,7 @@ def lookup(
     how: str = "left",
     census: DataFrame | None = None,
     rows_per_shard: int = ROWS_PER_SHARD,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join facts to a table with few rows per key, splitting every heavy key over many tasks.
 
@@ -31,7 +32,8 @@ def lookup(
     null key match nothing and are scattered freely.
 
     Keys are counted in ``census`` if given: a cheaper frame with about the same keys as the
-    facts. It affects the balance, never the result.
+    facts. It affects the balance, never the result. ``tasks`` fixes the join's parallelism, which
+    Spark would choose too low when the output is much larger than the input.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied dimension rows")
@@ -45,7 +47,10 @@ def lookup(
     dealt = facts.join(hot, keys, "left").select(*facts.columns, own_shard.alias("_shard"))
     every_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
     copied = dimension.join(hot, keys, "left").select(*dimension.columns, every_shard)
-    return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
+    shard_keys = [*keys, "_shard"]
+    if tasks:
+        dealt, copied = (side.repartition(tasks, *shard_keys) for side in (dealt, copied))
+    return dealt.join(copied, shard_keys, how).drop("_shard")
 
 
 def _hot_keys(rows: DataFrame, keys: list[str], rows_per_shard: int) -> DataFrame:

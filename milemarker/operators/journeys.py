@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from milemarker.functions.arithmetic import quotient, ratio
 from milemarker.functions.columns import ColumnOrName
-from milemarker.functions.predicates import is_delivered, is_paid
-from milemarker.operators.facts import dated, distinct_touches, journey_touches, paid_orders
+from milemarker.functions.predicates import is_paid
+from milemarker.operators.facts import distinct_touches, influential, paid_orders
 from milemarker.operators.frames import union_all
 from milemarker.operators.joins import lookup
 from milemarker.operators.ranking import ranked
@@ -22,6 +22,21 @@ PATH_SEPARATOR = " > "
 _ORDERS_PER_SHARD = 1024
 
 
+def path_touches(orders: DataFrame, touchpoints: DataFrame, label: str = "channel") -> DataFrame:
+    """The touches that lie on at least one path, each once, with their ``label`` column.
+
+    Most owners never buy, so later steps are left with a small part of the table.
+    """
+    last_purchase = (
+        orders.where(is_paid()).groupBy("user_id").agg(F.max("order_timestamp").alias("last_paid"))
+    )
+    of_buyers = lookup(
+        influential(touchpoints), last_purchase, ["user_id"], spread_by="touchpoint_id", how="inner"
+    )
+    on_a_path = of_buyers.where(F.col("touchpoint_time") <= F.col("last_paid"))
+    return on_a_path.select("touchpoint_id", "user_id", "touchpoint_time", label).distinct()
+
+
 def in_journey_order(touches: DataFrame) -> DataFrame:
     """Add each touch's ``position``; one user's touches get consecutive positions in time order."""
     return ranked(touches, ["user_id", "touchpoint_time", "touchpoint_id"]).drop("population")
@@ -52,13 +67,12 @@ def touch_paths(
     appear in the last join, in tiles of one block of touches by one shard of orders, and are
     never shuffled or sorted.
     """
-    touches = in_journey_order(_touches_before_a_purchase(orders, touchpoints))
+    touches = in_journey_order(path_touches(orders, touchpoints))
     paths = _with_path_ends(orders, touches, "position").where(F.col("first").isNotNull())
     blocks = F.sequence(quotient("first", block_size), quotient("last", block_size))
+    each_block = F.explode(blocks).alias("block")
     stretches = materialize(
-        paths.select(
-            "order_id", "user_id", "gross_revenue", "first", "last", F.explode(blocks).alias("block")
-        )
+        paths.select("order_id", "user_id", "gross_revenue", "first", "last", each_block)
     )
     pairs = lookup(
         stretches,
@@ -67,6 +81,7 @@ def touch_paths(
         spread_by="order_id",
         how="inner",
         rows_per_shard=_ORDERS_PER_SHARD,
+        tasks=int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions")),
     )
     return pairs.where(F.col("position") <= F.col("last")).select(
         "order_id",
@@ -96,7 +111,7 @@ def conversion_paths(
     Only touches that switch channel are gathered, so no task holds more than the text of the
     paths that it reports.
     """
-    touches = in_journey_order(_touches_before_a_purchase(orders, touchpoints))
+    touches = in_journey_order(path_touches(orders, touchpoints))
     switch = F.when(
         ~F.col("channel").eqNullSafe(F.col("previous_channel")), F.struct("position", "channel")
     )
@@ -142,14 +157,13 @@ def conversion_paths(
 
 def attribution_reconciliation(orders: DataFrame, touchpoints: DataFrame) -> DataFrame:
     """Paid orders by the channel that the shop recorded and the channel of the last touch."""
-    delivered = dated(touchpoints).where(is_delivered())
     touch = F.struct("touchpoint_time", "touchpoint_id", "channel")
     recorded = distinct_touches(touchpoints).select(
         F.col("touchpoint_id").alias("attributed_touchpoint_id"),
         F.col("channel").alias("recorded_channel"),
     )
     both_views = lookup(
-        _with_path_ends(orders, delivered, touch),
+        _with_path_ends(orders, influential(touchpoints), touch),
         recorded,
         ["attributed_touchpoint_id"],
         spread_by="order_id",
@@ -165,20 +179,6 @@ def attribution_reconciliation(orders: DataFrame, touchpoints: DataFrame) -> Dat
     )
 
 
-def _touches_before_a_purchase(orders: DataFrame, touchpoints: DataFrame) -> DataFrame:
-    """The touches that lie on at least one path. Most owners never buy, so this is a small part."""
-    last_purchase = (
-        orders.where(is_paid()).groupBy("user_id").agg(F.max("order_timestamp").alias("last_paid"))
-    )
-    delivered = dated(touchpoints).where(is_delivered())
-    of_buyers = lookup(
-        delivered, last_purchase, ["user_id"], spread_by="touchpoint_id", how="inner"
-    )
-    return journey_touches(of_buyers.where(F.col("touchpoint_time") <= F.col("last_paid"))).select(
-        "touchpoint_id", "user_id", "touchpoint_time", "channel"
-    )
-
-
 def _with_path_ends(orders: DataFrame, touches: DataFrame, marker: ColumnOrName) -> DataFrame:
     """Each paid order with the ``first`` and ``last`` touch marker of its path, null without one.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from milemarker.errors import ModelInputError
 from milemarker.functions.predicates import is_paid
-from milemarker.operators.facts import journey_touches
+from milemarker.operators.facts import distinct_touches, influential
 from milemarker.operators.frames import local_frame
 from milemarker.operators.joins import lookup
 from milemarker.operators.journeys import (
@@ -36,7 +36,7 @@ def channel_transitions(
         orders.where(is_paid()).groupBy("user_id").agg(F.min("order_timestamp").alias("first_paid"))
     )
     touches = lookup(
-        journey_touches(touchpoints),
+        distinct_touches(influential(touchpoints)),
         first_purchase,
         ["user_id"],
         spread_by="touchpoint_id",

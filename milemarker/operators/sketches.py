@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milemarker.functions.dates import month_of
-from milemarker.functions.predicates import arrival_delay, is_delivered, is_reached
-from milemarker.operators.facts import dated, distinct_events
+from milemarker.functions.predicates import arrival_delay, is_reached
+from milemarker.operators.facts import distinct_events, influential
 from milemarker.operators.frames import union_all
 
 REACH_DIMENSIONS = ("campaign_id", "channel", "touch_month")
@@ -22,8 +22,7 @@ QUANTILE_ACCURACY = 5_000
 def reach_sketches(touchpoints: DataFrame) -> DataFrame:
     """A HyperLogLog ``sketch`` of the users reached per campaign, channel and month."""
     return (
-        dated(touchpoints)
-        .where(is_delivered())
+        influential(touchpoints)
         .withColumn("touch_month", month_of("touchpoint_time"))
         .groupBy(*REACH_DIMENSIONS)
         .agg(F.hll_sketch_agg("user_id", REACH_PRECISION).alias("sketch"))

@@ -2,10 +2,12 @@
 WITH rules(rule, violations) AS (
     SELECT 'unique_user_id', count(*) - count(DISTINCT user_id) FROM app_users
     UNION ALL SELECT 'unique_vehicle_owner', count(*) - count(DISTINCT user_id) FROM vehicles
-    UNION ALL SELECT 'event_user_known', count(*) FROM app_events ANTI JOIN app_users USING (user_id)
+    UNION ALL
+    SELECT 'event_user_known', count(*) FROM app_events ANTI JOIN app_users USING (user_id)
     UNION ALL
     SELECT 'touch_user_known', count(*) FROM touchpoints ANTI JOIN app_users USING (user_id)
-    UNION ALL SELECT 'order_user_known', count(*) FROM app_orders ANTI JOIN app_users USING (user_id)
+    UNION ALL
+    SELECT 'order_user_known', count(*) FROM app_orders ANTI JOIN app_users USING (user_id)
     UNION ALL
     SELECT 'order_touch_known', count(*)
     FROM app_orders ANTI JOIN touches ON touchpoint_id = attributed_touchpoint_id

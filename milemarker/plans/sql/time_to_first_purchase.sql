@@ -4,7 +4,8 @@ WITH durations AS (
         variant,
         (SELECT max(order_timestamp) FROM app_orders) - assigned_at AS follow_up,
         (
-            SELECT min(day_offset) FROM assigned_orders WHERE user_id = a.user_id AND day_offset >= 0
+            SELECT min(day_offset) FROM assigned_orders
+            WHERE user_id = a.user_id AND day_offset >= 0
         ) AS wait
     FROM experiment_assignments a
 ),

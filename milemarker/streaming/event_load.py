@@ -9,15 +9,10 @@ from milemarker.functions.columns import first_match
 from milemarker.functions.predicates import arrival_delay
 from milemarker.operators.facts import distinct_events
 from milemarker.operators.frames import union_all
-from milemarker.sources import storage
+from milemarker.sources.batch_table import BatchTable
 from milemarker.sources.schemas import TABLES
 from milemarker.streaming.job import StreamJob
 
-_STORED = "events"
-_QUARANTINED = "quarantined_events"
-_EVENT = TABLES["app_events"]
-_REJECTED_EVENT = StructType(list(_EVENT)).add("reason", "string")
-
 
 class EventLoad(StreamJob):
     """Put each event exactly once in the event table, under its own date, or in quarantine."""
@@ -34,19 +29,11 @@ class EventLoad(StreamJob):
         new_events = distinct_events(events).withColumn("reason", reason)
         return [self._for_each_batch(new_events, self._store, "event_load")]
 
-    def stored(self) -> DataFrame:
-        """The accepted events, partitioned by their date."""
-        return self._table(_STORED, _EVENT)
-
-    def quarantined(self) -> DataFrame:
-        """The rejected events, each with its ``reason``."""
-        return self._table(_QUARANTINED, _REJECTED_EVENT)
-
     def read(self) -> DataFrame:
         """Per event date: the events stored, those quarantined, and those stored late."""
         accepted = F.col("reason").isNull()
         return (
-            union_all([self.stored(), self.quarantined()])
+            union_all([self.stored.read(), self.quarantine.read()])
             .groupBy(F.col("event_timestamp").alias("event_date"))
             .agg(
                 F.count_if(accepted).alias("stored_events"),
@@ -55,18 +42,21 @@ class EventLoad(StreamJob):
             )
         )
 
+    @property
+    def stored(self) -> BatchTable:
+        """The accepted events, partitioned by their date."""
+        schema = TABLES["app_events"]
+        return BatchTable(self.spark, self._path("events"), schema, ["event_timestamp"])
+
+    @property
+    def quarantine(self) -> BatchTable:
+        """The rejected events, each with its ``reason``."""
+        schema = StructType([*TABLES["app_events"]]).add("reason", "string")
+        return BatchTable(self.spark, self._path("quarantined_events"), schema)
+
     def _store(self, batch: DataFrame, number: int) -> None:
-        """Write the batch to partitions of its own, so that a replay replaces and never adds."""
         rejected = F.col("reason").isNotNull()
         # Ranges spread a busy day over many writers and still give a quiet day only one file.
         accepted = batch.where(~rejected).repartitionByRange("event_timestamp", "event_id")
-        writers = {
-            _STORED: accepted.drop("reason").write.partitionBy("event_timestamp"),
-            _QUARANTINED: batch.where(rejected).write,
-        }
-        for table, writer in writers.items():
-            writer.parquet(storage.join_path(self._path(table), f"batch={number}"), "overwrite")
-
-    def _table(self, name: str, schema: StructType) -> DataFrame:
-        paths = [self._path(name)] if storage.exists(self.spark, self._path(name)) else []
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        self.stored.write(accepted, number)
+        self.quarantine.write(batch.where(rejected), number)

@@ -70,7 +70,8 @@ class StreamJob(ABC):
 
     def _append(self, rows: DataFrame, name: str) -> StreamingQuery:
         """Append the stream to a Parquet table; the file sink's log makes that exactly-once."""
-        return self._launch(rows.writeStream.format("parquet").option("path", self._path(name)), name)
+        writer = rows.writeStream.format("parquet").option("path", self._path(name))
+        return self._launch(writer, name)
 
     def _upsert(self, changed: DataFrame, table: KeyedTable, name: str) -> StreamingQuery:
         """Merge each batch's changed groups of a streaming aggregate into the table."""
@@ -80,17 +81,18 @@ class StreamJob(ABC):
     def _for_each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], name: str
     ) -> StreamingQuery:
-        """Pass each batch's new or changed rows, and its number, to a repeatable handler."""
+        """Pass each batch's new or changed rows, and its number, to a repeatable handler.
 
-        def handle_whole(batch: DataFrame, number: int) -> None:
-            # State is committed as the batch is computed, so compute all of it, and only once.
-            batch.persist().count()
-            try:
-                handle(batch, number)
-            finally:
-                batch.unpersist()
+        The batch is written down first. The stream's state then advances once, however often the
+        handler reads the rows, and Spark knows their size when it joins them to a large table.
+        """
+        path = join_path(self.output, "current_batch", name)
 
-        return self._launch(rows.writeStream.outputMode("update").foreachBatch(handle_whole), name)
+        def handle_stored(batch: DataFrame, number: int) -> None:
+            batch.write.parquet(path, mode="overwrite")
+            handle(self.spark.read.schema(batch.schema).parquet(path), number)
+
+        return self._launch(rows.writeStream.outputMode("update").foreachBatch(handle_stored), name)
 
     def _launch(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -1,59 +1,95 @@
 """Matching clicks and intents to the touch that caused them, while both feeds are live."""
 
-from dataclasses import dataclass
+import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from milemarker.functions.predicates import is_delivered, is_event
-from milemarker.operators.facts import dated
+from milemarker.functions.dates import each_between
+from milemarker.functions.predicates import is_event
+from milemarker.operators.facts import influential
+from milemarker.operators.frames import union_all
+from milemarker.operators.joins import lookup
+from milemarker.sources.batch_table import BatchTable
+from milemarker.sources.schemas import TABLES
 from milemarker.streaming.job import StreamJob
 from milemarker.vocabulary import CLICK, INTENT
 
 RESPONSE_DAYS = 14
 
+_TOUCH = ("touchpoint_id", "user_id", "campaign_id", "channel", "touchpoint_time")
+_RESPONSE = ("event_id", "touchpoint_id", "event_name", "event_timestamp")
 _MATCH = (
     "event_id string, touchpoint_id string, event_name string, user_id string, "
     "campaign_id string, channel string, response_days int"
 )
 
 
-@dataclass(frozen=True)
 class TouchResponses(StreamJob):
     """Each click or intent within 14 days of a delivered touch, whichever of the two comes first.
 
-    A touch's responses are dealt to ``shards`` parts of the join state, each with its own copy of
-    the touch, so that one viral touch does not load a single task. The number is part of the
-    state and must not change between runs.
+    Without a watermark a stream-stream join would keep both feeds whole in executor state, with
+    all responses to a viral touch in one task. So rows wait in stored tables instead, and a pair
+    is found by the batch that brings its later half, reading only the days that can match.
     """
 
-    shards: int = 4
-
     feeds = ("touchpoints", "app_events")
 
     def start(self, touchpoints: DataFrame, events: DataFrame) -> list[StreamingQuery]:
-        touches = (
-            dated(touchpoints)
-            .where(is_delivered())
-            .select("touchpoint_id", "user_id", "campaign_id", "channel", "touchpoint_time")
-            .dropDuplicates(["touchpoint_id"])
-            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1))))
+        touches = influential(touchpoints)
+        responses = events.where(is_event(CLICK, INTENT) & F.col("touchpoint_id").isNotNull())
+        both = union_all([touches.select(*_TOUCH), responses.select(*_RESPONSE)])
+        first_copies = both.dropDuplicates(["touchpoint_id", "event_id"])
+        return [self._for_each_batch(first_copies, self._absorb, "touch_responses")]
+
+    def read(self) -> DataFrame:
+        return self._matches.read()
+
+    def _absorb(self, batch: DataFrame, number: int) -> None:
+        touches = batch.where(F.col("event_id").isNull()).select(*_TOUCH)
+        responses = batch.where(F.col("event_id").isNotNull()).select(*_RESPONSE)
+        touch_days = _days_near(responses, "event_timestamp", -RESPONSE_DAYS, 0)
+        response_days = _days_near(touches, "touchpoint_time", 0, RESPONSE_DAYS)
+        earlier_touches = self._touches.read(before_batch=number).where(
+            F.col("touchpoint_time").isin(touch_days)
         )
-        responses = (
-            events.where(is_event(CLICK, INTENT) & F.col("touchpoint_id").isNotNull())
-            .select("event_id", "touchpoint_id", "event_name", "event_timestamp")
-            .dropDuplicates(["event_id"])
-            .withColumn("shard", F.pmod(F.hash("event_id"), F.lit(self.shards)))
+        earlier_responses = self._responses.read(before_batch=number).where(
+            F.col("event_timestamp").isin(response_days)
         )
-        matches = (
-            responses.join(touches, ["touchpoint_id", "shard"])
-            .withColumn("response_days", F.datediff("event_timestamp", "touchpoint_time"))
-            .where(F.col("response_days").between(0, RESPONSE_DAYS))
-            .select(*StructType.fromDDL(_MATCH).names)
+        matches = union_all(
+            [_match(responses, touches.union(earlier_touches)), _match(earlier_responses, touches)]
         )
-        return [self._append(matches, "touch_responses")]
+        self._matches.write(matches, number)
+        # Sorted files let later batches skip the days that they do not ask for.
+        self._touches.write(touches.sortWithinPartitions("touchpoint_time"), number)
+        self._responses.write(responses.sortWithinPartitions("event_timestamp"), number)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(_MATCH).parquet(self._path("touch_responses"))
+    @property
+    def _touches(self) -> BatchTable:
+        schema = StructType([TABLES["touchpoints"][name] for name in _TOUCH])
+        return BatchTable(self.spark, self._path("seen_touches"), schema)
+
+    @property
+    def _responses(self) -> BatchTable:
+        schema = StructType([TABLES["app_events"][name] for name in _RESPONSE])
+        return BatchTable(self.spark, self._path("seen_responses"), schema)
+
+    @property
+    def _matches(self) -> BatchTable:
+        return BatchTable(self.spark, self._path("touch_responses"), StructType.fromDDL(_MATCH))
+
+
+def _match(responses: DataFrame, touches: DataFrame) -> DataFrame:
+    return (
+        lookup(responses, touches, ["touchpoint_id"], spread_by="event_id", how="inner")
+        .withColumn("response_days", F.datediff("event_timestamp", "touchpoint_time"))
+        .where(F.col("response_days").between(0, RESPONSE_DAYS))
+    )
+
+
+def _days_near(rows: DataFrame, day: str, first: int, last: int) -> list[datetime.date]:
+    """The calendar days that lie ``first`` to ``last`` days after any of the rows."""
+    near = each_between(F.date_add(day, first), F.date_add(day, last))
+    return [row[0] for row in rows.select(day).distinct().select(near).distinct().collect()]

@@ -28,10 +28,17 @@ def user(user_id: str, registered: int = 0, **columns) -> dict:
 
 
 def assignment(user_id: str, variant: str, on: int = 0) -> dict:
-    return {"user_id": user_id, "experiment_id": "trial", "variant": variant, "assigned_at": day(on)}
+    return {
+        "user_id": user_id,
+        "experiment_id": "trial",
+        "variant": variant,
+        "assigned_at": day(on),
+    }
 
 
-def event(event_id: str, user_id: str | None, name: str, on: int, delay: int = 0, **columns) -> dict:
+def event(
+    event_id: str, user_id: str | None, name: str, on: int, delay: int = 0, **columns
+) -> dict:
     return {
         "event_id": event_id,
         "user_id": user_id,

@@ -91,12 +91,13 @@ def _user(dice: _Dice, owner: str) -> dict:
 
 
 def _vehicle(dice: _Dice, number: int) -> dict:
+    bought = dice.pick(1, -30, -31, -90, -180, -365, -366, -1080, -1200)
     return {
         "vehicle_id": f"v{number}",
         "user_id": dice.owner(),
         "model_segment": dice.coded(["van", "coupe"]),
         "energy_type": dice.coded(vocabulary.ENERGY_TYPES, "ev"),
-        "purchase_date": dice.maybe(day(dice.pick(1, -30, -31, -90, -180, -365, -366, -1080, -1200))),
+        "purchase_date": dice.maybe(day(bought)),
         "has_advanced_driver_assist": dice.coded([0, 1]),
     }
 
@@ -129,6 +130,7 @@ def _product(dice: _Dice, number: int) -> dict:
 
 
 def _campaign(dice: _Dice, number: int) -> dict:
+    channels = ("app_card", "push", "email", "call_center", "sms", "organic")
     creatives = [
         None,
         [],
@@ -141,7 +143,7 @@ def _campaign(dice: _Dice, number: int) -> dict:
         "primary_product_id": dice.product(),
         "start_date": day(7 * number),
         "end_date": day(100 - 10 * number),
-        "primary_channel": ("app_card", "push", "email", "call_center", "sms", "organic")[number - 1],
+        "primary_channel": channels[number - 1],
         "budget": money((None, 0, 25.5)[number % 3]),
         "targeting_rule": dice.maybe("first line\nsecond line"),
         "content_items": creatives[number % 4],
@@ -156,7 +158,7 @@ def _touch(dice: _Dice, number: int) -> dict:
         dice.maybe(dice.day()),
         campaign_id=dice.campaign(),
         touchpoint_rank=dice.coded([1, 2, 3, 4]),
-        touchpoint_status=dice.coded(["delivered", "delivered", "delivered", "failed"], "Delivered"),
+        touchpoint_status=dice.coded(["delivered"] * 3 + ["failed"], "Delivered"),
         touchpoint_cost=money(dice.coded([0, 0.05, 6.5])),
     )
 

@@ -103,8 +103,9 @@ def _journeys(rows: dict[str, list[dict]]) -> list[list[str]]:
         owner, day = row["user_id"], row["touchpoint_time"]
         if row["touchpoint_status"] == "delivered" and day and day <= min([day, *purchases[owner]]):
             contacts[owner].add((day, row["touchpoint_id"], row["channel"]))
+    outcomes = {owner: "won" if purchases[owner] else "lost" for owner in contacts}
     return [
-        ["start", *(channel for *_, channel in sorted(steps)), "won" if purchases[owner] else "lost"]
+        ["start", *(channel for *_, channel in sorted(steps)), outcomes[owner]]
         for owner, steps in contacts.items()
     ]
 

@@ -22,7 +22,8 @@ def test_list_describes_every_analysis(capsys):
 
 def test_query_prints_and_exports_its_result(tmp_path, capsys):
     warehouse = write_warehouse(tmp_path / "warehouse", app_users=[user("a"), user("b")])
-    assert cli.main(["query", "cohort_sizes", "--warehouse", warehouse, "--output", str(tmp_path)]) == 0
+    folders = ["--warehouse", warehouse, "--output", str(tmp_path)]
+    assert cli.main(["query", "cohort_sizes", *folders]) == 0
     assert "2025-01" in capsys.readouterr().out
     assert _lines(tmp_path / "cohort_sizes.csv") == {"cohort_month,cohort_users", "2025-01,2"}
 
@@ -66,15 +67,17 @@ def test_the_example_query_means_the_same_in_duckdb(spark, messy_warehouse):
 
 def test_sql_sees_the_warehouse_it_was_given(spark, messy_warehouse, empty_warehouse):
     count = "SELECT count(*) AS users FROM app_users"
-    results = [reports.run_sql(spark, folder, count) for folder in (messy_warehouse, empty_warehouse)]
-    assert [tuples(result) for result in results] == [[(90,)], [(0,)]]
+    first = reports.run_sql(spark, messy_warehouse, count)
+    second = reports.run_sql(spark, empty_warehouse, count)
+    assert tuples(first) + tuples(second) == [(90,), (0,)]
 
 
 def test_stream_works_off_its_feeds_and_ends(tmp_path, capsys):
     warehouse = write_warehouse(tmp_path / "warehouse", app_users=[user("a"), user("b")])
     feed = tmp_path / "feeds" / "app_events"
     feed.mkdir(parents=True)
-    pq.write_table(arrow_table("app_events", [event("e", "a", "feature_use", 1)]), feed / "1.parquet")
+    extract = arrow_table("app_events", [event("e", "a", "feature_use", 1)])
+    pq.write_table(extract, feed / "1.parquet")
     folders = ["--feeds", str(feed.parent), "--warehouse", warehouse, "--output", str(tmp_path)]
     assert cli.main(["stream", "service_active_rate", *folders]) == 0
     assert "|0.5" in capsys.readouterr().out

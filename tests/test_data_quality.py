@@ -43,10 +43,8 @@ def test_row_count_bounds_include_both_ends(spark):
 
 def test_forbidden_terms_are_literal_and_never_span_two_values(table):
     # The terms are made up for this test.
-    users = table(
-        "app_users",
-        [user("a.c"), user("abc"), user("top", city_tier="secret"), user("A.C a.c", city_tier="a.c")],
-    )
+    texts = {"a.c": None, "abc": None, "top": "secret", "A.C a.c": "a.c"}
+    users = table("app_users", [user(name, city_tier=tier) for name, tier in texts.items()])
     results = integrity.forbidden_terms({"app_users": users}, ["a.c", "topsecret"])
     assert tuples(results, "term", "failed_rows") == [("a.c", 2), ("topsecret", 0)]
 
@@ -96,4 +94,5 @@ def test_a_rerun_leaves_every_order_unchanged_in_exactly_one_table(
         for name in ("accepted", "quarantined")
     )
     stored = accepted.union(quarantined.drop("reasons"))
-    assert_same_rows(stored.collect(), Warehouse(spark, messy_warehouse).orders.distinct().collect())
+    delivered = Warehouse(spark, messy_warehouse).orders.distinct()
+    assert_same_rows(stored.collect(), delivered.collect())

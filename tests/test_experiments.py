@@ -12,6 +12,7 @@ from milemarker.operators.frames import local_frame
 from milemarker.plans import experimentation
 from tests.builders import assignment, money, order, touch, tuples
 
+ARMS = ("control", "treatment")
 HISTOGRAM = "variant string, amount long, users long"
 
 
@@ -34,9 +35,9 @@ def test_arm_shares_must_add_up(table):
 
 
 def test_two_proportion_test_on_known_counts(spark):
-    outcomes = [("control", n < 164) for n in range(1297)]
-    outcomes += [("treatment", n < 267) for n in range(1273)]
-    users = local_frame(spark, [(arm, int(won)) for arm, won in outcomes], "variant string, won int")
+    outcomes = [("control", int(n < 164)) for n in range(1297)]
+    outcomes += [("treatment", int(n < 267)) for n in range(1273)]
+    users = local_frame(spark, outcomes, "variant string, won int")
     test = experiments.compare_arms(users, "won").first()
     assert (test.absolute_lift, test.relative_lift) == pytest.approx((0.0833, 0.6587), abs=1e-4)
     assert (test.ci_low, test.ci_high) == pytest.approx((0.054531, 0.112059), abs=1e-6)
@@ -52,9 +53,9 @@ def test_an_empty_arm_leaves_every_comparison_null(table):
 def test_return_is_null_when_an_arm_costs_exactly_as_much_as_the_holdout(table):
     owners = [(f"{arm}{number}", arm) for arm in ("holdout", "control") for number in range(49)]
     assignments = table("experiment_assignments", [assignment(*owner) for owner in owners])
+    contacted = ("holdout0", "control0")
     touchpoints = table(
-        "touchpoints",
-        [touch(name, name, "sms", 1, touchpoint_cost=money(1)) for name in ("holdout0", "control0")],
+        "touchpoints", [touch(name, name, "sms", 1, touchpoint_cost=money(1)) for name in contacted]
     )
     orders = table("app_orders", [order("o", "control0", 3, 80)])
     result = incrementality.holdout_incrementality(assignments, touchpoints, orders)
@@ -63,7 +64,7 @@ def test_return_is_null_when_an_arm_costs_exactly_as_much_as_the_holdout(table):
 
 def test_bootstrap_agrees_with_the_normal_approximation(spark, medium_warehouse, tmp_path):
     users = experimentation.experiment_user_metrics(spark, medium_warehouse).toPandas()
-    control, treatment = (users.revenue_30d[users.variant == arm] for arm in ("control", "treatment"))
+    control, treatment = (users.revenue_30d[users.variant == arm] for arm in ARMS)
     lift = treatment.mean() - control.mean()
     error = math.sqrt(np.var(control) / len(control) + np.var(treatment) / len(treatment))
 
@@ -77,7 +78,7 @@ def test_bootstrap_agrees_with_the_normal_approximation(spark, medium_warehouse,
 
 
 def test_resamples_depend_on_the_seed_and_not_on_the_row_order(spark):
-    rows = [(arm, amount, amount % 7 + 1) for arm in ("control", "treatment") for amount in range(40)]
+    rows = [(arm, amount, amount % 7 + 1) for arm in ARMS for amount in range(40)]
 
     def lifts(histogram_rows: list[tuple], seed: int) -> list[tuple]:
         histogram = local_frame(spark, histogram_rows, HISTOGRAM)

@@ -31,7 +31,8 @@ def test_the_audience_file_holds_the_best_scores_in_order(
 def test_the_guarded_audience_is_suppressed_before_it_is_cut(
     spark, medium_warehouse, best_first, tmp_path
 ):
-    reachable = {row.user_id for row in outreach.suppress_audience(spark, medium_warehouse).collect()}
+    unsuppressed = outreach.suppress_audience(spark, medium_warehouse).collect()
+    reachable = {row.user_id for row in unsuppressed}
     expected = [row.user_id for row in best_first if row.user_id in reachable][:60]
     assert expected != [row.user_id for row in best_first[:60]]
 
@@ -74,7 +75,8 @@ def test_merging_leaves_the_stored_audience_current_and_can_be_repeated(spark, t
 
 def test_blocked_touches_do_not_count_against_later_ones(table):
     days = [0, 0, 0, 0, 6, 7, 7, 8, 13, 14]
-    touchpoints = table("touchpoints", [touch(f"t{n}", "u", "sms", on) for n, on in enumerate(days)])
+    texts = [touch(f"t{number}", "u", "sms", on) for number, on in enumerate(days)]
+    touchpoints = table("touchpoints", texts)
     decisions = sorted(contact_policy.apply_frequency_cap(touchpoints).collect())
     assert [row.allowed_before for row in decisions] == [0, 1, 2, 3, 3, 0, 1, 2, 3, 1]
     stricter = sorted(contact_policy.apply_frequency_cap(touchpoints, contacts=1, days=2).collect())

@@ -1,6 +1,7 @@
 """Properties of the physical plans that small results cannot show, but large tables depend on."""
 
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -24,8 +25,6 @@ def explain(spark, small_warehouse, capsys):
         reports.headline_kpis,
         lifecycle.cohort_retention,
         lifecycle.ordered_funnel,
-        credit.attribution_models,
-        credit.attribution_lookback,
         commerce.cohort_payback,
         commerce.daily_subscriber_base,
         service_levels.operations_scorecard,
@@ -38,6 +37,26 @@ def test_plan_has_no_product_join_python_step_or_forced_broadcast(explain, plan)
     assert not re.findall(r"Cartesian|NestedLoop|Python|InPandas|Broadcast", explain(plan))
 
 
+@pytest.mark.parametrize(
+    "plan",
+    [
+        credit.attribution_models,
+        credit.attribution_lookback,
+        credit.attribution_reconciliation,
+        commerce.subscription_renewals,
+        lifecycle.events_in_window,
+        service_levels.call_outcome,
+    ],
+)
+def test_a_salted_plan_broadcasts_nothing_but_its_limited_list_of_hot_keys(explain, plan):
+    text = explain(plan)
+    assert not re.findall(r"Cartesian|NestedLoop|Python|InPandas", text)
+    operators = re.findall(r"(\w+)[\w ]* \(\d+\)$", text, re.MULTILINE)
+    steps = [name for name in operators if name not in ("Project", "Filter")]
+    broadcast = {child for parent, child in pairwise(steps) if parent == "BroadcastExchange"}
+    assert broadcast == {"TakeOrderedAndProject"}
+
+
 def test_the_funnel_reads_only_the_events_and_columns_it_needs(explain):
     plan = explain(lifecycle.lifecycle_funnel)
     assert "In(event_name, [app_login,feature_use,purchase_intent])" in plan

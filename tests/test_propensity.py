@@ -65,15 +65,15 @@ def test_a_single_label_gives_null_scores_and_weights(spark, features):
 
 
 def test_identical_owners_all_score_one_half(features):
-    twins = features.limit(1).withColumn(CONVERTED, F.explode(F.lit([0, 0, 1])))
-    twins = materialize(twins)
+    twins = materialize(features.limit(1).withColumn(CONVERTED, F.explode(F.lit([0, 0, 1]))))
     scores = propensity.propensity_scores(propensity.fit_propensity(twins), twins).collect()
     assert [row.score for row in scores] == pytest.approx([0.5] * 3)
 
 
 def test_an_unseen_level_sets_no_indicator(spark):
     fitted = encoding.Encoding({"trips": 4.0}, {"tier": ["T1", "unknown"]})
-    rows = local_frame(spark, [("a", None, "T9"), ("b", 1, None)], "user_id string, trips int, tier string")
+    schema = "user_id string, trips int, tier string"
+    rows = local_frame(spark, [("a", None, "T9"), ("b", 1, None)], schema)
     weights = np.array([1.0, 10.0, 100.0])
     assert tuples(rows.select(fitted.inputs(), fitted.weighted_sum(weights)).toDF("x", "sum")) == [
         ([4, 0, 0], 4),

@@ -37,7 +37,8 @@ def warehouse(request) -> str:
 
 
 def test_reach_is_close_for_every_mix_of_dimensions(spark, warehouse):
-    estimates = {row[:3]: row[3] for row in marketing.approx_campaign_reach(spark, warehouse).collect()}
+    result = marketing.approx_campaign_reach(spark, warehouse).collect()
+    estimates = {row[:3]: row.reached_users for row in result}
     assert estimates == pytest.approx(_by_key(warehouse, EXACT_REACH), rel=0.03, abs=1)
 
 

@@ -22,7 +22,8 @@ class Live:
     """A job with feeds that a test adds extracts to. Every run resumes from the checkpoint."""
 
     def __init__(self, spark, folder: Path, job_class: type[StreamJob], *fixed) -> None:
-        self.job, self.folder, self.fixed = job_class(spark, str(folder / "output")), folder, fixed
+        self.spark, self.folder, self.fixed = spark, folder, fixed
+        self.job = job_class(spark, str(folder / "output"))
         for name in self.job.feeds:
             (folder / name).mkdir()
 
@@ -30,7 +31,7 @@ class Live:
         for name, rows in extracts.items():
             number = len(list((self.folder / name).iterdir()))
             pq.write_table(arrow_table(name, rows), self.folder / name / f"{number}.parquet")
-        feeds = [read_feed(self.job.spark, str(self.folder / name), name) for name in self.job.feeds]
+        feeds = [read_feed(self.spark, str(self.folder / name), name) for name in self.job.feeds]
         self.job.run(*feeds, *self.fixed)
         return sorted(tuples(self.job.read()))
 
@@ -64,9 +65,9 @@ def test_each_event_ends_up_once_and_unchanged_in_one_table(spark, table, tmp_pa
 
     assert summary == [(day(0), 2, 1, 1), (day(9), 0, 1, 0)]
     expected = table("app_events", [on_time, months_late])
-    assert_same_rows(live.job.stored().collect(), expected.collect())
-    assert all(f"event_timestamp={day(0)}" in path for path in live.job.stored().inputFiles())
-    reasons = sorted(tuples(live.job.quarantined(), "event_id", "reason"))
+    assert_same_rows(live.job.stored.read().collect(), expected.collect())
+    assert all(f"event_timestamp={day(0)}" in path for path in live.job.stored.read().inputFiles())
+    reasons = sorted(tuples(live.job.quarantine.read(), "event_id", "reason"))
     assert reasons == [("e3", "missing_user"), ("e4", "dated_after_arrival")]
 
 
@@ -125,7 +126,7 @@ def test_a_response_and_its_touch_meet_in_either_order_across_restarts(spark, tm
     early_click = event("e1", "someone else", "content_click", 14, touchpoint_id="t2")
     live = Live(spark, tmp_path, TouchResponses)
     assert live.run(touchpoints=[early_touch], app_events=[early_click]) == []
-    matches = live.run(
+    live.crash_after_writing(
         touchpoints=[
             early_touch,
             touch("t2", "b", "sms", 0),
@@ -142,7 +143,7 @@ def test_a_response_and_its_touch_meet_in_either_order_across_restarts(spark, tm
             event("e7", "a", "content_exposure", 1, touchpoint_id="t1"),
         ],
     )
-    assert matches == [
+    assert live.run() == [
         ("e1", "t2", "content_click", "b", "CA01", "sms", 14),
         ("e2", "t1", "purchase_intent", "a", "CA01", "push", 0),
     ]
@@ -166,10 +167,12 @@ def test_pressure_below_the_threshold_survives_a_restart(spark, table, tmp_path)
     def pressure(touch_id: str, owner: str) -> dict:
         return touch(touch_id, owner, "sms", None, touchpoint_rank=3, touchpoint_status="failed")
 
-    owners = [user("silent", marketing_consent="opt_out"), *map(user, ["pressed", "spared", "gone"])]
+    opted_out = user("silent", marketing_consent="opt_out")
+    owners = [opted_out, user("pressed"), user("spared"), user("gone")]
     live = Live(spark, tmp_path, SuppressionList, table("app_users", owners))
     twice_each = [pressure(f"{owner}{n}", owner) for owner in ("pressed", "spared") for n in (1, 2)]
-    listed = live.run(touchpoints=twice_each, app_events=[event("e1", "gone", "push_unsubscribe", 9)])
+    unsubscribe = event("e1", "gone", "push_unsubscribe", 9)
+    listed = live.run(touchpoints=twice_each, app_events=[unsubscribe])
     assert listed == [("gone", False, True, False, day(9)), ("silent", True, False, False, None)]
 
     live.crash_after_writing(

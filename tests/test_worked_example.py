@@ -93,7 +93,8 @@ def test_retention_is_indexed_to_the_first_window_with_activity(spark, example):
 
 def test_a_second_click_does_not_double_the_cost_of_its_touch(spark, example):
     channels = marketing.channel_funnel(spark, example)
-    assert tuples(channels, "channel", "touchpoints", "touchpoint_cost", "gross_revenue", "roi") == [
+    figures = ("touchpoints", "touchpoint_cost", "gross_revenue", "roi")
+    assert tuples(channels, "channel", *figures) == [
         ("push", 3, 3, 200, 65.67),
         ("call_center", 1, 10, 100, 9),
         ("app_card", 2, 2, 0, -1),

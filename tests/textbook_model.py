@@ -54,7 +54,8 @@ class TextbookModel:
 
 def auc(scores: np.ndarray, labels: pd.Series) -> float:
     """The area under the ROC curve, by comparing every positive with every negative."""
-    differences = np.subtract.outer(np.asarray(scores)[labels == 1], np.asarray(scores)[labels == 0])
+    scores = np.asarray(scores)
+    differences = np.subtract.outer(scores[labels == 1], scores[labels == 0])
     return float(np.mean(np.sign(differences)) + 1) / 2
 
 
