@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from milemarker.errors import MilemarkerError
@@ -46,25 +47,26 @@ def main(argv: Sequence[str] | None = None) -> int:
     job, master, rows_shown = (options.pop(name) for name in ("job", "master", "show"))
     if job is None:
         for name, plan in named_plans().items():
-            print(f"{name:32} {inspect.getdoc(plan).splitlines()[0]}")
+            print(f"{name:32} {_summary(plan)}")
         return 0
     try:
         job(create_session(master), **options).show(rows_shown, truncate=False)
-    except MilemarkerError as error:
+    except (MilemarkerError, AnalysisException, FileNotFoundError) as error:
         print(f"milemarker: {error}", file=sys.stderr)
         return 1
     return 0
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="milemarker", description=__doc__)
+    parser = argparse.ArgumentParser(
+        prog="milemarker", description="Growth analytics for a vehicle-owner app."
+    )
     parser.add_argument("--master", help="Spark master; by default the launcher's")
     parser.add_argument("--show", type=int, default=30, metavar="ROWS", help="rows to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, job: Callable[..., DataFrame], *folders: str) -> argparse.ArgumentParser:
-        summary = inspect.getdoc(job).splitlines()[0]
-        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser = commands.add_parser(name, help=_summary(job), description=_summary(job))
         subparser.set_defaults(job=job)
         for folder in folders:
             subparser.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
@@ -81,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     audience.add_argument("--guarded", action="store_true", help="leave out suppressed owners")
 
     full = command("refresh", refresh.full_refresh, "source", "output")
-    full.add_argument("--stop-after", metavar="STAGE", help="end the run after this stage")
+    full.add_argument("--stop-after", choices=refresh.STAGES, help="end the run after this stage")
 
     sql = command("sql", reports.run_sql_file, "warehouse", "output")
     sql.add_argument("sql_file", help="UTF-8 file with one Spark SQL query")
@@ -98,6 +100,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _summary(job: Callable) -> str:
+    return inspect.getdoc(job).splitlines()[0].replace("``", "")
+
+
 def _export_audience(
     spark: SparkSession, warehouse: str, output: str, size: int, guarded: bool
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from milemarker.operators.ranking import medians
 UNKNOWN = "unknown"
 
 # Every level is a weight in a dense model; more than this means an id was taken for a category.
-MAX_LEVELS = 5_000
+MAX_LEVELS = 2_000
 
 
 @dataclass(frozen=True)
@@ -54,16 +54,15 @@ class Encoding:
         }
         return {**numbers, **{name: _level_of(name) for name in self.levels}}
 
-    def inputs(self) -> Column:
-        """A row's inputs as an array."""
-
-        def indicators(name: str) -> Column:
-            levels = _texts(self.levels[name])
-            return F.transform(levels, lambda level: (level == _level_of(name)).cast("double"))
-
+    def inputs(self) -> list[Column]:
+        """A row's inputs, in vector order."""
         filled = self.filled()
-        numbers = F.array(*(filled[name] for name in self.fills))
-        return F.concat(numbers, *map(indicators, self.levels))
+        indicators = (
+            (filled[name] == level).cast("double")
+            for name, levels in self.levels.items()
+            for level in levels
+        )
+        return [*(filled[name] for name in self.fills), *indicators]
 
     def weighted_sum(self, weights: np.ndarray) -> Column:
         """The dot product of a row's inputs with the weights, without building the vector."""
@@ -90,7 +89,8 @@ class Scaling:
             zeros = np.zeros(len(encoding.input_names))
             return cls(zeros, zeros)
         metrics = Summarizer.metrics("count", "mean", "variance", "min", "max")
-        summary = rows.select(metrics.summary(array_to_vector(encoding.inputs()))).first()[0]
+        vector = array_to_vector(F.array(*encoding.inputs()))
+        summary = rows.select(metrics.summary(vector)).first()[0]
         count = summary["count"]
         deviations = np.sqrt(summary["variance"].toArray() * (count - 1) / count)
         varies = summary["min"].toArray() < summary["max"].toArray()
@@ -102,10 +102,10 @@ class Scaling:
         varies = self.deviations > 0
         return np.divide(1.0, self.deviations, out=np.zeros_like(self.deviations), where=varies)
 
-    def apply(self, inputs: Column) -> Column:
-        """The input array centred and scaled to unit variance."""
-        means, factors = F.lit(self.means), F.lit(self.factors)
-        return F.transform(inputs, lambda value, index: (value - means[index]) * factors[index])
+    def apply(self, inputs: Sequence[Column]) -> Column:
+        """The inputs as an array, centred and scaled to unit variance."""
+        terms = zip(inputs, self.means.tolist(), self.factors.tolist())
+        return F.array(*((value - mean) * factor for value, mean, factor in terms))
 
 
 def fit_levels(rows: DataFrame, categories: Sequence[str]) -> dict[str, list[str]]:
@@ -149,10 +149,6 @@ def _level_of(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(UNKNOWN))
 
 
-def _texts(levels: Sequence[str]) -> Column:
-    return F.lit(list(levels)).cast("array<string>")
-
-
 def _place_among(name: str, levels: Sequence[str]) -> Column:
     """The place of a row's level from 1, or 0 for a level that is not listed."""
-    return F.array_position(_texts(levels), _level_of(name))
+    return F.array_position(F.lit(list(levels)).cast("array<string>"), _level_of(name))

@@ -87,7 +87,8 @@ def _sorted_pieces(
 def _with_offsets(pieces: DataFrame, size: Column, within: Sequence[str]) -> DataFrame:
     """Tell each row how much of its group precedes its piece, and how large the group is.
 
-    Groups are contiguous, so there are fewer pieces than slices and groups together.
+    Groups are contiguous, so there are fewer pieces than slices and groups together, which makes
+    their offsets safe to broadcast.
     """
     sizes = pieces.groupBy("_piece").agg(size.alias("_size"), F.min("_row").alias("_first_row"))
     group = Window.partitionBy(*(F.col("_piece")[name] for name in within))
@@ -97,4 +98,4 @@ def _with_offsets(pieces: DataFrame, size: Column, within: Sequence[str]) -> Dat
         (F.sum("_size").over(group.orderBy("_piece._slice")) - F.col("_size")).alias("_before"),
         F.sum("_size").over(group).alias("population"),
     )
-    return pieces.join(F.broadcast(offsets), "_piece")
+    return pieces.join(F.broadcast(materialize(offsets)), "_piece")

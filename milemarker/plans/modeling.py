@@ -13,6 +13,8 @@ from milemarker.sources.exports import export_json
 from milemarker.sources.storage import fresh_folder, materialize
 from milemarker.sources.warehouse import Warehouse
 
+METRICS_EXPORT = "model_metrics"
+
 
 def impute_features(spark: SparkSession, warehouse: str) -> DataFrame:
     """The model input with medians and ``unknown`` in place of its gaps."""
@@ -62,7 +64,7 @@ def train_propensity_model(
     metrics = propensity.model_metrics(_stored_features(spark, warehouse))
     now = datetime.datetime.now(datetime.timezone.utc).isoformat(timespec="seconds")
     stamped = metrics.withColumn("generated_at", F.lit(now))
-    path = export_json(stamped, output or fresh_folder(spark, "model"), "model_metrics")
+    path = export_json(stamped, output or fresh_folder(spark, "model"), METRICS_EXPORT)
     return spark.read.json(path, metrics.schema)
 
 

@@ -85,7 +85,10 @@ def run_sql(spark: SparkSession, warehouse: str, query: str) -> DataFrame:
 def run_sql_file(
     spark: SparkSession, warehouse: str, sql_file: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Run the query in a SQL file, by default the bundled example, and export its result as CSV."""
+    """Run the query in a SQL file and export its result as CSV under the file's name.
+
+    Without a file it runs the bundled ``EXAMPLE_QUERY``.
+    """
     path = sql_file or f"file:{EXAMPLE_QUERY}"
     result = materialize(run_sql(spark, warehouse, read_text(spark, path)))
     export_csv(result, output or fresh_folder(spark, "sql"), Path(path).stem)

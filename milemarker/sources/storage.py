@@ -59,7 +59,7 @@ def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a query or a progress note."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"no such file: {path}")
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")

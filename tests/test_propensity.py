@@ -75,10 +75,8 @@ def test_an_unseen_level_sets_no_indicator(spark):
     schema = "user_id string, trips int, tier string"
     rows = local_frame(spark, [("a", None, "T9"), ("b", 1, None)], schema)
     weights = np.array([1.0, 10.0, 100.0])
-    assert tuples(rows.select(fitted.inputs(), fitted.weighted_sum(weights)).toDF("x", "sum")) == [
-        ([4, 0, 0], 4),
-        ([1, 0, 1], 101),
-    ]
+    encoded = rows.select(*fitted.inputs(), fitted.weighted_sum(weights))
+    assert encoded.collect() == [(4, 0, 0, 4), (1, 0, 1, 101)]
     indicators = encoding.one_hot_features(rows, fitted.levels, first_index=1)
     assert tuples(indicators) == [("b", "tier", "tier_unknown", 2)]
 
