@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milemarker.functions.arithmetic import MONEY_PLACES, RATE_PLACES, ratio, rounded_ratio, total
@@ -17,7 +17,7 @@ from milemarker.functions.predicates import (
     is_paid,
     meets_lead_sla,
 )
-from milemarker.functions.statistics import Z_95, rate_variance, two_sided_p_value
+from milemarker.functions.statistics import Z_95, Z_999, rate_variance, two_sided_p_value
 from milemarker.operators.facts import (
     attach,
     days_per_user,
@@ -26,7 +26,7 @@ from milemarker.operators.facts import (
     paid_orders,
     users_in,
 )
-from milemarker.operators.frames import union_all
+from milemarker.operators.frames import local_frame, union_all
 from milemarker.vocabulary import CONTROL, HOLDOUT, INTENT, TREATMENT, UNSUBSCRIBE
 
 # The planned share of each arm, and the days after assignment in which an outcome counts.
@@ -54,6 +54,31 @@ def assign_variants(
     )
 
 
+def sample_ratio_mismatch(
+    assignments: DataFrame, shares: Mapping[str, float] = ARM_SHARES
+) -> DataFrame:
+    """Test each arm's size against its planned share.
+
+    A mismatch means that assignment or logging lost users selectively, which invalidates every
+    comparison between the arms. An arm that was never planned is always a mismatch.
+    """
+    plan = local_frame(assignments.sparkSession, shares.items(), "variant string, share double")
+    arms = (
+        union_all([assignments.select("variant", "user_id"), plan])
+        .groupBy("variant")
+        .agg(F.count("user_id").alias("assigned_users"), total("share").alias("planned_share"))
+    )
+    everyone = F.sum("assigned_users").over(Window.partitionBy())
+    planned, observed = F.col("planned_share"), ratio("assigned_users", everyone)
+    z_score = ratio(observed - planned, F.sqrt(rate_variance(planned, everyone)))
+    impossible = F.col("z_score").isNull() & (F.col("observed_share") != planned)
+    return (
+        arms.withColumns({"observed_share": observed, "z_score": z_score})
+        .withColumn("mismatch", holds(impossible | (F.abs("z_score") > Z_999)))
+        .orderBy("variant")
+    )
+
+
 def conversion_label(
     assignments: DataFrame, orders: DataFrame, days: int = CONVERSION_DAYS
 ) -> DataFrame:

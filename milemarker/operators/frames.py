@@ -6,7 +6,6 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
 
@@ -34,5 +33,5 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     They travel as Arrow, so reading the frame needs no Python workers.
     """
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    columns = list(zip(*rows)) or [()] * len(struct)
+    return spark.createDataFrame(pa.table(columns, names=struct.names), struct)

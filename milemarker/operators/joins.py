@@ -29,7 +29,8 @@ def lookup(
     Adaptive execution splits a skewed join only when neither side was just aggregated, which
     rules out most joins here. So facts with a heavy key are dealt to shards by their id
     ``spread_by``, and only that key's dimension rows are copied to each shard. Facts with a
-    null key match nothing and are scattered freely.
+    null key match nothing and are scattered freely. Both sides are then freshly shuffled, so
+    adaptive execution can still split a shard that is heavy with copies of one row.
 
     Keys are counted in ``census`` if given: a cheaper frame with about the same keys as the
     facts. It affects the balance, never the result. ``tasks`` fixes the join's parallelism, which

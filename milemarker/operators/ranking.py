@@ -60,6 +60,13 @@ def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     return {name: low / 2 + high / 2 for name, (low, high) in middles.items()}
 
 
+def score_deciles(scored: DataFrame) -> DataFrame:
+    """The users who have a ``score``, with their ``score_decile`` from 1, the best, to 10."""
+    placed = ranked(scored.where(F.col("score").isNotNull()), [F.desc("score"), "user_id"])
+    decile = quotient(10 * (F.col("position") - 1), F.col("population")) + 1
+    return placed.select(*scored.columns, decile.cast("int").alias("score_decile"))
+
+
 def numbered(report: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort a finished, report-sized result and put each row's ``position`` first."""
     position = F.row_number().over(Window.orderBy(*order))

@@ -15,6 +15,11 @@ def assign_variants(
     return experiments.assign_variants(Warehouse(spark, warehouse).users, experiment_id)
 
 
+def sample_ratio_mismatch(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Whether any arm is further from its planned size than chance explains."""
+    return experiments.sample_ratio_mismatch(Warehouse(spark, warehouse).assignments)
+
+
 def experiment_user_metrics(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each assigned owner's outcomes, as the base for further tests."""
     return with_float_money(_user_metrics(Warehouse(spark, warehouse)))

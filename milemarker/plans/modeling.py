@@ -68,6 +68,11 @@ def train_propensity_model(
     return spark.read.json(path, metrics.schema)
 
 
+def score_calibration(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The conversion rate that each band of purchase scores stands for."""
+    return propensity.score_calibration(_stored_features(spark, warehouse))
+
+
 def roc_auc(spark: SparkSession, warehouse: str) -> DataFrame:
     """How well the upstream affinity score separates buyers from the rest."""
     return evaluation.roc_auc(_affinity_outcomes(Warehouse(spark, warehouse)), CONVERTED)

@@ -12,12 +12,15 @@ from milemarker.operators.facts import distinct_events
 from milemarker.operators.retention import cohort_month, cohort_sizes
 from milemarker.sources.keyed_table import KeyedTable
 from milemarker.sources.schemas import TABLES
+from milemarker.streaming.feeds import thinned
 from milemarker.streaming.job import StreamJob
 from milemarker.vocabulary import FEATURE_USE, LOGIN, SERVICE_EVENTS, UNSUBSCRIBE
 
 # An event that reaches the server more than this many days after its date is set aside.
 ALLOWED_DELAY_DAYS = 7
 
+_EVENT = ("event_id", "user_id", "event_timestamp", "event_name")
+
 
 class UserActivity(StreamJob):
     """One row per user with their first and last event and their event counts."""
@@ -25,9 +28,7 @@ class UserActivity(StreamJob):
     feeds = ("app_events",)
 
     def start(self, events: DataFrame) -> list[StreamingQuery]:
-        signed_in = events.where(F.col("user_id").isNotNull()).select(
-            "event_id", "user_id", "event_timestamp", "event_name"
-        )
+        signed_in = thinned(events.where(F.col("user_id").isNotNull()), *_EVENT)
         last_event = F.max(F.struct("event_timestamp", "event_id", "event_name"))
         activity = (
             distinct_events(signed_in)
@@ -76,15 +77,17 @@ class DailyActivity(StreamJob):
         )
         counters = ("events", "users", "late_events")
         counts = (
-            events.select(F.col("event_timestamp").alias("event_date"), "event_name", sightings)
+            thinned(events, *_EVENT, "received_at")
+            .select(F.col("event_timestamp").alias("event_date"), "event_name", sightings)
             .where(F.col("member").isNotNull())
             .dropDuplicates()
             .groupBy("event_date", "event_name")
             .agg(*(F.count_if(F.col("counter") == name).alias(name) for name in counters))
         )
+        set_aside = distinct_events(thinned(events.where(late), *events.columns))
         return [
             self._upsert(counts, self._days, "daily_activity"),
-            self._append(distinct_events(events.where(late)), "late_events"),
+            self._append(set_aside, "late_events"),
         ]
 
     def read(self) -> DataFrame:

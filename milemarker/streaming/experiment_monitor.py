@@ -10,6 +10,7 @@ from milemarker.functions.predicates import is_paid
 from milemarker.operators.experiments import CONVERSION_DAYS
 from milemarker.operators.facts import distinct_orders
 from milemarker.sources.keyed_table import KeyedTable
+from milemarker.streaming.feeds import thinned
 from milemarker.streaming.job import StreamJob
 
 _DAY = "days_since_assignment"
@@ -36,8 +37,8 @@ class ExperimentMonitor(StreamJob):
 
         if not self._monitor.has_been_written():
             self._publish(assignments)
-        paid = orders.where(is_paid()).select(
-            "order_id", "user_id", "order_timestamp", "gross_revenue"
+        paid = thinned(
+            orders.where(is_paid()), "order_id", "user_id", "order_timestamp", "gross_revenue"
         )
         purchase_days = (
             distinct_orders(paid)

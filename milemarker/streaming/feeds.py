@@ -1,5 +1,9 @@
 """Feeds: folders in which Parquet extracts of a table keep arriving."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from milemarker.sources.schemas import TABLES
@@ -12,8 +16,23 @@ def read_feed(
 ) -> DataFrame:
     """Stream the files below the folder, oldest first, with the table's declared schema.
 
-    A backlog is worked off ``files_per_batch`` at a time, which bounds what any one key can send
-    to one task in a batch.
+    A backlog is worked off ``files_per_batch`` at a time.
     """
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
     return spark.readStream.schema(TABLES[table]).options(**options).parquet(folder)
+
+
+def thinned(feed: DataFrame, key: str, *columns: str) -> DataFrame:
+    """The key and columns of a feed, without the copies that are read together with their row.
+
+    Unlike its batch form, a stream's ``dropDuplicates`` combines nothing before it shuffles, so a
+    row that is redelivered endlessly would flood one task. Call this ahead of it.
+    """
+
+    def first_of_each_key(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            keys = chunk.column(key)
+            yield chunk.take(pc.index_in(pc.unique(keys), keys))
+
+    rows = feed.select(key, *columns)
+    return rows.mapInArrow(first_of_each_key, rows.schema)

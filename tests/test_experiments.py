@@ -34,6 +34,14 @@ def test_arm_shares_must_add_up(table):
         experiments.assign_variants(table("app_users"), "trial", {"control": 0.5, "treatment": 0.4})
 
 
+def test_a_loss_of_one_arms_users_is_a_mismatch_at_any_size(spark):
+    users = spark.range(100_000).select(F.col("id").cast("string").alias("user_id"))
+    assigned = experiments.assign_variants(users, "trial")
+    assert set(tuples(experiments.sample_ratio_mismatch(assigned), "mismatch")) == {(False,)}
+    lossy = assigned.where((F.col("variant") != "holdout") | ~F.col("user_id").endswith("7"))
+    assert dict(tuples(experiments.sample_ratio_mismatch(lossy), "variant", "mismatch"))["holdout"]
+
+
 def test_two_proportion_test_on_known_counts(spark):
     outcomes = [("control", int(n < 164)) for n in range(1297)]
     outcomes += [("treatment", int(n < 267)) for n in range(1273)]

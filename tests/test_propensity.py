@@ -97,30 +97,52 @@ def test_training_needs_one_row_per_user_and_both_labels(features):
 @pytest.mark.parametrize(("users", "buyers"), [(1, 1), (10, 0), (11, 4), (997, 143)])
 def test_split_sizes_are_exact_and_proportional(spark, users, buyers):
     split = evaluation.stratified_split(_labelled(spark, users, buyers), CONVERTED)
-    held_out = Counter(row[CONVERTED] for row in split.collect() if row.split == "test")
-    assert held_out.total() == math.ceil(3 * users / 10)
-    assert abs(held_out[1] - held_out.total() * buyers / users) < 1
+    drawn = Counter(row[CONVERTED] for row in split.collect() if row.split == "test")
+    assert drawn.total() == math.ceil(3 * users / 10)
+    assert abs(drawn[1] - drawn.total() * buyers / users) < 1
 
 
 def test_split_depends_on_the_seed_and_not_on_layout_or_id_order(spark):
     rows = _labelled(spark, 1000, 200)
 
-    def held_out(labelled, seed: int) -> set[int]:
+    def drawn(labelled, seed: int) -> set[int]:
         split = evaluation.stratified_split(labelled, CONVERTED, seed=seed).collect()
         return {int(row.user_id) for row in split if row.split == "test"}
 
-    first = held_out(rows, 42)
-    assert first == held_out(rows.repartition(7), 42)
-    assert len(first & held_out(rows, 43)) == pytest.approx(90, abs=30)
+    first = drawn(rows, 42)
+    assert first == drawn(rows.repartition(7), 42)
+    assert len(first & drawn(rows, 43)) == pytest.approx(90, abs=30)
     assert sum(user + 1 in first for user in first) == pytest.approx(90, abs=30)
 
 
-def test_metrics_come_from_a_model_that_never_saw_the_test_rows(spark, medium_warehouse, tmp_path):
+@pytest.fixture(scope="module")
+def held_out(spark, medium_warehouse) -> tuple[pd.DataFrame, pd.DataFrame, np.ndarray]:
+    """Training rows, test rows, and the latter's scores from a model fitted on the former."""
     rows = owners.model_features(spark, medium_warehouse).toPandas()
     rows = rows.merge(modeling.stratified_split(spark, medium_warehouse).toPandas())
     train, test = (rows[rows.split == side] for side in ("train", "test"))
     model = TextbookModel.fit(encode(train, learned_from=rows), train[CONVERTED])
-    scores = model.score(encode(test, learned_from=rows))
+    return train, test, model.score(encode(test, learned_from=rows))
+
+
+def test_calibration_undoes_the_class_balancing(spark, medium_warehouse, held_out):
+    train, test, scores = held_out
+    base_rate = train[CONVERTED].mean()
+    odds = scores / (1 - scores) * base_rate / (1 - base_rate)
+    best_first = test.assign(chance=odds / (1 + odds)).sort_values("chance", ascending=False)
+    expected = best_first.groupby(10 * np.arange(len(test)) // len(test))[["chance", CONVERTED]]
+
+    result = modeling.score_calibration(spark, medium_warehouse).toPandas()
+    rates = result[["predicted_rate", "observed_rate"]]
+    np.testing.assert_allclose(rates, expected.mean(), atol=1e-5)
+    assert rates.predicted_rate.mean() == pytest.approx(rates.observed_rate.mean(), abs=0.02)
+
+
+def test_metrics_come_from_a_model_that_never_saw_the_test_rows(
+    spark, medium_warehouse, held_out, tmp_path
+):
+    train, test, scores = held_out
+    rows = pd.concat([train, test])
     top, bottom = decile_rates(test, scores)
 
     metrics = modeling.train_propensity_model(spark, medium_warehouse, str(tmp_path)).first()
@@ -128,7 +150,7 @@ def test_metrics_come_from_a_model_that_never_saw_the_test_rows(spark, medium_wa
         {
             "model_name": propensity.MODEL_NAME,
             "rows": len(rows),
-            "feature_count": len(model.means),
+            "feature_count": encode(rows, learned_from=rows).shape[1],
             "train_rows": len(train),
             "test_rows": len(test),
             "target_rate": rows[CONVERTED].mean(),

@@ -1,16 +1,18 @@
 """Streaming jobs under late rows, redelivery, restarts and a batch that is replayed."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from milemarker.streaming.activity import DailyActivity, ServiceActiveRate, UserActivity
 from milemarker.streaming.event_load import EventLoad
 from milemarker.streaming.experiment_monitor import ExperimentMonitor
-from milemarker.streaming.feeds import read_feed
+from milemarker.streaming.feeds import read_feed, thinned
 from milemarker.streaming.job import STATE_SETTINGS, StreamJob
 from milemarker.streaming.responses import TouchResponses
 from milemarker.streaming.suppression import SuppressionList
@@ -52,6 +54,12 @@ class Live:
                 self.run(**extracts)
 
 
+def test_a_flood_of_copies_shrinks_to_one_row_per_task(spark):
+    flood = spark.range(3000, numPartitions=2).select((F.col("id") % 2 * F.col("id")).alias("key"))
+    keys = Counter(row.key for row in thinned(flood, "key").collect())
+    assert keys == {0: 2, **dict.fromkeys(range(1, 3000, 2), 1)}
+
+
 def test_each_event_ends_up_once_and_unchanged_in_one_table(spark, table, tmp_path):
     on_time = event("e1", "a", "app_login", 0, content_id="C1", touchpoint_id="t1")
     months_late = event("e2", "a", "feature_use", 0, delay=200)
