@@ -1,5 +1,6 @@
 """Running an experiment and reading its result."""
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -44,8 +45,7 @@ def assign_variants(
     users: DataFrame, experiment_id: str, shares: Mapping[str, float] = ARM_SHARES
 ) -> DataFrame:
     """Put every user in an arm, at random but fixed by the user and experiment ids alone."""
-    if min(shares.values()) < 0 or abs(sum(shares.values()) - 1) > 1e-9:
-        raise ValueError("arm shares must be non-negative and add up to 1")
+    _check_shares(shares)
     bounds = (round(share * _ASSIGNMENT_BUCKETS) for share in accumulate(shares.values()))
     variant = first_match((F.col("bucket") < bound, arm) for arm, bound in zip(shares, bounds))
     drawn = users.withColumn("bucket", stable_bucket("user_id", experiment_id, _ASSIGNMENT_BUCKETS))
@@ -62,11 +62,12 @@ def sample_ratio_mismatch(
     A mismatch means that assignment or logging lost users selectively, which invalidates every
     comparison between the arms. An arm that was never planned is always a mismatch.
     """
+    _check_shares(shares)
     plan = local_frame(assignments.sparkSession, shares.items(), "variant string, share double")
     arms = (
-        union_all([assignments.select("variant", "user_id"), plan])
+        union_all([assignments.groupBy("variant").count(), plan])
         .groupBy("variant")
-        .agg(F.count("user_id").alias("assigned_users"), total("share").alias("planned_share"))
+        .agg(total("count").alias("assigned_users"), total("share").alias("planned_share"))
     )
     everyone = F.sum("assigned_users").over(Window.partitionBy())
     planned, observed = F.col("planned_share"), ratio("assigned_users", everyone)
@@ -281,3 +282,8 @@ def experiment_guardrails(
 def compared_arms(assignments: DataFrame) -> DataFrame:
     """The rows of the control and treatment arms."""
     return assignments.where(F.col("variant").isin(CONTROL, TREATMENT))
+
+
+def _check_shares(shares: Mapping[str, float]) -> None:
+    if min(shares.values()) < 0 or not math.isclose(sum(shares.values()), 1):
+        raise ValueError("arm shares must be non-negative and add up to 1")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milemarker.functions.columns import holds
-from milemarker.functions.predicates import is_high_pressure, is_opted_out
+from milemarker.functions.predicates import is_opted_out
 from milemarker.operators.contact_policy import contact_signals, contact_status
 from milemarker.sources.keyed_table import KeyedTable
 from milemarker.streaming.feeds import thinned
@@ -30,8 +30,8 @@ class SuppressionList(StreamJob):
             self._list.merge(status.where("suppressed"))
 
         self._list_opt_outs(users)
-        pressing = thinned(touchpoints.where(is_high_pressure()), *touchpoints.columns)
-        signals = contact_signals(events, pressing)
+        touches = thinned(touchpoints, "touchpoint_id", "user_id", "channel", "touchpoint_rank")
+        signals = contact_signals(events, touches)
         return [self._for_each_batch(signals, absorb, "suppression_list")]
 
     def read(self) -> DataFrame:
