@@ -32,6 +32,15 @@ def paid_orders(orders: DataFrame) -> DataFrame:
     return distinct_orders(orders.where(is_paid()))
 
 
+def paid_order_days(orders: DataFrame) -> DataFrame:
+    """The paid ``orders`` and their ``gross_revenue`` per user and ``day``."""
+    return (
+        paid_orders(orders)
+        .groupBy("user_id", F.col("order_timestamp").alias("day"))
+        .agg(F.count("*").alias("orders"), F.sum("gross_revenue").alias("gross_revenue"))
+    )
+
+
 def dated(touchpoints: DataFrame) -> DataFrame:
     """The touch rows that can be placed in time."""
     return touchpoints.where(F.col("touchpoint_time").isNotNull())

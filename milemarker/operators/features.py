@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milemarker.functions.arithmetic import total
 from milemarker.functions.predicates import is_delivered, is_event, is_high_pressure
 from milemarker.operators.experiments import CONVERTED, conversion_label
-from milemarker.operators.facts import attach, dated, distinct_touches, paid_orders
+from milemarker.operators.facts import attach, dated, distinct_touches, paid_order_days
 from milemarker.sources.schemas import TABLES
 from milemarker.vocabulary import CALL_CENTER, DEALER_LEAD, FEATURE_USE, LOGIN
 
@@ -93,13 +93,10 @@ def point_in_time_features(
     An event must also have reached the server by then: one that arrived later could not have
     been used to score the user, whatever its date.
     """
-    order_days = (
-        paid_orders(orders).groupBy("user_id", F.col("order_timestamp").alias("day")).count()
-    )
     purchases = (
-        _before_assignment(order_days, assignments)
+        _before_assignment(paid_order_days(orders), assignments)
         .groupBy("user_id")
-        .agg(F.sum("count").alias("prior_paid_orders"))
+        .agg(F.sum("orders").alias("prior_paid_orders"))
     )
     history = attach(
         conversion_label(assignments, orders),

@@ -21,7 +21,7 @@ def lookup(
     how: str = "left",
     census: DataFrame | None = None,
     rows_per_shard: int = ROWS_PER_SHARD,
-    tasks: int | None = None,
+    expands: bool = False,
 ) -> DataFrame:
     """Join facts to a table with few rows per key, splitting every heavy key over many tasks.
 
@@ -33,8 +33,10 @@ def lookup(
     adaptive execution can still split a shard that is heavy with copies of one row.
 
     Keys are counted in ``census`` if given: a cheaper frame with about the same keys as the
-    facts. It affects the balance, never the result. ``tasks`` fixes the join's parallelism, which
-    Spark would choose too low when the output is much larger than the input.
+    facts. It affects the balance, never the result.
+
+    Set ``expands`` when the output is far larger than the input. Judging by the input, Spark would
+    use few tasks, or broadcast the facts and buffer all matches of a dimension row at once.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied dimension rows")
@@ -49,8 +51,10 @@ def lookup(
     every_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
     copied = dimension.join(hot, keys, "left").select(*dimension.columns, every_shard)
     shard_keys = [*keys, "_shard"]
-    if tasks:
-        dealt, copied = (side.repartition(tasks, *shard_keys) for side in (dealt, copied))
+    if expands:
+        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = dealt.repartition(tasks, *shard_keys).hint("merge")
+        copied = copied.repartition(tasks, *shard_keys)
     return dealt.join(copied, shard_keys, how).drop("_shard")
 
 

@@ -7,10 +7,10 @@ of positions, and work on a busy account splits into blocks of consecutive posit
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milemarker.functions.arithmetic import quotient, ratio
-from milemarker.functions.columns import ColumnOrName
+from milemarker.functions.arithmetic import quotient
+from milemarker.functions.columns import ColumnOrName, record
 from milemarker.functions.predicates import is_paid
-from milemarker.operators.facts import distinct_touches, influential, paid_orders
+from milemarker.operators.facts import distinct_touches, influential, paid_order_days, paid_orders
 from milemarker.operators.frames import union_all
 from milemarker.operators.joins import lookup
 from milemarker.operators.ranking import ranked
@@ -20,6 +20,7 @@ TOUCHES_PER_BLOCK = 1024
 PATH_SEPARATOR = " > "
 
 _ORDERS_PER_SHARD = 1024
+_PATHS_PER_SHARD = 32
 
 
 def path_touches(orders: DataFrame, touchpoints: DataFrame, label: str = "channel") -> DataFrame:
@@ -81,7 +82,7 @@ def touch_paths(
         spread_by="order_id",
         how="inner",
         rows_per_shard=_ORDERS_PER_SHARD,
-        tasks=int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        expands=True,
     )
     return pairs.where(F.col("position") <= F.col("last")).select(
         "order_id",
@@ -108,51 +109,31 @@ def conversion_paths(
 ) -> DataFrame:
     """Orders, buyers, revenue and duration per channel sequence, with repeats of a channel merged.
 
-    Only touches that switch channel are gathered, so no task holds more than the text of the
-    paths that it reports.
+    A busy account's paths are very long texts, so orders are grouped by a digest of their path,
+    and the text is spelled out only for the result, from one example order of each group.
     """
-    touches = in_journey_order(path_touches(orders, touchpoints))
-    switch = F.when(
-        ~F.col("channel").eqNullSafe(F.col("previous_channel")), F.struct("position", "channel")
-    )
-    switches = F.sort_array(F.collect_list(switch)).getField("channel")
-    touch_days = (
-        with_previous_channel(touches, block_size)
-        .groupBy("user_id", F.col("touchpoint_time").alias("day"))
-        .agg(
-            F.count("*").alias("touches"),
-            F.when(F.count(switch) > 0, F.array_join(switches, PATH_SEPARATOR)).alias("leg"),
-        )
-    )
-    order_days = (
-        paid_orders(orders)
-        .groupBy("user_id", F.col("order_timestamp").alias("day"))
-        .agg(F.count("*").alias("orders"), F.sum("gross_revenue").alias("gross_revenue"))
+    legs = materialize(_daily_legs(path_touches(orders, touchpoints), block_size))
+    travelled = F.filter("legs", lambda leg: leg.day <= F.col("day"))
+    path = F.array_join(travelled.text, PATH_SEPARATOR)
+    touches = F.aggregate(travelled.touches, F.lit(0.0), lambda so_far, more: so_far + more)
+    days_to_order = F.datediff("day", F.col("legs")[0].day)
+
+    purchases = _with_legs(paid_order_days(orders), legs).where(days_to_order >= 0)
+    measured = purchases.withColumns(
+        {"digest": F.sha2(path, 256), "touches": touches, "days_to_order": days_to_order}
     )
-    so_far = Window.partitionBy("user_id").orderBy("day")
-    first_touch_day = F.min(F.when(F.col("touches") > 0, F.col("day"))).over(so_far)
-    paths = union_all([touch_days, order_days]).withColumns(
-        {
-            "path": F.array_join(F.collect_list("leg").over(so_far), PATH_SEPARATOR),
-            "path_touches": F.sum("touches").over(so_far),
-            "path_days": F.datediff("day", first_touch_day),
-        }
+    figures = record(
+        orders=F.sum("orders"),
+        buyers=F.count_distinct("user_id"),
+        gross_revenue=F.sum("gross_revenue"),
+        avg_touches=F.sum(F.col("touches") * F.col("orders")) / F.sum("orders"),
+        avg_days_to_order=F.sum(F.col("days_to_order") * F.col("orders")) / F.sum("orders"),
     )
-
-    def per_order(measure: str) -> Column:
-        return ratio(F.sum(F.col(measure).cast("double") * F.col("orders")), F.sum("orders"))
-
-    return (
-        paths.where((F.col("orders") > 0) & (F.col("path_touches") > 0))
-        .groupBy("path")
-        .agg(
-            F.sum("orders").alias("orders"),
-            F.count_distinct("user_id").alias("buyers"),
-            F.sum("gross_revenue").alias("gross_revenue"),
-            per_order("path_touches").alias("avg_touches"),
-            per_order("path_days").alias("avg_days_to_order"),
-        )
+    groups = measured.groupBy("digest").agg(
+        F.min(F.struct("user_id", "day")).alias("example"), figures.alias("figures")
     )
+    examples = _with_legs(groups.select("example.*", "figures"), legs)
+    return examples.select(path.alias("path"), "figures.*")
 
 
 def attribution_reconciliation(orders: DataFrame, touchpoints: DataFrame) -> DataFrame:
@@ -179,6 +160,36 @@ def attribution_reconciliation(orders: DataFrame, touchpoints: DataFrame) -> Dat
     )
 
 
+def _daily_legs(touches: DataFrame, block_size: int) -> DataFrame:
+    """One row per user with their ``legs``: each day's number of touches and its part of the path.
+
+    Only touches that switch channel are gathered, so a row is no longer than the user's last path.
+    """
+    switch = F.when(
+        ~F.col("channel").eqNullSafe(F.col("previous_channel")), F.struct("position", "channel")
+    )
+    text = F.array_join(F.sort_array(F.collect_list(switch)).channel, PATH_SEPARATOR)
+    return (
+        with_previous_channel(in_journey_order(touches), block_size)
+        .groupBy("user_id", F.col("touchpoint_time").alias("day"))
+        .agg(F.count("*").alias("touches"), F.when(F.count(switch) > 0, text).alias("text"))
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list(F.struct("day", "touches", "text"))).alias("legs"))
+    )
+
+
+def _with_legs(user_days: DataFrame, legs: DataFrame) -> DataFrame:
+    return lookup(
+        materialize(user_days),
+        legs,
+        ["user_id"],
+        spread_by="day",
+        how="inner",
+        rows_per_shard=_PATHS_PER_SHARD,
+        expands=True,
+    )
+
+
 def _with_path_ends(orders: DataFrame, touches: DataFrame, marker: ColumnOrName) -> DataFrame:
     """Each paid order with the ``first`` and ``last`` touch marker of its path, null without one.
 

@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from milemarker.errors import TableError
@@ -17,6 +16,8 @@ _FILE_ORDER = {
     "app_orders": ("order_status", "order_timestamp"),
 }
 
+_WRITTEN = "written"
+
 
 def _table(name: str) -> property:
     return property(lambda warehouse: warehouse.read(name), doc=f"The ``{name}`` table.")
@@ -47,15 +48,14 @@ class Warehouse:
         return storage.join_path(self.folder, f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
-        """The declared table of that name; raises ``TableError`` when it is not stored."""
+        """The declared table of that name; raises ``TableError`` unless it is stored whole."""
         if name not in STORED_TABLES:
             raise TableError(name, "no such table is declared")
-        try:
-            return self.spark.read.schema(STORED_TABLES[name]).parquet(self.path(name))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            raise TableError(name, f"missing from {self.folder}") from error
+        if self._is_being_written(name):
+            raise TableError(name, f"its last write to {self.folder} has not finished")
+        if not storage.exists(self.spark, self.path(name)):
+            raise TableError(name, f"missing from {self.folder}")
+        return self.spark.read.schema(STORED_TABLES[name]).parquet(self.path(name))
 
     def read_all(self, names: Iterable[str] = TABLES) -> dict[str, DataFrame]:
         """Several tables by name."""
@@ -65,7 +65,9 @@ class Warehouse:
         """Replace the table with the rows, and return it as stored."""
         if name in _FILE_ORDER:
             rows = rows.sortWithinPartitions(*_FILE_ORDER[name])
+        storage.write_text(self.spark, self._status_path(name), "writing")
         rows.write.mode("overwrite").parquet(self.path(name))
+        storage.write_text(self.spark, self._status_path(name), _WRITTEN)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def register_views(self) -> None:
@@ -75,7 +77,15 @@ class Warehouse:
         in a table from a warehouse that was registered earlier.
         """
         for name in STORED_TABLES:
-            if storage.exists(self.spark, self.path(name)):
+            try:
                 self.read(name).createOrReplaceTempView(name)
-            else:
+            except TableError:
                 self.spark.catalog.dropTempView(name)
+
+    def _status_path(self, name: str) -> str:
+        return storage.join_path(self.folder, "_status", name)
+
+    def _is_being_written(self, name: str) -> bool:
+        """An interrupted write leaves a folder that would otherwise read as an empty table."""
+        note = self._status_path(name)
+        return storage.exists(self.spark, note) and storage.read_text(self.spark, note) != _WRITTEN

@@ -19,8 +19,6 @@ from milemarker.vocabulary import FEATURE_USE, LOGIN, SERVICE_EVENTS, UNSUBSCRIB
 # An event that reaches the server more than this many days after its date is set aside.
 ALLOWED_DELAY_DAYS = 7
 
-_EVENT = ("event_id", "user_id", "event_timestamp", "event_name")
-
 
 class UserActivity(StreamJob):
     """One row per user with their first and last event and their event counts."""
@@ -28,10 +26,11 @@ class UserActivity(StreamJob):
     feeds = ("app_events",)
 
     def start(self, events: DataFrame) -> list[StreamingQuery]:
-        signed_in = thinned(events.where(F.col("user_id").isNotNull()), *_EVENT)
-        last_event = F.max(F.struct("event_timestamp", "event_id", "event_name"))
+        signed_in = events.where(F.col("user_id").isNotNull())
+        order = ("event_timestamp", "event_id", "event_name")
+        last_event = F.max(F.struct(*order))
         activity = (
-            distinct_events(signed_in)
+            distinct_events(thinned(signed_in, "user_id", *order))
             .groupBy("user_id")
             .agg(
                 F.min("event_timestamp").alias("first_event_date"),
@@ -75,16 +74,15 @@ class DailyActivity(StreamJob):
                 record(counter=F.lit("users"), member=F.when(~late, F.col("user_id"))),
             ]
         )
+        seen = events.select(F.col("event_timestamp").alias("event_date"), "event_name", sightings)
         counters = ("events", "users", "late_events")
         counts = (
-            thinned(events, *_EVENT, "received_at")
-            .select(F.col("event_timestamp").alias("event_date"), "event_name", sightings)
-            .where(F.col("member").isNotNull())
+            thinned(seen.where(F.col("member").isNotNull()))
             .dropDuplicates()
             .groupBy("event_date", "event_name")
             .agg(*(F.count_if(F.col("counter") == name).alias(name) for name in counters))
         )
-        set_aside = distinct_events(thinned(events.where(late), *events.columns))
+        set_aside = distinct_events(thinned(events.where(late)))
         return [
             self._upsert(counts, self._days, "daily_activity"),
             self._append(set_aside, "late_events"),
@@ -106,7 +104,8 @@ class DailyActivity(StreamJob):
 class ServiceActiveRate(StreamJob):
     """The north-star metric per registration cohort.
 
-    It needs no event ids: the set of users known to be active absorbs repeats by itself.
+    It needs no event ids: the set of users known to be active absorbs repeats by itself. An event
+    counts only if its user is already among the users when it arrives.
     """
 
     feeds = ("app_events",)

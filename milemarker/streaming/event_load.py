@@ -27,7 +27,7 @@ class EventLoad(StreamJob):
                 (arrival_delay() < 0, "dated_after_arrival"),
             ]
         )
-        new_events = distinct_events(thinned(events, *events.columns)).withColumn("reason", reason)
+        new_events = distinct_events(thinned(events)).withColumn("reason", reason)
         return [self._for_each_batch(new_events, self._store, "event_load")]
 
     def read(self) -> DataFrame:

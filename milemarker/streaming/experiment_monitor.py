@@ -6,13 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from milemarker.functions.arithmetic import ratio
 from milemarker.functions.dates import each_between
-from milemarker.functions.predicates import is_paid
 from milemarker.operators.experiments import CONVERSION_DAYS
-from milemarker.operators.facts import distinct_orders
+from milemarker.operators.facts import paid_order_days
 from milemarker.sources.keyed_table import KeyedTable
 from milemarker.streaming.feeds import thinned
 from milemarker.streaming.job import StreamJob
 
+_ORDER = ("order_id", "user_id", "order_timestamp", "order_status", "gross_revenue")
 _DAY = "days_since_assignment"
 
 
@@ -28,23 +28,12 @@ class ExperimentMonitor(StreamJob):
 
     def start(self, orders: DataFrame, assignments: DataFrame) -> list[StreamingQuery]:
         def absorb(changed_days: DataFrame, _: int) -> None:
-            self._purchases.merge(
-                changed_days.join(assignments, "user_id")
-                .withColumn(_DAY, F.datediff("order_timestamp", "assigned_at"))
-                .where(F.col(_DAY).between(0, CONVERSION_DAYS))
-            )
+            self._purchases.merge(changed_days)
             self._publish(assignments)
 
         if not self._monitor.has_been_written():
             self._publish(assignments)
-        paid = thinned(
-            orders.where(is_paid()), "order_id", "user_id", "order_timestamp", "gross_revenue"
-        )
-        purchase_days = (
-            distinct_orders(paid)
-            .groupBy("user_id", "order_timestamp")
-            .agg(F.sum("gross_revenue").alias("revenue"))
-        )
+        purchase_days = paid_order_days(thinned(orders, *_ORDER))
         return [self._for_each_batch(purchase_days, absorb, "experiment_monitor")]
 
     def read(self) -> DataFrame:
@@ -55,8 +44,8 @@ class ExperimentMonitor(StreamJob):
 
     @property
     def _purchases(self) -> KeyedTable:
-        schema = f"user_id string, {_DAY} int, variant string, revenue decimal(28,2)"
-        return self._keyed_table("purchase_days", schema, ["user_id", _DAY])
+        schema = "user_id string, day date, gross_revenue decimal(28,2)"
+        return self._keyed_table("purchase_days", schema, ["user_id", "day"])
 
     @property
     def _monitor(self) -> KeyedTable:
@@ -70,9 +59,12 @@ class ExperimentMonitor(StreamJob):
 def _curves(assignments: DataFrame, purchase_days: DataFrame) -> DataFrame:
     first_day = F.min(_DAY).over(Window.partitionBy("user_id"))
     daily = (
-        purchase_days.withColumn("is_first", F.col(_DAY) == first_day)
+        purchase_days.join(assignments, "user_id")
+        .withColumn(_DAY, F.datediff("day", "assigned_at"))
+        .where(F.col(_DAY).between(0, CONVERSION_DAYS))
+        .withColumn("is_first", F.col(_DAY) == first_day)
         .groupBy("variant", _DAY)
-        .agg(F.count_if("is_first").alias("new_buyers"), F.sum("revenue").alias("revenue"))
+        .agg(F.count_if("is_first").alias("new_buyers"), F.sum("gross_revenue").alias("revenue"))
     )
     days = (
         assignments.groupBy("variant")

@@ -3,7 +3,6 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from milemarker.sources.schemas import TABLES
@@ -18,21 +17,26 @@ def read_feed(
 
     A backlog is worked off ``files_per_batch`` at a time.
     """
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
+    options = {
+        "recursiveFileLookup": True,
+        "maxFilesPerTrigger": files_per_batch,
+        # By default Spark ignores a file that was last modified a week before the newest one.
+        "maxFileAge": "36500d",
+    }
     return spark.readStream.schema(TABLES[table]).options(**options).parquet(folder)
 
 
-def thinned(feed: DataFrame, key: str, *columns: str) -> DataFrame:
-    """The key and columns of a feed, without the copies that are read together with their row.
+def thinned(feed: DataFrame, *columns: str) -> DataFrame:
+    """The feed's columns, by default all, without the copies that are read together with a row.
 
     Unlike its batch form, a stream's ``dropDuplicates`` combines nothing before it shuffles, so a
-    row that is redelivered endlessly would flood one task. Call this ahead of it.
+    row that repeats endlessly would flood one task. Call this ahead of it.
     """
 
-    def first_of_each_key(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def distinct_in_each(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
-            keys = chunk.column(key)
-            yield chunk.take(pc.index_in(pc.unique(keys), keys))
+            groups = pa.table(chunk).group_by(chunk.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
 
-    rows = feed.select(key, *columns)
-    return rows.mapInArrow(first_of_each_key, rows.schema)
+    rows = feed.select(*columns) if columns else feed
+    return rows.mapInArrow(distinct_in_each, rows.schema)

@@ -1,8 +1,6 @@
 """Matching clicks and intents to the touch that caused them, while both feeds are live."""
 
-import datetime
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -90,7 +88,8 @@ def _match(responses: DataFrame, touches: DataFrame) -> DataFrame:
     )
 
 
-def _days_near(rows: DataFrame, day: str, first: int, last: int) -> list[datetime.date]:
-    """The calendar days that lie ``first`` to ``last`` days after any of the rows."""
-    near = each_between(F.date_add(day, first), F.date_add(day, last))
-    return [row[0] for row in rows.select(day).distinct().select(near).distinct().collect()]
+def _days_near(rows: DataFrame, day: str, first: int, last: int) -> list[Column]:
+    """The calendar days that lie ``first`` to ``last`` days after any of the rows, as literals."""
+    near = each_between(F.unix_date(day) + first, F.unix_date(day) + last)
+    numbers = rows.select(day).distinct().select(near).distinct().collect()
+    return [F.date_from_unix_date(F.lit(number)) for (number,) in numbers]

@@ -1,12 +1,10 @@
 """The do-not-contact list."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from milemarker.functions.columns import holds
-from milemarker.functions.predicates import is_opted_out
 from milemarker.operators.contact_policy import contact_signals, contact_status
+from milemarker.operators.facts import attach
 from milemarker.sources.keyed_table import KeyedTable
 from milemarker.streaming.feeds import thinned
 from milemarker.streaming.job import StreamJob
@@ -15,8 +13,8 @@ from milemarker.streaming.job import StreamJob
 class SuppressionList(StreamJob):
     """Owners who opted out, unsubscribed or were over-contacted. Nobody is ever taken off.
 
-    It applies the same rules as the batch suppression. Contact counts below the threshold wait in
-    the stream's state.
+    The rules are those of the batch suppression. Every start applies them to all users, which
+    lists opt-outs, who appear in neither feed, and owners whose signals preceded their account.
     """
 
     feeds = ("app_events", "touchpoints")
@@ -26,22 +24,23 @@ class SuppressionList(StreamJob):
         self, events: DataFrame, touchpoints: DataFrame, users: DataFrame
     ) -> list[StreamingQuery]:
         def absorb(changed_signals: DataFrame, _: int) -> None:
-            status = contact_status(users.join(changed_signals, "user_id"))
-            self._list.merge(status.where("suppressed"))
+            self._signals.merge(changed_signals)
+            self._list.merge(_suppressed(users.join(changed_signals, "user_id")))
+
+        listed = self.read()
+        due = _suppressed(attach(users, self._signals.read())).select(*listed.columns)
+        self._list.merge(due.subtract(listed))
 
-        self._list_opt_outs(users)
         touches = thinned(touchpoints, "touchpoint_id", "user_id", "channel", "touchpoint_rank")
-        signals = contact_signals(events, touches)
-        return [self._for_each_batch(signals, absorb, "suppression_list")]
+        return [self._for_each_batch(contact_signals(events, touches), absorb, "suppression_list")]
 
     def read(self) -> DataFrame:
         return self._list.read()
 
-    def _list_opt_outs(self, users: DataFrame) -> None:
-        """Record opt-outs that the list does not show yet; they appear in neither feed."""
-        listed = users.where(is_opted_out()).join(self.read(), "user_id", "left")
-        new = listed.where(~holds(F.col("opted_out"))).withColumn("opted_out", F.lit(True))
-        self._list.merge(new.fillna(False))
+    @property
+    def _signals(self) -> KeyedTable:
+        schema = "user_id string, unsubscribed_on date, high_pressure_contacts long"
+        return self._keyed_table("contact_signals", schema, ["user_id"])
 
     @property
     def _list(self) -> KeyedTable:
@@ -50,3 +49,7 @@ class SuppressionList(StreamJob):
             "unsubscribed_on date"
         )
         return self._keyed_table("suppression_list", schema, ["user_id"])
+
+
+def _suppressed(users_with_signals: DataFrame) -> DataFrame:
+    return contact_status(users_with_signals).where("suppressed")

@@ -60,6 +60,20 @@ def test_a_sql_file_is_exported_with_null_as_an_empty_field(tmp_path):
     assert _lines(tmp_path / "tiers.csv") == {"user_id,city_tier", "车主,"}
 
 
+@pytest.mark.parametrize(
+    ("query", "lines"),
+    [
+        ("SELECT city_tier AS `a.b` FROM app_users", {"a.b", '""'}),
+        ("SELECT user_id, array(1, 2) AS pair FROM app_users", {"user_id,pair", 'a,"[1,2]"'}),
+    ],
+)
+def test_a_lone_null_and_nested_values_survive_the_export(spark, tmp_path, query, lines):
+    warehouse = write_warehouse(tmp_path / "warehouse", app_users=[user("a")])
+    (tmp_path / "query.sql").write_text(query)
+    reports.run_sql_file(spark, warehouse, str(tmp_path / "query.sql"), str(tmp_path))
+    assert _lines(tmp_path / "query.csv") == lines
+
+
 def test_the_example_query_means_the_same_in_duckdb(spark, messy_warehouse):
     query = reports.EXAMPLE_QUERY.read_text(encoding="utf-8")
     assert_matches_sql(reports.run_sql_file(spark, messy_warehouse), messy_warehouse, query)

@@ -30,6 +30,14 @@ def test_positions_are_gapless_across_slices(rows):
     assert_same_rows(ranked(rows, [F.desc("value"), "key"]).collect(), expected)
 
 
+def test_positions_survive_an_input_that_differs_each_time_it_is_computed(spark):
+    noise = F.reflect(F.lit("java.lang.Math"), F.lit("random"))
+    placed = ranked(spark.range(500, numPartitions=3).withColumn("noise", noise), ["noise"])
+    first, second = (sorted(placed.select("position", "id").collect()) for _ in range(2))
+    assert first == second
+    assert [row.position for row in first] == list(range(1, 501))
+
+
 def test_a_tied_value_is_ranked_by_several_tasks(rows):
     tied = ranked(rows, ["value", "key"]).where(F.col("value") == 5)
     assert tied.select(F.spark_partition_id()).distinct().count() > 1

@@ -1,6 +1,8 @@
 """Streaming jobs under late rows, redelivery, restarts and a batch that is replayed."""
 
+import os
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -56,7 +58,7 @@ class Live:
 
 def test_a_flood_of_copies_shrinks_to_one_row_per_task(spark):
     flood = spark.range(3000, numPartitions=2).select((F.col("id") % 2 * F.col("id")).alias("key"))
-    keys = Counter(row.key for row in thinned(flood, "key").collect())
+    keys = Counter(row.key for row in thinned(flood).collect())
     assert keys == {0: 2, **dict.fromkeys(range(1, 3000, 2), 1)}
 
 
@@ -149,6 +151,7 @@ def test_a_response_and_its_touch_meet_in_either_order_across_restarts(spark, tm
             event("e5", "b", "content_click", 1, touchpoint_id="t3"),
             event("e6", "b", "content_click", 1, touchpoint_id="t4"),
             event("e7", "a", "content_exposure", 1, touchpoint_id="t1"),
+            event("e8", "a", "content_click", 1, touchpoint_id="t1", event_timestamp=date.max),
         ],
     )
     assert live.run() == [
@@ -197,6 +200,23 @@ def test_pressure_below_the_threshold_survives_a_restart(spark, table, tmp_path)
     ]
 
 
+def test_an_unsubscribe_that_precedes_the_account_still_lists_it(spark, table, tmp_path):
+    live = Live(spark, tmp_path, SuppressionList, table("app_users"))
+    assert live.run(app_events=[event("e", "new", "push_unsubscribe", 0)]) == []
+    live.fixed = [table("app_users", [user("new")])]
+    assert live.run() == [("new", False, True, False, day(0))]
+
+
+def test_an_extract_with_an_old_file_date_is_not_skipped(spark, tmp_path):
+    live = Live(spark, tmp_path, UserActivity)
+    live.run(app_events=[event("e1", "a", "app_login", 0)])
+    delayed = tmp_path / "app_events" / "delayed.parquet"
+    pq.write_table(arrow_table("app_events", [event("e2", "b", "app_login", 0)]), delayed)
+    a_year_ago = delayed.stat().st_mtime - 365 * 24 * 3600
+    os.utime(delayed, (a_year_ago, a_year_ago))
+    assert [row[0] for row in live.run()] == ["a", "b"]
+
+
 def test_a_job_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(spark, tmp_path):
     feed = tmp_path / "feed"
     feed.mkdir()
