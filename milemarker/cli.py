@@ -95,6 +95,8 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _run_stream, "feeds", "warehouse", "output")
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("--interval", help='keep running at this pace, such as "5 minutes"')
+    stream.add_argument("--remember-for", help='forget event ids after, for example, "30 days"')
+    stream.add_argument("--state-partitions", type=int, help="fixed by the job's first run")
 
     commands.add_parser("list", help="List the analyses that query can run.").set_defaults(job=None)
     return parser
@@ -124,10 +126,10 @@ def _run_plan(spark: SparkSession, name: str, warehouse: str, output: str | None
 
 
 def _run_stream(
-    spark: SparkSession, name: str, feeds: str, warehouse: str, output: str, interval: str | None
+    spark: SparkSession, name: str, feeds: str, warehouse: str, output: str, **job_options: object
 ) -> DataFrame:
     """Bring a streaming job's tables up to date with its feeds."""
-    job = STREAM_JOBS[name](spark, output, interval)
+    job = STREAM_JOBS[name](spark, output, **job_options)
     streams = [read_feed(spark, join_path(feeds, table), table) for table in job.feeds]
     job.run(*streams, *Warehouse(spark, warehouse).read_all(job.fixed).values())
     return job.read()

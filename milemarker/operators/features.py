@@ -9,6 +9,7 @@ from milemarker.functions.arithmetic import total
 from milemarker.functions.predicates import is_delivered, is_event, is_high_pressure
 from milemarker.operators.experiments import CONVERTED, conversion_label
 from milemarker.operators.facts import attach, dated, distinct_touches, paid_order_days
+from milemarker.operators.joins import lookup
 from milemarker.sources.schemas import TABLES
 from milemarker.vocabulary import CALL_CENTER, DEALER_LEAD, FEATURE_USE, LOGIN
 
@@ -111,28 +112,24 @@ def point_in_time_features(
 
 
 def _usage_before_assignment(assignments: DataFrame, events: DataFrame) -> DataFrame:
-    counted = F.when(is_event(LOGIN, FEATURE_USE), F.struct("event_id", "event_name"))
-    daily = (
-        events.select(
+    anchors = assignments.select("user_id", "assigned_at")
+    known_on = F.greatest("event_timestamp", F.to_date("received_at"))
+    days_before = F.datediff("assigned_at", "event_timestamp")
+    counted = is_event(LOGIN, FEATURE_USE) & (days_before <= RECENT_EVENT_DAYS)
+    return (
+        lookup(events, anchors, ["user_id"], spread_by="event_id", how="inner")
+        .where(known_on < F.col("assigned_at"))
+        .select(
             "user_id",
-            F.col("event_timestamp").alias("day"),
-            F.to_date("received_at").alias("received_on"),
-            counted.alias("event"),
+            days_before.alias("days_before"),
+            F.when(counted, F.col("event_id")).alias("event_id"),
+            F.when(counted, F.col("event_name")).alias("event_name"),
         )
         .distinct()
-        .groupBy("user_id", "day", "received_on")
-        .agg(
-            F.count_if(F.col("event.event_name") == LOGIN).alias("logins_30d"),
-            F.count_if(F.col("event.event_name") == FEATURE_USE).alias("feature_uses_30d"),
-        )
-    )
-    return (
-        _before_assignment(daily, assignments)
-        .where(F.col("received_on") < F.col("assigned_at"))
         .groupBy("user_id")
         .agg(
-            _recent("logins_30d", RECENT_EVENT_DAYS),
-            _recent("feature_uses_30d", RECENT_EVENT_DAYS),
+            F.count_if(is_event(LOGIN)).alias("logins_30d"),
+            F.count_if(is_event(FEATURE_USE)).alias("feature_uses_30d"),
             F.min("days_before").alias("days_since_event"),
         )
     )

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current from live feeds.
 
 Rows arrive months late and are redelivered long after their first copy, and none may be lost or
-counted twice. So these jobs set no watermark: they remember ids in RocksDB state, which lives on
-disk and is checkpointed to the job's output folder. Every write can be repeated safely, so a
-job that is stopped or loses executors resumes with the same result.
+counted twice. So these jobs set no watermark on event time: they remember ids in RocksDB state,
+which lives on disk and is checkpointed to the job's output folder. Every write can be repeated
+safely, so a job that is stopped or loses executors resumes with the same result.
 """

@@ -8,11 +8,9 @@ from milemarker.functions.arithmetic import ratio
 from milemarker.functions.columns import record, stack
 from milemarker.functions.predicates import arrival_delay, is_event
 from milemarker.operators.activity import service_activity
-from milemarker.operators.facts import distinct_events
 from milemarker.operators.retention import cohort_month, cohort_sizes
 from milemarker.sources.keyed_table import KeyedTable
 from milemarker.sources.schemas import TABLES
-from milemarker.streaming.feeds import thinned
 from milemarker.streaming.job import StreamJob
 from milemarker.vocabulary import FEATURE_USE, LOGIN, SERVICE_EVENTS, UNSUBSCRIBE
 
@@ -30,7 +28,7 @@ class UserActivity(StreamJob):
         order = ("event_timestamp", "event_id", "event_name")
         last_event = F.max(F.struct(*order))
         activity = (
-            distinct_events(thinned(signed_in, "user_id", *order))
+            self._first_copies(signed_in.select("user_id", *order), "event_id")
             .groupBy("user_id")
             .agg(
                 F.min("event_timestamp").alias("first_event_date"),
@@ -77,12 +75,11 @@ class DailyActivity(StreamJob):
         seen = events.select(F.col("event_timestamp").alias("event_date"), "event_name", sightings)
         counters = ("events", "users", "late_events")
         counts = (
-            thinned(seen.where(F.col("member").isNotNull()))
-            .dropDuplicates()
+            self._first_copies(seen.where(F.col("member").isNotNull()))
             .groupBy("event_date", "event_name")
             .agg(*(F.count_if(F.col("counter") == name).alias(name) for name in counters))
         )
-        set_aside = distinct_events(thinned(events.where(late)))
+        set_aside = self._first_copies(events.where(late), "event_id")
         return [
             self._upsert(counts, self._days, "daily_activity"),
             self._append(set_aside, "late_events"),
@@ -117,8 +114,7 @@ class ServiceActiveRate(StreamJob):
             self._active_users.merge(active.select("user_id", cohort_month()))
             self._publish(users)
 
-        if not self._cohorts.has_been_written():
-            self._publish(users)
+        self._publish(users)
         service_events = events.where(is_event(*SERVICE_EVENTS)).select(
             "user_id", "event_timestamp", "event_name"
         )

@@ -7,11 +7,9 @@ from pyspark.sql.types import StructType
 
 from milemarker.functions.columns import first_match
 from milemarker.functions.predicates import arrival_delay
-from milemarker.operators.facts import distinct_events
 from milemarker.operators.frames import union_all
 from milemarker.sources.batch_table import BatchTable
 from milemarker.sources.schemas import TABLES
-from milemarker.streaming.feeds import thinned
 from milemarker.streaming.job import StreamJob
 
 
@@ -27,7 +25,7 @@ class EventLoad(StreamJob):
                 (arrival_delay() < 0, "dated_after_arrival"),
             ]
         )
-        new_events = distinct_events(thinned(events)).withColumn("reason", reason)
+        new_events = self._first_copies(events, "event_id").withColumn("reason", reason)
         return [self._for_each_batch(new_events, self._store, "event_load")]
 
     def read(self) -> DataFrame:

@@ -12,7 +12,6 @@ from milemarker.operators.frames import union_all
 from milemarker.operators.joins import lookup
 from milemarker.sources.batch_table import BatchTable
 from milemarker.sources.schemas import TABLES
-from milemarker.streaming.feeds import thinned
 from milemarker.streaming.job import StreamJob
 from milemarker.vocabulary import CLICK, INTENT
 
@@ -39,9 +38,9 @@ class TouchResponses(StreamJob):
     def start(self, touchpoints: DataFrame, events: DataFrame) -> list[StreamingQuery]:
         touches = influential(touchpoints)
         responses = events.where(is_event(CLICK, INTENT) & F.col("touchpoint_id").isNotNull())
-        both = union_all([thinned(touches, *_TOUCH), thinned(responses, *_RESPONSE)])
-        first_copies = both.dropDuplicates(["touchpoint_id", "event_id"])
-        return [self._for_each_batch(first_copies, self._absorb, "touch_responses")]
+        both = union_all([touches.select(*_TOUCH), responses.select(*_RESPONSE)])
+        new_rows = self._first_copies(both, "touchpoint_id", "event_id")
+        return [self._for_each_batch(new_rows, self._absorb, "touch_responses")]
 
     def read(self) -> DataFrame:
         return self._matches.read()

@@ -2,7 +2,9 @@
 
 import os
 from collections import Counter
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -25,9 +27,9 @@ from tests.comparison import assert_same_rows
 class Live:
     """A job with feeds that a test adds extracts to. Every run resumes from the checkpoint."""
 
-    def __init__(self, spark, folder: Path, job_class: type[StreamJob], *fixed) -> None:
+    def __init__(self, spark, folder: Path, make_job: Callable[..., StreamJob], *fixed) -> None:
         self.spark, self.folder, self.fixed = spark, folder, fixed
-        self.job = job_class(spark, str(folder / "output"))
+        self.job = make_job(spark, str(folder / "output"))
         for name in self.job.feeds:
             (folder / name).mkdir()
 
@@ -93,6 +95,18 @@ def test_a_late_older_event_counts_but_is_not_the_last_one(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(("remember_for", "events"), [("1 hour", 2), ("1 millisecond", 3)])
+def test_bounded_memory_forgets_old_ids_but_never_drops_a_late_event(
+    spark, tmp_path, remember_for, events
+):
+    first = event("e1", "a", "app_login", 400)
+    live = Live(spark, tmp_path, partial(UserActivity, remember_for=remember_for))
+    live.run(app_events=[first])
+    live.run(app_events=[event("e2", "a", "app_login", 0)])
+    live.run(app_events=[first])
+    assert tuples(live.job.read(), "first_event_date", "events") == [(day(0), events)]
+
+
 def test_daily_counts_are_exact_and_a_wrong_clock_makes_nobody_late(spark, tmp_path):
     first, too_late = event("a", "a", "app_login", 0), event("e2", "c", "app_login", 0, delay=8)
     live = Live(spark, tmp_path, DailyActivity)
