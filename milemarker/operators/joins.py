@@ -29,8 +29,7 @@ def lookup(
     Adaptive execution splits a skewed join only when neither side was just aggregated, which
     rules out most joins here. So facts with a heavy key are dealt to shards by their id
     ``spread_by``, and only that key's dimension rows are copied to each shard. Facts with a
-    null key match nothing and are scattered freely. Both sides are then freshly shuffled, so
-    adaptive execution can still split a shard that is heavy with copies of one row.
+    null key match nothing and are scattered freely.
 
     Keys are counted in ``census`` if given: a cheaper frame with about the same keys as the
     facts. It affects the balance, never the result.
@@ -43,7 +42,8 @@ def lookup(
     keys = list(on)
     hot = F.broadcast(_hot_keys(facts if census is None else census, keys, rows_per_shard))
     shards = F.coalesce("_shards", F.lit(1))
-    row_hash = F.xxhash64(spread_by)
+    # The partition separates copies of one row and, unlike a random salt, is the same on a retry.
+    row_hash = F.xxhash64(spread_by, F.spark_partition_id())
     keyless = reduce(or_, (F.col(key).isNull() for key in keys))
 
     own_shard = F.when(keyless, row_hash).otherwise(F.pmod(row_hash, shards))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from milemarker.operators import joins
 from milemarker.operators.joins import lookup
+from milemarker.sources.storage import materialize
 from tests.comparison import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
@@ -47,6 +48,13 @@ def test_the_heavy_key_and_the_null_key_are_spread_over_all_tasks(facts, dimensi
     assert tasks_per_key[1] == 1
 
 
+def test_copies_of_one_row_are_spread_too(spark, dimension):
+    copies = spark.range(3000, numPartitions=30).withColumns({"id": F.lit(7), "key": F.lit(0)})
+    joined = lookup(materialize(copies), dimension, ["key"], spread_by="id", rows_per_shard=20)
+    assert joined.count() == 2 * 3000
+    assert joined.select(F.spark_partition_id()).distinct().count() == 3
+
+
 def test_joins_that_keep_dimension_rows_are_refused(facts, dimension):
     with pytest.raises(ValueError, match="full"):
         lookup(facts, dimension, ["key"], spread_by="id", how="full")
