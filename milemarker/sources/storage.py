@@ -43,13 +43,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside the folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -57,7 +57,7 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a query or a progress note."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(f"no such file: {path}")
     stream = file_system.open(location)
@@ -69,7 +69,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location)
     try:
         stream.write(text.encode("utf-8"))
@@ -77,7 +77,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for the path, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(settings), location
