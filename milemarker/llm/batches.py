@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -12,9 +13,11 @@ from xxhash import xxh3_64_intdigest
 SPACE = 0x20
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 MEGABYTE = 1 << 20
+ROWS_PER_BATCH = 50_000
 
 # What a row counts for besides its text, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 128
+_OBJECT_ROWS = 64
 
 
 def sized_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
@@ -35,6 +38,19 @@ def sized_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.
         yield pa.concat_batches(held)
 
 
+def as_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows as dictionaries, converted a few at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), _OBJECT_ROWS):
+            yield from batch.slice(start, _OBJECT_ROWS).to_pylist()
+
+
+def as_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Dictionaries as Arrow batches, a few at a time."""
+    while some := list(islice(rows, _OBJECT_ROWS)):
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs of these lengths starts, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -1,7 +1,7 @@
 """A quality classifier that asks which of two zstandard dictionaries compresses a text better.
 
 One dictionary is built from good text and one from bad. The difference of the two compressed
-sizes over their sum is a margin from -1 to 1, which a logistic curve turns into a probability.
+sizes, per byte of text, is a margin that a logistic curve turns into a probability.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,7 +20,9 @@ ROWS_PER_CLASS = 2_000
 BYTES_PER_CLASS = 8 << 20
 DICTIONARY_BYTES = 64 << 10
 # Texts are compressed in segments; otherwise a long text would soon be its own best dictionary.
-SEGMENT_BYTES = 1024
+SEGMENT_BYTES = 256
+# Each margin is blended with this much typical text, so that one line cannot condemn a short text.
+PRIOR_BYTES = 300
 COMPRESSION_LEVEL = 3
 CALIBRATION_FOLDS = 4
 ACCEPT_FROM = 0.3
@@ -32,10 +34,9 @@ class Dictionaries(NamedTuple):
     bad: bytes
     good: bytes
 
-    def margins(self, texts: Sequence[bytes]) -> np.ndarray:
-        """How much better each whole text compresses as good than as bad; zero if it is empty."""
-        bad, good = (_compressed_sizes(dictionary, texts) for dictionary in self)
-        return (bad - good) / np.maximum(bad + good, 1)
+    def savings(self, texts: Sequence[bytes]) -> np.ndarray:
+        """How many bytes fewer each whole text takes with the good dictionary than with the bad."""
+        return _compressed_sizes(self.bad, texts) - _compressed_sizes(self.good, texts)
 
 
 @dataclass(frozen=True)
@@ -43,19 +44,21 @@ class QualityClassifier:
     """Two dictionaries and the logistic curve that calibrates their margin."""
 
     dictionaries: Dictionaries
+    typical_margin: float
     slope: float
     intercept: float
 
     def with_scores(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Every row with the probability that its text is good, in a new or replaced column.
 
-        Only the text counts, so copies score alike. A null or empty text has margin zero.
+        Only the text counts, so copies score alike. A null or empty text has the typical margin.
         """
 
         @F.arrow_udf("double")
         def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                margins = self.dictionaries.margins(texts.to_pylist())
+            for batch in batches:
+                texts = batch.to_pylist()
+                margins = _margins(self.dictionaries.savings(texts), texts, self.typical_margin)
                 yield pa.array(_logistic(self.slope * margins + self.intercept))
 
         return docs.withColumn(name, probability(whole_text(docs).cast("binary")))
@@ -84,17 +87,35 @@ def fit_quality_classifier(
     classes, populations = _sample(docs, labels, rows_per_class, bytes_per_class)
     if min(map(len, classes)) < 2:
         log_odds = float(np.log((populations[1] + 1) / (populations[0] + 1)))
-        return QualityClassifier(Dictionaries(b"", b""), 0.0, log_odds)
-    margins: list[list[float]] = [[], []]
+        return QualityClassifier(Dictionaries(b"", b""), 0.0, 0.0, log_odds)
+    texts = classes[0] + classes[1]
+    sizes = np.array([len(members) for members in classes])
+    weights = np.repeat(np.divide(populations, sum(populations)) / sizes, sizes)
+    savings = _held_out_savings(classes)
+    per_byte = savings / [max(len(text), 1) for text in texts]
+    typical = float(np.quantile(per_byte, 0.5, weights=weights, method="inverted_cdf"))
+    # Platt's soft targets keep the curve finite when the classes separate perfectly.
+    targets = np.repeat([1 / (sizes[0] + 2), (sizes[1] + 1) / (sizes[1] + 2)], sizes)
+    curve = _fit_curve(_margins(savings, texts, typical), targets, weights)
+    return QualityClassifier(_train_dictionaries(classes), typical, *curve)
+
+
+def _margins(savings: np.ndarray, texts: Sequence[bytes], typical: float) -> np.ndarray:
+    return (savings + PRIOR_BYTES * typical) / [len(text) + PRIOR_BYTES for text in texts]
+
+
+def _held_out_savings(classes: Sequence[Sequence[bytes]]) -> np.ndarray:
+    """The saving on every text of both classes, by dictionaries built without its fold."""
+    savings = [np.zeros(len(texts)) for texts in classes]
     for fold in range(CALIBRATION_FOLDS):
         others = [
             [text for n, text in enumerate(texts) if n % CALIBRATION_FOLDS != fold]
             for texts in classes
         ]
         dictionaries = _train_dictionaries(others)
-        for found, texts in zip(margins, classes):
-            found.extend(dictionaries.margins(texts[fold::CALIBRATION_FOLDS]))
-    return QualityClassifier(_train_dictionaries(classes), *_calibrate(margins, populations))
+        for found, texts in zip(savings, classes):
+            found[fold::CALIBRATION_FOLDS] = dictionaries.savings(texts[fold::CALIBRATION_FOLDS])
+    return np.concatenate(savings)
 
 
 def _sample(
@@ -136,7 +157,7 @@ def _train_dictionaries(classes: Sequence[Sequence[bytes]]) -> Dictionaries:
     try:
         trained = [
             zstandard.train_dictionary(
-                size, segments, k=200, d=6, split_point=1.0, level=COMPRESSION_LEVEL
+                size, segments, k=64, d=8, split_point=1.0, level=COMPRESSION_LEVEL
             ).as_bytes()
             for segments in samples
         ]
@@ -153,12 +174,9 @@ def _compressed_sizes(dictionary: bytes, texts: Sequence[bytes]) -> np.ndarray:
     return np.array([sum(map(len, map(compress, _segments(text)))) for text in texts], np.int64)
 
 
-def _calibrate(margins: Sequence[Sequence[float]], populations: Sequence[int]) -> list[float]:
-    """Slope and intercept by Newton's method, with Platt's soft targets to keep them finite."""
-    sizes = np.array([len(found) for found in margins])
-    design = np.column_stack([np.concatenate(margins), np.ones(sizes.sum())])
-    target = np.repeat([1 / (sizes[0] + 2), (sizes[1] + 1) / (sizes[1] + 2)], sizes)
-    weight = np.repeat(np.divide(populations, sum(populations)) / sizes, sizes)
+def _fit_curve(margins: np.ndarray, target: np.ndarray, weight: np.ndarray) -> list[float]:
+    """Slope and intercept of the weighted logistic fit, by Newton's method with step halving."""
+    design = np.column_stack([margins, np.ones_like(margins)])
 
     def loss(curve: np.ndarray) -> float:
         return weight @ (np.logaddexp(0, design @ curve) - target * (design @ curve))

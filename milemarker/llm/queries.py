@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milemarker.llm import quality, secret_scan, simhash
-from milemarker.llm.tables import read_table, texts, tokenizer_file
+from milemarker.llm import chat_trees, quality, secret_scan, sentence_pieces, simhash, warc
+from milemarker.llm.decontamination import benchmark_overlap
+from milemarker.llm.embedding_dedup import embedding_groups
+from milemarker.llm.language_model import score_documents
+from milemarker.llm.tables import Scratch, read_table, texts, tokenizer_file
 from milemarker.llm.token_counts import count_tokens
 from milemarker.sources.storage import fresh_folder
 
@@ -19,6 +22,23 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a model of the corpus, a seventh of which is held out."""
+    return score_documents(read_table(spark, folder, "documents"), held_out=_in_fold(2, of=7))
+
+
+def encoded(docs: DataFrame) -> DataFrame:
+    """Each document's SentencePiece ids, their number, and whether they decode to its text."""
+    pieces = sentence_pieces.encode(docs, tokenizer_file(PIECE_TOKENIZER))
+    n_pieces = F.size("ids").cast("long").alias("n_pieces")
+    return pieces.select("doc_id", n_pieces, "ids", "round_trip")
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's documents, encoded."""
+    return encoded(read_table(spark, folder, "documents"))
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint and the smallest id in its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
@@ -40,6 +60,53 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", _in_fold(0, of=5).alias("held_out"), "score", predicted)
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words are benchmark text, and a digest of the items' ids."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return benchmark_overlap(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str, archives: str | None = None) -> DataFrame:
+    """Archive all pages, and describe each payload as it is read back."""
+    archives = archives or fresh_folder(spark, "archives")
+    index = warc.write_archives(read_table(spark, folder, "pages"), archives)
+    summary = {
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.sha1("payload"),
+    }
+    records = warc.read_records(index, archives).withColumns(summary).drop("payload")
+    resolved = warc.resolve_revisits(records, list(summary))
+    return resolved.select("page_id", *summary, "record_type", "refers_to")
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of near duplicates, its group, and whether it is the one to keep."""
+    return embedding_groups(read_table(spark, folder, "embeddings"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format the conversations, and digest each one's turns and loss text as they are read back."""
+    model = tokenizer_file(PIECE_TOKENIZER)
+    trees = Scratch(turns.sparkSession, "chat").store(chat_trees.build_trees(turns, model))
+    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    return chat_trees.read_conversations(trees, model).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def secret_findings(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
     """The secrets in each document; with the ``ledger`` of an earlier run, only news is scanned."""
     scanner = secret_scan.SecretLedger(spark, ledger or fresh_folder(spark, "ledger"))

@@ -1,6 +1,7 @@
 """Reading a corpus, telling its rows apart, and keeping intermediate tables."""
 
 import os
+import uuid
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,23 +59,27 @@ class Scratch:
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self._spark = spark
         self._folder = storage.fresh_folder(spark, purpose)
-        self._tables: list[DataFrame] = []
+        self._paths: dict[DataFrame, str] = {}
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now and return them as stored."""
-        path = storage.join_path(self._folder, str(len(self._tables)))
+        path = storage.join_path(self._folder, uuid.uuid4().hex)
         setting = self._spark.conf.get(_SHUFFLE_CLEANUP)
         self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
         try:
             rows.write.parquet(path, compression="zstd")
         finally:
             self._spark.conf.set(_SHUFFLE_CLEANUP, setting)
-        self._tables.append(self._spark.read.schema(rows.schema).parquet(path))
-        return self._tables[-1]
+        table = self._spark.read.schema(rows.schema).parquet(path)
+        self._paths[table] = path
+        return table
 
     def discard(self, table: DataFrame) -> None:
         """Delete a table that ``store`` returned and that nothing will read again."""
-        number = next(n for n, stored in enumerate(self._tables) if stored is table)
-        path = storage.join_path(self._folder, str(number))
-        file_system, location = storage.locate(self._spark, path)
+        file_system, location = storage.locate(self._spark, self._paths.pop(table))
         file_system.delete(location, True)
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Discard all stored tables but these."""
+        for table in self._paths.keys() - set(needed):
+            self.discard(table)

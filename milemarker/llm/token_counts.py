@@ -7,12 +7,14 @@ pre-token frequencies, and summed.
 
 import json
 import re
-from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+import string
+from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,7 +31,6 @@ COMMON_PRE_TOKEN_BYTES = 64
 _SPECIAL = ""
 # First UTF-8 bytes of the white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_REMEMBERED_CHUNKS = 200_000
 
 
 def count_tokens(
@@ -38,8 +39,8 @@ def count_tokens(
     """The ``doc_id``, UTF-8 size ``n_bytes`` and ``n_tokens`` of every row, repeated or not.
 
     Counts equal those of the ``tokenizers`` library without added begin and end tokens; a null
-    or empty text has none. The tokenizer must not let a pre-token span the space before a word,
-    which holds for byte-level and word-level BPE.
+    or empty text has none. No pre-token may reach back beyond the white space character before a
+    word, or from a letter into a full stop or comma; that holds for byte- and word-level BPE.
 
     The ``common`` most widespread pre-tokens would be the hot keys of the join. They are joined
     by broadcast and summed in place, so only the rare ones are shuffled.
@@ -81,6 +82,8 @@ def pre_token_frequencies(docs: DataFrame, tokenizer_path: str | Path) -> DataFr
         depends_on_context = token["single_word"] or token["lstrip"] or token["rstrip"]
         if depends_on_context or (token["normalized"] and settings["normalizer"]):
             raise ValueError(f"the added token {token['content']!r} is not matched literally")
+    if '"add_prefix_space": true' in json.dumps(settings["pre_tokenizer"]):
+        raise ValueError("tokenizers that put a space before the text are not supported")
     specials = [token["content"] for token in settings["added_tokens"]]
     settings |= {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
     return docs.select(row_key(docs), whole_text(docs)).mapInArrow(
@@ -105,44 +108,69 @@ def piece_counts(frequencies: DataFrame, tokenizer_path: str | Path) -> DataFram
     return distinct.mapInArrow(count_pieces, "pre_token string, n_documents long, n_pieces long")
 
 
-def _pre_tokenizer(definition: str, specials: list[str]) -> Callable[[bytes], list[str]]:
+class _PreTokenizer:
     """The tokenizer's own steps up to pre-tokens: special strings, normalising and splitting."""
-    tokenizer = Tokenizer.from_str(definition)
-    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
-    split = tokenizer.pre_tokenizer.pre_tokenize_str
-    longest_first = sorted(specials, key=len, reverse=True)
-    special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-
-    def pre_tokens(chunk: bytes) -> list[str]:
-        parts = special.split(chunk.decode(errors="replace"))
-        ordinary = [word for part in parts for word, _ in split(normalize(part))]
+
+    def __init__(self, definition: str, specials: list[str]) -> None:
+        tokenizer = Tokenizer.from_str(definition)
+        normalizer = tokenizer.normalizer
+        self._normalize = str if normalizer is None else normalizer.normalize_str
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        longest_first = sorted(specials, key=len, reverse=True)
+        self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+        self._special_leads = bytes(special.encode()[0] for special in specials)
+        # Most chunks are a space and plain letters. One probe shows what becomes of all of them.
+        (probe,) = self._of_chunk(f" {string.ascii_letters}".encode())
+        self._word_mark = probe[: -len(string.ascii_letters)]
+        self._lowers = probe.endswith(string.ascii_lowercase)
+
+    def of_texts(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The distinct pre-tokens, which of them each pre-token is, and each text's offsets."""
+        data, offsets = batches.flat_bytes(texts)
+        starts = _chunk_starts(data, self._special_leads)
+        chunks, codes, bounds = batches.distinct_chunks(data, offsets, starts)
+        is_plain = pc.match_substring_regex(chunks, "^ [A-Za-z]+$").to_numpy(zero_copy_only=False)
+        plain = pc.replace_substring(chunks.filter(is_plain).cast("string"), " ", self._word_mark)
+        others = map(self._of_chunk, chunks.filter(~is_plain).to_numpy(zero_copy_only=False))
+        others = pa.array(others, pa.list_(pa.string()))
+
+        words = pa.concat_arrays([others.values, pc.ascii_lower(plain) if self._lowers else plain])
+        words = words.dictionary_encode()
+        sizes = np.append(others.value_lengths(), np.ones(len(plain), np.int32))
+        place = np.where(is_plain, len(others) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1
+        return words.dictionary, *batches.reassemble(
+            words.indices.to_numpy(), batches.offsets_of(sizes), place[codes], bounds
+        )
+
+    def _of_chunk(self, chunk: bytes) -> list[str]:
+        parts = self._special.split(chunk.decode(errors="replace"))
+        ordinary = [word for part in parts for word, _ in self._split(self._normalize(part))]
         return ordinary + [_SPECIAL] * (len(parts) - 1)
 
-    remembered = lru_cache(_REMEMBERED_CHUNKS)(pre_tokens)
-    return lambda chunk: (remembered if len(chunk) <= COMMON_PRE_TOKEN_BYTES else pre_tokens)(chunk)
+
+def _chunk_starts(data: np.ndarray, special_leads: bytes) -> np.ndarray:
+    """Bytes that surely begin a pre-token or a gap, so that chunks can be split on their own."""
+    content = data.tobytes()
+
+    def among(members: bytes) -> np.ndarray:
+        table = bytes(byte in members for byte in range(256))
+        return np.frombuffer(content.translate(table), bool)
+
+    maybe_no_word = among(bytes([*range(batches.SPACE + 1), *_WIDE_SPACE_LEADS]) + special_leads)
+    before_word = among(b" \n") & ~np.roll(maybe_no_word, -1)
+    return before_word | among(b".,") & np.roll(among(string.ascii_letters.encode()), 1)
 
 
 def _frequency_batches(
     definition: str, specials: list[str], rows: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    pre_tokens = _pre_tokenizer(definition, specials)
-    begins_word = (np.arange(256) > batches.SPACE) & ~np.isin(np.arange(256), _WIDE_SPACE_LEADS)
+    pre_tokenizer = _PreTokenizer(definition, specials)
     names = ["row_key", "pre_token", "frequency"]
-    for batch in batches.sized_batches(rows, 4 * batches.MEGABYTE):
-        data, offsets = batches.flat_bytes(batch["text"])
-        before_word = (data == batches.SPACE) & np.roll(begins_word[data], -1)
-        chunks, codes, bounds = batches.distinct_chunks(data, offsets, before_word)
-        split = pa.array(
-            [pre_tokens(chunk) for chunk in chunks.to_numpy(zero_copy_only=False)],
-            pa.list_(pa.string()),
-        )
-        words = split.values.dictionary_encode()
-        word, bounds = batches.reassemble(
-            words.indices.to_numpy(), split.offsets.to_numpy(), codes, bounds
-        )
-        cells, frequency = np.unique(batches.owners(bounds) << 32 | word, return_counts=True)
+    for batch in batches.sized_batches(rows, 8 * batches.MEGABYTE):
+        pre_tokens, codes, bounds = pre_tokenizer.of_texts(batch["text"])
+        cells, frequency = np.unique(batches.owners(bounds) << 32 | codes, return_counts=True)
         keys, size = batch["row_key"], len(batch)
         yield pa.record_batch([keys, pa.nulls(size, pa.string()), np.zeros(size, np.int64)], names)
-        yield pa.record_batch(
-            [keys.take(cells >> 32), words.dictionary.take(cells & 0xFFFFFFFF), frequency], names
-        )
+        yield from pa.table(
+            [keys.take(cells >> 32), pre_tokens.take(cells & 0xFFFFFFFF), frequency], names
+        ).to_batches(batches.ROWS_PER_BATCH)
