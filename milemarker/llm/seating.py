@@ -67,6 +67,6 @@ def _draw_crowded(
         low, high = np.where(too_many, low, middle), np.where(too_many, middle, high)
     mean = weight / discount * -np.expm1(-discount * np.log1p(tilt))
     spread = elsewhere + (1 - discount) * tilt * (elsewhere + 1 + tilt)
-    chance = np.clip(elsewhere**2 / (spread * mean), mean / (customers - 1), 1)
-    trials = np.clip(np.ceil(mean / chance).astype(np.int64), 1, customers - 1)
-    return 1 + random.binomial(trials, np.minimum(mean / trials, 1))
+    chance = np.clip(elsewhere**2 / (spread * mean), 1e-6, 1)
+    trials = np.ceil(mean / chance).astype(np.int64)
+    return np.minimum(1 + random.binomial(trials, mean / trials), customers)

@@ -128,6 +128,7 @@ class _PreTokenizer:
         """The distinct pre-tokens, which of them each pre-token is, and each text's offsets."""
         data, offsets = batches.flat_bytes(texts)
         starts = _chunk_starts(data, self._special_leads)
+        starts[offsets[offsets > 0] - 1] = False  # What follows a text's last byte is another text.
         chunks, codes, bounds = batches.distinct_chunks(data, offsets, starts)
         is_plain = pc.match_substring_regex(chunks, "^ [A-Za-z]+$").to_numpy(zero_copy_only=False)
         plain = pc.replace_substring(chunks.filter(is_plain).cast("string"), " ", self._word_mark)
