@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -24,3 +24,8 @@ def run_together(
     with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def call_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """``run_together`` for jobs of different kinds."""
+    return run_together(spark, lambda job: job(), jobs)

@@ -26,5 +26,9 @@ class ModelInputError(MilemarkerError):
     """The rows given to a model cannot support it."""
 
 
+class NotConverged(MilemarkerError):
+    """An iterative fit used up its iterations before it settled."""
+
+
 class ConfigurationError(MilemarkerError):
-    """The Spark session lacks a setting that a job needs."""
+    """A job lacks a setting that it needs, or was given one that it cannot use."""

@@ -1,78 +1,74 @@
-"""Turning rows with gaps and categories into standardised feature vectors.
+"""Turning rows with gaps and categories into sparse feature vectors.
 
-Spark ML's own transformers are close, but estimate the median and divide by the sample deviation,
-so their output would change with the partitioning and differ from the documented model.
+A category may have any number of levels. They stay in a table that is joined to the rows, and a
+row's vector holds only the indicators that are set. Spark ML's own transformers are close, but
+collect the levels, estimate the median and divide by the sample deviation.
 """
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from milemarker.errors import ModelInputError
-from milemarker.functions.columns import record, stack
-from milemarker.operators.ranking import medians
+from milemarker.concurrency import call_together
+from milemarker.functions.columns import ColumnOrName, record, stack
+from milemarker.operators.ranking import medians, ranked
+from milemarker.sources.storage import as_table
 
 UNKNOWN = "unknown"
+INPUTS = "inputs"
 
-# Every level is a weight in a dense model; more than this means an id was taken for a category.
-MAX_LEVELS = 2_000
+_LEVEL = ["source_column", "level"]
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """The fill value of each numeric column and the sorted levels of each category.
+    """Each number's fill value, each category's number of levels, and the table of ``fit_levels``.
 
-    The inputs of a model are the filled numbers followed by one 0/1 indicator per level. A level
-    that was not seen when fitting sets no indicator.
+    The inputs of a model are the filled numbers followed by one 0/1 indicator per level.
+    A level that was not seen when fitting sets no indicator.
     """
 
     fills: Mapping[str, float]
-    levels: Mapping[str, Sequence[str]]
+    level_counts: Mapping[str, int]
+    levels: DataFrame
 
     @classmethod
     def fit(cls, rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> "Encoding":
-        """Learn the exact medians, 0 for a column without values, and every level that occurs."""
-        found = medians(rows, numbers)
-        return cls({name: found.get(name, 0.0) for name in numbers}, fit_levels(rows, categories))
-
-    @property
-    def input_names(self) -> list[str]:
-        """The names of the inputs, in vector order."""
-        indicators = (f"{name}_{level}" for name in self.levels for level in self.levels[name])
-        return [*self.fills, *indicators]
-
-    def filled(self) -> dict[str, Column]:
-        """Every encoded column with its nulls filled."""
-        numbers = {
-            name: F.coalesce(F.col(name).cast("double"), F.lit(fill))
-            for name, fill in self.fills.items()
-        }
-        return {**numbers, **{name: _level_of(name) for name in self.levels}}
-
-    def inputs(self) -> list[Column]:
-        """A row's inputs, in vector order."""
-        filled = self.filled()
-        indicators = (
-            (filled[name] == level).cast("double")
-            for name, levels in self.levels.items()
-            for level in levels
+        """Learn the exact medians and every level that occurs."""
+        fills, levels = call_together(
+            rows.sparkSession,
+            lambda: fit_fills(rows, numbers),
+            lambda: fit_levels(rows, categories, first_index=len(numbers)),
         )
-        return [*(filled[name] for name in self.fills), *indicators]
+        counts = dict(levels.groupBy("source_column").count().collect())
+        return cls(fills, {name: counts.get(name, 0) for name in categories}, levels)
 
-    def weighted_sum(self, weights: np.ndarray) -> Column:
-        """The dot product of a row's inputs with the weights, without building the vector."""
-        filled = self.filled()
-        remaining = iter(weights.tolist())
-        terms = [filled[name] * next(remaining) for name in self.fills]
-        for name, levels in self.levels.items():
-            unseen_first = F.lit([0.0, *(next(remaining) for _ in levels)])
-            terms.append(unseen_first[_place_among(name, levels)])
-        return sum(terms)
+    @property
+    def width(self) -> int:
+        """The number of inputs."""
+        return len(self.fills) + sum(self.level_counts.values())
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Store the rows with the sparse vector of their unscaled ``INPUTS``."""
+        joined = rows
+        for name in self.level_counts:
+            # Every join sees the same table and key, so Spark ships the table only once.
+            levels = self.levels.select(F.concat_ws("\0", *_LEVEL), "feature_index")
+            matches = F.concat_ws("\0", F.lit(name), _level_of(name)) == F.col("_key")
+            joined = joined.join(levels.toDF("_key", f"_{name}"), matches, "left").drop("_key")
+        indicators = F.array_compact(F.array(*(f"_{name}" for name in self.level_counts)))
+        numbers = _filled(self.fills).values()
+        indices = F.concat(F.lit(list(range(len(numbers)))), indicators)
+        values = F.concat(F.array(*numbers), F.array_repeat(F.lit(1.0), F.size(indicators)))
+        return with_sparse_inputs(joined, rows.columns, self.width, indices, values)
 
 
 @dataclass(frozen=True)
@@ -83,18 +79,19 @@ class Scaling:
     deviations: np.ndarray
 
     @classmethod
-    def fit(cls, rows: DataFrame, encoding: Encoding) -> "Scaling":
-        """Measure the inputs of the rows; all are 0 when there are no rows."""
-        if rows.isEmpty():
-            zeros = np.zeros(len(encoding.input_names))
-            return cls(zeros, zeros)
+    def measure(cls, encoded: DataFrame, width: int, *figures: Column) -> tuple["Scaling", list]:
+        """Measure the ``INPUTS``, and further aggregates in the same pass; all 0 without rows."""
         metrics = Summarizer.metrics("count", "mean", "variance", "min", "max")
-        vector = array_to_vector(F.array(*encoding.inputs()))
-        summary = rows.select(metrics.summary(vector)).first()[0]
+        # The summarizer fails on no rows; grouped by a constant, it is then not asked.
+        everything = encoded.groupBy(F.lit("all"))
+        found = everything.agg(metrics.summary(F.col(INPUTS)), *figures).collect()
+        if not found:
+            return cls(np.zeros(width), np.zeros(width)), [0] * len(figures)
+        _, summary, *others = found[0]
         count = summary["count"]
         deviations = np.sqrt(summary["variance"].toArray() * (count - 1) / count)
         varies = summary["min"].toArray() < summary["max"].toArray()
-        return cls(summary["mean"].toArray(), np.where(varies, deviations, 0.0))
+        return cls(summary["mean"].toArray(), np.where(varies, deviations, 0.0)), others
 
     @property
     def factors(self) -> np.ndarray:
@@ -102,53 +99,83 @@ class Scaling:
         varies = self.deviations > 0
         return np.divide(1.0, self.deviations, out=np.zeros_like(self.deviations), where=varies)
 
-    def apply(self, inputs: Sequence[Column]) -> Column:
-        """The inputs as an array, centred and scaled to unit variance."""
-        terms = zip(inputs, self.means.tolist(), self.factors.tolist())
-        return F.array(*((value - mean) * factor for value, mean, factor in terms))
 
+def fit_fills(rows: DataFrame, numbers: Sequence[str]) -> dict[str, float]:
+    """The exact median of each column, or 0 if it has no values."""
+    found = medians(rows, numbers)
+    return {name: found.get(name, 0.0) for name in numbers}
 
-def fit_levels(rows: DataFrame, categories: Sequence[str]) -> dict[str, list[str]]:
-    """The values of each category in code point order, with null counted as ``unknown``."""
-    values = stack(record(category=F.lit(name), level=_level_of(name)) for name in categories)
-    found = rows.select(values).distinct().take(MAX_LEVELS + 1)
-    if len(found) > MAX_LEVELS:
-        raise ModelInputError(f"{', '.join(categories)} have more than {MAX_LEVELS} levels in all")
-    return {name: sorted(row.level for row in found if row.category == name) for name in categories}
 
+def fit_levels(rows: DataFrame, categories: Sequence[str], first_index: int) -> DataFrame:
+    """Each ``source_column`` and ``level`` that occurs, with its gapless ``feature_index``.
 
-def impute_features(rows: DataFrame, encoding: Encoding) -> DataFrame:
-    """The rows with medians for missing numbers and ``unknown`` for missing categories."""
-    return rows.withColumns(encoding.filled())
+    Columns keep their order, levels are in code point order, and null counts as ``unknown``.
+    """
+    column_order = F.array_position(F.lit(list(categories)), F.col("source_column"))
+    placed = ranked(rows.select(_levels_of(categories)).distinct(), [column_order, "level"])
+    index = (first_index - 1 + F.col("position")).cast("int").alias("feature_index")
+    return as_table(placed.select(*_LEVEL, index))
 
 
-def one_hot_features(
-    rows: DataFrame, levels: Mapping[str, Sequence[str]], first_index: int
+def impute_features(
+    rows: DataFrame, fills: Mapping[str, float], categories: Sequence[str]
 ) -> DataFrame:
+    """The rows with the fills for missing numbers and ``unknown`` for missing categories."""
+    return rows.withColumns(_filled(fills) | {name: _level_of(name) for name in categories})
+
+
+def one_hot_features(rows: DataFrame, categories: Sequence[str], levels: DataFrame) -> DataFrame:
     """Per user and category, the name and vector index of the one indicator that is set."""
-    indicators = []
-    for name, own_levels in levels.items():
-        place = F.nullif(_place_among(name, own_levels), F.lit(0))
-        indicators.append(
-            record(
-                source_column=F.lit(name),
-                feature_name=F.concat(F.lit(f"{name}_"), _level_of(name)),
-                feature_index=(first_index - 1 + place).cast("int"),
-            )
-        )
-        first_index += len(own_levels)
-    return rows.select("user_id", stack(indicators)).where(F.col("feature_index").isNotNull())
+    indicators = rows.select("user_id", _levels_of(categories)).join(levels, _LEVEL)
+    return indicators.select("user_id", "source_column", indicator_name(), "feature_index")
 
 
-def standardize_features(rows: DataFrame, encoding: Encoding, scaling: Scaling) -> DataFrame:
+def standardize_features(encoded: DataFrame, scaling: Scaling) -> DataFrame:
     """Add ``features``: every input, indicators too, at zero mean and unit variance."""
-    return rows.withColumn("features", scaling.apply(encoding.inputs()))
+    inputs = vector_to_array(F.col(INPUTS))
+    centred = F.zip_with(inputs, constant(scaling.means), lambda value, mean: value - mean)
+    scaled = F.zip_with(centred, constant(scaling.factors), lambda value, factor: value * factor)
+    return encoded.withColumn("features", scaled)
+
+
+def with_sparse_inputs(
+    rows: DataFrame, keep: Sequence[ColumnOrName], size: int, indices: Column, values: Column
+) -> DataFrame:
+    """Store the ``keep`` columns with a sparse vector as ``INPUTS``.
+
+    Spark has no function that builds one, so it is written field by field and read back as such.
+    """
+    vector = record(type=F.lit(0).cast("byte"), size=F.lit(size), indices=indices, values=values)
+    fields = rows.select(*keep, vector.alias(INPUTS))
+    return as_table(fields, StructType(fields.schema.fields[:-1]).add(INPUTS, VectorUDT()))
+
+
+def weighted_sum(weights: np.ndarray) -> Column:
+    """The dot product of a row's ``INPUTS`` with the weights."""
+    vector, weight = F.unwrap_udt(F.col(INPUTS)), constant(weights)
+    terms = F.zip_with(vector["indices"], vector["values"], lambda at, value: weight[at] * value)
+    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+
+
+def indicator_name() -> Column:
+    """The ``feature_name`` of a row of ``fit_levels``."""
+    return F.concat_ws("_", *_LEVEL).alias("feature_name")
+
+
+def constant(values: Iterable, element: str = "double") -> Column:
+    """The values as one array literal; ``lit`` would build an expression for each of them."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element}>")
+
+
+def _filled(fills: Mapping[str, float]) -> dict[str, Column]:
+    return {
+        name: F.coalesce(F.col(name).cast("double"), F.lit(fill)) for name, fill in fills.items()
+    }
 
 
 def _level_of(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(UNKNOWN))
 
 
-def _place_among(name: str, levels: Sequence[str]) -> Column:
-    """The place of a row's level from 1, or 0 for a level that is not listed."""
-    return F.array_position(F.lit(list(levels)).cast("array<string>"), _level_of(name))
+def _levels_of(categories: Sequence[str]) -> Column:
+    return stack(record(source_column=F.lit(name), level=_level_of(name)) for name in categories)

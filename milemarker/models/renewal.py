@@ -27,7 +27,8 @@ def renewal_propensity(subscriptions: DataFrame, user_features: DataFrame) -> Da
     periods = materialize(
         described.select("subscription_id", "renewed", *PERIOD_CATEGORIES, *SNAPSHOT_NUMBERS)
     )
-    settled = periods.where(F.col("renewed").isNotNull())
-    encoding = Encoding.fit(settled, SNAPSHOT_NUMBERS, PERIOD_CATEGORIES)
-    model = fit_logistic(settled, "renewed", encoding, balanced=False)
-    return periods.select("subscription_id", "renewed", model.probability().alias("renewal_score"))
+    settled = F.col("renewed").isNotNull()
+    encoding = Encoding.fit(periods.where(settled), SNAPSHOT_NUMBERS, PERIOD_CATEGORIES)
+    encoded = encoding.apply(periods)
+    model = fit_logistic(encoded.where(settled), "renewed", encoding, balanced=False)
+    return encoded.select("subscription_id", "renewed", model.probability().alias("renewal_score"))

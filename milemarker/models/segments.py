@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from milemarker.concurrency import run_together
+from milemarker.errors import NotConverged
 from milemarker.functions.columns import first_match, record
 from milemarker.operators.frames import local_frame
 from milemarker.sources.storage import materialize
@@ -24,7 +25,7 @@ SEGMENTS = 4
 
 # K-means finds a local optimum, so it is started from several seeds and the best result kept.
 SEEDS = (1, 2, 3)
-MAX_ITERATIONS = 200
+MAX_ITERATIONS = 1000
 CENTRE_TOLERANCE = 1e-3
 POINTS_PER_TASK = 200_000
 
@@ -84,13 +85,18 @@ def _best_centres(points: DataFrame, segments: int) -> list[Point]:
     laid_out = points.repartition(slices, "user_id").sortWithinPartitions("user_id")
     vectors = materialize(laid_out.select(array_to_vector(F.array(*BEHAVIOUR)).alias("features")))
 
-    def attempt(seed: int) -> tuple[float, list[Point]]:
+    def attempt(seed: int) -> tuple[float, list[Point]] | None:
         model = KMeans(
             k=segments, initSteps=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE
         ).fit(vectors)
+        if model.summary.numIter >= MAX_ITERATIONS:
+            return None
         return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
-    _, centres = min(run_together(points.sparkSession, attempt, SEEDS))
+    settled = list(filter(None, run_together(points.sparkSession, attempt, SEEDS)))
+    if not settled:
+        raise NotConverged(f"the segments still moved after {MAX_ITERATIONS} iterations")
+    _, centres = min(settled)
     return centres
 
 

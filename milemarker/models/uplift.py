@@ -39,7 +39,9 @@ def uplift_scores(labelled_profile: DataFrame, folds: int = FOLDS) -> DataFrame:
         .withColumn("fold", stable_bucket("user_id", "uplift", folds))
     )
     if users.select("variant", CONVERTED).distinct().count() == 2 * len(_ARMS):
-        chances = _cross_fitted_chances(users, folds)
+        encoding = Encoding.fit(users, PROFILE_NUMBERS, CATEGORIES)
+        users = encoding.apply(users)
+        chances = _cross_fitted_chances(users, encoding, folds)
     else:
         chances = dict.fromkeys(_ARMS, F.lit(None).cast("double"))
     scores = users.select(
@@ -48,9 +50,7 @@ def uplift_scores(labelled_profile: DataFrame, folds: int = FOLDS) -> DataFrame:
     return scores.withColumn("uplift", F.col("p_treatment") - F.col("p_control"))
 
 
-def _cross_fitted_chances(users: DataFrame, folds: int) -> dict[str, Column]:
-    encoding = Encoding.fit(users, PROFILE_NUMBERS, CATEGORIES)
-
+def _cross_fitted_chances(users: DataFrame, encoding: Encoding, folds: int) -> dict[str, Column]:
     def fit(part: tuple[str, int]) -> LogisticModel:
         arm, held_out = part
         training = users.where((F.col("variant") == arm) & (F.col("fold") != held_out))

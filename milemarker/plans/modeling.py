@@ -19,23 +19,25 @@ METRICS_EXPORT = "model_metrics"
 def impute_features(spark: SparkSession, warehouse: str) -> DataFrame:
     """The model input with medians and ``unknown`` in place of its gaps."""
     rows = _stored_features(spark, warehouse)
-    return encoding.impute_features(rows, propensity.fit_encoding(rows))
+    fills = encoding.fit_fills(rows, features.NUMBERS)
+    return encoding.impute_features(rows, fills, features.CATEGORIES)
 
 
 def one_hot_features(spark: SparkSession, warehouse: str) -> DataFrame:
     """The indicator that each owner sets in each of the model's categories."""
     profile = owners.user_profile(spark, warehouse)
     rows = materialize(profile.select("user_id", *features.CATEGORIES))
-    levels = encoding.fit_levels(rows, features.CATEGORIES)
-    return encoding.one_hot_features(rows, levels, first_index=len(features.NUMBERS))
+    levels = encoding.fit_levels(rows, features.CATEGORIES, first_index=len(features.NUMBERS))
+    return encoding.one_hot_features(rows, features.CATEGORIES, levels)
 
 
 def standardize_features(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each owner's feature vector, scaled as the model sees it."""
     rows = _stored_features(spark, warehouse)
-    encoded = propensity.fit_encoding(rows)
-    scaled = encoding.standardize_features(rows, encoded, encoding.Scaling.fit(rows, encoded))
-    return scaled.select("user_id", "features")
+    fitted = propensity.fit_encoding(rows)
+    encoded = fitted.apply(rows)
+    scaling, _ = encoding.Scaling.measure(encoded, fitted.width)
+    return encoding.standardize_features(encoded, scaling).select("user_id", "features")
 
 
 def stratified_split(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -46,15 +48,14 @@ def stratified_split(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def propensity_scores(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every owner's purchase score, from the model fitted on all of them."""
-    rows = _stored_features(spark, warehouse)
-    scored = propensity.propensity_scores(propensity.fit_propensity(rows), rows)
+    _, scored = propensity.fit_and_score(_stored_features(spark, warehouse))
     return scored.select("user_id", CONVERTED, "score")
 
 
 def propensity_coefficients(spark: SparkSession, warehouse: str) -> DataFrame:
     """What drives the purchase score: the model's weights and their scaling."""
     model = propensity.fit_propensity(_stored_features(spark, warehouse))
-    return propensity.propensity_coefficients(spark, model)
+    return propensity.propensity_coefficients(model)
 
 
 def train_propensity_model(

@@ -110,8 +110,8 @@ def _affinity_offers(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def _scored_owners(spark: SparkSession, warehouse: str) -> DataFrame:
-    features = materialize(owners.model_features(spark, warehouse))
-    return propensity.propensity_scores(propensity.fit_propensity(features), features)
+    _, scored = propensity.fit_and_score(materialize(owners.model_features(spark, warehouse)))
+    return scored
 
 
 def _exported(audience: DataFrame, output: str | None, name: str) -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from milemarker.errors import ConfigurationError
 
@@ -41,6 +42,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Like ``materialize``, but as Parquet: Spark knows its size and reads only needed columns."""
+    path = fresh_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(schema or rows.schema).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = locate(spark, path)

@@ -10,10 +10,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from milemarker.errors import ModelInputError
-from milemarker.models import encoding, evaluation, propensity
+from milemarker.errors import ModelInputError, NotConverged
+from milemarker.models import encoding, evaluation, logistic, propensity
 from milemarker.operators.experiments import CONVERTED
-from milemarker.operators.features import TOUCH_COUNTS
+from milemarker.operators.features import CATEGORIES, NUMBERS, TOUCH_COUNTS
 from milemarker.operators.frames import local_frame
 from milemarker.plans import modeling, owners
 from milemarker.sources.storage import materialize
@@ -57,11 +57,11 @@ def test_coefficients_are_those_of_the_exact_optimum(spark, messy_warehouse, tex
     assert list(result.coefficient[result.feature_stddev == 0]) == [0, 0]
 
 
-def test_a_single_label_gives_null_scores_and_weights(spark, features):
+def test_a_single_label_gives_null_scores_and_weights(features):
     nobody_buys = features.withColumn(CONVERTED, F.lit(0))
     model = propensity.fit_propensity(nobody_buys)
     assert set(tuples(propensity.propensity_scores(model, nobody_buys), "score")) == {(None,)}
-    assert set(tuples(propensity.propensity_coefficients(spark, model), "coefficient")) == {(None,)}
+    assert set(tuples(propensity.propensity_coefficients(model), "coefficient")) == {(None,)}
 
 
 def test_identical_owners_all_score_one_half(features):
@@ -71,20 +71,48 @@ def test_identical_owners_all_score_one_half(features):
 
 
 def test_an_unseen_level_sets_no_indicator(spark):
-    fitted = encoding.Encoding({"trips": 4.0}, {"tier": ["T1", "unknown"]})
     schema = "user_id string, trips int, tier string"
+    seen = local_frame(spark, [("x", 4, "T1"), ("y", None, None)], schema)
+    fitted = encoding.Encoding.fit(seen, ["trips"], ["tier"])
     rows = local_frame(spark, [("a", None, "T9"), ("b", 1, None)], schema)
-    weights = np.array([1.0, 10.0, 100.0])
-    encoded = rows.select(*fitted.inputs(), fitted.weighted_sum(weights))
-    assert encoded.collect() == [(4, 0, 0, 4), (1, 0, 1, 101)]
-    indicators = encoding.one_hot_features(rows, fitted.levels, first_index=1)
+    total = encoding.weighted_sum(np.array([1.0, 10.0, 100.0]))
+    encoded = fitted.apply(rows).orderBy("user_id").select(encoding.INPUTS, total).collect()
+    assert [(*inputs.toArray(), dot) for inputs, dot in encoded] == [(4, 0, 0, 4), (1, 0, 1, 101)]
+    indicators = encoding.one_hot_features(rows, ["tier"], fitted.levels)
     assert tuples(indicators) == [("b", "tier", "tier_unknown", 2)]
 
 
-def test_an_id_column_is_refused_as_a_category(features, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 10)
-    with pytest.raises(ModelInputError, match="user_id"):
-        encoding.fit_levels(features, ["user_id"])
+@pytest.mark.usefixtures("without_broadcasts")
+def test_thousands_of_levels_are_encoded_scaled_and_fitted(spark):
+    number = F.col("id")
+    columns = dict.fromkeys(NUMBERS + CATEGORIES, F.lit(None).cast("int")) | {
+        "user_id": F.format_string("u%04d", number),
+        "acquisition_channel": F.format_string("shop %04d", number % 2500),
+        "trips_30d": F.when(number % 9 > 0, number % 50),
+        CONVERTED: (F.pmod(F.xxhash64(number), F.lit(100)) < number % 50).cast("int"),
+    }
+    features = materialize(spark.range(4000, numPartitions=2).withColumns(columns))
+    rows = features.toPandas()
+    inputs = encode(rows, learned_from=rows)
+
+    model, scored = propensity.fit_and_score(features)
+
+    weights = np.append(model.coefficients, model.intercept)
+    textbook = TextbookModel.fit(inputs, rows[CONVERTED], start=weights, steps=2)
+    np.testing.assert_allclose(weights, textbook.weights, atol=1e-3)
+    scores = scored.orderBy("user_id").toPandas().score
+    np.testing.assert_allclose(scores, textbook.score(inputs), atol=1e-4)
+    last = features.where(number == 2499)
+    scaled = encoding.standardize_features(model.encoding.apply(last), model.scaling).first()
+    np.testing.assert_allclose(scaled.features, textbook.design(inputs)[2499, :-1], atol=1e-9)
+    indicators = encoding.one_hot_features(last, CATEGORIES, model.encoding.levels)
+    assert ("acquisition_channel_shop 2499", 2515) in tuples(indicators, *indicators.columns[2:])
+
+
+def test_an_unfinished_fit_is_reported(features, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_ITERATIONS", 2)
+    with pytest.raises(NotConverged):
+        propensity.fit_propensity(features)
 
 
 def test_training_needs_one_row_per_user_and_both_labels(features):

@@ -30,13 +30,15 @@ class TextbookModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, inputs: pd.DataFrame, labels: pd.Series) -> "TextbookModel":
+    def fit(
+        cls, inputs: pd.DataFrame, labels: pd.Series, start: np.ndarray | float = 0, steps: int = 30
+    ) -> "TextbookModel":
         deviations = inputs.std(ddof=0).where(inputs.nunique() > 1, 0)
-        model = cls(inputs.mean(), deviations, np.zeros(inputs.shape[1] + 1))
+        model = cls(inputs.mean(), deviations, start + np.zeros(inputs.shape[1] + 1))
         design = model.design(inputs)
         row_weights = (len(labels) / 2 / labels.map(labels.value_counts())).to_numpy()
         penalty = np.diag([1.0] * inputs.shape[1] + [0.0])
-        for _ in range(30):
+        for _ in range(steps):
             chance = model.score(inputs)
             gradient = design.T @ (row_weights * (chance - labels)) + penalty @ model.weights
             curvature = design.T * (row_weights * chance * (1 - chance)) @ design + penalty
