@@ -4,7 +4,8 @@ Revenue per user is mostly zero with a long tail, so a normal interval can misle
 users with replacement is the same as drawing multinomial counts over the different amounts, so
 users are first reduced to a histogram. The draw then has two levels: how many of a resample's
 users fall in each shard of the histogram, and which amounts they have inside that shard. The
-work grows with the number of different amounts, not with users times resamples.
+work grows with the number of different amounts, not with users times resamples, and so does the
+number of shards.
 """
 
 import numpy as np
@@ -12,13 +13,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milemarker.functions.arithmetic import ratio, total
+from milemarker.functions.arithmetic import quotient, ratio, total
 from milemarker.operators.experiments import compared_arms, revenue_after_assignment
 from milemarker.operators.frames import side_by_side
+from milemarker.operators.ranking import ranked
 from milemarker.vocabulary import CONTROL, TREATMENT
 
 RESAMPLES = 1000
-SHARDS = 32
+AMOUNTS_PER_SHARD = 5_000
 
 _ARMS = (CONTROL, TREATMENT)
 
@@ -32,21 +34,48 @@ def revenue_histogram(assignments: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def sharded_histogram(histogram: DataFrame, shard_size: int = AMOUNTS_PER_SHARD) -> DataFrame:
+    """Add a ``shard`` from 0 within each arm; none holds more than ``shard_size`` amounts."""
+    shard = quotient(F.col("position") - 1, shard_size).alias("shard")
+    placed = ranked(histogram, ["amount"], within=["variant"])
+    return placed.select("variant", shard, F.col("amount").cast("double"), "users")
+
+
 def resampled_lifts(
-    histogram: DataFrame, resamples: int = RESAMPLES, seed: int = 42, shards: int = SHARDS
+    histogram: DataFrame,
+    resamples: int = RESAMPLES,
+    seed: int = 42,
+    shard_size: int = AMOUNTS_PER_SHARD,
 ) -> DataFrame:
     """The ``revenue_lift`` of each ``resample``; the same input and seed give the same lifts."""
-    sharded = histogram.select(
-        "variant",
-        F.pmod(F.xxhash64("amount"), F.lit(shards)).alias("shard"),
-        F.col("amount").cast("double"),
-        "users",
-    )
-    quotas = _shard_quotas(sharded, resamples, seed)
+    sharded = sharded_histogram(histogram, shard_size)
+    sizes = sorted(sharded.groupBy("variant", "shard").agg(F.sum("users").alias("users")).collect())
+    users_before = {
+        arm: np.cumsum([0, *(row.users for row in sizes if row.variant == arm)]) for arm in _ARMS
+    }
+
+    def quota(arm: str, shard: int) -> tuple[np.ndarray, np.random.Generator]:
+        """How many users each resample draws from the shard, and the shard's own generator.
+
+        The arm's shards are halved until one is left. Each halving has its own seed, so all tasks
+        agree on it and their quotas add up to the arm.
+        """
+        before = users_before[arm]
+        low, high, drawn = 0, len(before) - 1, np.full(resamples, before[-1])
+        while True:
+            generator = np.random.default_rng([seed, _ARMS.index(arm), low, high])
+            if high - low == 1:
+                return drawn, generator
+            middle = (low + high) // 2
+            share = (before[middle] - before[low]) / (before[high] - before[low])
+            lower = generator.binomial(drawn, share)
+            if shard < middle:
+                high, drawn = middle, lower
+            else:
+                low, drawn = middle, drawn - lower
 
     def resample_shard(key: tuple[str, int], rows: pd.DataFrame) -> pd.DataFrame:
-        drawn, shard_seed = quotas[key]
-        generator = np.random.default_rng(shard_seed)
+        drawn, generator = quota(*key)
         rows = rows.sort_values("amount")
         amounts, chances = rows["amount"].to_numpy(), rows["users"].to_numpy() / rows["users"].sum()
         revenue = [generator.multinomial(users, chances) @ amounts for users in drawn]
@@ -76,24 +105,6 @@ def bootstrap_interval(histogram: DataFrame, lifts: DataFrame) -> DataFrame:
     return side_by_side([observed, spread])
 
 
-def _shard_quotas(
-    sharded: DataFrame, resamples: int, seed: int
-) -> dict[tuple[str, int], tuple[np.ndarray, list[int]]]:
-    """Per arm and shard: how many users each resample draws from it, and the shard's own seed."""
-    sizes = sorted(sharded.groupBy("variant", "shard").agg(F.sum("users").alias("users")).collect())
-    generator = np.random.default_rng(seed)
-    quotas = {}
-    for arm_number, arm in enumerate(_ARMS, start=1):
-        shards = [row for row in sizes if row.variant == arm]
-        if not shards:
-            continue
-        users = np.array([row.users for row in shards])
-        drawn = generator.multinomial(users.sum(), users / users.sum(), size=resamples)
-        for row, quota in zip(shards, drawn.T):
-            quotas[arm, row.shard] = (quota, [seed, arm_number, row.shard])
-    return quotas
-
-
 def _arm_total(arm: str, value: Column) -> Column:
     return total(F.when(F.col("variant") == arm, value))
 

@@ -90,13 +90,23 @@ def test_resamples_depend_on_the_seed_and_not_on_the_row_order(spark):
 
     def lifts(histogram_rows: list[tuple], seed: int) -> list[tuple]:
         histogram = local_frame(spark, histogram_rows, HISTOGRAM)
-        return sorted(tuples(bootstrap.resampled_lifts(histogram, 20, seed, shards=4)))
+        return sorted(tuples(bootstrap.resampled_lifts(histogram, 20, seed, shard_size=4)))
 
     first = lifts(rows, seed=1)
     assert first == lifts(rows[::-1], seed=1)
     assert first != lifts(rows, seed=2)
 
 
+def test_bootstrap_shards_stay_bounded_and_together_draw_whole_arms(spark):
+    rows = [("control", 0, 1), *(("treatment", amount, 2) for amount in range(95))]
+    histogram = local_frame(spark, rows, HISTOGRAM)
+    shards = Counter(tuples(bootstrap.sharded_histogram(histogram, 10), "variant", "shard"))
+    assert (len(shards), max(shards.values())) == (11, 10)
+    lifts = bootstrap.resampled_lifts(histogram, shard_size=10).toPandas().revenue_lift
+    assert lifts.mean() == pytest.approx(47, abs=0.3)
+    assert lifts.std() == pytest.approx(np.std(range(95)) / math.sqrt(190), rel=0.1)
+
+
 def test_bootstrap_reports_only_counts_when_an_arm_is_empty(spark):
     histogram = local_frame(spark, [("control", 0, 5), ("control", 30, 2)], HISTOGRAM)
     interval = bootstrap.bootstrap_interval(histogram, bootstrap.resampled_lifts(histogram, 10))
