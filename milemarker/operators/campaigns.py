@@ -16,12 +16,12 @@ def campaign_budget_pacing(
     """Spend and paid revenue on every day of each campaign, against an evenly spread budget."""
     campaign_day = ["campaign_id", "pacing_date"]
     spend = (
-        distinct_touches(dated(touchpoints))
+        distinct_touches(dated(touchpoints), "campaign_id", "touchpoint_time", "touchpoint_cost")
         .groupBy("campaign_id", F.col("touchpoint_time").alias("pacing_date"))
         .agg(F.sum("touchpoint_cost").alias("spend"))
     )
     revenue = (
-        paid_orders(orders)
+        paid_orders(orders, "campaign_id")
         .groupBy("campaign_id", F.col("order_timestamp").alias("pacing_date"))
         .agg(F.sum("gross_revenue").alias("paid_revenue"))
     )

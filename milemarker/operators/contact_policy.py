@@ -25,9 +25,7 @@ def contact_signals(events: DataFrame, touchpoints: DataFrame) -> DataFrame:
     The inputs may be tables or streams.
     """
     unsubscribes = events.where(is_event(UNSUBSCRIBE)).select("user_id", "event_timestamp")
-    pressure = distinct_touches(
-        touchpoints.where(is_high_pressure()).select("user_id", "touchpoint_id")
-    )
+    pressure = distinct_touches(touchpoints.where(is_high_pressure()), "user_id")
     return (
         union_all([unsubscribes, pressure])
         .groupBy("user_id")
@@ -74,9 +72,8 @@ def apply_frequency_cap(
     a day's first ``contacts`` touches can ever be allowed. Spark picks those before it shuffles,
     which leaves a list per user that the calendar bounds; all other touches are blocked.
     """
-    touches = distinct_touches(dated(touchpoints).where(F.col("channel") != ORGANIC)).select(
-        "touchpoint_id", "user_id", "touchpoint_time"
-    )
+    sent = dated(touchpoints).where(F.col("channel") != ORGANIC)
+    touches = distinct_touches(sent, "user_id", "touchpoint_time")
     user_day = Window.partitionBy("user_id", "touchpoint_time").orderBy("touchpoint_id")
     queue = F.sort_array(F.collect_list(F.struct("touchpoint_time", "touchpoint_id")))
     allowed = (

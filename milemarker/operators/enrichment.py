@@ -67,13 +67,8 @@ def user_profile(
 
 def high_pressure_flag(touchpoints: DataFrame) -> DataFrame:
     """Each touch with 1 if it is a call or text message late in its contact plan."""
-    return distinct_touches(touchpoints).select(
-        "touchpoint_id",
-        "user_id",
-        "channel",
-        "touchpoint_rank",
-        flag(is_high_pressure()).alias("is_high_pressure_contact"),
-    )
+    touches = distinct_touches(touchpoints, "user_id", "channel", "touchpoint_rank")
+    return touches.withColumn("is_high_pressure_contact", flag(is_high_pressure()))
 
 
 def renewal_window(user_features: DataFrame, days: int = RENEWAL_DUE_DAYS) -> DataFrame:

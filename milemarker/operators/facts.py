@@ -1,7 +1,8 @@
 """The three fact tables with redelivered rows counted once, and their per-user reductions.
 
-Filter before calling a ``distinct_*`` function: Spark cannot push a filter on another column
-below the removal of copies.
+Filter before calling a ``distinct_*`` function, and name the columns that are needed besides the
+id; without any, all are kept. Copies are identical, so hashing those columns finds them, whereas
+picking one row per id would sort the table on both sides of the shuffle.
 """
 
 from functools import reduce
@@ -12,24 +13,25 @@ from pyspark.sql import functions as F
 from milemarker.functions.predicates import is_delivered, is_event, is_high_pressure, is_paid
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
+def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
     """Each event once."""
-    return events.dropDuplicates(["event_id"])
+    return _once(events, "event_id", columns)
 
 
-def distinct_orders(orders: DataFrame) -> DataFrame:
+def distinct_orders(orders: DataFrame, *columns: str) -> DataFrame:
     """Each order once."""
-    return orders.dropDuplicates(["order_id"])
+    return _once(orders, "order_id", columns)
 
 
-def distinct_touches(touchpoints: DataFrame) -> DataFrame:
+def distinct_touches(touchpoints: DataFrame, *columns: str) -> DataFrame:
     """Each touch once."""
-    return touchpoints.dropDuplicates(["touchpoint_id"])
+    return _once(touchpoints, "touchpoint_id", columns)
 
 
-def paid_orders(orders: DataFrame) -> DataFrame:
-    """Each paid order once."""
-    return distinct_orders(orders.where(is_paid()))
+def paid_orders(orders: DataFrame, *columns: str) -> DataFrame:
+    """Each paid order once, with its user, day and revenue and the further ``columns``."""
+    paid = orders.where(is_paid())
+    return distinct_orders(paid, "user_id", "order_timestamp", "gross_revenue", *columns)
 
 
 def paid_order_days(orders: DataFrame) -> DataFrame:
@@ -57,6 +59,15 @@ def high_pressure_contacts() -> Column:
     return F.count_distinct(touch).alias("high_pressure_contacts")
 
 
+def pressure_histogram(touchpoints: DataFrame, *groups: Column) -> DataFrame:
+    """The ``count`` of touched users per group and number of ``high_pressure_contacts``.
+
+    Figures that start from this very plan share its shuffles when they run in one query.
+    """
+    per_user = touchpoints.groupBy(*groups, "user_id").agg(high_pressure_contacts())
+    return per_user.groupBy(*per_user.drop("user_id").columns).count()
+
+
 def users_in(rows: DataFrame, name: str) -> DataFrame:
     """One row per user who has any of the rows, with 1 in column ``name``."""
     return rows.select("user_id").distinct().withColumn(name, F.lit(1))
@@ -84,3 +95,7 @@ def attach(users: DataFrame, *summaries: DataFrame) -> DataFrame:
 def latest(rows: DataFrame, day: str) -> Column:
     """The greatest value of a date column, as a scalar subquery."""
     return rows.agg(F.max(day)).scalar()
+
+
+def _once(rows: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
+    return (rows.select(key, *columns) if columns else rows).distinct()

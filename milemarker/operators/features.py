@@ -50,6 +50,8 @@ SNAPSHOT_NUMBERS = tuple(TABLES["user_features"].names[1:])
 RECENT_TOUCH_DAYS = 14
 RECENT_EVENT_DAYS = 30
 
+_COUNTED = ("user_id", "channel", "touchpoint_status", "touchpoint_rank")
+
 
 def touch_features(touchpoints: DataFrame) -> DataFrame:
     """The ``TOUCH_COUNTS`` of each touched user over all dates.
@@ -57,13 +59,13 @@ def touch_features(touchpoints: DataFrame) -> DataFrame:
     Despite its name ``touchpoints_14d`` is not limited in time here, so these counts include
     touches from inside the label window. ``touch_features_before_assignment`` does not.
     """
-    return distinct_touches(touchpoints).groupBy("user_id").agg(*_touch_counts())
+    return distinct_touches(touchpoints, *_COUNTED).groupBy("user_id").agg(*_touch_counts())
 
 
 def touch_features_before_assignment(assignments: DataFrame, touchpoints: DataFrame) -> DataFrame:
     """The ``TOUCH_COUNTS`` as they stood when the user was assigned, for users touched by then."""
     daily = (
-        distinct_touches(dated(touchpoints))
+        distinct_touches(dated(touchpoints), *_COUNTED, "touchpoint_time")
         .groupBy("user_id", F.col("touchpoint_time").alias("day"))
         .agg(*_touch_counts())
     )

@@ -22,12 +22,12 @@ def holdout_incrementality(
     assignments: DataFrame, touchpoints: DataFrame, orders: DataFrame
 ) -> DataFrame:
     """Each arm's buyers, revenue, margin and cost beyond what as many holdout users would bring."""
+    sales = paid_orders(orders, "gross_margin")
     purchases = sums_after_assignment(
-        assignments, paid_orders(orders), "order_timestamp", ["gross_revenue", "gross_margin"]
-    )
-    contacts = sums_after_assignment(
-        assignments, distinct_touches(dated(touchpoints)), "touchpoint_time", ["touchpoint_cost"]
+        assignments, sales, "order_timestamp", ["gross_revenue", "gross_margin"]
     )
+    touches = distinct_touches(dated(touchpoints), "user_id", "touchpoint_time", "touchpoint_cost")
+    contacts = sums_after_assignment(assignments, touches, "touchpoint_time", ["touchpoint_cost"])
     arms = (
         attach(assignments, purchases, contacts)
         .groupBy("variant")

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milemarker.functions.arithmetic import quotient
-from milemarker.functions.columns import ColumnOrName, record
+from milemarker.functions.columns import ColumnOrName
+from milemarker.functions.dates import each_between
 from milemarker.functions.predicates import is_paid
 from milemarker.operators.facts import distinct_touches, influential, paid_order_days, paid_orders
 from milemarker.operators.frames import union_all
@@ -17,10 +18,11 @@ from milemarker.operators.ranking import ranked
 from milemarker.sources.storage import materialize
 
 TOUCHES_PER_BLOCK = 1024
-PATH_SEPARATOR = " > "
+# A path's channels stand on either side of this, set off by spaces.
+PATH_ARROW = ">"
 
 _ORDERS_PER_SHARD = 1024
-_PATHS_PER_SHARD = 32
+_PATHS_PER_SHARD = 256
 
 
 def path_touches(orders: DataFrame, touchpoints: DataFrame, label: str = "channel") -> DataFrame:
@@ -66,17 +68,16 @@ def touch_paths(
 
     This is the audit listing behind attribution, and as large as the paths are. Its rows first
     appear in the last join, in tiles of one block of touches by one shard of orders, and are
-    never shuffled or sorted.
+    never shuffled or sorted. All that is stored on the way is one row per touch and per order.
     """
     touches = in_journey_order(path_touches(orders, touchpoints))
     paths = _with_path_ends(orders, touches, "position").where(F.col("first").isNotNull())
     blocks = F.sequence(quotient("first", block_size), quotient("last", block_size))
     each_block = F.explode(blocks).alias("block")
-    stretches = materialize(
-        paths.select("order_id", "user_id", "gross_revenue", "first", "last", each_block)
-    )
+    tasks = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ends = paths.select("order_id", "user_id", "gross_revenue", "first", "last")
     pairs = lookup(
-        stretches,
+        materialize(ends.repartition(tasks, "order_id")).select("*", each_block),
         touches.withColumn("block", quotient("position", block_size)),
         ["user_id", "block"],
         spread_by="order_id",
@@ -109,37 +110,42 @@ def conversion_paths(
 ) -> DataFrame:
     """Orders, buyers, revenue and duration per channel sequence, with repeats of a channel merged.
 
-    A busy account's paths are very long texts, so orders are grouped by a digest of their path,
-    and the text is spelled out only for the result, from one example order of each group.
+    A busy account's paths are very long texts. They are kept in blocks, and a path is known by a
+    digest of its whole blocks and the text of its last. Only the result's own rows hold a whole
+    path, each put together once.
     """
-    legs = materialize(_daily_legs(path_touches(orders, touchpoints), block_size))
-    travelled = F.filter("legs", lambda leg: leg.day <= F.col("day"))
-    path = F.array_join(travelled.text, PATH_SEPARATOR)
-    touches = F.aggregate(travelled.touches, F.lit(0.0), lambda so_far, more: so_far + more)
-    days_to_order = F.datediff("day", F.col("legs")[0].day)
-
-    purchases = _with_legs(paid_order_days(orders), legs).where(days_to_order >= 0)
-    measured = purchases.withColumns(
-        {"digest": F.sha2(path, 256), "touches": touches, "days_to_order": days_to_order}
-    )
-    figures = record(
-        orders=F.sum("orders"),
-        buyers=F.count_distinct("user_id"),
-        gross_revenue=F.sum("gross_revenue"),
-        avg_touches=F.sum(F.col("touches") * F.col("orders")) / F.sum("orders"),
-        avg_days_to_order=F.sum(F.col("days_to_order") * F.col("orders")) / F.sum("orders"),
+    touches = in_journey_order(path_touches(orders, touchpoints))
+    steps = materialize(_steps(touches, block_size))
+    blocks = materialize(_path_blocks(steps, block_size))
+    purchases = _purchase_days(orders, touches, steps)
+    in_last_block = lookup(
+        materialize(purchases.withColumn("block", quotient("step", block_size))),
+        blocks,
+        ["user_id", "block"],
+        spread_by="day",
+        rows_per_shard=_PATHS_PER_SHARD,
     )
-    groups = measured.groupBy("digest").agg(
-        F.min(F.struct("user_id", "day")).alias("example"), figures.alias("figures")
+    tail = F.array_join(F.slice("labels", 1, F.col("step") % block_size + 1), PATH_ARROW)
+
+    def mean_per_order(name: str) -> Column:
+        return F.sum(F.col(name).cast("double") * F.col("orders")) / F.sum("orders")
+
+    paths = in_last_block.groupBy("block", "before", tail.alias("text")).agg(
+        F.min("user_id").alias("user_id"),
+        F.struct(
+            F.sum("orders").alias("orders"),
+            F.count_distinct("user_id").alias("buyers"),
+            F.sum("gross_revenue").alias("gross_revenue"),
+            *(mean_per_order(name).alias(f"avg_{name}") for name in ("touches", "days_to_order")),
+        ).alias("figures"),
     )
-    examples = _with_legs(groups.select("example.*", "figures"), legs)
-    return examples.select(path.alias("path"), "figures.*")
+    return _spelled_out(materialize(paths.withColumn("id", F.monotonically_increasing_id())), blocks)
 
 
 def attribution_reconciliation(orders: DataFrame, touchpoints: DataFrame) -> DataFrame:
     """Paid orders by the channel that the shop recorded and the channel of the last touch."""
     touch = F.struct("touchpoint_time", "touchpoint_id", "channel")
-    recorded = distinct_touches(touchpoints).select(
+    recorded = distinct_touches(touchpoints, "channel").select(
         F.col("touchpoint_id").alias("attributed_touchpoint_id"),
         F.col("channel").alias("recorded_channel"),
     )
@@ -160,34 +166,64 @@ def attribution_reconciliation(orders: DataFrame, touchpoints: DataFrame) -> Dat
     )
 
 
-def _daily_legs(touches: DataFrame, block_size: int) -> DataFrame:
-    """One row per user with their ``legs``: each day's number of touches and its part of the path.
+def _steps(touches: DataFrame, block_size: int) -> DataFrame:
+    """The ``label`` between each two arrows of a user's path, with its ``day`` and ``step`` from 0.
 
-    Only touches that switch channel are gathered, so a row is no longer than the user's last path.
+    A channel whose name holds an arrow is several steps, so that equal texts have equal steps.
     """
-    switch = F.when(
-        ~F.col("channel").eqNullSafe(F.col("previous_channel")), F.struct("position", "channel")
+    switches = with_previous_channel(touches, block_size).where(
+        ~F.col("channel").eqNullSafe(F.col("previous_channel"))
     )
-    text = F.array_join(F.sort_array(F.collect_list(switch)).channel, PATH_SEPARATOR)
-    return (
-        with_previous_channel(in_journey_order(touches), block_size)
-        .groupBy("user_id", F.col("touchpoint_time").alias("day"))
-        .agg(F.count("*").alias("touches"), F.when(F.count(switch) > 0, text).alias("text"))
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(F.struct("day", "touches", "text"))).alias("legs"))
+    labels = switches.select(
+        "user_id",
+        F.col("touchpoint_time").alias("day"),
+        F.col("position").alias("touch"),
+        F.posexplode(F.split(F.format_string(" %s ", "channel"), PATH_ARROW)).alias("n", "label"),
+    )
+    placed = ranked(labels, ["touch", "n"])
+    starts = placed.groupBy("user_id").agg(F.min("position").alias("start"))
+    return lookup(placed, starts, ["user_id"], spread_by="position").select(
+        "user_id", "day", "label", (F.col("position") - F.col("start")).alias("step")
     )
 
 
-def _with_legs(user_days: DataFrame, legs: DataFrame) -> DataFrame:
-    return lookup(
-        materialize(user_days),
-        legs,
-        ["user_id"],
-        spread_by="day",
-        how="inner",
-        rows_per_shard=_PATHS_PER_SHARD,
-        expands=True,
+def _path_blocks(steps: DataFrame, block_size: int) -> DataFrame:
+    """Per user and ``block`` of steps: its ``labels``, and a 128-bit digest of those ``before``."""
+    labels = F.sort_array(F.collect_list(F.struct("step", "label")))["label"].alias("labels")
+    blocks = steps.groupBy("user_id", quotient("step", block_size).alias("block")).agg(labels)
+    earlier = Window.partitionBy("user_id").orderBy("block")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    halves = (F.bit_xor(F.xxhash64(F.lit(n), "block", "labels")).over(earlier) for n in (0, 1))
+    return blocks.withColumn("before", F.array(*halves))
+
+
+def _purchase_days(orders: DataFrame, touches: DataFrame, steps: DataFrame) -> DataFrame:
+    """``paid_order_days`` that have a path: its last ``step``, ``touches``, ``days_to_order``."""
+    touch_days = touches.groupBy("user_id", F.col("touchpoint_time").alias("day")).count()
+    step_days = steps.groupBy("user_id", "day").agg(F.max("step").alias("step"))
+    so_far = Window.partitionBy("user_id").orderBy("day")
+    first_day = F.min(F.when(F.col("count") > 0, F.col("day"))).over(so_far)
+    running = {
+        "step": F.max("step").over(so_far),
+        "touches": F.sum("count").over(so_far),
+        "days_to_order": F.datediff("day", first_day),
+    }
+    timeline = union_all([paid_order_days(orders), touch_days, step_days]).withColumns(running)
+    return timeline.where(F.col("orders").isNotNull() & F.col("step").isNotNull())
+
+
+def _spelled_out(paths: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Put the whole blocks of one buyer's history before the ``text`` of each path's last block."""
+    earlier = paths.select("id", "user_id", each_between(F.lit(0), F.col("block") - 1).alias("block"))
+    fetched = lookup(
+        earlier, blocks, ["user_id", "block"], spread_by="id", how="inner", expands=True
+    )
+    pieces = union_all([paths, fetched.withColumn("text", F.array_join("labels", PATH_ARROW))])
+    texts = F.sort_array(F.collect_list(F.struct("block", "text")))["text"]
+    joined = pieces.groupBy("id").agg(
+        F.array_join(texts, PATH_ARROW).alias("padded"), F.max("figures").alias("figures")
     )
+    return joined.select(F.substring("padded", 2, F.length("padded") - 2).alias("path"), "figures.*")
 
 
 def _with_path_ends(orders: DataFrame, touches: DataFrame, marker: ColumnOrName) -> DataFrame:
@@ -207,4 +243,5 @@ def _with_path_ends(orders: DataFrame, touches: DataFrame, marker: ColumnOrName)
         .where("ordered")
         .drop("ordered")
     )
-    return lookup(paid_orders(orders), ends, user_day, spread_by="order_id", census=orders)
+    paid = paid_orders(orders, "attributed_touchpoint_id")
+    return lookup(paid, ends, user_day, spread_by="order_id", census=orders)

@@ -4,25 +4,22 @@ This is the removal effect in a first-order Markov chain (Anderl et al., 2016, "
 customer journey"). Unlike the fixed rules it also learns from journeys that never convert.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milemarker.errors import ModelInputError
+from milemarker.functions.arithmetic import total
+from milemarker.functions.columns import record, stack
 from milemarker.functions.predicates import is_paid
 from milemarker.operators.facts import distinct_touches, influential
-from milemarker.operators.frames import local_frame
 from milemarker.operators.joins import lookup
 from milemarker.operators.journeys import (
     TOUCHES_PER_BLOCK,
     in_journey_order,
     with_previous_channel,
 )
-
-# The chain is solved as a dense matrix, which suits a coded column but not free text.
-MAX_CHANNELS = 1_000
-
-_SCHEMA = "channel string, removal_effect double, credit_share double, attributed_buyers double"
+from milemarker.operators.matrices import TILE_SIZE, inverse
+from milemarker.operators.ranking import ranked
+from milemarker.sources.storage import as_table
 
 
 def channel_transitions(
@@ -36,7 +33,7 @@ def channel_transitions(
         orders.where(is_paid()).groupBy("user_id").agg(F.min("order_timestamp").alias("first_paid"))
     )
     touches = lookup(
-        distinct_touches(influential(touchpoints)),
+        distinct_touches(influential(touchpoints), "user_id", "touchpoint_time", "channel"),
         first_purchase,
         ["user_id"],
         spread_by="touchpoint_id",
@@ -51,50 +48,68 @@ def channel_transitions(
 
 
 def markov_attribution(
-    orders: DataFrame, touchpoints: DataFrame, block_size: int = TOUCHES_PER_BLOCK
+    orders: DataFrame,
+    touchpoints: DataFrame,
+    block_size: int = TOUCHES_PER_BLOCK,
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """Each channel's removal effect and its share of the buyers; null when no journey converts.
 
-    Spark counts the transitions. What is left to solve is a matrix of channels by channels.
+    The effect is the chance of ever entering the channel times the chance of winning from there,
+    over the chance of winning at all. The chain's fundamental matrix gives both for all channels
+    at once, however many there are and however long the journeys run.
     """
-    most_transitions = 2 * (MAX_CHANNELS + 1) * MAX_CHANNELS
-    transitions = channel_transitions(orders, touchpoints, block_size).take(most_transitions + 1)
-    channels = sorted({row.channel for row in transitions})
-    if len(channels) > MAX_CHANNELS or len(transitions) > most_transitions:
-        raise ModelInputError(f"touchpoints.channel has more than {MAX_CHANNELS} different values")
-
-    buyers = sum(row.steps for row in transitions if row.won and row.previous_channel is None)
-    if not buyers:
-        rows = [(channel, None, None, None) for channel in channels]
-    else:
-        effects = _removal_effects(transitions, channels)
-        shares = effects / effects.sum()
-        rows = list(zip(channels, effects.tolist(), shares.tolist(), (shares * buyers).tolist()))
-    return local_frame(orders.sparkSession, rows, _SCHEMA)
+    transitions = as_table(channel_transitions(orders, touchpoints, block_size))
+    states = as_table(_states(transitions))
+    size, buyers = states.agg(F.count("*"), total("wins")).first()
+    visits = inverse(_identity_minus_steps(transitions, states), size, tile_size)
+
+    exits = states.select(F.col("state").alias("column"), F.expr("wins / entries AS win_now"))
+    outlook = (
+        visits.join(exits, "column")
+        .groupBy(F.col("row").alias("state"))
+        .agg(
+            F.sum(F.col("value") * F.col("win_now")).alias("win_chance"),
+            F.sum(F.when(F.col("row") == F.col("column"), F.col("value"))).alias("own_visits"),
+        )
+    )
+    # All entries over the visits per entering journey is the number of journeys that enter.
+    won_through = F.col("entries") / F.col("own_visits") * F.col("win_chance")
+    effect = F.try_divide(won_through, F.lit(buyers)).alias("removal_effect")
+    effects = as_table(states.join(outlook, "state").select("channel", effect))
+    share = F.col("removal_effect") / effects.agg(F.sum("removal_effect")).scalar()
+    return effects.withColumns({"credit_share": share, "attributed_buyers": share * buyers})
 
 
-def _removal_effects(transitions: list[Row], channels: list[str]) -> np.ndarray:
-    """The share of the chance to win that passes through each channel.
+def _states(transitions: DataFrame) -> DataFrame:
+    """Each channel's ``state`` number, its ``entries``, and the ``wins`` that end in it.
 
-    That is the chance of ever entering the channel times the chance of winning from there, and
-    the chain's fundamental matrix gives both for all channels at once.
+    A won journey ends in the one channel that it enters without leaving again.
     """
-    state = {channel: index for index, channel in enumerate([None, *channels])}
-    steps = np.zeros((len(state), len(state)))
-    wins = np.zeros(len(state))
-    for row in transitions:
-        source, target = state[row.previous_channel], state[row.channel]
-        steps[source, target] += row.steps
-        if row.won:
-            # A won journey ends in the one channel that it enters without leaving again.
-            wins[target] += row.steps
-            wins[source] -= row.steps
-    start = state[None]
-    wins[start] = 0
-    departures = steps.sum(axis=0)
-    departures[start] = steps[start].sum()
+    won_steps = F.when(F.col("won"), F.col("steps")).otherwise(0)
+    ends = stack(
+        [
+            record(channel="channel", entries="steps", wins=won_steps),
+            record(channel="previous_channel", entries=F.lit(0), wins=-won_steps),
+        ]
+    )
+    channels = (
+        transitions.select(ends)
+        .where(F.col("channel").isNotNull())
+        .groupBy("channel")
+        .agg(F.sum("entries").alias("entries"), F.sum("wins").alias("wins"))
+    )
+    return ranked(channels, ["channel"]).withColumn("state", F.col("position") - 1)
 
-    visits = np.linalg.inv(np.eye(len(state)) - steps / departures[:, None])
-    win_chance = visits @ (wins / departures)
-    entry_chance = visits[start] / np.diag(visits)
-    return (entry_chance * win_chance / win_chance[start])[1:]
+
+def _identity_minus_steps(transitions: DataFrame, states: DataFrame) -> DataFrame:
+    """The entries of the identity less the chances of stepping from channel to channel."""
+    sources = states.selectExpr("channel AS previous_channel", "state AS row", "entries")
+    moves = (
+        transitions.join(sources, "previous_channel")
+        .join(states.selectExpr("channel", "state AS column"), "channel")
+        .selectExpr("row", "column", "entries", "-steps AS steps")
+    )
+    identity = states.select("state", "state", "entries", "entries")
+    cells = moves.union(identity).groupBy("row", "column")
+    return cells.agg((F.sum("steps") / F.max("entries")).alias("value"))

@@ -1,6 +1,7 @@
 """The business rules that sound data obeys, as standing checks and as a row-level quarantine.
 
-Each check counts the rows that it is given. The caller decides whether copies count.
+Each check counts the rows that it is given. The caller decides whether copies count;
+``checked_events`` and ``checked_orders`` remove them.
 """
 
 from collections.abc import Mapping
@@ -8,7 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milemarker.functions.columns import flag
+from milemarker.functions.arithmetic import total
+from milemarker.functions.columns import flag, record, stack
 from milemarker.functions.predicates import OVER_CONTACTED_FROM
 from milemarker.operators.checks import judged, tally
 from milemarker.operators.facts import (
@@ -17,7 +19,7 @@ from milemarker.operators.facts import (
     distinct_events,
     distinct_orders,
     distinct_touches,
-    high_pressure_contacts,
+    pressure_histogram,
     users_in,
 )
 from milemarker.operators.frames import union_all
@@ -32,6 +34,18 @@ PRESSURE_TOLERANCE = 0.08
 ARM_PERCENT_BOUNDS = {CONTROL: (36, 50), TREATMENT: (36, 50), HOLDOUT: (8, 20)}
 
 
+def checked_events(events: DataFrame) -> DataFrame:
+    """Each event once, with the columns that the checks read."""
+    return distinct_events(events, "user_id", "event_timestamp")
+
+
+def checked_orders(orders: DataFrame) -> DataFrame:
+    """Each order once, with the columns that the checks read."""
+    return distinct_orders(
+        orders, "attributed_touchpoint_id", "order_timestamp", "gross_revenue", "unit_cost"
+    )
+
+
 def users_have_vehicle(
     users: DataFrame, vehicles: DataFrame, tolerance: float = TOLERANCE
 ) -> DataFrame:
@@ -88,8 +102,8 @@ def high_pressure_contact_guardrail(
     touchpoints: DataFrame, tolerance: float = PRESSURE_TOLERANCE
 ) -> DataFrame:
     """Count the touched users who were over-contacted."""
-    pressure = touchpoints.groupBy("user_id").agg(high_pressure_contacts())
-    counts = tally(pressure, F.col("high_pressure_contacts") >= OVER_CONTACTED_FROM)
+    over_contacted = F.col("high_pressure_contacts") >= OVER_CONTACTED_FROM
+    counts = tally(pressure_histogram(touchpoints), over_contacted, "count")
     return judged(counts, "high_pressure_contact_guardrail", tolerance)
 
 
@@ -102,14 +116,11 @@ def quality_checks(
     orders: DataFrame,
 ) -> DataFrame:
     """The seven standing checks, with redelivered events and orders counted once."""
-    events, orders = distinct_events(events), distinct_orders(orders)
     return union_all(
         [
             users_have_vehicle(users, vehicles),
-            event_time_after_registration(events, users),
-            orders_have_valid_touchpoint(orders, touchpoints),
-            order_time_after_touchpoint(orders, touchpoints),
-            revenue_non_negative(orders),
+            event_time_after_registration(checked_events(events), users),
+            _order_checks(checked_orders(orders), touchpoints),
             experiment_variant_balance(assignments),
             high_pressure_contact_guardrail(touchpoints),
         ]
@@ -158,12 +169,30 @@ def _precedes_its_touch() -> Column:
 
 
 def _touch_days(touchpoints: DataFrame) -> DataFrame:
-    return distinct_touches(dated(touchpoints)).select(
-        F.col("touchpoint_id").alias("attributed_touchpoint_id"), "touchpoint_time"
+    touches = distinct_touches(dated(touchpoints), "touchpoint_time")
+    return touches.withColumnRenamed("touchpoint_id", "attributed_touchpoint_id")
+
+
+def _order_checks(orders: DataFrame, touchpoints: DataFrame) -> DataFrame:
+    """The three checks on orders from one join and one aggregate."""
+    failures = {
+        "orders_have_valid_touchpoint": F.col("touchpoint_time").isNull(),
+        "order_time_after_touchpoint": _precedes_its_touch(),
+        "revenue_non_negative": F.col("negative"),
+    }
+    tallies = stack(
+        record(
+            check_name=F.lit(name),
+            checked_rows=total("count"),
+            failed_rows=total(F.when(fails, F.col("count"))),
+        )
+        for name, fails in failures.items()
     )
+    grouped = _by_touch(orders, touchpoints, has_negative_amount().alias("negative"))
+    return judged(grouped.select(tallies), tolerance=TOLERANCE)
 
 
-def _by_touch(orders: DataFrame, touchpoints: DataFrame) -> DataFrame:
+def _by_touch(orders: DataFrame, touchpoints: DataFrame, *groups: Column) -> DataFrame:
     """The ``count`` of orders per attributed touch and order day, with that touch's day."""
-    order_days = orders.groupBy("attributed_touchpoint_id", "order_timestamp").count()
+    order_days = orders.groupBy("attributed_touchpoint_id", "order_timestamp", *groups).count()
     return order_days.join(_touch_days(touchpoints), "attributed_touchpoint_id", "left")

@@ -38,11 +38,12 @@ def reach_estimates(sketches: DataFrame) -> DataFrame:
 def service_time_quantiles(leads: DataFrame, calls: DataFrame, events: DataFrame) -> DataFrame:
     """The median and tail of dealer response hours, call length and event arrival delay."""
     answered = calls.where(is_reached())
+    arrivals = distinct_events(events, "channel", "event_timestamp", "received_at")
     observations = union_all(
         [
             _observe(leads, "lead_sla_hours", "lead_type", F.col("sla_hours")),
             _observe(answered, "talk_seconds", "campaign_id", F.col("talk_seconds")),
-            _observe(distinct_events(events), "event_delay_days", "channel", arrival_delay()),
+            _observe(arrivals, "event_delay_days", "channel", arrival_delay()),
         ]
     )
     estimates = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)

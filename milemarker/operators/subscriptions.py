@@ -21,9 +21,10 @@ def subscription_terms(orders: DataFrame, products: DataFrame, users: DataFrame)
     terms = products.where(F.col("subscription_months") > 0)
     subscribed = orders.join(terms.select("product_id", "subscription_months"), "product_id")
     renewing = users.where(in_stage("renewal_due")).select("user_id", "lifecycle_stage")
-    staged = lookup(
-        distinct_orders(subscribed), renewing, ["user_id"], spread_by="order_id", census=orders
+    sold = distinct_orders(
+        subscribed, "user_id", "product_id", "order_timestamp", "subscription_months"
     )
+    staged = lookup(sold, renewing, ["user_id"], spread_by="order_id", census=orders)
     return staged.select(
         "order_id",
         "user_id",

@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 
 from milemarker.errors import DeliveryRejected
 from milemarker.operators import acceptance, integrity, quality
-from milemarker.operators.facts import distinct_events, distinct_orders
 from milemarker.operators.frames import union_all
+from milemarker.operators.quality import checked_events, checked_orders
 from milemarker.plans import expectations
+from milemarker.sources.schemas import CHECKS_TABLE
 from milemarker.sources.storage import fresh_folder, materialize
 from milemarker.sources.warehouse import Warehouse
 
-CHECKS_TABLE = "data_quality_checks"
 
+def standing_checks(tables: Warehouse, stored: bool = False) -> DataFrame:
+    """The seven standing checks on the tables as they are now.
 
-def standing_checks(tables: Warehouse) -> DataFrame:
-    """The seven standing checks on the tables as they are now."""
+    With ``stored`` they are read instead of computed, which saves a pass over the event log and
+    raises ``TableError`` unless they were stored in the warehouse after its last load.
+    """
+    if stored:
+        return tables.read(CHECKS_TABLE)
     return quality.quality_checks(
         tables.users,
         tables.vehicles,
@@ -43,29 +48,29 @@ def users_have_vehicle(spark: SparkSession, warehouse: str) -> DataFrame:
 def event_time_after_registration(spark: SparkSession, warehouse: str) -> DataFrame:
     """Check that no event precedes its owner's registration."""
     tables = Warehouse(spark, warehouse)
-    return quality.event_time_after_registration(distinct_events(tables.events), tables.users)
+    return quality.event_time_after_registration(checked_events(tables.events), tables.users)
 
 
 def orders_have_valid_touchpoint(spark: SparkSession, warehouse: str) -> DataFrame:
     """Check that every order names a known, dated touch."""
     tables = Warehouse(spark, warehouse)
-    return quality.orders_have_valid_touchpoint(distinct_orders(tables.orders), tables.touchpoints)
+    return quality.orders_have_valid_touchpoint(checked_orders(tables.orders), tables.touchpoints)
 
 
 def order_time_after_touchpoint(spark: SparkSession, warehouse: str) -> DataFrame:
     """Check that no order precedes the touch it names."""
     tables = Warehouse(spark, warehouse)
-    return quality.order_time_after_touchpoint(distinct_orders(tables.orders), tables.touchpoints)
+    return quality.order_time_after_touchpoint(checked_orders(tables.orders), tables.touchpoints)
 
 
 def revenue_non_negative(spark: SparkSession, warehouse: str) -> DataFrame:
     """Check that no order has a negative revenue or cost."""
-    return quality.revenue_non_negative(distinct_orders(Warehouse(spark, warehouse).orders))
+    return quality.revenue_non_negative(checked_orders(Warehouse(spark, warehouse).orders))
 
 
 def experiment_variant_balance(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Check that no experiment arm is much smaller than planned."""
-    return quality.experiment_variant_balance(Warehouse(spark, warehouse).assignments)
+    """Check that no experiment arm is much smaller than planned, however many users there are."""
+    return quality.experiment_variant_balance(Warehouse(spark, warehouse).assignments, tolerance=0)
 
 
 def high_pressure_contact_guardrail(spark: SparkSession, warehouse: str) -> DataFrame:

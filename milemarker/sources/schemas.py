@@ -172,10 +172,12 @@ DELIVERED_TABLES = {
     "content_items": CONTENT_ITEMS,
 }
 
+CHECKS_TABLE = "data_quality_checks"
+
 STORED_TABLES = {
     **TABLES,
     "content_items": CONTENT_ITEMS,
-    "data_quality_checks": _columns(
+    CHECKS_TABLE: _columns(
         check_name=_TEXT,
         check_status=_TEXT,
         checked_rows=_LONG,

@@ -1,12 +1,16 @@
 """Attribution and journeys when one account holds most of the data."""
 
+import math
+import random
 from collections import Counter, defaultdict
+from decimal import Decimal
+from fractions import Fraction
 from itertools import pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from milemarker.errors import ModelInputError
 from milemarker.operators import attribution, journeys, markov
 from milemarker.operators.frames import with_float_money
 from milemarker.plans.definitions import sql_definitions
@@ -56,6 +60,54 @@ def test_sixths_that_add_up_to_half_a_cent_round_up(table):
     assert tuples(with_float_money(credit), "attributed_revenue") == [(179.2,), (179.2,)]
 
 
+def test_credit_of_huge_accounts_equals_exact_fractions(table):
+    dice = random.Random(2)
+    touchpoints, orders, credit = [], [], defaultdict(Fraction)
+    for owner in range(40):
+        days = sorted(dice.randrange(1 + 30 * (owner % 2)) for _ in range(dice.choice([2, 6, 7])))
+        channels = [f"{owner}{'ab'[n % 2]}" for n in range(len(days))]
+        for n, on in enumerate(days):
+            touchpoints.append(touch(f"t{owner}-{n}", f"u{owner}", channels[n], on))
+        for on in range(days[0], 30):
+            cents, n = dice.randrange(10**13 // 3), sum(day <= on for day in days)
+            amount = {"gross_revenue": Decimal(cents).scaleb(-2)}
+            orders.append(order(f"o{owner}-{on}", f"u{owner}", on, 0) | amount)
+            for place, channel in enumerate(channels[:n]):
+                by_place = Fraction(2, 5) if place in (0, n - 1) else Fraction(1, 5 * (n - 2))
+                credit["linear", channel] += Fraction(cents, n)
+                credit["position_based", channel] += cents * (by_place if n > 2 else Fraction(1, n))
+    assert sum(cents.denominator == 2 for cents in credit.values()) > 10
+
+    rules = {name: attribution.MODELS[name] for name in ("linear", "position_based")}
+    result = attribution.attribution_models(
+        table("app_orders", orders), table("touchpoints", touchpoints), rules
+    )
+
+    assert {row[:2]: 100 * row.attributed_revenue for row in result.collect()} == {
+        key: math.floor(cents + Fraction(1, 2)) for key, cents in credit.items()
+    }
+
+
+def test_long_paths_are_built_from_small_blocks_and_grouped_by_their_text(table):
+    channels = ["push", "sms"] * 1500
+    touchpoints = [
+        *(touch(f"a{n:04}", "a", name, n // 1000) for n, name in enumerate(channels)),
+        *(touch(f"b{n:04}", "b", name, 0) for n, name in enumerate(["push > sms", *channels[2:]])),
+    ]
+    orders = table("app_orders", [order(f"{u}{on}", u, on, 1) for u in "ab" for on in (0, 2)])
+
+    paths = journeys.conversion_paths(orders, table("touchpoints", touchpoints), block_size=64)
+
+    assert sorted(tuples(paths, "path", "orders", "buyers")) == [
+        (" > ".join(channels[:1000]), 1, 1),
+        (" > ".join(channels), 3, 2),
+    ]
+    steps = journeys._steps(journeys.in_journey_order(table("touchpoints", touchpoints[:3000])), 64)
+    blocks = steps.groupBy(F.floor(F.col("step") / 64)).count()
+    assert max(tuples(blocks, "count")) == (64,)
+    assert steps.select(F.spark_partition_id()).distinct().count() > 1
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize("listing", [journeys.touch_paths, journeys.conversion_paths])
 def test_paths_are_whole_when_they_span_many_blocks(spark, messy_warehouse, listing):
@@ -76,7 +128,7 @@ def test_removal_effects_match_a_chain_that_is_run_step_by_step(spark, messy_war
     expected = [(name, effects[name], shares[name], shares[name] * buyers) for name in channels]
 
     tables = Warehouse(spark, messy_warehouse)
-    result = markov.markov_attribution(tables.orders, tables.touchpoints, block_size=3)
+    result = markov.markov_attribution(tables.orders, tables.touchpoints, block_size=3, tile_size=3)
     assert_same_rows(result.collect(), expected)
 
 
@@ -87,11 +139,30 @@ def test_removal_effects_are_null_when_no_journey_converts(table):
     assert tuples(result) == [("push", None, None, None)]
 
 
-def test_free_text_in_the_channel_column_is_reported(table, monkeypatch):
-    monkeypatch.setattr(markov, "MAX_CHANNELS", 2)
-    touchpoints = table("touchpoints", [touch(f"t{n}", "a", f"note {n}", n) for n in range(3)])
-    with pytest.raises(ModelInputError, match="channel"):
-        markov.markov_attribution(table("app_orders"), touchpoints)
+def test_over_a_thousand_channels_all_get_their_removal_effect(table):
+    dice = random.Random(1)
+    channels = [f"c{n}" for n in range(1100)]
+    used = dice.sample(channels * 3, 3300)
+    rows = {
+        "touchpoints": [touch(f"t{n}", f"u{n // 6}", name, n % 6) for n, name in enumerate(used)],
+        "app_orders": [order(f"o{n}", f"u{n}", 9, 1) for n in range(0, 550, 3)],
+    }
+    state = {name: n for n, name in enumerate(["start", *channels, "won", "lost"])}
+    steps = np.zeros((len(state) - 2, len(state)))
+    for source, target in (step for states in _journeys(rows) for step in pairwise(states)):
+        steps[state[source], state[target]] += 1
+    steps /= steps.sum(axis=1, keepdims=True)
+
+    def win_chance(removed: str) -> float:
+        chances = steps * (np.arange(len(state)) != state[removed])
+        return np.linalg.solve(np.eye(len(chances)) - chances[:, :-2], chances[:, -2])[0]
+
+    result = markov.markov_attribution(*(table(name, rows[name]) for name in sorted(rows)))
+
+    effects = dict(tuples(result, "channel", "removal_effect"))
+    assert effects.keys() == set(channels)
+    for name in channels[::137]:
+        assert effects[name] == pytest.approx(1 - win_chance(name) / win_chance("lost"), abs=1e-9)
 
 
 def _journeys(rows: dict[str, list[dict]]) -> list[list[str]]:

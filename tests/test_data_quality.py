@@ -22,6 +22,13 @@ def test_status_follows_the_unrounded_fail_rate(spark):
     ]
 
 
+def test_the_balance_check_on_its_own_warns_of_a_large_one_armed_experiment(spark, tmp_path):
+    arms = [assignment(f"u{number}", "control") for number in range(5000)]
+    warehouse = write_warehouse(tmp_path, experiment_assignments=arms)
+    result = data_quality.experiment_variant_balance(spark, warehouse)
+    assert tuples(result, "check_status") == [("warn",)]
+
+
 def test_a_large_unbalanced_experiment_warns_only_without_tolerance(table):
     one_arm = table("experiment_assignments", [assignment(f"u{n}", "control") for n in range(1000)])
     lenient, strict = (quality.experiment_variant_balance(one_arm, limit) for limit in (0.001, 0))

@@ -1,11 +1,14 @@
 """Properties of the physical plans that small results cannot show, but large tables depend on."""
 
 import re
+from collections import Counter
 from itertools import pairwise
 
 import pytest
 
+from milemarker.operators.joins import lookup
 from milemarker.plans import commerce, credit, lifecycle, outreach, owners, reports, service_levels
+from milemarker.sources.warehouse import Warehouse
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
@@ -69,3 +72,42 @@ def test_the_funnel_shuffles_each_of_its_five_tables_once(explain):
 
 def test_the_frequency_cap_trims_busy_days_before_shuffling_them(explain):
     assert re.search(r"row_number\(\), 3, Partial", explain(outreach.apply_frequency_cap))
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        owners.touch_features,
+        commerce.product_revenue,
+        commerce.order_economics,
+        service_levels.operations_scorecard,
+    ],
+)
+def test_copies_are_removed_without_sorting(explain, plan):
+    assert "SortAggregate" not in explain(plan)
+
+
+@pytest.fixture
+def scans(capsys):
+    """Runs a query and counts the scans of each table that were not served by an earlier one."""
+
+    def count(result) -> Counter:
+        result.collect()
+        result.explain("formatted")
+        text = capsys.readouterr().out
+        tables = dict(re.findall(r"\((\d+)\) Scan parquet.*?/(\w+)\.parquet\]", text, re.DOTALL))
+        executed = re.findall(r"Scan parquet +\((\d+)\)", text.split("== Initial Plan ==")[0])
+        return Counter(tables[number] for number in executed)
+
+    return count
+
+
+def test_the_scorecard_shares_its_passes_over_the_fact_tables(spark, small_warehouse, scans):
+    counted = scans(service_levels.operations_scorecard(spark, small_warehouse))
+    assert (counted["app_events"], counted["app_orders"], counted["touchpoints"]) == (1, 1, 2)
+
+
+def test_a_salted_join_counts_its_keys_once(spark, small_warehouse, scans):
+    tables = Warehouse(spark, small_warehouse)
+    joined = lookup(tables.events, tables.users, ["user_id"], spread_by="event_id", rows_per_shard=99)
+    assert scans(joined) == {"app_events": 2, "app_users": 1}
