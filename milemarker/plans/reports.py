@@ -27,13 +27,15 @@ REPORT_KEYS = {
     "operations": ("domain", "metric", "segment"),
 }
 
+RECORDS = ("service_active_rate", "experiment_lift", "headline_kpis")
+
 EXAMPLE_QUERY = Path(__file__).with_name("examples") / "revenue_by_acquisition.sql"
 
 
-def headline_kpis(spark: SparkSession, warehouse: str) -> DataFrame:
+def headline_kpis(spark: SparkSession, warehouse: str, stored_checks: bool = False) -> DataFrame:
     """The executive summary in one row."""
     tables = Warehouse(spark, warehouse)
-    return _headline(_headline_inputs(tables, standing_checks(tables)))
+    return _headline(_headline_inputs(tables, standing_checks(tables, stored_checks)))
 
 
 def export_reports(tables: Warehouse, output: str, checks: DataFrame) -> dict[str, DataFrame]:
@@ -59,20 +61,18 @@ def export_reports(tables: Warehouse, output: str, checks: DataFrame) -> dict[st
         report = with_float_money(results[name])
         return read_csv(spark, export_csv(report, output, name), report.schema)
 
-    records = {
-        "service_active_rate": results["north_star"],
-        "experiment_lift": results["lift"],
-        "headline_kpis": _headline(results),
-    }
+    records = dict(zip(RECORDS, [results["north_star"], results["lift"], _headline(results)]))
     run_together(spark, lambda name: export_json(records[name], output, name), records)
     return dict(zip(REPORT_KEYS, run_together(spark, export_report, REPORT_KEYS)))
 
 
-def run_analyses(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+def run_analyses(
+    spark: SparkSession, warehouse: str, output: str | None = None, stored_checks: bool = False
+) -> DataFrame:
     """Export the whole report suite and return every exported figure, one per row."""
     tables = Warehouse(spark, warehouse)
     output = output or fresh_folder(spark, "reports")
-    exports = export_reports(tables, output, standing_checks(tables))
+    exports = export_reports(tables, output, standing_checks(tables, stored_checks))
     return union_all(_figures(name, rows) for name, rows in exports.items())
 
 

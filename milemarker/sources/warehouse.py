@@ -1,13 +1,14 @@
 """The warehouse: a folder with one Parquet table per name."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milemarker.concurrency import run_together
 from milemarker.errors import TableError
 from milemarker.sources import storage
-from milemarker.sources.schemas import STORED_TABLES, TABLES
+from milemarker.sources.schemas import CHECKS_TABLE, STORED_TABLES, TABLES
 
 # Files are sorted by what the analyses filter on, so Parquet statistics skip most row groups.
 _FILE_ORDER = {
@@ -16,7 +17,9 @@ _FILE_ORDER = {
     "app_orders": ("order_status", "order_timestamp"),
 }
 
-_WRITTEN = "written"
+# Status notes are kept for each table and for the load as a whole.
+_LOAD = "load"
+_WRITING, _WRITTEN, _OUTDATED = "writing", "written", "outdated"
 
 
 def _table(name: str) -> property:
@@ -51,7 +54,12 @@ class Warehouse:
         """The declared table of that name; raises ``TableError`` unless it is stored whole."""
         if name not in STORED_TABLES:
             raise TableError(name, "no such table is declared")
-        if self._is_being_written(name):
+        if self._status(_LOAD) != _WRITTEN:
+            raise TableError(name, f"the last load into {self.folder} has not finished")
+        status = self._status(name)
+        if status == _OUTDATED:
+            raise TableError(name, f"missing from {self.folder} since its last load")
+        if status != _WRITTEN:
             raise TableError(name, f"its last write to {self.folder} has not finished")
         if not storage.exists(self.spark, self.path(name)):
             raise TableError(name, f"missing from {self.folder}")
@@ -65,11 +73,25 @@ class Warehouse:
         """Replace the table with the rows, and return it as stored."""
         if name in _FILE_ORDER:
             rows = rows.sortWithinPartitions(*_FILE_ORDER[name])
-        storage.write_text(self.spark, self._status_path(name), "writing")
+        self._set_status(name, _WRITING)
         rows.write.mode("overwrite").parquet(self.path(name))
-        storage.write_text(self.spark, self._status_path(name), _WRITTEN)
+        self._set_status(name, _WRITTEN)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def load(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the tables together, and discard the stored checks, which described the old ones.
+
+        From before the first write until after the last, ``read`` refuses every table. So a load
+        that breaks off leaves an error for all later readers, never a mix of old and new tables.
+        """
+        self._set_status(_LOAD, _WRITING)
+        self._set_status(CHECKS_TABLE, _OUTDATED)
+        try:
+            run_together(self.spark, lambda name: self.write(name, tables[name]), tables)
+            self._set_status(_LOAD, _WRITTEN)
+        finally:
+            self.register_views()
+
     def register_views(self) -> None:
         """Make the stored tables queryable in SQL under their own names.
 
@@ -82,10 +104,12 @@ class Warehouse:
             except TableError:
                 self.spark.catalog.dropTempView(name)
 
-    def _status_path(self, name: str) -> str:
-        return storage.join_path(self.folder, "_status", name)
-
-    def _is_being_written(self, name: str) -> bool:
+    def _status(self, name: str) -> str:
         """An interrupted write leaves a folder that would otherwise read as an empty table."""
-        note = self._status_path(name)
-        return storage.exists(self.spark, note) and storage.read_text(self.spark, note) != _WRITTEN
+        try:
+            return storage.read_text(self.spark, storage.join_path(self.folder, "_status", name))
+        except FileNotFoundError:
+            return _WRITTEN
+
+    def _set_status(self, name: str, status: str) -> None:
+        storage.write_text(self.spark, storage.join_path(self.folder, "_status", name), status)
