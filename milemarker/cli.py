@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from milemarker.errors import MilemarkerError
+from milemarker.errors import ConfigurationError, MilemarkerError
 from milemarker.operators.audiences import AUDIENCE_SIZE
 from milemarker.plans import data_quality, modeling, outreach, refresh, reports
 from milemarker.plans.catalog import named_plans
@@ -39,6 +39,7 @@ _FOLDERS = {
     "feeds": "folder with one subfolder of arriving Parquet extracts per table",
     "output": "folder to write to",
 }
+_TERM_HELP = "text that must not leave the company; give it once for each term"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -91,11 +92,13 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _run_plan, "warehouse")
     query.add_argument("name", choices=named_plans(), metavar="NAME", help="see the list command")
     query.add_argument("--output", help="folder for the result as CSV and for anything it stores")
+    query.add_argument("--term", dest="terms", action="append", help=_TERM_HELP)
+    query.add_argument("--experiment-id", help="the experiment whose arms are to be assigned")
+    query.add_argument("--stored-checks", action="store_true", help="read, not rerun, the checks")
 
     stream = command("stream", _run_stream, "feeds", "warehouse", "output")
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("--interval", help='keep running at this pace, such as "5 minutes"')
-    stream.add_argument("--remember-for", help='forget event ids after, for example, "30 days"')
     stream.add_argument("--state-partitions", type=int, help="fixed by the job's first run")
 
     commands.add_parser("list", help="List the analyses that query can run.").set_defaults(job=None)
@@ -114,13 +117,20 @@ def _export_audience(
     return plan(spark, warehouse, output, size)
 
 
-def _run_plan(spark: SparkSession, name: str, warehouse: str, output: str | None) -> DataFrame:
+def _run_plan(
+    spark: SparkSession, name: str, warehouse: str, output: str | None, **plan_options: object
+) -> DataFrame:
     """Run one analysis by name."""
     plan = named_plans()[name]
+    parameters = inspect.signature(plan).parameters
+    given = {option: value for option, value in plan_options.items() if value}
+    if unknown := given.keys() - parameters.keys():
+        raise ConfigurationError(f"{name} takes no {' or '.join(sorted(unknown))}")
     if output is None:
-        return plan(spark, warehouse)
-    stores = {"output": output} if "output" in inspect.signature(plan).parameters else {}
-    result = materialize(plan(spark, warehouse, **stores))
+        return plan(spark, warehouse, **given)
+    if "output" in parameters:
+        given["output"] = output
+    result = materialize(plan(spark, warehouse, **given))
     export_csv(result, output, name)
     return result
 

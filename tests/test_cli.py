@@ -28,6 +28,17 @@ def test_query_prints_and_exports_its_result(tmp_path, capsys):
     assert _lines(tmp_path / "cohort_sizes.csv") == {"cohort_month,cohort_users", "2025-01,2"}
 
 
+def test_query_takes_the_callers_own_terms_and_experiment(tmp_path, capsys):
+    warehouse = write_warehouse(tmp_path / "warehouse", app_users=[user("project-heron")])
+    folders = ["--warehouse", warehouse, "--output", str(tmp_path)]
+    assert cli.main(["query", "forbidden_terms", "--term", "heron", "--term", "x", *folders]) == 0
+    found = {line for line in _lines(tmp_path / "forbidden_terms.csv") if "app_users" in line}
+    assert found == {"app_users,heron,warn,1,1,1.0", "app_users,x,pass,1,0,0.0"}
+    assert cli.main(["query", "assign_variants", "--experiment-id", "spring", *folders]) == 0
+    assert "spring" in capsys.readouterr().out
+    assert cli.main(["query", "cohort_sizes", "--term", "heron", *folders]) == 1
+
+
 def test_a_failed_gate_sets_the_exit_status(empty_warehouse, capsys):
     assert cli.main(["gate", "--warehouse", empty_warehouse]) == 1
     assert "minimum_volume" in capsys.readouterr().err
@@ -65,9 +76,18 @@ def test_a_sql_file_is_exported_with_null_as_an_empty_field(tmp_path):
     [
         ("SELECT city_tier AS `a.b` FROM app_users", {"a.b", '""'}),
         ("SELECT user_id, array(1, 2) AS pair FROM app_users", {"user_id,pair", 'a,"[1,2]"'}),
+        ("SELECT user_id, NULL AS note FROM app_users", {"user_id,note", "a,"}),
+        (
+            "SELECT 1 AS n, 2 AS N, 3 AS n_2, make_interval(0, 1) AS `a``b`",
+            {"n,N_3,n_2,a`b", "1,2,3,1 months"},
+        ),
+        (
+            "SELECT a.user_id, b.user_id FROM app_users a JOIN app_users b",
+            {"user_id,user_id_2", "a,a"},
+        ),
     ],
 )
-def test_a_lone_null_and_nested_values_survive_the_export(spark, tmp_path, query, lines):
+def test_nulls_repeated_names_and_odd_types_survive_the_export(spark, tmp_path, query, lines):
     warehouse = write_warehouse(tmp_path / "warehouse", app_users=[user("a")])
     (tmp_path / "query.sql").write_text(query)
     reports.run_sql_file(spark, warehouse, str(tmp_path / "query.sql"), str(tmp_path))
