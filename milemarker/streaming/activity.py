@@ -6,11 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from milemarker.functions.arithmetic import ratio
 from milemarker.functions.columns import record, stack
+from milemarker.functions.dates import within_days
 from milemarker.functions.predicates import arrival_delay, is_event
-from milemarker.operators.activity import service_activity
+from milemarker.operators.activity import ACTIVATION_DAYS
 from milemarker.operators.retention import cohort_month, cohort_sizes
 from milemarker.sources.keyed_table import KeyedTable
 from milemarker.sources.schemas import TABLES
+from milemarker.sources.storage import as_table
+from milemarker.streaming.feeds import thinned
 from milemarker.streaming.job import StreamJob
 from milemarker.vocabulary import FEATURE_USE, LOGIN, SERVICE_EVENTS, UNSUBSCRIBE
 
@@ -101,43 +104,39 @@ class DailyActivity(StreamJob):
 class ServiceActiveRate(StreamJob):
     """The north-star metric per registration cohort.
 
-    It needs no event ids: the set of users known to be active absorbs repeats by itself. An event
-    counts only if its user is already among the users when it arrives.
+    It needs no event ids: the set of users known to be active absorbs repeats by itself. Cohorts
+    are sized once per start, and a batch touches only the totals of cohorts that gained a user.
+    An event counts only if its user is already among the users when it arrives.
     """
 
     feeds = ("app_events",)
     fixed = ("app_users",)
 
     def start(self, events: DataFrame, users: DataFrame) -> list[StreamingQuery]:
-        def absorb(batch: DataFrame, _: int) -> None:
-            active = service_activity(users, batch).where("service_active")
-            self._active_users.merge(active.select("user_id", cohort_month()))
-            self._publish(users)
-
-        self._publish(users)
-        service_events = events.where(is_event(*SERVICE_EVENTS)).select(
-            "user_id", "event_timestamp", "event_name"
-        )
-        return [self._for_each_batch(service_events, absorb, "service_active_rate")]
+        sizes = as_table(cohort_sizes(users))
+        so_far = self.read().select("cohort_month", "service_active_users")
+        self._publish(sizes.join(so_far, "cohort_month", "left").fillna(0))
 
-    def read(self) -> DataFrame:
-        return self._cohorts.read()
+        def absorb(changed_cohorts: DataFrame, _: int) -> None:
+            self._publish(sizes.join(changed_cohorts, "cohort_month"))
 
-    def _publish(self, users: DataFrame) -> None:
         active = (
-            self._active_users.read()
-            .groupBy("cohort_month")
+            thinned(events.where(is_event(*SERVICE_EVENTS)), "user_id", "event_timestamp")
+            .join(users, "user_id")
+            .where(within_days("event_timestamp", "register_date", 0, ACTIVATION_DAYS))
+            .dropDuplicates(["user_id"])
+            .groupBy(cohort_month())
             .agg(F.count("*").alias("service_active_users"))
         )
-        cohorts = cohort_sizes(users).join(active, "cohort_month", "left").fillna(0)
+        return [self._for_each_batch(active, absorb, "service_active_rate")]
+
+    def read(self) -> DataFrame:
+        return self._cohorts.read()
+
+    def _publish(self, cohorts: DataFrame) -> None:
         rate = ratio("service_active_users", "cohort_users")
         self._cohorts.merge(cohorts.withColumn("service_active_rate", rate))
 
-    @property
-    def _active_users(self) -> KeyedTable:
-        schema = "user_id string, cohort_month string"
-        return self._keyed_table("service_active_users", schema, ["user_id"])
-
     @property
     def _cohorts(self) -> KeyedTable:
         schema = (

@@ -1,50 +1,51 @@
 """Following an experiment's conversions as orders come in."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from milemarker.functions.arithmetic import ratio
+from milemarker.functions.arithmetic import ratio, total
+from milemarker.functions.columns import record, stack
 from milemarker.functions.dates import each_between
+from milemarker.functions.predicates import is_paid
 from milemarker.operators.experiments import CONVERSION_DAYS
-from milemarker.operators.facts import paid_order_days
 from milemarker.sources.keyed_table import KeyedTable
+from milemarker.sources.storage import as_table
 from milemarker.streaming.feeds import thinned
 from milemarker.streaming.job import StreamJob
 
-_ORDER = ("order_id", "user_id", "order_timestamp", "order_status", "gross_revenue")
 _DAY = "days_since_assignment"
 
 
 class ExperimentMonitor(StreamJob):
     """Each arm's cumulative buyers and revenue for every day from assignment to day 30.
 
-    The curves are redrawn from each user's purchase days, so a late order with an earlier date
-    moves that user's conversion forward.
+    An order shows that its user has converted by its own day and by every later one. Only the first
+    such sighting per user and day counts, so totals only ever grow, and a late order with an
+    earlier date moves the conversion forward by adding just the days before the known one. Arms
+    are sized once per start, and a batch touches only the totals that it changes.
     """
 
     feeds = ("app_orders",)
     fixed = ("experiment_assignments",)
 
     def start(self, orders: DataFrame, assignments: DataFrame) -> list[StreamingQuery]:
+        arms = as_table(assignments.groupBy("variant").agg(F.count("*").alias("assigned_users")))
+        days = arms.withColumn(_DAY, each_between(F.lit(0), F.lit(CONVERSION_DAYS)))
+        so_far = self.read().select("variant", _DAY, "converted_users", "revenue")
+        self._publish(days.join(so_far, ["variant", _DAY], "left").fillna(0))
+
         def absorb(changed_days: DataFrame, _: int) -> None:
-            self._purchases.merge(changed_days)
-            self._publish(assignments)
+            self._publish(arms.join(changed_days, "variant"))
 
-        self._publish(assignments)
-        purchase_days = paid_order_days(thinned(orders, *_ORDER))
-        return [self._for_each_batch(purchase_days, absorb, "experiment_monitor")]
+        return [self._for_each_batch(_curves(orders, assignments), absorb, "experiment_monitor")]
 
     def read(self) -> DataFrame:
         return self._monitor.read()
 
-    def _publish(self, assignments: DataFrame) -> None:
-        self._monitor.merge(_curves(assignments, self._purchases.read()))
-
-    @property
-    def _purchases(self) -> KeyedTable:
-        schema = "user_id string, day date, gross_revenue decimal(28,2)"
-        return self._keyed_table("purchase_days", schema, ["user_id", "day"])
+    def _publish(self, days: DataFrame) -> None:
+        rate = ratio("converted_users", "assigned_users")
+        self._monitor.merge(days.withColumn("conversion_rate", rate))
 
     @property
     def _monitor(self) -> KeyedTable:
@@ -55,30 +56,29 @@ class ExperimentMonitor(StreamJob):
         return self._keyed_table("experiment_monitor", schema, ["variant", _DAY])
 
 
-def _curves(assignments: DataFrame, purchase_days: DataFrame) -> DataFrame:
-    first_day = F.min(_DAY).over(Window.partitionBy("user_id"))
-    daily = (
-        purchase_days.join(assignments, "user_id")
-        .withColumn(_DAY, F.datediff("day", "assigned_at"))
-        .where(F.col(_DAY).between(0, CONVERSION_DAYS))
-        .withColumn("is_first", F.col(_DAY) == first_day)
-        .groupBy("variant", _DAY)
-        .agg(F.count_if("is_first").alias("new_buyers"), F.sum("gross_revenue").alias("revenue"))
+def _curves(orders: DataFrame, assignments: DataFrame) -> DataFrame:
+    order_day = F.datediff("order_timestamp", "assigned_at")
+    purchases = (
+        thinned(orders.where(is_paid()), "order_id", "user_id", "order_timestamp", "gross_revenue")
+        .join(assignments, "user_id")
+        .where(order_day.between(0, CONVERSION_DAYS))
     )
-    days = (
-        assignments.groupBy("variant")
-        .agg(F.count("*").alias("assigned_users"))
-        .withColumn(_DAY, each_between(F.lit(0), F.lit(CONVERSION_DAYS)))
-        .join(daily, ["variant", _DAY], "left")
-        .fillna(0)
+    is_buyer, last_day = F.col("is_buyer"), F.lit(CONVERSION_DAYS)
+    sightings = stack(
+        [
+            record(is_buyer=F.lit(True), member="user_id"),
+            record(is_buyer=F.lit(False), member="order_id"),
+        ]
     )
-    so_far = Window.partitionBy("variant").orderBy(_DAY)
-    converted = F.sum("new_buyers").over(so_far)
-    return days.select(
-        "variant",
-        _DAY,
-        "assigned_users",
-        converted.alias("converted_users"),
-        ratio(converted, "assigned_users").alias("conversion_rate"),
-        F.sum("revenue").over(so_far).cast("double").alias("revenue"),
+    # A buyer is remembered per day. An order is remembered once, and carried forward afterwards.
+    return (
+        purchases.select("variant", order_day.alias(_DAY), "gross_revenue", sightings)
+        .withColumn(_DAY, each_between(_DAY, F.when(is_buyer, last_day).otherwise(F.col(_DAY))))
+        .dropDuplicates(["is_buyer", "member", _DAY])
+        .withColumn(_DAY, each_between(_DAY, F.when(is_buyer, F.col(_DAY)).otherwise(last_day)))
+        .groupBy("variant", _DAY)
+        .agg(
+            F.count_if(is_buyer).alias("converted_users"),
+            total(F.when(~is_buyer, F.col("gross_revenue"))).cast("double").alias("revenue"),
+        )
     )

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from milemarker.sources.keyed_table import KeyedTable
@@ -36,16 +35,13 @@ class StreamJob(ABC):
     The first run fixes the number of ``state_partitions`` for good, by default at the session's
     shuffle partitions, so choose it for the size that the state will grow to.
 
-    Event ids are remembered forever, so that counts are exact. If the source never redelivers
-    after some time, ``remember_for``, such as ``"30 days"``, bounds that state. It runs from when
-    the job first saw a row, so a row that is merely late is still never dropped.
+    Ids are remembered forever, so a copy never counts twice, however late it arrives.
     """
 
     spark: SparkSession
     output: str
     interval: str | None = None
     state_partitions: int | None = None
-    remember_for: str | None = None
 
     # The tables that ``start`` takes, in order: first the streamed ones, then the fixed ones.
     feeds: ClassVar[tuple[str, ...]]
@@ -77,15 +73,7 @@ class StreamJob(ABC):
 
     def _first_copies(self, feed: DataFrame, *key: str) -> DataFrame:
         """The rows whose key, by default the whole row, has not come by before."""
-        rows, key = thinned(feed), list(key or feed.columns)
-        if self.remember_for is None:
-            return rows.dropDuplicates(key)
-        return (
-            rows.withColumn("seen_at", F.current_timestamp())
-            .withWatermark("seen_at", self.remember_for)
-            .dropDuplicatesWithinWatermark(key)
-            .drop("seen_at")
-        )
+        return thinned(feed).dropDuplicates(list(key or feed.columns))
 
     def _append(self, rows: DataFrame, name: str) -> StreamingQuery:
         """Append the stream to a Parquet table; the file sink's log makes that exactly-once."""

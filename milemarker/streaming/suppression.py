@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from milemarker.functions.predicates import is_high_pressure
 from milemarker.operators.contact_policy import contact_signals, contact_status
 from milemarker.operators.facts import attach
 from milemarker.sources.keyed_table import KeyedTable
@@ -31,7 +32,8 @@ class SuppressionList(StreamJob):
         due = _suppressed(attach(users, self._signals.read())).select(*listed.columns)
         self._list.merge(due.subtract(listed))
 
-        touches = thinned(touchpoints, "touchpoint_id", "user_id", "channel", "touchpoint_rank")
+        pressing = touchpoints.where(is_high_pressure())
+        touches = thinned(pressing, "touchpoint_id", "user_id", "channel", "touchpoint_rank")
         return [self._for_each_batch(contact_signals(events, touches), absorb, "suppression_list")]
 
     def read(self) -> DataFrame:

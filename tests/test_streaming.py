@@ -4,7 +4,6 @@ import os
 from collections import Counter
 from collections.abc import Callable
 from datetime import date
-from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -41,6 +40,11 @@ class Live:
         self.job.run(*feeds, *self.fixed)
         return sorted(tuples(self.job.read()))
 
+    def last_changes(self, table: str) -> list[dict]:
+        """The rows that the latest merge wrote to one of the job's tables."""
+        merges = (self.folder / "output" / table).iterdir()
+        return pq.read_table(max(merges, key=lambda path: int(path.name.split("=")[1]))).to_pylist()
+
     def crash_after_writing(self, **extracts: list[dict]) -> None:
         """Fail between a batch's writes and its commit, so that the next run replays it."""
         for_each_batch = DataStreamWriter.foreachBatch
@@ -95,18 +99,6 @@ def test_a_late_older_event_counts_but_is_not_the_last_one(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(("remember_for", "events"), [("1 hour", 2), ("1 millisecond", 3)])
-def test_bounded_memory_forgets_old_ids_but_never_drops_a_late_event(
-    spark, tmp_path, remember_for, events
-):
-    first = event("e1", "a", "app_login", 400)
-    live = Live(spark, tmp_path, partial(UserActivity, remember_for=remember_for))
-    live.run(app_events=[first])
-    live.run(app_events=[event("e2", "a", "app_login", 0)])
-    live.run(app_events=[first])
-    assert tuples(live.job.read(), "first_event_date", "events") == [(day(0), events)]
-
-
 def test_daily_counts_are_exact_and_a_wrong_clock_makes_nobody_late(spark, tmp_path):
     first, too_late = event("a", "a", "app_login", 0), event("e2", "c", "app_login", 0, delay=8)
     live = Live(spark, tmp_path, DailyActivity)
@@ -144,6 +136,9 @@ def test_an_owner_becomes_service_active_once_however_late_the_event(spark, tabl
     )
     assert rates == [("2025-01", 2, 1, 0.5), ("2025-02", 1, 0, 0)]
 
+    live.run(app_events=[event("e6", "c", "feature_use", 40), event("e7", "a", "feature_use", 0)])
+    assert [row["cohort_month"] for row in live.last_changes("service_active_rate")] == ["2025-02"]
+
 
 def test_a_response_and_its_touch_meet_in_either_order_across_restarts(spark, tmp_path):
     early_touch = touch("t1", "a", "push", 0)
@@ -187,6 +182,10 @@ def test_a_late_earlier_order_moves_the_conversion_forward(spark, table, tmp_pat
     assert curves["control", 30] == (2, 1, 0.5, 140)
     assert curves["holdout", 30] == (1, 0, 0, 0)
 
+    live.run(app_orders=[known, order("o6", "b", 29, 1)])
+    changed = live.last_changes("experiment_monitor")
+    assert [(row["converted_users"], row["revenue"]) for row in changed] == [(2, 141)] * 2
+
 
 def test_pressure_below_the_threshold_survives_a_restart(spark, table, tmp_path):
     def pressure(touch_id: str, owner: str) -> dict:
