@@ -116,7 +116,7 @@ def conversion_paths(
     """
     touches = in_journey_order(path_touches(orders, touchpoints))
     steps = materialize(_steps(touches, block_size))
-    blocks = materialize(_path_blocks(steps, block_size))
+    blocks = _path_blocks(steps, block_size)
     purchases = _purchase_days(orders, touches, steps)
     in_last_block = lookup(
         materialize(purchases.withColumn("block", quotient("step", block_size))),
@@ -190,11 +190,16 @@ def _steps(touches: DataFrame, block_size: int) -> DataFrame:
 def _path_blocks(steps: DataFrame, block_size: int) -> DataFrame:
     """Per user and ``block`` of steps: its ``labels``, and a 128-bit digest of those ``before``."""
     labels = F.sort_array(F.collect_list(F.struct("step", "label")))["label"].alias("labels")
-    blocks = steps.groupBy("user_id", quotient("step", block_size).alias("block")).agg(labels)
+    blocks = materialize(
+        steps.groupBy("user_id", quotient("step", block_size).alias("block")).agg(labels)
+    )
+    # Only a pair of hashes per block goes to the task that runs along a user's history.
+    halves = {f"half{n}": F.xxhash64(F.lit(n), "block", "labels") for n in (0, 1)}
     earlier = Window.partitionBy("user_id").orderBy("block")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    halves = (F.bit_xor(F.xxhash64(F.lit(n), "block", "labels")).over(earlier) for n in (0, 1))
-    return blocks.withColumn("before", F.array(*halves))
+    before = F.array(*(F.bit_xor(half).over(earlier) for half in halves)).alias("before")
+    digests = blocks.withColumns(halves).select("user_id", "block", before)
+    return blocks.join(digests, ["user_id", "block"], "left")
 
 
 def _purchase_days(orders: DataFrame, touches: DataFrame, steps: DataFrame) -> DataFrame:

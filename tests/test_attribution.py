@@ -103,9 +103,9 @@ def test_long_paths_are_built_from_small_blocks_and_grouped_by_their_text(table)
         (" > ".join(channels), 3, 2),
     ]
     steps = journeys._steps(journeys.in_journey_order(table("touchpoints", touchpoints[:3000])), 64)
-    blocks = steps.groupBy(F.floor(F.col("step") / 64)).count()
-    assert max(tuples(blocks, "count")) == (64,)
-    assert steps.select(F.spark_partition_id()).distinct().count() > 1
+    blocks = journeys._path_blocks(steps, 64).select(F.size("labels"), F.spark_partition_id())
+    sizes, tasks = zip(*blocks.collect())
+    assert max(sizes) == 64 and len(set(tasks)) > 1
 
 
 @pytest.mark.usefixtures("without_broadcasts")
