@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milemarker.errors import ConfigurationError, MilemarkerError
 from milemarker.operators.audiences import AUDIENCE_SIZE
-from milemarker.plans import data_quality, modeling, outreach, refresh, reports
+from milemarker.plans import data_quality, modeling, outreach, refresh, reports, service_levels
 from milemarker.plans.catalog import named_plans
 from milemarker.session import create_session
 from milemarker.sources.exports import export_csv
@@ -37,6 +37,7 @@ _FOLDERS = {
     "source": "folder with the CSV delivery",
     "warehouse": "folder with the Parquet tables",
     "feeds": "folder with one subfolder of arriving Parquet extracts per table",
+    "model": "folder with the stored purchase model",
     "output": "folder to write to",
 }
 _TERM_HELP = "text that must not leave the company; give it once for each term"
@@ -78,6 +79,13 @@ def _parser() -> argparse.ArgumentParser:
     command("check", data_quality.quality_checks, "warehouse", "output")
     command("analyze", reports.run_analyses, "warehouse", "output")
     command("train", modeling.train_propensity_model, "warehouse", "output")
+    command("fit", modeling.fit_purchase_model, "warehouse", "model")
+    command("score", modeling.apply_purchase_model, "warehouse", "model", "output")
+    command("send-lists", outreach.campaign_send_lists, "warehouse", "output")
+    command("scorecard", _stored_scorecard, "warehouse")
+
+    export = command("export", data_quality.screened_export, "warehouse", "output")
+    export.add_argument("--term", dest="terms", action="append", required=True, help=_TERM_HELP)
 
     audience = command("audience", _export_audience, "warehouse", "output")
     audience.add_argument("--size", type=int, default=AUDIENCE_SIZE, help="owners to export")
@@ -109,6 +117,11 @@ def _summary(job: Callable) -> str:
     return inspect.getdoc(job).splitlines()[0].replace("``", "")
 
 
+def _stored_scorecard(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Show the operations scorecard with the checks that are stored in the warehouse."""
+    return service_levels.operations_scorecard(spark, warehouse, stored_checks=True)
+
+
 def _export_audience(
     spark: SparkSession, warehouse: str, output: str, size: int, guarded: bool
 ) -> DataFrame:

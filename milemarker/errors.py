@@ -23,7 +23,7 @@ class DeliveryRejected(MilemarkerError):
 
 
 class ModelInputError(MilemarkerError):
-    """The rows given to a model cannot support it."""
+    """The rows given to a model cannot support it, or a stored model is incomplete."""
 
 
 class NotConverged(MilemarkerError):

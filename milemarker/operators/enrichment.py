@@ -12,7 +12,7 @@ from milemarker.functions.predicates import (
     is_reached,
     renewal_is_due,
 )
-from milemarker.operators.facts import distinct_touches
+from milemarker.operators.facts import attach, distinct_touches
 from milemarker.operators.frames import union_all
 from milemarker.operators.joins import lookup
 from milemarker.vocabulary import INTENT
@@ -51,20 +51,24 @@ def user_profile(
     A fleet is represented by its vehicle with the smallest id, so that it weighs no more in a
     model or an audience than any other owner.
     """
-    details = [name for name in vehicles.columns if name not in ("vehicle_id", "user_id")]
-    main_vehicle = (
-        vehicles.groupBy("user_id")
-        .agg(F.min(F.struct("vehicle_id", *details)).alias("vehicle"))
-        .select("user_id", "vehicle.*")
-    )
     return (
-        users.join(main_vehicle, "user_id")
+        users.join(_main_vehicle(vehicles), "user_id")
         .join(user_features, "user_id")
         .join(assignments, "user_id")
         .select("*", *_age_columns())
     )
 
 
+def incomplete_profiles(
+    users: DataFrame, vehicles: DataFrame, user_features: DataFrame, assignments: DataFrame
+) -> DataFrame:
+    """The owners that ``user_profile`` leaves out, with nulls for what is not known of them."""
+    snapshots = user_features.withColumn("has_snapshot", F.lit(True))
+    known = attach(users, _main_vehicle(vehicles), snapshots, assignments)
+    lacking = known.where("vehicle_id IS NULL OR has_snapshot IS NULL OR variant IS NULL")
+    return lacking.drop("has_snapshot").select("*", *_age_columns())
+
+
 def high_pressure_flag(touchpoints: DataFrame) -> DataFrame:
     """Each touch with 1 if it is a call or text message late in its contact plan."""
     touches = distinct_touches(touchpoints, "user_id", "channel", "touchpoint_rank")
@@ -109,3 +113,12 @@ def _age_columns() -> list[Column]:
         vehicle_age_bucket(age_days).alias("vehicle_age_bucket"),
         warranty_remaining(age_days).alias("warranty_remaining_months"),
     ]
+
+
+def _main_vehicle(vehicles: DataFrame) -> DataFrame:
+    details = [name for name in vehicles.columns if name not in ("vehicle_id", "user_id")]
+    return (
+        vehicles.groupBy("user_id")
+        .agg(F.min(F.struct("vehicle_id", *details)).alias("vehicle"))
+        .select("user_id", "vehicle.*")
+    )

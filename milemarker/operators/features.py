@@ -88,6 +88,14 @@ def model_features(
     return rows.select("user_id", CONVERTED, *CATEGORIES, *NUMBERS, *keep)
 
 
+def scoring_features(profile: DataFrame, touch_counts: DataFrame) -> DataFrame:
+    """The model's inputs without a label, and how many of them are null: ``missing_inputs``."""
+    inputs = (*CATEGORIES, *NUMBERS)
+    missing = sum(F.col(name).isNull().cast("int") for name in inputs)
+    rows = attach(profile, touch_counts).fillna(0, TOUCH_COUNTS)
+    return rows.select("user_id", *inputs, missing.alias("missing_inputs"))
+
+
 def point_in_time_features(
     assignments: DataFrame, touchpoints: DataFrame, events: DataFrame, orders: DataFrame
 ) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milemarker.operators import revenue, subscriptions
+from milemarker.operators import billing, revenue, subscriptions
 from milemarker.operators.frames import with_float_money
+from milemarker.sources.storage import fresh_folder, materialize
 from milemarker.sources.warehouse import Warehouse
 
 
@@ -40,6 +41,19 @@ def subscription_terms(spark: SparkSession, warehouse: str) -> DataFrame:
     return subscriptions.subscription_terms(tables.orders, tables.products, tables.users)
 
 
+def billing_reconciliation(
+    spark: SparkSession, warehouse: str, output: str | None = None
+) -> DataFrame:
+    """Match subscription orders to billing periods, and store those that were never billed."""
+    tables = Warehouse(spark, warehouse)
+    orders = materialize(
+        billing.billing_reconciliation(tables.orders, tables.products, tables.subscriptions)
+    )
+    target = Warehouse(spark, output or fresh_folder(spark, "billing"))
+    target.write("unbilled_orders", orders.where("match_status = 'missing'"))
+    return with_float_money(orders)
+
+
 def subscription_renewals(spark: SparkSession, warehouse: str) -> DataFrame:
     """The share of expiring periods that were renewed, by product, month and auto-renewal."""
     return subscriptions.subscription_renewals(Warehouse(spark, warehouse).subscriptions)

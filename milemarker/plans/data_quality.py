@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milemarker.errors import DeliveryRejected
-from milemarker.operators import acceptance, integrity, quality
+from milemarker.concurrency import run_together
+from milemarker.errors import DeliveryRejected, TableError
+from milemarker.operators import acceptance, integrity, quality, screening
 from milemarker.operators.frames import union_all
 from milemarker.operators.quality import checked_events, checked_orders
 from milemarker.plans import expectations
+from milemarker.sources.delivery import flat_tables
+from milemarker.sources.exports import export_csv, read_csv
 from milemarker.sources.schemas import CHECKS_TABLE
-from milemarker.sources.storage import fresh_folder, materialize
+from milemarker.sources.storage import fresh_folder, join_path, materialize
 from milemarker.sources.warehouse import Warehouse
 
 
@@ -140,6 +143,34 @@ def forbidden_terms(
     return integrity.forbidden_terms(Warehouse(spark, warehouse).read_all(), terms)
 
 
+def screened_export(
+    spark: SparkSession,
+    warehouse: str,
+    output: str | None = None,
+    terms: Sequence[str] = expectations.WITHHELD_TERMS,
+) -> DataFrame:
+    """Export all tables for outside use, withholding every value that contains a term.
+
+    Only the subfolder ``export`` is meant to leave; ``audit`` says what was withheld from it.
+    The files are read back, and ``TableError`` is raised if a term is still in them.
+    """
+    output = output or fresh_folder(spark, "export")
+    tables = flat_tables(Warehouse(spark, warehouse).read_all())
+
+    def export(name: str) -> DataFrame:
+        screened = screening.withhold(tables[name], terms)
+        path = export_csv(screened, join_path(output, "export"), name)
+        return read_csv(spark, path, screened.schema)
+
+    exported = dict(zip(tables, run_together(spark, export, tables)))
+    audit = Warehouse(spark, join_path(output, "audit"))
+    audit.write("term_hits", screening.term_hits(tables, terms))
+    summary = materialize(screening.screening_summary(exported, terms))
+    if leak := summary.where("leaked_values > 0").first():
+        raise TableError(leak.table_name, f"{leak.column_name} was exported with a forbidden term")
+    return summary.drop("leaked_values")
+
+
 def order_quarantine(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Store sound orders and quarantined ones apart, and return where each order went."""
     tables = Warehouse(spark, warehouse)

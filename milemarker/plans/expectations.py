@@ -42,3 +42,5 @@ ACCEPTED_VALUES = {
 
 # Markers of confidential text: a document tag, a chassis number, and "internal use only".
 FORBIDDEN_TERMS = ("ZQ-INTERNAL", "frame_no=", "内部专用")
+# An export also withholds the tag in lower case, and the text of app crashes.
+WITHHELD_TERMS = (*FORBIDDEN_TERMS, "zq-internal", "client_error:")

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milemarker.models import drift, encoding, evaluation, propensity, renewal, segments, uplift
-from milemarker.operators import features
+from milemarker.models.store import load_model, save_model
+from milemarker.operators import enrichment, features
 from milemarker.operators.experiments import CONVERTED, conversion_label
 from milemarker.plans import owners
 from milemarker.sources.exports import export_json
-from milemarker.sources.storage import fresh_folder, materialize
+from milemarker.sources.storage import fresh_folder, join_path, materialize
 from milemarker.sources.warehouse import Warehouse
 
 METRICS_EXPORT = "model_metrics"
+NEW_OWNER_SCORES = "new_owner_scores"
 
 
 def impute_features(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -69,6 +71,33 @@ def train_propensity_model(
     return spark.read.json(path, metrics.schema)
 
 
+def fit_purchase_model(spark: SparkSession, warehouse: str, model: str) -> DataFrame:
+    """Fit the purchase model on all labelled owners, store it, and return its coefficients."""
+    fitted = propensity.fit_propensity(_stored_features(spark, warehouse))
+    save_model(fitted, model)
+    return propensity.propensity_coefficients(fitted)
+
+
+def apply_purchase_model(spark: SparkSession, warehouse: str, model: str, output: str) -> DataFrame:
+    """Score with a stored model the owners who lack an arm, a vehicle or a usage snapshot."""
+    fitted, tables = load_model(spark, model), Warehouse(spark, warehouse)
+    profiles = enrichment.incomplete_profiles(
+        tables.users, tables.vehicles, tables.user_features, tables.assignments
+    )
+    inputs = features.scoring_features(profiles, owners.touch_features(spark, warehouse))
+    scores = propensity.propensity_scores(fitted, inputs)
+    columns = ("user_id", "missing_inputs", "score")
+    return Warehouse(spark, output).write(NEW_OWNER_SCORES, scores.select(*columns))
+
+
+def score_new_owners(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+    """Fit and store the purchase model, then score with it the owners that it has not seen."""
+    output = output or fresh_folder(spark, "scores")
+    model = join_path(output, "purchase_model")
+    fit_purchase_model(spark, warehouse, model)
+    return apply_purchase_model(spark, warehouse, model, output)
+
+
 def score_calibration(spark: SparkSession, warehouse: str) -> DataFrame:
     """The conversion rate that each band of purchase scores stands for."""
     return propensity.score_calibration(_stored_features(spark, warehouse))

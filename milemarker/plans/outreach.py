@@ -7,9 +7,10 @@ from milemarker.models import propensity
 from milemarker.operators import audiences, contact_policy, targeting
 from milemarker.operators.audiences import AUDIENCE_SIZE, RENEWAL_AUDIENCE_KEY
 from milemarker.operators.experiments import conversion_label
+from milemarker.operators.facts import attach
 from milemarker.operators.frames import with_float_money
 from milemarker.plans import owners
-from milemarker.sources.exports import export_csv
+from milemarker.sources.exports import export_csv, read_csv
 from milemarker.sources.keyed_table import KeyedTable
 from milemarker.sources.storage import fresh_folder, join_path, materialize
 from milemarker.sources.warehouse import Warehouse
@@ -77,6 +78,24 @@ def guarded_audience(
     return _exported(audiences.high_value_audience(reachable, size), output, "guarded_audience")
 
 
+def campaign_send_lists(
+    spark: SparkSession, warehouse: str, output: str | None = None
+) -> DataFrame:
+    """Export each channel's send list within the budgets, and say why any owner is left out."""
+    campaigns = Warehouse(spark, warehouse).campaigns
+    targets = materialize(target_campaigns(spark, warehouse))
+    plan = targeting.contact_plan(targets, campaigns)
+    scored = targets.join(_scored_owners(spark, warehouse).select("user_id", "score"), "user_id")
+    decisions = materialize(
+        audiences.send_decisions(scored, plan, suppress_audience(spark, warehouse), campaigns)
+    )
+    funded = plan.join(decisions.where("decision = 'send'"), "user_id", "left_semi")
+    path = export_csv(funded, output or fresh_folder(spark, "lists"), "send_lists", ["channel"])
+    listed = read_csv(spark, path, funded.schema).groupBy("user_id").count()
+    counted = attach(decisions, listed).fillna(0, ["count"])
+    return with_float_money(counted.withColumnRenamed("count", "listed_contacts"))
+
+
 def renewal_audience_table(spark: SparkSession, output: str) -> KeyedTable:
     """The stored renewal-reminder audience in an output folder."""
     schema = "user_id string, product_id string, expiry_date date"
