@@ -25,6 +25,8 @@ SEGMENT_BYTES = 256
 PRIOR_BYTES = 300
 COMPRESSION_LEVEL = 3
 CALIBRATION_FOLDS = 4
+# The chance that a label is wrong; it keeps the curve finite when the classes separate perfectly.
+LABEL_DOUBT = 1e-4
 ACCEPT_FROM = 0.3
 
 
@@ -94,8 +96,7 @@ def fit_quality_classifier(
     savings = _held_out_savings(classes)
     per_byte = savings / [max(len(text), 1) for text in texts]
     typical = float(np.quantile(per_byte, 0.5, weights=weights, method="inverted_cdf"))
-    # Platt's soft targets keep the curve finite when the classes separate perfectly.
-    targets = np.repeat([1 / (sizes[0] + 2), (sizes[1] + 1) / (sizes[1] + 2)], sizes)
+    targets = np.repeat([LABEL_DOUBT, 1 - LABEL_DOUBT], sizes)
     curve = _fit_curve(_margins(savings, texts, typical), targets, weights)
     return QualityClassifier(_train_dictionaries(classes), typical, *curve)
 
