@@ -62,7 +62,7 @@ def drop_near_duplicates(
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     key = unused_name(docs, "row_key")
     keepers = firsts.groupBy("root").agg(F.min("row_key").alias(key))
-    kept = docs.withColumn(key, row_key(docs)).join(keepers, key, "left_semi")
+    kept = keepers.join(docs.withColumn(key, row_key(docs)), key)
     return kept.dropDuplicates([key]).drop(key)
 
 
