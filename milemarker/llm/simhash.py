@@ -61,7 +61,7 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     key = unused_name(docs, "row_key")
-    keepers = firsts.groupBy("root").agg(F.min("row_key").alias(key))
+    keepers = firsts.groupBy("root").agg(F.min("row_key").alias(key)).select(key)
     kept = keepers.join(docs.withColumn(key, row_key(docs)), key)
     return kept.dropDuplicates([key]).drop(key)
 

@@ -14,7 +14,7 @@ from milemarker.operators.frames import local_frame
 Doc = tuple[int | None, str | None]
 
 # Names that the operators use for their own columns.
-CLASHING = ("row_key", "score", "spans", "address", "count", "node", "frequency", "n_words", "path")
+CLASHING = "row_key score spans address count node root frequency n_words path".split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SYLLABLES = "ka lo mi ne su ta ri on ver sch qué ß ing the".split()
