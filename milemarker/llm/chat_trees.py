@@ -66,9 +66,10 @@ def build_trees(
         F.sort_array(F.collect_list(in_order))["said"].alias("turns")
     )
     path = F.transform("turns", lambda turn: F.xxhash64(turn))
-    ordered = conversations.withColumn("path", path).repartitionByRange("path", "conv_id")
+    ranges = conversations.withColumn("path", path).repartitionByRange("path", "conv_id")
+    ordered = ranges.sortWithinPartitions("path", "conv_id").drop("path")
     grow = partial(_tree_batches, Path(model_path).read_bytes(), tree_tokens)
-    return ordered.sortWithinPartitions("path", "conv_id").mapInArrow(grow, from_arrow_schema(_TREE))
+    return ordered.mapInArrow(grow, from_arrow_schema(_TREE))
 
 
 def read_conversations(trees: DataFrame, model_path: str | Path) -> DataFrame:
@@ -111,7 +112,8 @@ class _Tree:
         ancestors = _visible(nodes[self._path[-1]]) if self._path else []
         position = sum(interval["end"] - interval["start"] for interval in ancestors)
         self._path.append(len(nodes))
-        nodes.append({"start": start, "end": start + len(tokens), "ancestors": ancestors, "uses": 0})
+        end = start + len(tokens)
+        nodes.append({"start": start, "end": end, "ancestors": ancestors, "uses": 0})
         self.row["token_ids"] += tokens
         self.row["position_ids"] += range(position, position + len(tokens))
         self.row["loss_mask"] += mask

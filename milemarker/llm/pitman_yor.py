@@ -111,8 +111,8 @@ class Shards:
 
     def sum_fixed_tables(self, inbox: Inbox) -> Iterator[pa.Table]:
         """Word shard: per word, the tables of pairs seen once that it is context or word of."""
-        (counts,) = inbox.read("vocabulary")
-        fixed = [_sums(*inbox.read(f"{role} fixed", 2), len(counts)) for role in ("context", "word")]
+        size = inbox.read("vocabulary").size
+        fixed = [_sums(*inbox.read(f"{role} fixed", 2), size) for role in ("context", "word")]
         yield send("fixed", inbox.owner, inbox.owner, *fixed)
 
     def to_words(self, kind: str, sender: int, ids: np.ndarray, values: np.ndarray) -> pa.Table:

@@ -1,5 +1,7 @@
 """Each corpus operator as a ready-made report over a folder of tables."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from milemarker.llm.tables import Scratch, read_table, texts, tokenizer_file
 from milemarker.llm.token_counts import count_tokens
 from milemarker.sources.storage import fresh_folder
 
+SQL_FOLDER = Path(__file__).with_name("sql")
+
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 2048
@@ -92,6 +96,12 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_groups(read_table(spark, folder, "embeddings"))
 
 
+def conversation_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's conversations as training sequences that share their opening turns."""
+    turns = read_table(spark, folder, "conversations")
+    return chat_trees.build_trees(turns, tokenizer_file(PIECE_TOKENIZER))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format the conversations, and digest each one's turns and loss text as they are read back."""
     model = tokenizer_file(PIECE_TOKENIZER)
