@@ -27,13 +27,12 @@ def billing_reconciliation(
     sequential part is bounded by the calendar, however many orders a fleet places.
     """
     subscribed = orders.join(products.where("subscription_months > 0"), "product_id", "left_semi")
-    queue = ranked(paid_orders(subscribed, "product_id"), [*_HOLDING, "order_timestamp", "order_id"])
+    order_day = [*_HOLDING, "order_timestamp"]
+    queue = ranked(paid_orders(subscribed, "product_id"), [*order_day, "order_id"])
     period_order = [*_HOLDING, "start_date", "subscription_id"]
     periods = ranked(subscriptions.select(*period_order), period_order)
 
-    served = lookup(
-        queue, _served_days(queue, periods, days), [*_HOLDING, "order_timestamp"], spread_by="order_id"
-    )
+    served = lookup(queue, _served_days(queue, periods, days), order_day, spread_by="order_id")
     turn = F.col("start") + F.col("position") - F.col("first_order")
     matched = lookup(
         served.withColumn("period", F.when(turn < F.col("stop"), turn)),
@@ -68,18 +67,18 @@ def _served_days(queue: DataFrame, periods: DataFrame, days: int) -> DataFrame:
     )
     window = Window.partitionBy(*_HOLDING).orderBy(F.unix_date("order_timestamp"))
     window = window.rangeBetween(0, days)
-    offers = (
-        union_all([order_days, period_days])
-        .withColumns({"earliest": F.min("earliest").over(window), "last": F.max("last").over(window)})
-        .dropna()
-    )
+    in_reach = {"earliest": F.min("earliest").over(window), "last": F.max("last").over(window)}
+    offers = union_all([order_days, period_days]).withColumns(in_reach).dropna()
 
     def serve(served: Column, day: Column) -> Column:
         start = F.greatest(day.earliest, F.try_element_at(served, F.lit(-1)).stop)
-        return F.array_append(served, _taken(day, start, F.least(start + day.orders, day.last + 1)))
+        stop = F.least(start + day.orders, day.last + 1)
+        return F.array_append(served, _taken(day, start, stop))
 
     day = F.struct("order_timestamp", "first_order", "orders", "earliest", "last")
-    nothing = F.slice(F.transform("days", lambda first: _taken(first, first.last, first.last)), 1, 0)
+    nothing = F.array().cast(
+        "array<struct<order_timestamp: date, first_order: long, start: long, stop: long>>"
+    )
     return (
         offers.groupBy(*_HOLDING)
         .agg(F.sort_array(F.collect_list(day)).alias("days"))

@@ -139,7 +139,8 @@ def conversion_paths(
             *(mean_per_order(name).alias(f"avg_{name}") for name in ("touches", "days_to_order")),
         ).alias("figures"),
     )
-    return _spelled_out(materialize(paths.withColumn("id", F.monotonically_increasing_id())), blocks)
+    numbered = materialize(paths.withColumn("id", F.monotonically_increasing_id()))
+    return _spelled_out(numbered, blocks)
 
 
 def attribution_reconciliation(orders: DataFrame, touchpoints: DataFrame) -> DataFrame:
@@ -219,7 +220,8 @@ def _purchase_days(orders: DataFrame, touches: DataFrame, steps: DataFrame) -> D
 
 def _spelled_out(paths: DataFrame, blocks: DataFrame) -> DataFrame:
     """Put the whole blocks of one buyer's history before the ``text`` of each path's last block."""
-    earlier = paths.select("id", "user_id", each_between(F.lit(0), F.col("block") - 1).alias("block"))
+    whole_block = each_between(F.lit(0), F.col("block") - 1).alias("block")
+    earlier = paths.select("id", "user_id", whole_block)
     fetched = lookup(
         earlier, blocks, ["user_id", "block"], spread_by="id", how="inner", expands=True
     )
@@ -228,7 +230,8 @@ def _spelled_out(paths: DataFrame, blocks: DataFrame) -> DataFrame:
     joined = pieces.groupBy("id").agg(
         F.array_join(texts, PATH_ARROW).alias("padded"), F.max("figures").alias("figures")
     )
-    return joined.select(F.substring("padded", 2, F.length("padded") - 2).alias("path"), "figures.*")
+    path = F.substring("padded", 2, F.length("padded") - 2)
+    return joined.select(path.alias("path"), "figures.*")
 
 
 def _with_path_ends(orders: DataFrame, touches: DataFrame, marker: ColumnOrName) -> DataFrame:

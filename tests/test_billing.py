@@ -22,7 +22,8 @@ def test_each_order_takes_the_earliest_free_period(spark, tmp_path):
     ]
     free = sorted((row["start_date"], row["subscription_id"], row["user_id"]) for row in periods)
     billed_through, expected = free[-1][0], []
-    for on, name, owner in sorted((o["order_timestamp"], o["order_id"], o["user_id"]) for o in orders):
+    queue = sorted((row["order_timestamp"], row["order_id"], row["user_id"]) for row in orders)
+    for on, name, owner in queue:
         taken = next((p for p in free if p[2] == owner and 0 <= (p[0] - on).days <= 14), None)
         if taken:
             free.remove(taken)

@@ -109,5 +109,7 @@ def test_the_scorecard_shares_its_passes_over_the_fact_tables(spark, small_wareh
 
 def test_a_salted_join_counts_its_keys_once(spark, small_warehouse, scans):
     tables = Warehouse(spark, small_warehouse)
-    joined = lookup(tables.events, tables.users, ["user_id"], spread_by="event_id", rows_per_shard=99)
+    joined = lookup(
+        tables.events, tables.users, ["user_id"], spread_by="event_id", rows_per_shard=99
+    )
     assert scans(joined) == {"app_events": 2, "app_users": 1}
