@@ -53,7 +53,7 @@ def test_rolling_counts_over_a_short_window(table):
 
 def test_an_attribution_rule_of_ones_own(table):
     def half_to_the_closer(path_length):
-        return attribution.Weights(each=0.5 / path_length, last=0.5)
+        return attribution.Weights(parts=2 * path_length, to_each=True, last=path_length)
 
     touchpoints = table("touchpoints", [touch("t1", "a", "push", 0), touch("t2", "a", "sms", 1)])
     orders = table("app_orders", [order("o", "a", 2, 100)])
