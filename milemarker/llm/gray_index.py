@@ -6,7 +6,7 @@ the shared bits alone differ too much.
 
 Fingerprints within ``d`` bits agree fully in one of ``d + 1`` bands of bits. There is one
 hierarchy per band, sorted with that band leading, and it prunes on any difference in the band.
-That keeps the search exact while a leaf meets only a few other leaves, however large the corpus.
+That keeps the search exact while a leaf can meet only those leaves that share a band value with it.
 Spark descends the levels above the leaves with joins; tasks descend the levels inside a leaf.
 """
 
