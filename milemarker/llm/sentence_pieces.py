@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from milemarker.llm import batches
 from milemarker.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, PieceModel
 from milemarker.llm.suffix_array import Patterns
-from milemarker.llm.tables import texts
+from milemarker.llm.tables import valid_text
 
 # Ends every word in the indexed text; UTF-8 never uses this byte.
 _SEPARATOR = 0xFF
@@ -48,7 +48,7 @@ def encode(docs: DataFrame, model_path: str | Path) -> DataFrame:
             same = pc.equal(decoder.decode(ids), batch["text"].cast(pa.large_binary()))
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "round_trip": same})
 
-    valid = texts(docs).withColumn("text", F.make_valid_utf8("text"))
+    valid = docs.select(docs["doc_id"].cast("long"), valid_text(docs))
     return valid.mapInArrow(encode_batches, "doc_id long, ids array<int>, round_trip boolean")
 
 

@@ -29,6 +29,11 @@ def whole_text(docs: DataFrame) -> Column:
     return F.coalesce(docs["text"], F.lit("")).alias("text")
 
 
+def valid_text(docs: DataFrame) -> Column:
+    """The ``whole_text`` with U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(whole_text(docs)).alias("text")
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """Only the ``doc_id`` and a ``text`` that is never null."""
     return docs.select(docs["doc_id"].cast("long"), whole_text(docs))
