@@ -102,6 +102,8 @@ def test_thousands_of_levels_are_encoded_scaled_and_fitted(spark):
     np.testing.assert_allclose(weights, textbook.weights, atol=1e-3)
     scores = scored.orderBy("user_id").toPandas().score
     np.testing.assert_allclose(scores, textbook.score(inputs), atol=1e-4)
+    imputed = encoding.impute_features(features, encoding.fit_fills(features, NUMBERS), CATEGORIES)
+    assert list(imputed.toPandas().trips_30d) == list(inputs.trips_30d)
     last = features.where(number == 2499)
     scaled = encoding.standardize_features(model.encoding.apply(last), model.scaling).first()
     np.testing.assert_allclose(scaled.features, textbook.design(inputs)[2499, :-1], atol=1e-9)
