@@ -21,16 +21,21 @@ from tokenizers import Tokenizer
 
 from milemarker.functions.arithmetic import quotient
 from milemarker.llm import batches
-from milemarker.llm.tables import ROW_KEY, Scratch, row_key, whole_text
+from milemarker.llm.tables import ROW_KEY, Scratch, row_key, valid_text, whole_text
 
-# The pre-tokens that most documents share are broadcast: at most this many, of at most this size.
+# The most used pre-tokens are broadcast: at most this many, of at most this size.
 COMMON_PRE_TOKENS = 250_000
 COMMON_PRE_TOKEN_BYTES = 64
 
+_LEAST_COMMON_SHARE = 5e-8
 # Stands for any of the tokenizer's special strings, each of which is one token.
 _SPECIAL = ""
 # First UTF-8 bytes of the white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_BLANKS = " \n"
+_LATIN_END = 0x180
+_LATIN = [letter for letter in map(chr, range(_LATIN_END)) if letter.isalpha()]
+_BATCH_BYTES = 4 * batches.MEGABYTE
 
 
 def count_tokens(
@@ -42,19 +47,17 @@ def count_tokens(
     or empty text has none. No pre-token may reach back beyond the white space character before a
     word, or from a letter into a full stop or comma; that holds for byte- and word-level BPE.
 
-    The ``common`` most widespread pre-tokens would be the hot keys of the join. They are joined
+    The ``common`` most used pre-tokens would be the hot keys of the join. They are joined
     by broadcast and summed in place, so only the rare ones are shuffled.
     """
     frequencies = pre_token_frequencies(docs, tokenizer_path).select("row_key.*", "*")
-    pieces = Scratch(docs.sparkSession, "tokens").store(piece_counts(frequencies, tokenizer_path))
-    short = pieces.where(F.octet_length("pre_token") <= COMMON_PRE_TOKEN_BYTES)
-    hot = short.orderBy(F.desc("n_documents"), "pre_token").limit(common)
+    pieces = Scratch(docs.sparkSession, "tokens").store(piece_counts(docs, tokenizer_path))
 
     document = ["doc_id", "text_hash"]
     tokens = F.col("frequency") * F.col("n_pieces")
     rare = F.when(F.col("n_pieces").isNull(), F.col("pre_token")).alias("rare")
     subtotals = (
-        frequencies.join(F.broadcast(hot), "pre_token", "left")
+        frequencies.join(F.broadcast(_most_used(pieces, common)), "pre_token", "left")
         .groupBy(*document, rare)
         .agg(
             F.sum(tokens).alias("counted"),
@@ -77,23 +80,14 @@ def count_tokens(
 
 def pre_token_frequencies(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:
     """Each row's ``frequency`` of each ``pre_token``, and one entry for the row with a null one."""
-    settings = json.loads(Path(tokenizer_path).read_bytes())
-    for token in settings["added_tokens"]:
-        depends_on_context = token["single_word"] or token["lstrip"] or token["rstrip"]
-        if depends_on_context or (token["normalized"] and settings["normalizer"]):
-            raise ValueError(f"the added token {token['content']!r} is not matched literally")
-    if '"add_prefix_space": true' in json.dumps(settings["pre_tokenizer"]):
-        raise ValueError("tokenizers that put a space before the text are not supported")
-    specials = [token["content"] for token in settings["added_tokens"]]
-    settings |= {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
-    return docs.select(row_key(docs), whole_text(docs)).mapInArrow(
-        partial(_frequency_batches, json.dumps(settings), specials),
+    return docs.select(row_key(docs), valid_text(docs)).mapInArrow(
+        partial(_frequency_batches, *_splitting_rules(tokenizer_path)),
         f"{ROW_KEY}, pre_token string, frequency long",
     )
 
 
-def piece_counts(frequencies: DataFrame, tokenizer_path: str | Path) -> DataFrame:
-    """Every distinct ``pre_token`` with ``n_documents`` that use it and its ``n_pieces``."""
+def piece_counts(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:
+    """Every distinct ``pre_token`` of the corpus, with its ``uses`` and its ``n_pieces``."""
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def count_pieces(vocabulary: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,9 +97,34 @@ def piece_counts(frequencies: DataFrame, tokenizer_path: str | Path) -> DataFram
             counts = [1 if word == _SPECIAL else len(model.tokenize(word)) for word in pre_tokens]
             yield batch.append_column("n_pieces", pa.array(counts, pa.int64()))
 
-    used = frequencies.where(F.col("pre_token").isNotNull())
-    distinct = used.groupBy("pre_token").agg(F.count("*").alias("n_documents"))
-    return distinct.mapInArrow(count_pieces, "pre_token string, n_documents long, n_pieces long")
+    used = docs.select(valid_text(docs)).mapInArrow(
+        partial(_usage_batches, *_splitting_rules(tokenizer_path)), "pre_token string, uses long"
+    )
+    distinct = used.groupBy("pre_token").agg(F.sum("uses").alias("uses"))
+    return distinct.mapInArrow(count_pieces, "pre_token string, uses long, n_pieces long")
+
+
+def _most_used(pieces: DataFrame, count: int) -> DataFrame:
+    """At most ``count`` short pre-tokens. The least share bounds what the last task must rank."""
+    candidates = pieces.where(
+        (F.col("uses") >= _LEAST_COMMON_SHARE * pieces.agg(F.sum("uses")).scalar())
+        & (F.octet_length("pre_token") <= COMMON_PRE_TOKEN_BYTES)
+    )
+    return candidates.orderBy(F.desc("uses"), "pre_token").limit(count)
+
+
+def _splitting_rules(tokenizer_path: str | Path) -> tuple[str, list[str]]:
+    """The tokenizer's definition without its vocabulary, and its special strings."""
+    settings = json.loads(Path(tokenizer_path).read_bytes())
+    for token in settings["added_tokens"]:
+        depends_on_context = token["single_word"] or token["lstrip"] or token["rstrip"]
+        if depends_on_context or (token["normalized"] and settings["normalizer"]):
+            raise ValueError(f"the added token {token['content']!r} is not matched literally")
+    if '"add_prefix_space": true' in json.dumps(settings["pre_tokenizer"]):
+        raise ValueError("tokenizers that put a space before the text are not supported")
+    specials = [token["content"] for token in settings["added_tokens"]]
+    settings |= {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
+    return json.dumps(settings), specials
 
 
 class _PreTokenizer:
@@ -119,10 +138,12 @@ class _PreTokenizer:
         longest_first = sorted(specials, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._special_leads = bytes(special.encode()[0] for special in specials)
-        # Most chunks are a space and plain letters. One probe shows what becomes of all of them.
-        (probe,) = self._of_chunk(f" {string.ascii_letters}".encode())
-        self._word_mark = probe[: -len(string.ascii_letters)]
-        self._lowers = probe.endswith(string.ascii_lowercase)
+        # Most chunks are a blank and Latin letters. Probes show what becomes of each character,
+        # and such chunks are then translated in bulk instead of by one library call each.
+        leads = {c: got[0][:-1] for c in _BLANKS if len(got := self._of_chunk(f"{c}a")) == 1}
+        letters = {c: got[0][1:-1] for c in _LATIN if len(got := self._of_chunk(f"a{c}a")) == 1}
+        self._plain = f"^[{''.join(leads)}][{''.join(letters)}]+$"
+        self._translation = [(leads | letters).get(chr(n), chr(n)) for n in range(_LATIN_END)]
 
     def of_texts(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The distinct pre-tokens, which of them each pre-token is, and each text's offsets."""
@@ -130,21 +151,25 @@ class _PreTokenizer:
         starts = _chunk_starts(data, self._special_leads)
         starts[offsets[offsets > 0] - 1] = False  # What follows a text's last byte is another text.
         chunks, codes, bounds = batches.distinct_chunks(data, offsets, starts)
-        is_plain = pc.match_substring_regex(chunks, "^ [A-Za-z]+$").to_numpy(zero_copy_only=False)
-        plain = pc.replace_substring(chunks.filter(is_plain).cast("string"), " ", self._word_mark)
+        chunks = chunks.cast(pa.string())
+        is_plain = pc.match_substring_regex(chunks, self._plain).to_numpy(zero_copy_only=False)
+        plain = self._translate(chunks.filter(is_plain))
         others = map(self._of_chunk, chunks.filter(~is_plain).to_numpy(zero_copy_only=False))
         others = pa.array(others, pa.list_(pa.string()))
 
-        words = pa.concat_arrays([others.values, pc.ascii_lower(plain) if self._lowers else plain])
-        words = words.dictionary_encode()
+        words = pa.concat_arrays([others.values, plain]).dictionary_encode()
         sizes = np.append(others.value_lengths(), np.ones(len(plain), np.int32))
         place = np.where(is_plain, len(others) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1
         return words.dictionary, *batches.reassemble(
             words.indices.to_numpy(), batches.offsets_of(sizes), place[codes], bounds
         )
 
-    def _of_chunk(self, chunk: bytes) -> list[str]:
-        parts = self._special.split(chunk.decode(errors="replace"))
+    def _translate(self, chunks: pa.Array) -> pa.Array:
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(chunks)], chunks), "\0")[0].as_py()
+        return pc.split_pattern(joined.translate(self._translation), "\0").values[: len(chunks)]
+
+    def _of_chunk(self, chunk: str) -> list[str]:
+        parts = self._special.split(chunk)
         ordinary = [word for part in parts for word, _ in self._split(self._normalize(part))]
         return ordinary + [_SPECIAL] * (len(parts) - 1)
 
@@ -158,16 +183,25 @@ def _chunk_starts(data: np.ndarray, special_leads: bytes) -> np.ndarray:
         return np.frombuffer(content.translate(table), bool)
 
     maybe_no_word = among(bytes([*range(batches.SPACE + 1), *_WIDE_SPACE_LEADS]) + special_leads)
-    before_word = among(b" \n") & ~np.roll(maybe_no_word, -1)
+    before_word = among(_BLANKS.encode()) & ~np.roll(maybe_no_word, -1)
     return before_word | among(b".,") & np.roll(among(string.ascii_letters.encode()), 1)
 
 
+def _usage_batches(
+    definition: str, specials: list[str], rows: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    pre_tokenizer = _PreTokenizer(definition, specials)
+    for batch in batches.sized_batches(rows, _BATCH_BYTES):
+        pre_tokens, codes, _ = pre_tokenizer.of_texts(batch["text"])
+        yield pa.record_batch({"pre_token": pre_tokens, "uses": np.bincount(codes)})
+
+
 def _frequency_batches(
     definition: str, specials: list[str], rows: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     pre_tokenizer = _PreTokenizer(definition, specials)
     names = ["row_key", "pre_token", "frequency"]
-    for batch in batches.sized_batches(rows, 8 * batches.MEGABYTE):
+    for batch in batches.sized_batches(rows, _BATCH_BYTES):
         pre_tokens, codes, bounds = pre_tokenizer.of_texts(batch["text"])
         cells, frequency = np.unique(batches.owners(bounds) << 32 | codes, return_counts=True)
         keys, size = batch["row_key"], len(batch)
