@@ -88,7 +88,9 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
     A response has its ``payload``; a revisit has the ``original_id`` of the response instead.
     """
     stretch = F.floor(F.col("offset") / MAX_READ_BYTES)
-    places = selected.select(*_PLACE).repartition("archive", stretch)
+    # Left to judge by the size of the index rows, Spark would give all the reading to a few tasks.
+    tasks = int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = selected.select(*_PLACE).repartition(tasks, "archive", stretch)
     return places.sortWithinPartitions("archive", "offset").mapInArrow(
         partial(_read_batches, _uri(selected.sparkSession, folder)), from_arrow_schema(_CONTENT)
     )
