@@ -5,23 +5,26 @@ vector gained, and a spanning forest of them. A pair that shares several leaves
 one with the smallest id, which each task can tell from the leaves that its vectors carry.
 """
 
-from math import sqrt
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milemarker.llm.components import label_components, spanning_links
 from milemarker.llm.projection_forest import grow_forest, unit_vectors
 from milemarker.llm.tables import Scratch
+from milemarker.operators.frames import union_all
 from milemarker.operators.joins import lookup
 
 MIN_COSINE = 0.98
 TREES = 8
 LEAF_SIZE = 512
+# A vector is shuffled once per leaf, so the leaves take turns, about this many trees' worth each.
+TREES_AT_ONCE = 2
 
-_NARROWEST_STRIP = 0.01
+_NARROWEST_STRIP = 0.04
 
 
 def embedding_groups(
@@ -62,18 +65,21 @@ def embedding_groups(
     strip = max(sqrt(2 - 2 * min_cosine) / 2, _NARROWEST_STRIP)
     leaves = grow_forest(vectors, strip, trees, leaf_size, seed, scratch)
     scratch.keep_only(vectors, leaves)
+    placed = scratch.store(vectors.join(_places(leaves, leaf_size), "node"))
+    scratch.keep_only(placed)
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(tile, min_cosine)
 
-    found = scratch.store(
-        _tiles(vectors, leaves, leaf_size)
-        .groupBy("family", "leaf", "row_block", "column_block")
-        .applyInArrow(compare, "high long, low long, n_links long")
-    )
+    def compare_leaves(chosen: Column) -> DataFrame:
+        tiles = _tiles(placed).where(chosen).groupBy("family", "leaf", "row_block", "column_block")
+        return scratch.store(tiles.applyInArrow(compare, "high long, low long, n_links long"))
+
+    turns = ceil(trees / TREES_AT_ONCE)
+    found = union_all(compare_leaves(F.pmod("leaf", F.lit(turns)) == n) for n in range(turns))
 
     gained = found.groupBy(F.col("high").alias("node")).agg(F.sum("n_links").alias("n_links"))
-    nodes = vectors.drop("family", "embedding").join(gained, "node", "left")
+    nodes = placed.drop("family", "embedding", "places").join(gained, "node", "left")
     groups = label_components(nodes, found.where(F.col("high") != F.col("low")), scratch)
     n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
     component = F.coalesce("component_id", "vec_id")
@@ -86,18 +92,21 @@ def embedding_groups(
     )
 
 
-def _tiles(vectors: DataFrame, leaves: DataFrame, leaf_size: int) -> DataFrame:
+def _places(leaves: DataFrame, leaf_size: int) -> DataFrame:
+    """Per ``node``, its ``places``: each of its leaves, and how many ``blocks`` that leaf fills."""
+    blocks = leaves.groupBy("leaf").agg(F.ceil(F.count("*") / leaf_size).alias("blocks"))
+    sized = lookup(leaves, blocks, ["leaf"], spread_by="node")
+    return sized.groupBy("node").agg(F.collect_list(F.struct("leaf", "blocks")).alias("places"))
+
+
+def _tiles(placed: DataFrame) -> DataFrame:
     """Deal each leaf into blocks, and each vector to every pair of blocks that its own is in.
 
     Most leaves are one block. A dense cluster is many, so it is compared in full by many tasks.
     """
-    blocks = leaves.groupBy("leaf").agg(F.ceil(F.count("*") / leaf_size).alias("blocks"))
-    sized = lookup(leaves, blocks, ["leaf"], spread_by="node")
-    places = sized.groupBy("node").agg(F.collect_list(F.struct("leaf", "blocks")).alias("places"))
     block = F.pmod(F.xxhash64("node"), "blocks")
     return (
-        vectors.join(places, "node")
-        .select("*", F.inline("places"))
+        placed.select("*", F.inline("places"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             "family",

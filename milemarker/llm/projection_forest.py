@@ -12,11 +12,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milemarker.llm.batches import slices
 from milemarker.llm.tables import Scratch
-from milemarker.operators.frames import union_all
 from milemarker.operators.joins import lookup
 
 # Enough for 2 ** 48 leaves. A branch that is still large at this depth is a leaf like any other.
@@ -44,31 +44,32 @@ def grow_forest(
     ``strip`` is the width of the spill in standard deviations of unrelated vectors' projections.
     """
     hashed = vectors.select("node", F.xxhash64("family").alias("family"), "embedding")
-    columns = "node long, family long, tree long, strips array<short>"
+    columns = "node long, family long, tree long, strips binary"
     projected = hashed.mapInArrow(partial(_project, strip, trees, seed), columns)
     rooted = projected.select("node", F.xxhash64("family", "tree").alias("branch"), "strips")
-    growing = scratch.store(rooted)
-    own, cut = F.col("strips")[0], F.col("cut")
-    sides = F.array_compact(F.array(F.when(own <= cut, 0), F.when(own >= cut, 1)))
-    finished = []
-    for _ in range(MAX_DEPTH):
-        cuts = scratch.store(_cuts(growing, leaf_size))
+    rows = level = scratch.store(rooted)
+    for depth in range(MAX_DEPTH):
+        own, cut = F.substring("strips", depth + 1, 1), F.col("cut")
+        cuts = scratch.store(_cuts(rows.where(own.isNotNull()), own, leaf_size))
         if cuts.isEmpty():
             break
-        placed = scratch.store(lookup(growing, cuts, ["branch"], spread_by="node"))
-        finished.append(placed.where(cut.isNull()))
-        growing = placed.withColumn("side", F.explode(sides)).select(
+        placed = scratch.store(lookup(rows, cuts, ["branch"], spread_by="node"))
+        scratch.discard(level)
+        level = placed
+        # A branch without a cut has no side and keeps its id. It is a leaf, and needs no strips.
+        sides = F.array_compact(F.array(F.when(own <= cut, 0), F.when(own >= cut, 1)))
+        grows = F.col("side").isNotNull()
+        rows = level.withColumn("side", F.explode_outer(sides)).select(
             "node",
-            F.xxhash64("branch", "side").alias("branch"),
-            F.slice("strips", 2, MAX_DEPTH).alias("strips"),
+            F.when(grows, F.xxhash64("branch", "side")).otherwise(F.col("branch")).alias("branch"),
+            F.when(grows, F.col("strips")).alias("strips"),
         )
-    leaves = (rows.selectExpr("node", "branch AS leaf") for rows in [*finished, growing])
-    return scratch.store(union_all(leaves))
+    return scratch.store(rows.selectExpr("node", "branch AS leaf"))
 
 
-def _cuts(growing: DataFrame, leaf_size: int) -> DataFrame:
+def _cuts(growing: DataFrame, strip: Column, leaf_size: int) -> DataFrame:
     """The strip to ``cut`` at, for each ``branch`` that is too large and has a good one."""
-    histogram = growing.groupBy("branch", F.col("strips")[0].alias("cut")).count()
+    histogram = growing.groupBy("branch", strip.alias("cut")).count()
     branch = Window.partitionBy("branch")
     size, through = F.sum("count").over(branch), F.sum("count").over(branch.orderBy("cut"))
     smaller_side = F.least(through - F.col("count"), size - through)
@@ -84,20 +85,21 @@ def _cuts(growing: DataFrame, leaf_size: int) -> DataFrame:
 def _project(
     strip: float, trees: int, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per vector and tree, the strip it falls in at each level; growing needs nothing else."""
+    """Per vector and tree, a byte for its strip at each level; growing needs nothing else."""
     for batch in batches:
         lengths = batch["embedding"].value_lengths().to_numpy()
         for length in np.unique(lengths):
             random = np.random.default_rng([seed, length])
             directions = random.standard_normal((length, trees * MAX_DEPTH)) / strip
             for some in pa.table(batch.filter(lengths == length)).to_batches(_VECTORS_AT_ONCE):
-                strips = np.rint(unit_vectors(some["embedding"]) @ directions).astype(np.int16)
+                projections = unit_vectors(some["embedding"]) @ directions
+                strips = np.rint(projections + 128).clip(0, 255).astype(np.uint8)
                 offsets = np.arange(0, strips.size + 1, MAX_DEPTH)
                 yield pa.record_batch(
                     {
                         "node": np.repeat(some["node"], trees),
                         "family": np.repeat(some["family"], trees),
                         "tree": np.tile(np.arange(trees), len(some)),
-                        "strips": pa.ListArray.from_arrays(offsets, strips.ravel()),
+                        "strips": slices(strips.ravel(), offsets).cast(pa.binary()),
                     }
                 )
