@@ -103,7 +103,7 @@ class SecretLedger:
         unseen = scratch.store(self._unseen(paths))
         if not unseen.isEmpty():
             # Only one path fetches each blob, so the copies of a popular blob never gather.
-            fetched = blobs.join(unseen, "address").dropDuplicates(["address"])
+            fetched = unseen.join(blobs, "address").dropDuplicates(["address"])
             self._match(fetched).write.parquet(storage.join_path(self.folder, uuid.uuid4().hex))
         found = lookup(paths, scratch.store(self._findings()), ["blob_id"], spread_by="path")
         return found.select("path", "blob_id", F.coalesce("spans", F.array()).alias("spans"))
@@ -207,4 +207,5 @@ def _blank_out(text: Column, spans: Column) -> Column:
         return F.transform(gaps, part)
 
     # The one-element array has the text split into characters once, not once per gap.
-    return F.array_join(F.flatten(F.transform(F.array(F.split(text, "")), clear_parts)), PLACEHOLDER)
+    parts = F.flatten(F.transform(F.array(F.split(text, "")), clear_parts))
+    return F.array_join(parts, PLACEHOLDER)
