@@ -4,14 +4,20 @@ Neighbours in Gray order agree in many bits. Each node of the hierarchy covers a
 holds the bits they share as a ``mask`` and a ``pattern``, so a whole run is ruled out as soon as
 the shared bits alone differ too much.
 
-Fingerprints within ``d`` bits agree fully in one of ``d + 1`` bands of bits. There is one
-hierarchy per band, sorted with that band leading, and it prunes on any difference in the band.
-That keeps the search exact while a leaf can meet only those leaves that share a band value with it.
+Cut into ``k`` blocks of bits, fingerprints within ``d`` bits agree fully in ``k - d`` of them. Each
+choice of so many blocks is a *band*. There is one hierarchy per band, sorted with that band leading,
+and it prunes on any difference in the band. That keeps the search exact while a leaf can meet only
+those leaves that share a band value with it. A larger corpus gets more blocks, hence wider bands,
+so that these leaves stay few and the work near linear; the links found are the same.
+
 Spark descends the levels above the leaves with joins; tasks descend the levels inside a leaf.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -30,21 +36,71 @@ LEAF_FAN_OUT = 4
 _SIGN_BIT = -(1 << 63)
 
 
+@dataclass(frozen=True)
+class Bands:
+    """The sets of bits of which fingerprints within ``max_distance`` agree in at least one."""
+
+    max_distance: int
+    blocks: int
+
+    @classmethod
+    def cheapest(cls, max_distance: int, leaves: float) -> "Bands":
+        """The bands with the fewest pairs of leaves to expect, given the leaves of a hierarchy."""
+        if not 0 <= max_distance < 64:
+            raise ValueError("the distance must lie between 0 and 63 bits")
+
+        def pairs_per_leaf(bands: Bands) -> float:
+            return comb(bands.blocks, max_distance) * (1 + leaves / 2**bands.width)
+
+        choices = (cls(max_distance, blocks) for blocks in range(max_distance + 1, 65))
+        return min(choices, key=pairs_per_leaf)
+
+    @property
+    def width(self) -> int:
+        """The number of bits in a band."""
+        return self._block_bits * (self.blocks - self.max_distance)
+
+    def masks(self) -> list[int]:
+        """Each band's bits, unsigned."""
+        bits = self._block_bits
+        leading = ((1 << bits) - 1) << (64 - bits)
+        return [sum(leading >> bits * block for block in band) for band in self._choices()]
+
+    def leading(self, fingerprint: Column) -> Column:
+        """An array with the fingerprint once per band, that band's blocks moved to the front."""
+        bits = self._block_bits
+
+        def rearranged(band: tuple[int, ...]) -> Column:
+            moved = fingerprint.bitwiseAND((1 << 64 % self.blocks) - 1)
+            others = (block for block in range(self.blocks) if block not in band)
+            for place, block in enumerate([*band, *others], 1):
+                value = F.shiftrightunsigned(F.shiftleft(fingerprint, bits * block), 64 - bits)
+                moved = moved.bitwiseOR(F.shiftleft(value, 64 - bits * place))
+            return moved
+
+        return F.array(*map(rearranged, self._choices()))
+
+    @property
+    def _block_bits(self) -> int:
+        return 64 // self.blocks
+
+    def _choices(self) -> Iterator[tuple[int, ...]]:
+        return combinations(range(self.blocks), self.blocks - self.max_distance)
+
+
 def hamming_links(
-    fingerprints: DataFrame, max_distance: int, scratch: Scratch, leaf_size: int = LEAF_SIZE
+    fingerprints: DataFrame, bands: Bands, scratch: Scratch, leaf_size: int = LEAF_SIZE
 ) -> DataFrame:
     """Links that connect the distinct values of ``node`` that differ in few enough bits.
 
     Each pair of leaves yields a spanning forest, not all of its matching pairs.
     """
-    if not 0 <= max_distance < 64:
-        raise ValueError("the distance must lie between 0 and 63 bits")
-    leaves = scratch.store(_leaves(fingerprints, max_distance + 1, leaf_size))
-    pairs = _leaf_pairs(leaves, max_distance)
+    leaves = scratch.store(_leaves(fingerprints, bands, leaf_size))
+    pairs = _leaf_pairs(leaves, bands.max_distance)
     for side in ("left", "right"):
         members = leaves.selectExpr("band", f"leaf AS {side}", f"members AS {side}_members")
         pairs = pairs.join(members, ["band", side])
-    return pairs.mapInArrow(partial(_search_leaves, max_distance), LINKS)
+    return pairs.mapInArrow(partial(_search_leaves, bands), LINKS)
 
 
 def gray_rank(bits: Column) -> Column:
@@ -57,15 +113,13 @@ def _shift_right(bits: Column, by: Column) -> Column:
     return F.call_function("shiftrightunsigned", bits, by)
 
 
-def _leaves(fingerprints: DataFrame, bands: int, leaf_size: int) -> DataFrame:
+def _leaves(fingerprints: DataFrame, bands: Bands, leaf_size: int) -> DataFrame:
     """Cut each band's Gray order into runs of equal length, however the values crowd."""
-    width = 64 // bands
-    node, turn = F.col("node"), F.col("band") * width
-    rotated = F.call_function("shiftleft", node, turn).bitwiseOR(_shift_right(node, 64 - turn))
-    entries = fingerprints.select("node", F.explode(F.lit(list(range(bands)))).alias("band"))
-    entries = entries.withColumn("rank", gray_rank(rotated).bitwiseXOR(F.lit(_SIGN_BIT)))
+    per_band = F.posexplode(bands.leading(F.col("node"))).alias("band", "bits")
+    rank = gray_rank(F.col("bits")).bitwiseXOR(F.lit(_SIGN_BIT)).alias("rank")
+    entries = fingerprints.select("node", per_band).select("node", "band", rank)
     leaf = quotient(F.col("position") - 1, leaf_size).alias("leaf")
-    band_rank = F.shiftright("rank", 64 - width)
+    band_rank = F.shiftright("rank", 64 - bands.width)
     return (
         ranked(entries, ["rank"], within=["band"])
         .groupBy("band", leaf)
@@ -114,13 +168,11 @@ def _leaf_pairs(leaves: DataFrame, max_distance: int) -> DataFrame:
     return pairs
 
 
-def _search_leaves(
-    max_distance: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    width = 64 // (max_distance + 1)
+def _search_leaves(bands: Bands, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    band_masks, max_distance = np.array(bands.masks(), np.uint64), bands.max_distance
     for batch in batches:
         for band, left, right in zip(batch["band"], batch["left_members"], batch["right_members"]):
-            band_mask = np.uint64(((1 << width) - 1) << (64 - width * (band.as_py() + 1)))
+            band_mask = band_masks[band.as_py()]
             queries, members = left.values.to_numpy(), right.values.to_numpy()
             levels = _factor(members.view(np.uint64))
             query, member = _descend(levels, queries.view(np.uint64), band_mask, max_distance)

@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 
 from milemarker.llm.batches import MEGABYTE, offsets_of, owners, ranges, sized_batches, split_words
 from milemarker.llm.components import label_components
-from milemarker.llm.gray_index import hamming_links
+from milemarker.llm.gray_index import LEAF_SIZE, Bands, hamming_links
 from milemarker.llm.tables import ROW_KEY, Scratch, row_key, unused_name, whole_text
 from milemarker.operators.joins import lookup
 
@@ -45,7 +45,8 @@ def near_duplicate_groups(
     prints = scratch.store(fingerprints(docs, shingle_words))
     nodes = prints.groupBy(F.col("fingerprint").alias("node"))
     nodes = scratch.store(nodes.agg(F.min("row_key.doc_id").alias("first_id")))
-    links = scratch.store(hamming_links(nodes, max_distance, scratch))
+    bands = Bands.cheapest(max_distance, leaves=nodes.count() / LEAF_SIZE)
+    links = scratch.store(hamming_links(nodes, bands, scratch))
     groups = label_components(nodes, links, scratch).withColumnRenamed("node", "fingerprint")
     grouped = lookup(prints, groups, ["fingerprint"], spread_by="row_key")
     return grouped.select("row_key.doc_id", "row_key", "fingerprint", "root", "component_id")

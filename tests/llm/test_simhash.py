@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from milemarker.llm.components import LINKS, component_roots
-from milemarker.llm.gray_index import gray_rank, hamming_links
+from milemarker.llm.gray_index import LEAF_SIZE, Bands, gray_rank, hamming_links
 from milemarker.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from milemarker.llm.tables import Scratch
 from milemarker.operators.frames import local_frame
@@ -71,18 +71,34 @@ def test_neighbours_in_gray_order_differ_in_one_bit(spark):
     assert {distance(a, b) for a, b in pairwise(ordered)} == {1}
 
 
-@pytest.mark.parametrize("max_distance", [3, 4])
-def test_a_deep_index_of_crowded_fingerprints_loses_no_link(spark, max_distance):
+@pytest.mark.parametrize(
+    ("size", "n_bands"), [(0, 4), (10**8, 4), (10**9, 10), (10**11, 20), (10**12, 35)]
+)
+def test_a_band_value_fills_only_a_few_leaves_at_any_corpus_size(size, n_bands):
+    bands = Bands.cheapest(3, leaves=size / LEAF_SIZE)
+    assert size / 2**bands.width < 2 * LEAF_SIZE
+    assert len(bands.masks()) == n_bands
+
+
+@pytest.mark.parametrize("blocks", [4, 5, 6, 7])
+def test_any_three_flipped_bits_leave_a_band_untouched(blocks):
+    masks = Bands(3, blocks).masks()
+    flips = (sum(1 << bit for bit in bits) for bits in combinations(range(64), 3))
+    assert all(any(flipped & mask == 0 for mask in masks) for flipped in flips)
+
+
+@pytest.mark.parametrize("bands", [Bands(3, 4), Bands(4, 5), Bands(3, 6)], ids=str)
+def test_a_deep_index_of_crowded_fingerprints_loses_no_link(spark, bands):
     rng = random.Random(3)
     centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(60))]
     prints = {
         signed(centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 5))))
         for centre in [*centres * 6, *[centres[2]] * 400]
     }
-    near = [(a, b) for a, b in combinations(prints, 2) if distance(a, b) <= max_distance]
+    near = [(a, b) for a, b in combinations(prints, 2) if distance(a, b) <= bands.max_distance]
     nodes = local_frame(spark, [(value,) for value in prints], "node long")
 
-    links = hamming_links(nodes, max_distance, Scratch(spark, "test"), leaf_size=13).collect()
+    links = hamming_links(nodes, bands, Scratch(spark, "test"), leaf_size=13).collect()
 
     assert components(prints, links) == components(prints, near)
 
