@@ -14,6 +14,9 @@ from sentencepiece import SentencePieceProcessor
 
 BEGIN, END = "<s>", "</s>"
 ASSISTANT = "assistant"
+# Bounds on a turn's size: a token has a byte at least, and escaping at most triples the bytes.
+MAX_TOKENS_PER_BYTE = 3
+MAX_MARK_TOKENS = len("<s>[ROLE][TEXT][/ROLE]")
 
 _MARKS = {
     "system": ("[SYSTEM]", "[/SYSTEM]"),

@@ -17,26 +17,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from milemarker.llm.batches import as_batches, as_rows
+from milemarker.llm.chat_parts import PART_TOKENS, conversation_parts
 from milemarker.llm.chat_template import ChatTokenizer, Turn, parse, unescape
 
 TREE_TOKENS = 8192
 TREE_CONVERSATIONS = 1024
 
 _INTERVAL = {"start": pa.int32(), "end": pa.int32()}
+_PART = {"conv_id": pa.int64(), "first_position": pa.int64(), "is_last": pa.bool_()}
+_PER_TOKEN = ("token_ids", "position_ids", "loss_mask")
 _TREE = pa.schema(
     {
         "token_ids": pa.list_(pa.int32()),
-        "position_ids": pa.list_(pa.int32()),
+        "position_ids": pa.list_(pa.int64()),
         "loss_mask": pa.list_(pa.bool_()),
         "nodes": pa.list_(
             pa.struct(_INTERVAL | {"ancestors": pa.list_(pa.struct(_INTERVAL)), "uses": pa.int32()})
         ),
-        "conversations": pa.list_(pa.struct({"conv_id": pa.int64(), "last_node": pa.int32()})),
+        "conversations": pa.list_(pa.struct(_PART | {"last_node": pa.int32()})),
     }
 )
 _CONVERSATION = pa.schema(
     {
-        "conv_id": pa.int64(),
+        **_PART,
         "turns": pa.list_(pa.struct({"role": pa.string(), "text": pa.string()})),
         "formatted": pa.string(),
         "loss_text": pa.string(),
@@ -45,7 +48,10 @@ _CONVERSATION = pa.schema(
 
 
 def build_trees(
-    turns: DataFrame, model_path: str | Path, tree_tokens: int = TREE_TOKENS
+    turns: DataFrame,
+    model_path: str | Path,
+    tree_tokens: int = TREE_TOKENS,
+    part_tokens: int = PART_TOKENS,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one row per tree.
 
@@ -55,27 +61,27 @@ def build_trees(
 
     Conversations are range-sorted by their turns, which is depth-first order, and a tree ends when
     it is full. So a system prompt that most conversations share opens many trees in many tasks.
-    A conversation longer than ``tree_tokens`` is not cut; it starts a tree of its own.
+    A conversation longer than ``tree_tokens`` starts a tree of its own. Beyond ``part_tokens`` it
+    goes on in other trees, up to the entry that ``is_last``: position ids continue there from
+    ``first_position``, and all earlier parts count as ancestors too. No turn is ever cut.
 
     A null role or text is empty. Rows with a null ``conv_id`` are one conversation. Null turn
-    numbers come last, ties go by role and text, and a repeated row is a repeated turn.
+    numbers come last, ties go by role and text, and a repeated row is a repeated turn. Bytes
+    that are not UTF-8 become U+FFFD, and no turns give no trees.
     """
-    said = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in Turn._fields))
-    in_order = F.struct(F.col("turn").isNull(), "turn", said.alias("said"))
-    conversations = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(
-        F.sort_array(F.collect_list(in_order))["said"].alias("turns")
-    )
-    path = F.transform("turns", lambda turn: F.xxhash64(turn))
-    ranges = conversations.withColumn("path", path).repartitionByRange("path", "conv_id")
+    model = Path(model_path).read_bytes()
+    parts = conversation_parts(turns, model, part_tokens)
+    path = F.transform("turns", lambda turn: F.xxhash64(turn, "first_position"))
+    ranges = parts.withColumn("path", path).repartitionByRange("path", "conv_id")
     ordered = ranges.sortWithinPartitions("path", "conv_id").drop("path")
-    grow = partial(_tree_batches, Path(model_path).read_bytes(), tree_tokens)
-    return ordered.mapInArrow(grow, from_arrow_schema(_TREE))
+    return ordered.mapInArrow(partial(_tree_batches, model, tree_tokens), from_arrow_schema(_TREE))
 
 
 def read_conversations(trees: DataFrame, model_path: str | Path) -> DataFrame:
     """Each conversation as the model sees it, rebuilt from tokens and attention intervals alone.
 
     It has its ``conv_id``, ``turns``, ``formatted`` text, and the ``loss_text`` under the mask.
+    One that spans several trees has a row per part, with its ``first_position`` and ``is_last``.
     """
     unfold = partial(_conversation_batches, Path(model_path).read_bytes())
     return trees.select(*_TREE.names).mapInArrow(unfold, from_arrow_schema(_CONVERSATION))
@@ -85,38 +91,49 @@ class _Tree:
     """A tree that grows by conversations in depth-first order."""
 
     def __init__(self, tokenizer: ChatTokenizer, max_tokens: int) -> None:
-        self.row: dict[str, list] = {name: [] for name in _TREE.names}
+        self.members: list[dict] = []
         self._tokenizer = tokenizer
         self._max_tokens = max_tokens
-        self._turns: list[Turn] = []
+        self._nodes: list[dict] = []
+        self._runs: list[tuple[np.ndarray, ...]] = []
+        self._size = 0
+        self._opening: list[Turn] = []
         self._path: list[int] = []
 
-    def add(self, conv_id: int | None, turns: list[Turn]) -> bool:
-        """Add the conversation and say so, unless this tree has others and no room for it."""
-        shared = sum(takewhile(bool, map(Turn.__eq__, turns, self._turns)))
-        new = [self._tokenizer.encode(turns[n], first=n == 0) for n in range(shared, len(turns))]
-        size = len(self.row["token_ids"]) + sum(len(tokens) for tokens, _ in new)
-        members = len(self.row["conversations"])
-        if members >= TREE_CONVERSATIONS or (members and new and size > self._max_tokens):
+    def add(self, part: dict) -> bool:
+        """Add the conversation's part and say so, unless this tree has others and no room."""
+        turns = [Turn(**turn) for turn in part["turns"]]
+        opens = part["first_position"] == 0
+        # Later parts follow different turns, so they share nothing even where their own are equal.
+        opening = turns if opens else []
+        shared = sum(takewhile(bool, map(Turn.__eq__, opening, self._opening)))
+        new = [
+            self._tokenizer.encode(turns[n], first=opens and n == 0)
+            for n in range(shared, len(turns))
+        ]
+        overflows = new and self._size + sum(len(tokens) for tokens, _ in new) > self._max_tokens
+        if len(self.members) >= TREE_CONVERSATIONS or (self.members and overflows):
             return False
-        self._turns, self._path = turns, self._path[:shared]
+        self._opening, self._path = opening, self._path[:shared]
         for tokens, mask in new:
-            self._append_node(tokens, mask)
+            self._append_node(tokens, mask, part["first_position"])
         for node in self._path:
-            self.row["nodes"][node]["uses"] += 1
-        self.row["conversations"].append({"conv_id": conv_id, "last_node": self._path[-1]})
+            self._nodes[node]["uses"] += 1
+        self.members.append({name: part[name] for name in _PART} | {"last_node": self._path[-1]})
         return True
 
-    def _append_node(self, tokens: list[int], mask: list[bool]) -> None:
-        nodes, start = self.row["nodes"], len(self.row["token_ids"])
-        ancestors = _visible(nodes[self._path[-1]]) if self._path else []
-        position = sum(interval["end"] - interval["start"] for interval in ancestors)
-        self._path.append(len(nodes))
-        end = start + len(tokens)
-        nodes.append({"start": start, "end": end, "ancestors": ancestors, "uses": 0})
-        self.row["token_ids"] += tokens
-        self.row["position_ids"] += range(position, position + len(tokens))
-        self.row["loss_mask"] += mask
+    def as_row(self) -> dict:
+        """The finished tree."""
+        per_token = dict(zip(_PER_TOKEN, map(np.concatenate, zip(*self._runs))))
+        return per_token | {"nodes": self._nodes, "conversations": self.members}
+
+    def _append_node(self, tokens: np.ndarray, mask: np.ndarray, first_position: int) -> None:
+        ancestors = _visible(self._nodes[self._path[-1]]) if self._path else []
+        position = first_position + sum(run["end"] - run["start"] for run in ancestors)
+        start, self._size = self._size, self._size + len(tokens)
+        self._path.append(len(self._nodes))
+        self._nodes.append({"start": start, "end": self._size, "ancestors": ancestors, "uses": 0})
+        self._runs.append((tokens, position + np.arange(len(tokens)), mask))
 
 
 def _visible(node: dict) -> list[dict]:
@@ -133,15 +150,14 @@ def _tree_batches(
     return as_batches(_grow(ChatTokenizer(model), max_tokens, as_rows(batches)), _TREE)
 
 
-def _grow(tokenizer: ChatTokenizer, max_tokens: int, rows: Iterator[dict]) -> Iterator[dict]:
+def _grow(tokenizer: ChatTokenizer, max_tokens: int, parts: Iterator[dict]) -> Iterator[dict]:
     tree = _Tree(tokenizer, max_tokens)
-    for row in rows:
-        turns = [Turn(**turn) for turn in row["turns"]]
-        while not tree.add(row["conv_id"], turns):
-            yield tree.row
+    for part in parts:
+        while not tree.add(part):
+            yield tree.as_row()
             tree = _Tree(tokenizer, max_tokens)
-    if tree.row["conversations"]:
-        yield tree.row
+    if tree.members:
+        yield tree.as_row()
 
 
 def _conversation_batches(
@@ -154,18 +170,17 @@ def _conversation_batches(
 
 def _unfold(tokenizer: ChatTokenizer, tree: pa.StructScalar) -> Iterator[dict]:
     tokens, positions, mask = (
-        tree[name].values.to_numpy(zero_copy_only=False)
-        for name in ("token_ids", "position_ids", "loss_mask")
+        tree[name].values.to_numpy(zero_copy_only=False) for name in _PER_TOKEN
     )
     nodes = tree["nodes"].as_py()
     for member in tree["conversations"].as_py():
         intervals = _visible(nodes[member["last_node"]])
         seen = np.concatenate([np.arange(part["start"], part["end"]) for part in intervals])
-        if not np.array_equal(positions[seen], np.arange(len(seen))):
+        if not np.array_equal(positions[seen], member["first_position"] + np.arange(len(seen))):
             raise ValueError(f"conversation {member['conv_id']} has gaps in its position ids")
         formatted = tokenizer.decode(tokens[seen].tolist())
         yield {
-            "conv_id": member["conv_id"],
+            **{name: member[name] for name in _PART},
             "turns": [turn._asdict() for turn in parse(formatted)],
             "formatted": formatted,
             "loss_text": unescape(tokenizer.decode(tokens[seen[mask[seen]]].tolist())),

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milemarker.llm import chat_trees, quality, secret_scan, sentence_pieces, simhash, warc
+from milemarker.llm.chat_parts import PART_TOKENS, summed_up
 from milemarker.llm.decontamination import benchmark_overlap
 from milemarker.llm.embedding_dedup import embedding_groups
 from milemarker.llm.language_model import score_documents
-from milemarker.llm.tables import Scratch, read_table, texts, tokenizer_file
+from milemarker.llm.tables import read_table, texts, tokenizer_file
 from milemarker.llm.token_counts import count_tokens
 from milemarker.sources.storage import fresh_folder
 
@@ -102,18 +103,19 @@ def conversation_trees(spark: SparkSession, folder: str) -> DataFrame:
     return chat_trees.build_trees(turns, tokenizer_file(PIECE_TOKENIZER))
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
+def chat_digests(turns: DataFrame, part_tokens: int = PART_TOKENS) -> DataFrame:
     """Format the conversations, and digest each one's turns and loss text as they are read back."""
     model = tokenizer_file(PIECE_TOKENIZER)
-    trees = Scratch(turns.sparkSession, "chat").store(chat_trees.build_trees(turns, model))
+    trees = chat_trees.build_trees(turns, model, part_tokens=part_tokens)
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
-    return chat_trees.read_conversations(trees, model).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+    counts = {
+        "n_turns": F.size("turns"),
+        "loss_chars": F.length("loss_text"),
+        "formatted_chars": F.length("formatted"),
+    }
+    digested = {"turns_sha256": F.array_join(lines, ""), "loss_sha256": F.col("loss_text")}
+    return summed_up(chat_trees.read_conversations(trees, model), counts, digested).select(
+        "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"
     )
 
 

@@ -1,11 +1,17 @@
 """Chat trees read back exactly. All conversations here are made up for the test."""
 
+from hashlib import sha256
+from itertools import accumulate, groupby
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from milemarker.llm import chat_template
 from milemarker.llm.chat_template import ChatTokenizer, Turn, escape, parse, unescape
 from milemarker.llm.chat_trees import build_trees, read_conversations
+from milemarker.llm.queries import chat_digests
 from milemarker.llm.tables import tokenizer_file
 from milemarker.operators.frames import local_frame
 from tests.llm.corpus import prose, with_clashes
@@ -37,6 +43,13 @@ def test_no_text_or_role_can_forge_a_turn(tokenizer, text):
     assert parse(tokenizer.decode(tokens)) == turns
 
 
+@given(st.lists(st.sampled_from([*TRICKY, "&#"])).map("".join) | st.text())
+def test_a_turn_has_no_more_tokens_than_its_bound(tokenizer, text):
+    tokens, _ = tokenizer.encode(Turn(text, text), first=True)
+    of_bytes = chat_template.MAX_TOKENS_PER_BYTE * 2 * len(text.encode())
+    assert len(tokens) <= of_bytes + chat_template.MAX_MARK_TOKENS
+
+
 def test_shared_turns_are_emitted_once_and_each_path_sees_only_itself(spark, model, tokenizer):
     system, ask = Turn("system", "Be brief."), Turn("user", "Is the car locked?")
     yes, no, thanks = Turn("assistant", "Yes."), Turn("assistant", "No."), Turn("user", "Thanks")
@@ -56,7 +69,7 @@ def test_shared_turns_are_emitted_once_and_each_path_sees_only_itself(spark, mod
 
     assert sorted(node.uses for node in tree.nodes) == [1, 1, 1, 2, 2, 4, 4]
     assert [node.start for node in tree.nodes] == [0, *(node.end for node in tree.nodes[:-1])]
-    for conv_id, last in tree.conversations:
+    for conv_id, *_, last in tree.conversations:
         parts = [*tree.nodes[last].ancestors, tree.nodes[last]]
         seen = [at for part in parts for at in range(part.start, part.end)]
         alone = [tokenizer.encode(turn, n == 0) for n, turn in enumerate(talks[conv_id])]
@@ -73,7 +86,7 @@ def test_a_common_opening_is_split_into_bounded_trees(spark, model):
 
     assert max(len(tree.token_ids) for tree in trees) <= 200
     assert 3 < len(trees) < 50
-    assert sorted(n for tree in trees for n, _ in tree.conversations) == list(range(100))
+    assert sorted(n for tree in trees for n, *_ in tree.conversations) == list(range(100))
 
 
 def test_odd_conversations_come_back_whole(spark, model):
@@ -100,5 +113,48 @@ def test_odd_conversations_come_back_whole(spark, model):
     assert found[1].formatted.count("[INST]") == 1
 
 
+def test_a_huge_conversation_goes_on_in_bounded_parts(spark, model, tokenizer):
+    rows = [(7, n % 3, "assistant", prose(n % 150, 8)) for n in range(200)]
+    talk = [Turn(role, text) for _, _, role, text in sorted(rows)]
+    sizes = [len(tokenizer.encode(turn, n == 0)[0]) for n, turn in enumerate(talk)]
+    stretches = groupby(zip(accumulate(sizes, initial=0), talk), lambda placed: placed[0] // 500)
+    expected = [tuple(zip(*placed)) for _, placed in stretches]
+    turns = local_frame(spark, [*rows, (8, 0, "user", "short")], TURNS)
+
+    trees = build_trees(turns, model, tree_tokens=500, part_tokens=500)
+    *parts, short = read_conversations(trees, model).orderBy("conv_id", "first_position").collect()
+
+    assert [(part.first_position, part.turns) for part in parts] == [
+        (positions[0], list(said)) for positions, said in expected
+    ]
+    assert [part.is_last for part in parts] == [False] * (len(parts) - 1) + [True]
+    assert (short.first_position, short.is_last, short.turns) == (0, True, [("user", "short")])
+    assert trees.agg(F.max(F.size("token_ids"))).first()[0] < 500 + max(sizes)
+
+
+def test_digests_cover_all_parts_in_order(spark):
+    long = [(("user", "assistant")[n % 2], f"{prose(n % 4, 9)} </s>🚗") for n in range(40)]
+    talks = {1: long, 2: long, None: long[1:], 3: long[:2], 4: [("user", "")]}
+
+    def digests(talk):
+        lines = "".join(f"{role}\n{text}\n" for role, text in talk)
+        loss = "".join(text for role, text in talk if role == "assistant")
+        of_lines, of_loss = (sha256(text.encode()).hexdigest() for text in (lines, loss))
+        marks = {"user": "[INST][/INST]", "assistant": "[ANSWER]</s>"}
+        formatted = len("<s>") + sum(len(marks[role] + escape(text)) for role, text in talk)
+        return len(talk), of_lines, len(loss), of_loss, formatted
+
+    found = chat_digests(table(spark, talks), part_tokens=200).collect()
+
+    assert len(found) == len(talks)
+    assert {row.conv_id: row[1:] for row in found} == {n: digests(t) for n, t in talks.items()}
+
+
+def test_bytes_that_are_not_utf8_are_replaced(spark, model):
+    broken = F.unhex(F.lit("61FF")).cast("string")
+    turns = table(spark, {1: [("assistant", "")]}).withColumn("text", broken)
+    assert read_conversations(build_trees(turns, model), model).first().loss_text == "a\ufffd"
+
+
 def test_no_turns_give_no_trees(spark, model):
     assert read_conversations(build_trees(table(spark, {}), model), model).collect() == []
