@@ -7,11 +7,16 @@ first character is written as ``&#<code point>;``, so no text can forge a turn.
 
 import re
 from collections.abc import Sequence
-from itertools import groupby
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
+from milemarker.llm.batches import flat_bytes
+from milemarker.llm.piece_model import SPACE_MARK
+
 BEGIN, END = "<s>", "</s>"
 ASSISTANT = "assistant"
 # Bounds on a turn's size: a token has a byte at least, and escaping at most triples the bytes.
@@ -26,7 +31,7 @@ _MARKS = {
 _ROLE_OF_MARK = {opening: role for role, (opening, _) in _MARKS.items()}
 _CONTROL = r"</?s>|\[/?(?:SYSTEM|INST|ANSWER|ROLE|TEXT)\]"
 # The tokenizer would turn its own space mark, U+2581, into a space, so that is escaped too.
-_NEEDS_ESCAPE = re.compile(rf"(?={_CONTROL}|<unk>|&#|▁)[<\[&▁]")
+_NEEDS_ESCAPE = re.compile(rf"{_CONTROL}|<unk>|&#|{SPACE_MARK}")
 _ESCAPED = re.compile(r"&#(\d+);")
 # Appended to a model file, this protocol buffer field turns off the space before every text.
 _NO_LEADING_SPACE = b"\x1a\x02\x18\x00"
@@ -41,7 +46,7 @@ class Turn(NamedTuple):
 
 def escape(text: str) -> str:
     """The text without any control string."""
-    return _NEEDS_ESCAPE.sub(lambda found: f"&#{ord(found[0])};", text)
+    return _NEEDS_ESCAPE.sub(lambda found: f"&#{ord(found[0][0])};{found[0][1:]}", text)
 
 
 def unescape(text: str) -> str:
@@ -66,23 +71,34 @@ class ChatTokenizer:
 
     def __init__(self, model: bytes) -> None:
         self._pieces = SentencePieceProcessor(model_proto=model + _NO_LEADING_SPACE)
-        self._control = {self._pieces.bos_id(): BEGIN, self._pieces.eos_id(): END}
+        self._encode_mark = lru_cache(self._pieces.encode)
 
-    def encode(self, turn: Turn, first: bool) -> tuple[list[int], list[bool]]:
+    def encode(self, turn: Turn, first: bool) -> tuple[np.ndarray, np.ndarray]:
         """A turn's tokens and its loss mask, which is true on an assistant's text alone.
 
         Marks and text are encoded apart, so no token straddles the mask's edge.
         """
         opening, closing = _MARKS.get(turn.role) or (f"[ROLE]{escape(turn.role)}[TEXT]", "[/ROLE]")
-        before = [self._pieces.bos_id()] * first + self._pieces.encode(opening)
-        text = self._pieces.encode(escape(turn.text))
-        after = [self._pieces.eos_id()] if closing == END else self._pieces.encode(closing)
-        mask = [False] * len(before) + [turn.role == ASSISTANT] * len(text) + [False] * len(after)
-        return before + text + after, mask
+        before = [self._pieces.bos_id()] * first + self._encode_mark(opening)
+        after = [self._pieces.eos_id()] if closing == END else self._encode_mark(closing)
+        tokens = np.array(before + self._pieces.encode(escape(turn.text)) + after, np.int32)
+        mask = np.zeros(len(tokens), bool)
+        mask[len(before) : -len(after)] = turn.role == ASSISTANT
+        return tokens, mask
 
     def decode(self, tokens: Sequence[int]) -> str:
         """The formatted text of the tokens, still escaped."""
-        return "".join(
-            "".join(map(self._control.get, run)) if is_control else self._pieces.decode(list(run))
-            for is_control, run in groupby(tokens, self._control.__contains__)
-        )
+        data, _ = flat_bytes(self._surfaces.take(np.asarray(tokens, np.int32)))
+        return data.tobytes().decode()
+
+    @cached_property
+    def _surfaces(self) -> pa.Array:
+        """The bytes that each id stands for."""
+        ids = list(range(len(self._pieces)))
+        surfaces = [
+            bytes.fromhex(piece[3:5]) if is_byte else piece.replace(SPACE_MARK, " ").encode()
+            for piece, is_byte in zip(self._pieces.id_to_piece(ids), self._pieces.is_byte(ids))
+        ]
+        surfaces[self._pieces.bos_id()] = BEGIN.encode()
+        surfaces[self._pieces.eos_id()] = END.encode()
+        return pa.array(surfaces, pa.large_binary())

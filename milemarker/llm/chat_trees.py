@@ -178,10 +178,10 @@ def _unfold(tokenizer: ChatTokenizer, tree: pa.StructScalar) -> Iterator[dict]:
         seen = np.concatenate([np.arange(part["start"], part["end"]) for part in intervals])
         if not np.array_equal(positions[seen], member["first_position"] + np.arange(len(seen))):
             raise ValueError(f"conversation {member['conv_id']} has gaps in its position ids")
-        formatted = tokenizer.decode(tokens[seen].tolist())
+        formatted = tokenizer.decode(tokens[seen])
         yield {
             **{name: member[name] for name in _PART},
             "turns": [turn._asdict() for turn in parse(formatted)],
             "formatted": formatted,
-            "loss_text": unescape(tokenizer.decode(tokens[seen[mask[seen]]].tolist())),
+            "loss_text": unescape(tokenizer.decode(tokens[seen[mask[seen]]])),
         }
