@@ -20,6 +20,7 @@ def lookup(
     spread_by: str,
     how: str = "left",
     census: DataFrame | None = None,
+    weight: str | None = None,
     rows_per_shard: int = ROWS_PER_SHARD,
     expands: bool = False,
 ) -> DataFrame:
@@ -32,7 +33,8 @@ def lookup(
     null key match nothing and are scattered freely.
 
     Keys are counted in ``census`` if given: a cheaper frame with about the same keys as the
-    facts. It affects the balance, never the result.
+    facts, where a row may stand for as many as its ``weight`` column says. It affects the
+    balance, never the result.
 
     Set ``expands`` when the output is far larger than the input. Judging by the input, Spark would
     use few tasks, or broadcast the facts and buffer all matches of a dimension row at once.
@@ -40,7 +42,9 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied dimension rows")
     keys = list(on)
-    hot = F.broadcast(_hot_keys(facts if census is None else census, keys, rows_per_shard))
+    size = F.count("*") if weight is None else F.sum(weight)
+    counts = (facts if census is None else census).groupBy(*keys).agg(size.alias("count"))
+    hot = F.broadcast(_hot_keys(counts, keys, rows_per_shard))
     shards = F.coalesce("_shards", F.lit(1))
     # The partition separates copies of one row and, unlike a random salt, is the same on a retry.
     row_hash = F.xxhash64(spread_by, F.spark_partition_id())
@@ -58,13 +62,13 @@ def lookup(
     return dealt.join(copied, shard_keys, how).drop("_shard")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], rows_per_shard: int) -> DataFrame:
+def _hot_keys(counts: DataFrame, keys: list[str], rows_per_shard: int) -> DataFrame:
     """The heaviest keys and the shards each needs.
 
     The limit makes the list safe to broadcast. A key that misses it is joined unsplit, and
     holds at most ``1 / MAX_HOT_KEYS`` of the rows.
     """
-    heavy = rows.groupBy(*keys).count().where(F.col("count") > rows_per_shard)
+    heavy = counts.where(F.col("count") > rows_per_shard)
     shards = F.least(F.ceil(F.col("count") / rows_per_shard), F.lit(MAX_SHARDS))
     heaviest = heavy.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
     return heaviest.select(*keys, shards.alias("_shards"))

@@ -76,12 +76,15 @@ def touch_paths(
     each_block = F.explode(blocks).alias("block")
     tasks = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ends = paths.select("order_id", "user_id", "gross_revenue", "first", "last")
+    ends = materialize(ends.repartition(tasks, "order_id"))
     pairs = lookup(
-        materialize(ends.repartition(tasks, "order_id")).select("*", each_block),
+        ends.select("*", each_block),
         touches.withColumn("block", quotient("position", block_size)),
         ["user_id", "block"],
         spread_by="order_id",
         how="inner",
+        census=paths_per_block(ends, block_size),
+        weight="paths",
         rows_per_shard=_ORDERS_PER_SHARD,
         expands=True,
     )
@@ -96,6 +99,22 @@ def touch_paths(
     )
 
 
+def paths_per_block(ends: DataFrame, block_size: int) -> DataFrame:
+    """How many ``paths`` cross each ``block`` of a user, from their ``first`` and ``last`` alone.
+
+    All paths of a user begin at one touch, so a block lies on those that end in it or after it.
+    """
+    first, last = (quotient(end, block_size).alias(end) for end in ("first", "last"))
+    backwards = Window.partitionBy("user_id").orderBy(F.desc("last"))
+    since = F.coalesce(F.lead("last").over(backwards) + 1, "first")
+    return (
+        ends.groupBy("user_id", first, last)
+        .count()
+        .withColumns({"paths": F.sum("count").over(backwards), "since": since})
+        .select("user_id", each_between("since", F.col("last")).alias("block"), "paths")
+    )
+
+
 def path_positions(position: Column, first: Column, last: Column) -> list[Column]:
     """A touch's place from each end of a path, and the path's length."""
     return [

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from milemarker.operators import joins
+from milemarker.operators.frames import local_frame
 from milemarker.operators.joins import lookup
+from milemarker.operators.journeys import paths_per_block
 from milemarker.sources.storage import materialize
 from tests.comparison import assert_same_rows
 
@@ -48,6 +50,22 @@ def test_the_heavy_key_and_the_null_key_are_spread_over_all_tasks(facts, dimensi
     assert tasks_per_key[1] == 1
 
 
+def test_a_weighted_census_spreads_the_keys_that_it_calls_heavy(spark, facts, dimension):
+    census = local_frame(spark, [(0, 1000), (1, 20)], "key long, rows long")
+    options = {"census": census, "weight": "rows", "rows_per_shard": 20}
+    joined = lookup(facts, dimension, ["key"], spread_by="id", **options)
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    tasks_per_key = dict(tasks.collect())
+    assert (tasks_per_key[0], tasks_per_key[1]) == (3, 1)
+
+
+def test_paths_are_counted_per_block_without_listing_them(spark):
+    ends = [("a", 3, 4), ("a", 3, 31), ("a", 3, 39), ("a", 3, 52), ("b", 53, 60)]
+    counted = paths_per_block(local_frame(spark, ends, "user_id string, first long, last long"), 10)
+    of_a = [("a", block, paths) for block, paths in enumerate([4, 3, 3, 3, 1, 1])]
+    assert_same_rows(counted.collect(), [*of_a, ("b", 5, 1), ("b", 6, 1)])
+
+
 def test_copies_of_one_row_are_spread_too(spark, dimension):
     copies = spark.range(3000, numPartitions=30).withColumns({"id": F.lit(7), "key": F.lit(0)})
     joined = lookup(materialize(copies), dimension, ["key"], spread_by="id", rows_per_shard=20)
