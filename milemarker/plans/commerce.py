@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milemarker.operators import billing, revenue, subscriptions
+from milemarker.operators import billing, cross_sell, revenue, subscriptions
 from milemarker.operators.frames import with_float_money
 from milemarker.sources.storage import fresh_folder, materialize
 from milemarker.sources.warehouse import Warehouse
@@ -35,6 +35,16 @@ def cohort_payback(spark: SparkSession, warehouse: str) -> DataFrame:
     return with_float_money(revenue.cohort_payback(tables.users, tables.touchpoints, tables.orders))
 
 
+def cross_sell_recommendations(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each customer's three likeliest next products, judged by what others hold together."""
+    tables = Warehouse(spark, warehouse)
+    return cross_sell.suggestions(
+        cross_sell.customer_baskets(
+            tables.users, tables.products, tables.orders, tables.subscriptions
+        )
+    )
+
+
 def subscription_terms(spark: SparkSession, warehouse: str) -> DataFrame:
     """The period that each order of a subscription product pays for."""
     tables = Warehouse(spark, warehouse)
