@@ -94,9 +94,8 @@ def embedding_groups(
 
 def _places(leaves: DataFrame, leaf_size: int) -> DataFrame:
     """Per ``node``, its ``places``: each of its leaves, and how many ``blocks`` that leaf fills."""
-    blocks = leaves.groupBy("leaf").agg(F.ceil(F.count("*") / leaf_size).alias("blocks"))
-    sized = lookup(leaves, blocks, ["leaf"], spread_by="node")
-    return sized.groupBy("node").agg(F.collect_list(F.struct("leaf", "blocks")).alias("places"))
+    place = F.struct("leaf", F.ceil(F.col("size") / leaf_size).alias("blocks"))
+    return leaves.groupBy("node").agg(F.collect_list(place).alias("places"))
 
 
 def _tiles(placed: DataFrame) -> DataFrame:

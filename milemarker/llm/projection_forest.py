@@ -1,10 +1,13 @@
-"""A forest of random-projection trees with spill, grown one level at a time.
+"""A forest of random-projection trees with spill.
 
 Each level of a tree projects the vectors on a random direction and cuts every large branch in two.
 Vectors in a narrow strip at the cut *spill* into both halves, so close pairs are seldom parted,
 and hardly ever by all trees. A cut is placed where the strip is emptiest for the balance it gives,
 which steers it around dense clusters. A branch that is one dense cluster has no good cut and stays
 whole, however large it is.
+
+Large branches are cut a level at a time, from histograms over all tasks. A branch that fits in a
+task grows to its leaves there, by the same rule, which saves a shuffle for each remaining level.
 """
 
 from collections.abc import Iterator
@@ -15,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milemarker.llm.batches import slices
+from milemarker.llm.batches import flat_bytes, offsets_of, owners, slices
 from milemarker.llm.tables import Scratch
 from milemarker.operators.joins import lookup
 
@@ -25,7 +28,11 @@ MAX_DEPTH = 48
 MAX_CUT_COST = 0.5
 # Counted as spilled in any cut, so that shaving off a few outliers is never free.
 BASE_SPILL = 0.02
+# A task grows branches of up to this many vectors, at about 100 bytes each.
+TASK_VECTORS = 250_000
+MIN_TASKS = 64
 
+_LEAVES = "node long, branch long, number long, size long"
 _VECTORS_AT_ONCE = 2048
 
 
@@ -37,49 +44,105 @@ def unit_vectors(embeddings: pa.Array) -> np.ndarray:
 
 
 def grow_forest(
-    vectors: DataFrame, strip: float, trees: int, leaf_size: int, seed: int, scratch: Scratch
+    vectors: DataFrame,
+    strip: float,
+    trees: int,
+    leaf_size: int,
+    seed: int,
+    scratch: Scratch,
+    task_vectors: int = TASK_VECTORS,
 ) -> DataFrame:
-    """Every ``leaf`` that each ``node`` lies in; each ``family`` of vectors has its own trees.
+    """Every ``leaf`` that each ``node`` lies in, and its ``size``; a ``family`` has its own trees.
 
     ``strip`` is the width of the spill in standard deviations of unrelated vectors' projections.
+    ``task_vectors`` decides where a branch is cut, never how: the leaves are the same at any value.
     """
     hashed = vectors.select("node", F.xxhash64("family").alias("family"), "embedding")
     columns = "node long, family long, tree long, strips binary"
     projected = hashed.mapInArrow(partial(_project, strip, trees, seed), columns)
     rooted = projected.select("node", F.xxhash64("family", "tree").alias("branch"), "strips")
-    rows = level = scratch.store(rooted)
-    for depth in range(MAX_DEPTH):
-        own, cut = F.substring("strips", depth + 1, 1), F.col("cut")
-        cuts = scratch.store(_cuts(rows.where(own.isNotNull()), own, leaf_size))
+    rows = _cut_large_branches(scratch.store(rooted), max(task_vectors, leaf_size), scratch)
+
+    def finish(branches: pa.Table) -> pa.Table:
+        return _finish_branches(branches, leaf_size)
+
+    dense, small = rows.where(F.col("size").isNotNull()), rows.where(F.col("size").isNull())
+    tasks = max(MIN_TASKS, small.count() // task_vectors)
+    dealt = small.select("node", "branch", "strips", F.pmod("branch", F.lit(tasks)).alias("task"))
+    grown = dealt.groupBy("task").applyInArrow(finish, _LEAVES)
+    leaves = grown.select("node", F.xxhash64("branch", "number").alias("leaf"), "size")
+    return scratch.store(leaves.union(dense.select("node", "branch", "size")))
+
+
+def _best_cut(histogram: np.ndarray) -> int | None:
+    """The strip to cut at, given the number of vectors in each; none if no cut is good."""
+    size, through = histogram.sum(), histogram.cumsum()
+    smaller_side = np.minimum(through - histogram, size - through)
+    with np.errstate(divide="ignore"):
+        cost = (histogram + BASE_SPILL * size) / smaller_side
+    return int(cost.argmin()) if cost.min() <= MAX_CUT_COST else None
+
+
+def _cut_large_branches(level: DataFrame, largest: int, scratch: Scratch) -> DataFrame:
+    """Cut the stored roots until each branch has at most ``largest`` vectors or no good cut.
+
+    Rows of the latter have its ``size``. The others' ``strips`` begin with the next one to use.
+    """
+    own, cut = F.conv(F.hex(F.substring("strips", 1, 1)), 16, 10).cast("int"), F.col("cut")
+    later_strips = F.concat(F.substring("strips", 2, MAX_DEPTH), F.lit(bytes(1)))
+    sides = F.array_compact(F.array(F.when(own <= cut, 0), F.when(own >= cut, 1)))
+    is_cut = cut.isNotNull()
+    rows = level.withColumn("size", F.lit(None).cast("long"))
+    while True:
+        cuts = scratch.store(_cuts(rows.where(F.col("size").isNull()), own, largest))
         if cuts.isEmpty():
-            break
+            return rows
         placed = scratch.store(lookup(rows, cuts, ["branch"], spread_by="node"))
         scratch.discard(level)
         level = placed
-        # A branch without a cut has no side and keeps its id. It is a leaf, and needs no strips.
-        sides = F.array_compact(F.array(F.when(own <= cut, 0), F.when(own >= cut, 1)))
-        grows = F.col("side").isNotNull()
         rows = level.withColumn("side", F.explode_outer(sides)).select(
             "node",
-            F.when(grows, F.xxhash64("branch", "side")).otherwise(F.col("branch")).alias("branch"),
-            F.when(grows, F.col("strips")).alias("strips"),
+            F.when(is_cut, F.xxhash64("branch", "side")).otherwise(F.col("branch")).alias("branch"),
+            F.when(is_cut, later_strips).otherwise(F.col("strips")).alias("strips"),
+            F.when(~is_cut, F.coalesce("size", "vectors")).alias("size"),
         )
-    return scratch.store(rows.selectExpr("node", "branch AS leaf"))
-
-
-def _cuts(growing: DataFrame, strip: Column, leaf_size: int) -> DataFrame:
-    """The strip to ``cut`` at, for each ``branch`` that is too large and has a good one."""
-    histogram = growing.groupBy("branch", strip.alias("cut")).count()
-    branch = Window.partitionBy("branch")
-    size, through = F.sum("count").over(branch), F.sum("count").over(branch.orderBy("cut"))
-    smaller_side = F.least(through - F.col("count"), size - through)
-    cost = F.try_divide(F.col("count") + BASE_SPILL * size, smaller_side)
-    return (
-        histogram.select("branch", "cut", size.alias("size"), cost.alias("cost"))
-        .where((F.col("size") > leaf_size) & (F.col("cost") <= MAX_CUT_COST))
-        .groupBy("branch")
-        .agg(F.min(F.struct("cost", "cut"))["cut"].alias("cut"))
-    )
+
+
+def _cuts(growing: DataFrame, strip: Column, largest: int) -> DataFrame:
+    """Each ``branch`` of over ``largest`` ``vectors``, and its ``cut``, null if none is good."""
+
+    def choose(histogram: pa.Table) -> pa.Table:
+        cut = _best_cut(np.bincount(histogram["strip"], histogram["count"]))
+        branch = histogram.select(["branch", "vectors"]).slice(0, 1)
+        return branch.append_column("cut", pa.array([cut], pa.int32()))
+
+    histograms = growing.groupBy("branch", strip.alias("strip")).count()
+    sized = histograms.withColumn("vectors", F.sum("count").over(Window.partitionBy("branch")))
+    large = sized.where(F.col("vectors") > largest).groupBy("branch")
+    return large.applyInArrow(choose, "branch long, vectors long, cut int")
+
+
+def _finish_branches(rows: pa.Table, leaf_size: int) -> pa.Table:
+    """Grow whole branches down to their leaves, which are numbered in the order of growth."""
+    rows = rows.sort_by("branch")
+    branch = rows["branch"].to_numpy()
+    strips = flat_bytes(rows["strips"].combine_chunks())[0].reshape(-1, MAX_DEPTH)
+
+    def grow(members: np.ndarray, depth: int) -> Iterator[np.ndarray]:
+        is_large = len(members) > leaf_size and depth < MAX_DEPTH
+        cut = _best_cut(np.bincount(strips[members, depth])) if is_large else None
+        if cut is None:
+            yield members
+        else:
+            yield from grow(members[strips[members, depth] <= cut], depth + 1)
+            yield from grow(members[strips[members, depth] >= cut], depth + 1)
+
+    branches = np.split(np.arange(len(rows)), np.flatnonzero(branch[1:] != branch[:-1]) + 1)
+    leaves = [leaf for members in branches for leaf in grow(members, 0)]
+    sizes = np.array([len(leaf) for leaf in leaves])
+    number = owners(offsets_of(sizes))
+    placed = rows.select(["node", "branch"]).take(np.concatenate(leaves))
+    return placed.append_column("number", [number]).append_column("size", [sizes[number]])
 
 
 def _project(

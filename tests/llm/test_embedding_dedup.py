@@ -3,8 +3,11 @@
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from milemarker.llm.embedding_dedup import embedding_groups
+from milemarker.llm.projection_forest import grow_forest
+from milemarker.llm.tables import Scratch
 from milemarker.operators.frames import local_frame
 from tests.llm.corpus import bag, with_clashes
 from tests.llm.graphs import components
@@ -35,6 +38,24 @@ def test_nearly_all_links_are_found_and_none_twice(spark):
     assert (found.component_id == [min(reach[n]) for n in found.vec_id]).mean() >= 0.99
 
 
+def test_leaves_are_the_same_whether_one_task_or_many_cut_a_branch(spark):
+    random = np.random.default_rng(8)
+    scattered = random.standard_normal((400, 16))
+    crowd = scattered[0] + 0.01 * random.standard_normal((300, 16))
+    rows = [(n, vector, 0) for n, vector in enumerate(np.vstack([scattered, crowd]).tolist())]
+    vectors = local_frame(spark, rows, "node long, embedding array<float>, family int")
+
+    def leaves(task_vectors):
+        grown = grow_forest(vectors, 0.1, 2, 32, 0, Scratch(spark, "forest"), task_vectors)
+        members = F.sort_array(F.collect_list("node")).alias("members")
+        return bag(grown.groupBy("leaf", "size").agg(members), "size", "members")
+
+    in_one_task = leaves(task_vectors=1000)
+    assert leaves(task_vectors=200) == in_one_task
+    assert all(size == len(members) for size, members in in_one_task)
+    assert max(in_one_task)[0] >= len(crowd) and len(in_one_task) > 20
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, inf], [-inf, 1.0]]
