@@ -1,14 +1,16 @@
 """Web archives with an index: records are selected in a table and then fetched by byte range.
 
-Writing yields a Parquet index with each record's archive, offset, length, URL and payload digest.
-Readers filter or join that index like any table. The chosen records are sorted by offset, and
-neighbours are fetched in one read, so no archive is ever scanned to find a record.
+Writing yields a Parquet index with each record's archive, offset, length, URL and payload digest,
+and one pass over a crawler's archives yields the same. Readers filter or join that index like any
+table. The chosen records are sorted by offset, and neighbours are fetched in one read, so no
+archive is ever scanned to find a record.
 
 Tasks reach the archives through PyArrow, which knows local and mounted disks, HDFS and the
 common object stores.
 """
 
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime, timezone
 from functools import partial
@@ -25,6 +27,7 @@ from milemarker.llm import warc_format
 from milemarker.llm.batches import MEGABYTE, as_batches, as_rows
 from milemarker.llm.tables import Scratch
 from milemarker.llm.warc_format import RESPONSE, REVISIT
+from milemarker.operators.frames import local_frame
 from milemarker.operators.joins import lookup
 from milemarker.sources import storage
 
@@ -39,10 +42,11 @@ _RECORD = {
     "record_type": pa.string(),
     "page_id": pa.int64(),
     "url": pa.string(),
+    "original_id": pa.string(),
 }
 _PLACE = {"archive": pa.string(), "offset": pa.int64(), "length": pa.int64()}
 _INDEX = pa.schema(_RECORD | {"payload_digest": pa.string()} | _PLACE)
-_CONTENT = pa.schema(_RECORD | {"original_id": pa.string(), "payload": pa.binary()})
+_CONTENT = pa.schema(_RECORD | {"payload": pa.binary()})
 
 
 def write_archives(
@@ -77,6 +81,20 @@ def write_archives(
     return read_index(pages.sparkSession, folder)
 
 
+def index_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the responses and revisits in the folder's ``.warc.gz`` files, and return the index.
+
+    Each file streams through one task. One that is damaged, or not compressed record by record,
+    fails the job with its name. No files give an empty index. The folder must not hold one yet.
+    """
+    names = [(name,) for name in storage.list_folder(spark, folder) if name.endswith(".warc.gz")]
+    archives = local_frame(spark, names, "archive string").repartition(max(len(names), 1))
+    scan = partial(_index_batches, _uri(spark, folder))
+    index = archives.mapInArrow(scan, from_arrow_schema(_INDEX))
+    index.write.parquet(storage.join_path(folder, "index"))
+    return read_index(spark, folder)
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the archives in the folder."""
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet(storage.join_path(folder, "index"))
@@ -96,15 +114,28 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)) -> DataFrame:
+def read_pages(selected: DataFrame, folder: str) -> DataFrame:
+    """Fetch the selected index rows with their whole ``payload``, revisits included.
+
+    The responses that revisits name are found in the index and fetched too, each once however
+    many name it. Only the selected rows are returned.
+    """
+    named = selected.select(F.col("original_id").alias("record_id")).distinct()
+    originals = read_index(selected.sparkSession, folder).join(named, "record_id", "left_semi")
+    return resolve_revisits(read_records(selected, folder), among=read_records(originals, folder))
+
+
+def resolve_revisits(
+    records: DataFrame, inherited: Sequence[str] = ("payload",), among: DataFrame | None = None
+) -> DataFrame:
     """Give revisits the ``inherited`` columns of their response, and its page as ``refers_to``.
 
-    These stay null if the response is not among the records. Reducing payloads to what is needed
-    beforehand keeps them out of the join.
+    These stay null if the response is not ``among`` the given ones, by default the records' own.
+    Reducing payloads to what is needed beforehand keeps them out of the join.
     """
     records = Scratch(records.sparkSession, "records").store(records)
     responses = records.where(F.col("record_type") == RESPONSE)
-    originals = responses.select(
+    originals = (responses if among is None else among).select(
         F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), *inherited
     )
     revisits = records.where(F.col("record_type") == REVISIT).drop(*inherited)
@@ -166,13 +197,14 @@ def _write_pages(uri: str, date: str, archive_bytes: int, pages: Iterator[dict])
             offset = stream.write(warc_format.info_record(date))
             for page in chain([first], pages):
                 length = stream.write(warc_format.page_record(page, date))
-                identity = page["page_id"], page["url"], page["payload_digest"]
+                original, digest = page["original"], page["payload_digest"]
                 yield {
-                    "record_id": warc_format.record_id(*identity),
-                    "record_type": REVISIT if page["original"] else RESPONSE,
+                    "record_id": warc_format.record_id(page["page_id"], page["url"], digest),
+                    "record_type": REVISIT if original else RESPONSE,
                     "page_id": page["page_id"],
                     "url": warc_format.target_uri(page["url"]),
-                    "payload_digest": page["payload_digest"],
+                    "original_id": original and warc_format.record_id(**original, digest=digest),
+                    "payload_digest": digest,
                     "archive": archive,
                     "offset": offset,
                     "length": length,
@@ -182,6 +214,18 @@ def _write_pages(uri: str, date: str, archive_bytes: int, pages: Iterator[dict])
                     break
 
 
+def _index_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, folder = FileSystem.from_uri(uri)
+    for archive in as_rows(batches):
+        path = f"{folder}/{archive['archive']}"
+        with file_system.open_input_stream(path, None, MAX_READ_BYTES) as stream:
+            entries = (entry | archive for entry in warc_format.index_entries(stream))
+            try:
+                yield from as_batches(entries, _INDEX)
+            except (KeyError, ValueError, zlib.error) as error:
+                raise ValueError(f"{path} cannot be indexed: {error}") from error
+
+
 def _read_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, folder = FileSystem.from_uri(uri)
     for run in coalesce_reads(as_rows(batches)):

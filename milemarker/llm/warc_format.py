@@ -1,7 +1,13 @@
 """Single WARC 1.1 records, each its own gzip member so that it can be read by byte range."""
 
+import base64
 import gzip
+import hashlib
+import re
 import uuid
+import zlib
+from collections.abc import Iterator
+from typing import BinaryIO
 from urllib.parse import quote
 
 RESPONSE, REVISIT = "response", "revisit"
@@ -10,6 +16,10 @@ _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-
 _URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 _BLANK_LINE = b"\r\n\r\n"
 _COMPRESSION_LEVEL = 3
+_GZIP_WINDOW = 16 + zlib.MAX_WBITS
+_SCAN_BYTES = 64 * 1024
+_FOLD = re.compile(r"\r\n[ \t]+")
+_SHA1 = re.compile(r"sha1:(?:(?P<hex>[0-9a-f]{40})|(?P<base32>[a-z2-7]{32}))")
 
 
 def target_uri(url: str | None) -> str:
@@ -59,23 +69,69 @@ def page_record(page: dict, date: str) -> bytes:
 
 def parse_record(member: bytes) -> dict:
     """The fields of a response or revisit; raises if the bytes are not one whole record."""
-    head, _, rest = gzip.decompress(member).partition(_BLANK_LINE)
-    version, *lines = head.decode().split("\r\n")
+    return _fields(*_headers_and_block(gzip.decompress(member)))
+
+
+def index_entries(archive: BinaryIO) -> Iterator[dict]:
+    """The fields, ``payload_digest``, ``offset`` and ``length`` of each response and revisit.
+
+    A response's digest is computed. A revisit has the one that it declares, if that is a SHA-1.
+    """
+    offset = 0
+    for length, record in _members(archive):
+        headers, block = _headers_and_block(record)
+        if headers["warc-type"] in (RESPONSE, REVISIT):
+            entry = _fields(headers, block)
+            payload = entry.pop("payload")
+            sha1 = _declared_sha1(headers) if payload is None else hashlib.sha1(payload).hexdigest()
+            yield entry | {"payload_digest": sha1, "offset": offset, "length": length}
+        offset += length
+
+
+def _members(archive: BinaryIO) -> Iterator[tuple[int, bytes]]:
+    """The stored length and the content of each gzip member, one in memory at a time."""
+    unread = b""
+    while unread := unread or archive.read(_SCAN_BYTES):
+        inflater, parts, length = zlib.decompressobj(_GZIP_WINDOW), [], 0
+        while not inflater.eof:
+            if not (data := unread or archive.read(_SCAN_BYTES)):
+                raise ValueError("it ends inside a record")
+            parts.append(inflater.decompress(data))
+            unread = inflater.unused_data
+            length += len(data) - len(unread)
+        yield length, b"".join(parts)
+
+
+def _headers_and_block(record: bytes) -> tuple[dict[str, str], bytes]:
+    head, _, rest = record.partition(_BLANK_LINE)
+    version, *lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\r\n")
     headers = {name.lower(): value.strip() for name, value in (x.split(":", 1) for x in lines)}
     size = int(headers["content-length"])
     if not version.startswith("WARC/") or rest[size:] != _BLANK_LINE:
-        raise ValueError("the byte range does not hold exactly one WARC record")
-    is_response = headers["warc-type"] == RESPONSE
+        raise ValueError("a gzip member does not hold exactly one WARC record")
+    return headers, rest[:size]
+
+
+def _fields(headers: dict[str, str], block: bytes) -> dict:
+    is_http = headers.get("content-type", "").startswith("application/http")
+    payload = block.partition(_BLANK_LINE)[2] if is_http else block
     return {
         "record_id": headers["warc-record-id"],
         "record_type": headers["warc-type"],
         "page_id": int(headers["page-id"]) if "page-id" in headers else None,
-        "url": headers["warc-target-uri"],
+        "url": headers["warc-target-uri"].strip("<>"),
         "original_id": headers.get("warc-refers-to"),
-        "payload": rest[:size].partition(_BLANK_LINE)[2] if is_response else None,
+        "payload": payload if headers["warc-type"] == RESPONSE else None,
     }
 
 
+def _declared_sha1(headers: dict[str, str]) -> str | None:
+    declared = _SHA1.fullmatch(headers.get("warc-payload-digest", "").lower())
+    if declared is None:
+        return None
+    return declared["hex"] or base64.b32decode(declared["base32"], casefold=True).hex()
+
+
 def _head(first_line: str, headers: dict) -> bytes:
     lines = [first_line, *(f"{name}: {value}" for name, value in headers.items())]
     return "\r\n".join(lines).encode() + _BLANK_LINE

@@ -1,10 +1,13 @@
 """Archives written, indexed and read back."""
 
+import base64
 import gzip
 import hashlib
+import shutil
 from collections import Counter
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from milemarker.llm import warc
@@ -66,6 +69,53 @@ def test_only_selected_records_are_read(spark, folder):
     }
 
 
+def test_a_selected_revisit_gets_the_payload_of_an_unselected_response(spark, folder):
+    selected = warc.read_index(spark, str(folder)).where(F.col("page_id").isin(2, 4))
+    pages = warc.read_pages(selected, str(folder))
+    found = bag(pages, "page_id", F.col("payload").cast("string"), "refers_to")
+    assert found == {(2, LARGE, 30): 2, (4, SMALL, None): 1}
+
+
+def test_scanning_the_archives_rebuilds_their_index(spark, folder, tmp_path):
+    written = warc.read_index(spark, str(folder))
+    for (name,) in bag(written, "archive"):
+        shutil.copy(folder / name, tmp_path)
+    assert bag(warc.index_archives(spark, str(tmp_path)), "*") == bag(written, "*")
+
+
+def crawled(kind, number, block=b"", *headers):
+    """A made-up record in the older style of crawlers."""
+    lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:test:{number}>", *headers]
+    head = "\r\n".join([*lines, f"Content-Length: {len(block)}"]).encode()
+    return gzip.compress(head + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+
+def test_a_crawlers_archive_is_indexed_and_read(spark, tmp_path):
+    url, http = "WARC-Target-URI:\r\n <https://example.org/>", "Content-Type: application/http"
+    body = b"\xff not text"
+    declared = f"WARC-Payload-Digest: sha1:{base64.b32encode(hashlib.sha1(body).digest()).decode()}"
+    records = [
+        crawled("warcinfo", 0, b"software: made up"),
+        crawled("request", 1, b"GET / HTTP/1.1\r\n\r\n", url, http),
+        crawled("response", 2, b"HTTP/1.1 200 OK\r\n\r\n" + body, url, http),
+        crawled("revisit", 3, b"", url, declared, "WARC-Refers-To: <urn:test:2>"),
+    ]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(records))
+    (tmp_path / "empty.warc.gz").touch()
+
+    index = warc.index_archives(spark, str(tmp_path))
+
+    page = "https://example.org/", hashlib.sha1(body).hexdigest()
+    assert bag(index, "url", "payload_digest") == {page: 2}
+    assert [row.payload for row in warc.read_pages(index, str(tmp_path)).collect()] == [body] * 2
+
+
+def test_an_archive_that_was_cut_short_is_named(spark, tmp_path):
+    (tmp_path / "short.warc.gz").write_bytes(crawled("warcinfo", 0)[:-3])
+    with pytest.raises(PythonException, match="short.warc.gz cannot be indexed"):
+        warc.index_archives(spark, str(tmp_path))
+
+
 def test_reads_are_coalesced_over_small_gaps_up_to_a_bounded_size():
     far = 30 + 2 * warc.MAX_GAP_BYTES
     ranges = [
@@ -83,3 +133,4 @@ def test_reads_are_coalesced_over_small_gaps_up_to_a_bounded_size():
 def test_no_pages_give_an_empty_index(spark, tmp_path):
     index = warc.write_archives(local_frame(spark, [], PAGES), str(tmp_path))
     assert warc.resolve_revisits(warc.read_records(index, str(tmp_path))).collect() == []
+    assert warc.index_archives(spark, str(tmp_path / "no archives")).collect() == []
