@@ -21,6 +21,8 @@ from milemarker.sources import storage
 
 PLACEHOLDER = "[REDACTED]"
 
+# Clusters often turn this off, and an unmarked scan would report its texts as clean.
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _ENTRY = (
     "blob_id binary, rule_version string, spans array<struct<kind: string, start: long, end: long>>"
 )
@@ -104,7 +106,8 @@ class SecretLedger:
         if not unseen.isEmpty():
             # Only one path fetches each blob, so the copies of a popular blob never gather.
             fetched = unseen.join(blobs, "address").dropDuplicates(["address"])
-            self._match(fetched).write.parquet(storage.join_path(self.folder, uuid.uuid4().hex))
+            writer = self._match(fetched).write.option(_MARK_COMPLETE, True)
+            writer.parquet(storage.join_path(self.folder, uuid.uuid4().hex))
         found = lookup(paths, scratch.store(self._findings()), ["blob_id"], spread_by="path")
         return found.select("path", "blob_id", F.coalesce("spans", F.array()).alias("spans"))
 
