@@ -57,13 +57,13 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
-# Besides those: PEM private keys, JSON web tokens, bearer tokens and passwords in URLs.
+# A key's body may have header lines, and its line breaks may be escaped as in a JSON string.
+_KEY_LABEL = r"[A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+_KEY_BODY = r"(?:[A-Za-z0-9+/=\s\\:,.]++|-(?!-))++"
+# Besides the base rules: private keys, JSON web tokens, bearer tokens and passwords in URLs.
 RULES = (
     *BASE_RULES,
-    Rule(
-        "private_key",
-        r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----",
-    ),
+    Rule("private_key", f"-----BEGIN {_KEY_LABEL}{_KEY_BODY}-----END {_KEY_LABEL}"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("bearer", r"Bearer ([\w.~+/-]{20,}=*)", group=1),
     Rule("url_password", r"://[^\s:/@]++:([^\s/@\[]++)(?=@)", group=1),
