@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milemarker.errors import ConfigurationError
@@ -63,6 +65,16 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """Text that changes when a file at or in the paths is added, removed or rewritten.
+
+    Only the file listing is read, not the content.
+    """
+    files = spark.read.format("binaryFile").load(list(paths))
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a query or a progress note."""
     file_system, location = locate(spark, path)

@@ -54,17 +54,18 @@ class Warehouse:
         """The declared table of that name; raises ``TableError`` unless it is stored whole."""
         if name not in STORED_TABLES:
             raise TableError(name, "no such table is declared")
-        if self._status(_LOAD) != _WRITTEN:
-            raise TableError(name, f"the last load into {self.folder} has not finished")
-        status = self._status(name)
-        if status == _OUTDATED:
-            raise TableError(name, f"missing from {self.folder} since its last load")
-        if status != _WRITTEN:
-            raise TableError(name, f"its last write to {self.folder} has not finished")
-        if not storage.exists(self.spark, self.path(name)):
-            raise TableError(name, f"missing from {self.folder}")
+        self._require_whole(name)
         return self.spark.read.schema(STORED_TABLES[name]).parquet(self.path(name))
 
+    def read_stored(self, name: str) -> DataFrame:
+        """Like ``read``, but any table, and with all the columns that its files have."""
+        self._require_whole(name)
+        return self.spark.read.parquet(self.path(name))
+
+    def is_whole(self, name: str) -> bool:
+        """Whether the table's last write has finished."""
+        return self._status(name) == _WRITTEN
+
     def read_all(self, names: Iterable[str] = TABLES) -> dict[str, DataFrame]:
         """Several tables by name."""
         return {name: self.read(name) for name in names}
@@ -78,7 +79,7 @@ class Warehouse:
         self._set_status(name, _WRITTEN)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
-    def load(self, tables: Mapping[str, DataFrame]) -> None:
+    def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the tables together, and discard the stored checks, which described the old ones.
 
         From before the first write until after the last, ``read`` refuses every table. So a load
@@ -86,9 +87,13 @@ class Warehouse:
         """
         self._set_status(_LOAD, _WRITING)
         self._set_status(CHECKS_TABLE, _OUTDATED)
+        run_together(self.spark, lambda name: self.write(name, tables[name]), tables)
+        self._set_status(_LOAD, _WRITTEN)
+
+    def load(self, tables: Mapping[str, DataFrame]) -> None:
+        """``replace`` the tables and point the session's views at them."""
         try:
-            run_together(self.spark, lambda name: self.write(name, tables[name]), tables)
-            self._set_status(_LOAD, _WRITTEN)
+            self.replace(tables)
         finally:
             self.register_views()
 
@@ -104,6 +109,17 @@ class Warehouse:
             except TableError:
                 self.spark.catalog.dropTempView(name)
 
+    def _require_whole(self, name: str) -> None:
+        if not self.is_whole(_LOAD):
+            raise TableError(name, f"the last load into {self.folder} has not finished")
+        status = self._status(name)
+        if status == _OUTDATED:
+            raise TableError(name, f"missing from {self.folder} since its last load")
+        if status != _WRITTEN:
+            raise TableError(name, f"its last write to {self.folder} has not finished")
+        if not storage.exists(self.spark, self.path(name)):
+            raise TableError(name, f"missing from {self.folder}")
+
     def _status(self, name: str) -> str:
         """An interrupted write leaves a folder that would otherwise read as an empty table."""
         try:
