@@ -12,6 +12,8 @@ from milemarker.errors import ConfigurationError, MilemarkerError
 from milemarker.operators.audiences import AUDIENCE_SIZE
 from milemarker.plans import data_quality, modeling, outreach, refresh, reports, service_levels
 from milemarker.plans.catalog import named_plans
+from milemarker.plans.purge import PURGE_ORDER, purge_erased_owners
+from milemarker.plans.salvage import salvage_csv_delivery
 from milemarker.session import create_session
 from milemarker.sources.exports import export_csv
 from milemarker.sources.storage import join_path, materialize
@@ -84,6 +86,12 @@ def _parser() -> argparse.ArgumentParser:
     command("send-lists", outreach.campaign_send_lists, "warehouse", "output")
     command("scorecard", _stored_scorecard, "warehouse")
 
+    salvage = command("salvage", salvage_csv_delivery, "source", "output")
+    salvage.add_argument("--table", dest="tables", action="append", help="by default all tables")
+
+    purge = command("purge", purge_erased_owners, "warehouse")
+    purge.add_argument("--stop-after", choices=PURGE_ORDER, help="end the run after this table")
+
     export = command("export", data_quality.screened_export, "warehouse", "output")
     export.add_argument("--term", dest="terms", action="append", required=True, help=_TERM_HELP)
 

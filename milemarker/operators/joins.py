@@ -1,15 +1,21 @@
-"""A row-level join that stays balanced when a few keys hold much of the data."""
+"""Row-level joins that stay balanced when a few keys hold much of the data."""
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milemarker.functions.arithmetic import total
+
 ROWS_PER_SHARD = 100_000
 MAX_SHARDS = 16_384
 MAX_HOT_KEYS = 20_000
+BROADCAST_BYTES = 32 << 20
+
+# A generous allowance for a row's other columns and its place in a hash table.
+_BYTES_BESIDE_KEY = 400
 
 
 def lookup(
@@ -62,6 +68,32 @@ def lookup(
     return dealt.join(copied, shard_keys, how).drop("_shard")
 
 
+def key_bytes(key: str) -> Column:
+    """Aggregate: the size of a narrow table with this text key, for ``sized_lookup``."""
+    return total(F.octet_length(key) + _BYTES_BESIDE_KEY)
+
+
+def sized_lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    dimension_bytes: int,
+    *,
+    spread_by: str,
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """Add the columns of a measured table with one row per key; null where it lacks the key.
+
+    Up to ``BROADCAST_BYTES`` the table is broadcast and the facts stay where they are. A larger
+    one goes through ``lookup``. The result is the same either way.
+    """
+    if dimension_bytes <= BROADCAST_BYTES:
+        joined = facts.join(F.broadcast(dimension), list(on), "left")
+    else:
+        joined = lookup(facts, dimension, on, spread_by=spread_by, census=census)
+    return joined.select(*facts.columns, *(name for name in dimension.columns if name not in on))
+
+
 def _hot_keys(counts: DataFrame, keys: list[str], rows_per_shard: int) -> DataFrame:
     """The heaviest keys and the shards each needs.
 
