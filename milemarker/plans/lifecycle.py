@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milemarker.operators import activity, funnel, retention
+from milemarker.operators import activity, funnel, retention, stages
+from milemarker.sources.storage import fresh_folder
 from milemarker.sources.warehouse import Warehouse
 from milemarker.vocabulary import ACTIVE_EVENTS
 
@@ -12,6 +13,18 @@ def lifecycle_flags(spark: SparkSession, warehouse: str) -> DataFrame:
     return _flags(Warehouse(spark, warehouse)).select("user_id", *funnel.MILESTONES)
 
 
+def lifecycle_stage_history(
+    spark: SparkSession, warehouse: str, output: str | None = None
+) -> DataFrame:
+    """Store each owner's dated lifecycle stages, of which the account keeps only the latest."""
+    tables = Warehouse(spark, warehouse)
+    history = stages.stage_history(
+        tables.users, tables.vehicles, tables.subscriptions, tables.events
+    )
+    target = Warehouse(spark, output or fresh_folder(spark, "stages"))
+    return target.write("lifecycle_stage_history", history)
+
+
 def lifecycle_funnel(spark: SparkSession, warehouse: str) -> DataFrame:
     """How many owners get from registration to each later stage, up to renewal."""
     return funnel.lifecycle_funnel(_flags(Warehouse(spark, warehouse)))
