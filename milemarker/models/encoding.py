@@ -1,103 +1,35 @@
-"""Turning rows with gaps and categories into sparse feature vectors.
+"""Turning rows with gaps and categories into a model's inputs.
 
-A category may have any number of levels. They stay in a table that is joined to the rows, and a
-row's vector holds only the indicators that are set. Spark ML's own transformers are close, but
-collect the levels, estimate the median and divide by the sample deviation.
+The inputs are the filled numbers followed by one 0/1 indicator per level. Spark ML's own
+transformers are close, but collect the levels, estimate the median and divide by the sample
+deviation.
 """
 
-import json
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from milemarker.concurrency import call_together
-from milemarker.functions.columns import ColumnOrName, record, stack
-from milemarker.operators.ranking import medians, ranked
-from milemarker.sources.storage import as_table
+from milemarker.functions.columns import record
+from milemarker.models.levels import Levels, indicator_name, level_of
+from milemarker.operators.ranking import medians
 
-UNKNOWN = "unknown"
-INPUTS = "inputs"
 
-_LEVEL = ["source_column", "level"]
+class Scale(NamedTuple):
+    """What fills a number's gaps, and its mean and population standard deviation once filled."""
 
+    fill: float
+    mean: float = 0.0
+    deviation: float = 0.0
 
-@dataclass(frozen=True)
-class Encoding:
-    """Each number's fill value, each category's number of levels, and the table of ``fit_levels``.
-
-    The inputs of a model are the filled numbers followed by one 0/1 indicator per level.
-    A level that was not seen when fitting sets no indicator.
-    """
-
-    fills: Mapping[str, float]
-    level_counts: Mapping[str, int]
-    levels: DataFrame
-
-    @classmethod
-    def fit(cls, rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> "Encoding":
-        """Learn the exact medians and every level that occurs."""
-        fills, levels = call_together(
-            rows.sparkSession,
-            lambda: fit_fills(rows, numbers),
-            lambda: fit_levels(rows, categories, first_index=len(numbers)),
-        )
-        counts = dict(levels.groupBy("source_column").count().collect())
-        return cls(fills, {name: counts.get(name, 0) for name in categories}, levels)
-
-    @property
-    def width(self) -> int:
-        """The number of inputs."""
-        return len(self.fills) + sum(self.level_counts.values())
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Store the rows with the sparse vector of their unscaled ``INPUTS``."""
-        joined = rows
-        for name in self.level_counts:
-            # Every join sees the same table and key, so Spark ships the table only once.
-            levels = self.levels.select(F.concat_ws("\0", *_LEVEL), "feature_index")
-            matches = F.concat_ws("\0", F.lit(name), _level_of(name)) == F.col("_key")
-            joined = joined.join(levels.toDF("_key", f"_{name}"), matches, "left").drop("_key")
-        indicators = F.array_compact(F.array(*(f"_{name}" for name in self.level_counts)))
-        numbers = _filled(self.fills).values()
-        indices = F.concat(F.lit(list(range(len(numbers)))), indicators)
-        values = F.concat(F.array(*numbers), F.array_repeat(F.lit(1.0), F.size(indicators)))
-        return with_sparse_inputs(joined, rows.columns, self.width, indices, values)
-
-
-@dataclass(frozen=True)
-class Scaling:
-    """The mean and population standard deviation of each input."""
-
-    means: np.ndarray
-    deviations: np.ndarray
-
-    @classmethod
-    def measure(cls, encoded: DataFrame, width: int, *figures: Column) -> tuple["Scaling", list]:
-        """Measure the ``INPUTS``, and further aggregates in the same pass; all 0 without rows."""
-        metrics = Summarizer.metrics("count", "mean", "variance", "min", "max")
-        # The summarizer fails on no rows; grouped by a constant, it is then not asked.
-        everything = encoded.groupBy(F.lit("all"))
-        found = everything.agg(metrics.summary(F.col(INPUTS)), *figures).collect()
-        if not found:
-            return cls(np.zeros(width), np.zeros(width)), [0] * len(figures)
-        _, summary, *others = found[0]
-        count = summary["count"]
-        deviations = np.sqrt(summary["variance"].toArray() * (count - 1) / count)
-        varies = summary["min"].toArray() < summary["max"].toArray()
-        return cls(summary["mean"].toArray(), np.where(varies, deviations, 0.0)), others
-
-    @property
-    def factors(self) -> np.ndarray:
-        """What a centred input is multiplied by; 0 for a constant one."""
-        varies = self.deviations > 0
-        return np.divide(1.0, self.deviations, out=np.zeros_like(self.deviations), where=varies)
+    def standardized(self, name: str) -> Column:
+        """The column at zero mean and unit variance; 0 if it was constant."""
+        if not self.deviation:
+            return F.lit(0.0)
+        return (_filled(name, self.fill) - self.mean) / self.deviation
 
 
 def fit_fills(rows: DataFrame, numbers: Sequence[str]) -> dict[str, float]:
@@ -106,76 +38,84 @@ def fit_fills(rows: DataFrame, numbers: Sequence[str]) -> dict[str, float]:
     return {name: found.get(name, 0.0) for name in numbers}
 
 
-def fit_levels(rows: DataFrame, categories: Sequence[str], first_index: int) -> DataFrame:
-    """Each ``source_column`` and ``level`` that occurs, with its gapless ``feature_index``.
+def fit_scales(
+    rows: DataFrame,
+    numbers: Sequence[str],
+    training: Column | bool = True,
+    fills: Mapping[str, float] | None = None,
+) -> dict[str, Scale]:
+    """Each number's scale in the ``training`` rows, by default filled with all rows' median.
 
-    Columns keep their order, levels are in code point order, and null counts as ``unknown``.
+    The values that are present are summed up while the medians are sought; the filled ones, being
+    all alike, are then added by formula.
     """
-    column_order = F.array_position(F.lit(list(categories)), F.col("source_column"))
-    placed = ranked(rows.select(_levels_of(categories)).distinct(), [column_order, "level"])
-    index = (first_index - 1 + F.col("position")).cast("int").alias("feature_index")
-    return as_table(placed.select(*_LEVEL, index))
+    values = rows.where(F.lit(training)).select(*(F.col(n).cast("double") for n in numbers))
+    summary = (
+        values.unpivot([], None, "name", "value")
+        .groupBy("name")
+        .agg(
+            (F.count("value") / F.count("*")).alias("share"),
+            F.avg("value").alias("mean"),
+            F.var_pop("value").alias("variance"),
+            F.min("value").alias("least"),
+            F.max("value").alias("greatest"),
+        )
+    )
+    known, found = call_together(
+        rows.sparkSession, lambda: fills or fit_fills(rows, numbers), summary.collect
+    )
+    present = {row.name: row for row in found if row.share}
+    return {name: _scale(known[name], present.get(name)) for name in numbers}
 
 
 def impute_features(
     rows: DataFrame, fills: Mapping[str, float], categories: Sequence[str]
 ) -> DataFrame:
     """The rows with the fills for missing numbers and ``unknown`` for missing categories."""
-    return rows.withColumns(_filled(fills) | {name: _level_of(name) for name in categories})
-
+    numbers = {name: _filled(name, fill) for name, fill in fills.items()}
+    return rows.withColumns(numbers | {name: level_of(name) for name in categories})
 
-def one_hot_features(rows: DataFrame, categories: Sequence[str], levels: DataFrame) -> DataFrame:
-    """Per user and category, the name and vector index of the one indicator that is set."""
-    indicators = rows.select("user_id", _levels_of(categories)).join(levels, _LEVEL)
-    return indicators.select("user_id", "source_column", indicator_name(), "feature_index")
 
+def one_hot_features(rows: DataFrame, levels: Levels) -> DataFrame:
+    """Per user and category, the name and vector index of the indicator that is set, if any."""
+    indicator = F.struct("source_column", indicator_name(), "feature_index")
+    attached = levels.stored().attach(rows, indicator, "_indicators")
+    return attached.select("user_id", F.inline(F.array_compact("_indicators")))
 
-def standardize_features(encoded: DataFrame, scaling: Scaling) -> DataFrame:
-    """Add ``features``: every input, indicators too, at zero mean and unit variance."""
-    inputs = vector_to_array(F.col(INPUTS))
-    centred = F.zip_with(inputs, constant(scaling.means), lambda value, mean: value - mean)
-    scaled = F.zip_with(centred, constant(scaling.factors), lambda value, factor: value * factor)
-    return encoded.withColumn("features", scaled)
 
+def standardize_features(rows: DataFrame, scales: Mapping[str, Scale], levels: Levels) -> DataFrame:
+    """Add ``features``: every input, indicators too, at zero mean and unit variance.
 
-def with_sparse_inputs(
-    rows: DataFrame, keep: Sequence[ColumnOrName], size: int, indices: Column, values: Column
-) -> DataFrame:
-    """Store the ``keep`` columns with a sparse vector as ``INPUTS``.
-
-    Spark has no function that builds one, so it is written field by field and read back as such.
+    A scaled indicator takes one of two values. The list of those pairs, which is about as large as
+    one row of the result, is the only thing that every task needs whole.
     """
-    vector = record(type=F.lit(0).cast("byte"), size=F.lit(size), indices=indices, values=values)
-    fields = rows.select(*keep, vector.alias(INPUTS))
-    return as_table(fields, StructType(fields.schema.fields[:-1]).add(INPUTS, VectorUDT()))
-
-
-def weighted_sum(weights: np.ndarray) -> Column:
-    """The dot product of a row's ``INPUTS`` with the weights."""
-    vector, weight = F.unwrap_udt(F.col(INPUTS)), constant(weights)
-    terms = F.zip_with(vector["indices"], vector["values"], lambda at, value: weight[at] * value)
-    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
-
-
-def indicator_name() -> Column:
-    """The ``feature_name`` of a row of ``fit_levels``."""
-    return F.concat_ws("_", *_LEVEL).alias("feature_name")
-
 
-def constant(values: Iterable, element: str = "double") -> Column:
-    """The values as one array literal; ``lit`` would build an expression for each of them."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element}>")
+    def scaled(value: int) -> Column:
+        return F.coalesce(F.try_divide(value - F.col("mean"), "deviation"), F.lit(0.0))
 
+    def chosen(pair: Column) -> Column:
+        return F.when(F.array_contains("_set", pair["index"]), pair["on"]).otherwise(pair["off"])
 
-def _filled(fills: Mapping[str, float]) -> dict[str, Column]:
-    return {
-        name: F.coalesce(F.col(name).cast("double"), F.lit(fill)) for name, fill in fills.items()
-    }
+    levels = levels.stored()
+    pair = record(index="feature_index", off=scaled(0), on=scaled(1))
+    pairs = levels.table.agg(F.sort_array(F.collect_list(pair))).scalar()
+    numbers = F.array(*(scale.standardized(name) for name, scale in scales.items()))
+    return (
+        levels.attach(rows, "feature_index", "_set")
+        .withColumn("_pairs", pairs)
+        .select(*rows.columns, F.concat(numbers, F.transform("_pairs", chosen)).alias("features"))
+    )
 
 
-def _level_of(name: str) -> Column:
-    return F.coalesce(F.col(name).cast("string"), F.lit(UNKNOWN))
+def _filled(name: str, fill: float) -> Column:
+    return F.coalesce(F.col(name).cast("double"), F.lit(fill))
 
 
-def _levels_of(categories: Sequence[str]) -> Column:
-    return stack(record(source_column=F.lit(name), level=_level_of(name)) for name in categories)
+def _scale(fill: float, present: Row | None) -> Scale:
+    if present is None:
+        return Scale(fill, fill)
+    if present.least == present.greatest and (present.share == 1 or present.least == fill):
+        return Scale(fill, present.least)
+    gap, filled_share = fill - present.mean, 1 - present.share
+    variance = present.share * (present.variance + filled_share * gap * gap)
+    return Scale(fill, present.mean + filled_share * gap, math.sqrt(variance))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milemarker.models.encoding import Encoding
+from milemarker.models.encoding import fit_fills
 from milemarker.models.logistic import fit_logistic
 from milemarker.operators.features import SNAPSHOT_NUMBERS
 from milemarker.operators.joins import lookup
@@ -28,7 +28,13 @@ def renewal_propensity(subscriptions: DataFrame, user_features: DataFrame) -> Da
         described.select("subscription_id", "renewed", *PERIOD_CATEGORIES, *SNAPSHOT_NUMBERS)
     )
     settled = F.col("renewed").isNotNull()
-    encoding = Encoding.fit(periods.where(settled), SNAPSHOT_NUMBERS, PERIOD_CATEGORIES)
-    encoded = encoding.apply(periods)
-    model = fit_logistic(encoded.where(settled), "renewed", encoding, balanced=False)
-    return encoded.select("subscription_id", "renewed", model.probability().alias("renewal_score"))
+    _, scored = fit_logistic(
+        periods,
+        "renewed",
+        SNAPSHOT_NUMBERS,
+        PERIOD_CATEGORIES,
+        balanced=False,
+        training=settled,
+        fills=fit_fills(periods.where(settled), SNAPSHOT_NUMBERS),
+    )
+    return scored.select("subscription_id", "renewed", F.col("score").alias("renewal_score"))

@@ -2,12 +2,12 @@
 
 import json
 
-import numpy as np
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from milemarker.errors import ModelInputError
-from milemarker.models.encoding import Encoding, Scaling
+from milemarker.models.encoding import Scale
+from milemarker.models.levels import Levels, Size
 from milemarker.models.logistic import LogisticModel
 from milemarker.sources.storage import join_path, read_text, write_text
 
@@ -19,36 +19,22 @@ def save_model(model: LogisticModel, folder: str) -> None:
 
     The parameters are emptied first and written last, so a save that breaks off cannot be loaded.
     """
-    spark = model.encoding.levels.sparkSession
+    spark = model.levels.table.sparkSession
     write_text(spark, join_path(folder, _PARAMETERS), "")
-    model.encoding.levels.write.parquet(join_path(folder, _LEVELS), mode="overwrite")
-    parameters = {
-        "fills": model.encoding.fills,
-        "level_counts": model.encoding.level_counts,
-        "means": model.scaling.means,
-        "deviations": model.scaling.deviations,
-        "training_rows": model.training_rows,
-        "training_positives": model.training_positives,
-        "coefficients": model.coefficients,
-        "intercept": model.intercept,
-    }
-    write_text(spark, join_path(folder, _PARAMETERS), json.dumps(parameters, default=list))
+    model.levels.table.write.parquet(join_path(folder, _LEVELS), mode="overwrite")
+    parameters = {**vars(model), "levels": model.levels.sizes}
+    write_text(spark, join_path(folder, _PARAMETERS), json.dumps(parameters))
 
 
 def load_model(spark: SparkSession, folder: str) -> LogisticModel:
     """The saved model; raises ``ModelInputError`` if it is missing or incomplete."""
     try:
         saved = json.loads(read_text(spark, join_path(folder, _PARAMETERS)))
-        levels = spark.read.parquet(join_path(folder, _LEVELS))
-    except (FileNotFoundError, json.JSONDecodeError, AnalysisException) as error:
+        scales = {name: Scale(*scale) for name, scale in saved.pop("scales").items()}
+        sizes = {name: Size(*size) for name, size in saved.pop("levels").items()}
+        levels = Levels(spark.read.parquet(join_path(folder, _LEVELS)), sizes)
+    except (FileNotFoundError, json.JSONDecodeError, KeyError, AnalysisException) as error:
         raise ModelInputError(f"there is no complete model in {folder}") from error
-    if levels.count() != sum(saved["level_counts"].values()):
+    if levels.table.count() != levels.size.levels:
         raise ModelInputError(f"there is no complete model in {folder}: levels are missing")
-    return LogisticModel(
-        Encoding(saved["fills"], saved["level_counts"], levels),
-        Scaling(np.array(saved["means"]), np.array(saved["deviations"])),
-        saved["training_rows"],
-        saved["training_positives"],
-        None if saved["coefficients"] is None else np.array(saved["coefficients"]),
-        saved["intercept"],
-    )
+    return LogisticModel(scales, levels, **saved)

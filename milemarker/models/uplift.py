@@ -6,15 +6,16 @@ treatment effects": one conversion model per arm, and their difference as the up
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milemarker.concurrency import run_together
-from milemarker.functions.columns import first_match, stable_bucket
-from milemarker.models.encoding import Encoding
-from milemarker.models.logistic import LogisticModel, fit_logistic
+from milemarker.functions.columns import stable_bucket
+from milemarker.models.encoding import fit_fills
+from milemarker.models.logistic import fit_logistic
 from milemarker.operators.experiments import CONVERTED, compared_arms
 from milemarker.operators.features import CATEGORIES, PROFILE_NUMBERS
+from milemarker.operators.frames import side_by_side
 from milemarker.sources.storage import materialize
 from milemarker.vocabulary import CONTROL, TREATMENT
 
@@ -24,6 +25,7 @@ FOLDS = 3
 PENALTY = 50.0
 
 _ARMS = (CONTROL, TREATMENT)
+_USER = ("user_id", "variant", CONVERTED)
 
 
 def uplift_scores(labelled_profile: DataFrame, folds: int = FOLDS) -> DataFrame:
@@ -39,34 +41,33 @@ def uplift_scores(labelled_profile: DataFrame, folds: int = FOLDS) -> DataFrame:
         .withColumn("fold", stable_bucket("user_id", "uplift", folds))
     )
     if users.select("variant", CONVERTED).distinct().count() == 2 * len(_ARMS):
-        encoding = Encoding.fit(users, PROFILE_NUMBERS, CATEGORIES)
-        users = encoding.apply(users)
-        chances = _cross_fitted_chances(users, encoding, folds)
+        scores = _cross_fitted_chances(users, folds)
     else:
-        chances = dict.fromkeys(_ARMS, F.lit(None).cast("double"))
-    scores = users.select(
-        "user_id", "variant", CONVERTED, *(chances[arm].alias(f"p_{arm}") for arm in _ARMS)
-    )
+        unknown = {f"p_{arm}": F.lit(None).cast("double") for arm in _ARMS}
+        scores = users.select(*_USER).withColumns(unknown)
     return scores.withColumn("uplift", F.col("p_treatment") - F.col("p_control"))
 
 
-def _cross_fitted_chances(users: DataFrame, encoding: Encoding, folds: int) -> dict[str, Column]:
-    def fit(part: tuple[str, int]) -> LogisticModel:
-        arm, held_out = part
-        training = users.where((F.col("variant") == arm) & (F.col("fold") != held_out))
-        return fit_logistic(training, CONVERTED, encoding, balanced=False, penalty=PENALTY)
+def _cross_fitted_chances(users: DataFrame, folds: int) -> DataFrame:
+    fills = fit_fills(users, PROFILE_NUMBERS)
 
-    parts = list(product(_ARMS, range(folds)))
-    models = dict(zip(parts, run_together(users.sparkSession, fit, parts)))
-    return {
-        arm: first_match(
-            (F.col("fold") == fold, _chance(models[arm, fold])) for fold in range(folds)
+    def chances(part: tuple[str, int]) -> DataFrame:
+        arm, fold = part
+        held_out = F.col("fold") == fold
+        model, scored = fit_logistic(
+            users.where(held_out | (F.col("variant") == arm)),
+            CONVERTED,
+            PROFILE_NUMBERS,
+            CATEGORIES,
+            balanced=False,
+            penalty=PENALTY,
+            training=~held_out,
+            fills=fills,
         )
-        for arm in _ARMS
-    }
-
+        # A model whose few rows held only one label gives way to their smoothed base rate.
+        base_rate = (model.training_positives + 0.5) / (model.training_rows + 1)
+        chance = F.coalesce("score", F.lit(base_rate))
+        return scored.where(held_out).select(*_USER, chance.alias(f"p_{arm}"))
 
-def _chance(model: LogisticModel) -> Column:
-    """The model's probability, or a smoothed base rate if its few rows held only one label."""
-    base_rate = (model.training_positives + 0.5) / (model.training_rows + 1)
-    return F.coalesce(model.probability(), F.lit(base_rate))
+    parts = product(_ARMS, range(folds))
+    return side_by_side(run_together(users.sparkSession, chances, parts), _USER)

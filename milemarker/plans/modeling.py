@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milemarker.models import drift, encoding, evaluation, propensity, renewal, segments, uplift
+from milemarker.models.levels import Levels
 from milemarker.models.store import load_model, save_model
 from milemarker.operators import enrichment, features
 from milemarker.operators.experiments import CONVERTED, conversion_label
@@ -29,17 +30,14 @@ def one_hot_features(spark: SparkSession, warehouse: str) -> DataFrame:
     """The indicator that each owner sets in each of the model's categories."""
     profile = owners.user_profile(spark, warehouse)
     rows = materialize(profile.select("user_id", *features.CATEGORIES))
-    levels = encoding.fit_levels(rows, features.CATEGORIES, first_index=len(features.NUMBERS))
-    return encoding.one_hot_features(rows, features.CATEGORIES, levels)
+    return encoding.one_hot_features(rows, _levels(rows))
 
 
 def standardize_features(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each owner's feature vector, scaled as the model sees it."""
     rows = _stored_features(spark, warehouse)
-    fitted = propensity.fit_encoding(rows)
-    encoded = fitted.apply(rows)
-    scaling, _ = encoding.Scaling.measure(encoded, fitted.width)
-    return encoding.standardize_features(encoded, scaling).select("user_id", "features")
+    scales = encoding.fit_scales(rows, features.NUMBERS)
+    return encoding.standardize_features(rows, scales, _levels(rows)).select("user_id", "features")
 
 
 def stratified_split(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -64,7 +62,7 @@ def train_propensity_model(
     spark: SparkSession, warehouse: str, output: str | None = None
 ) -> DataFrame:
     """Measure the purchase model on held-out owners and write the ``model_metrics`` record."""
-    metrics = propensity.model_metrics(_stored_features(spark, warehouse))
+    metrics = propensity.model_metrics(owners.model_features(spark, warehouse))
     now = datetime.datetime.now(datetime.timezone.utc).isoformat(timespec="seconds")
     stamped = metrics.withColumn("generated_at", F.lit(now))
     path = export_json(stamped, output or fresh_folder(spark, "model"), METRICS_EXPORT)
@@ -100,7 +98,7 @@ def score_new_owners(spark: SparkSession, warehouse: str, output: str | None = N
 
 def score_calibration(spark: SparkSession, warehouse: str) -> DataFrame:
     """The conversion rate that each band of purchase scores stands for."""
-    return propensity.score_calibration(_stored_features(spark, warehouse))
+    return propensity.score_calibration(owners.model_features(spark, warehouse))
 
 
 def roc_auc(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -148,6 +146,10 @@ def _stored_features(spark: SparkSession, warehouse: str) -> DataFrame:
     return materialize(owners.model_features(spark, warehouse))
 
 
+def _levels(rows: DataFrame) -> Levels:
+    return Levels.fit(rows, features.CATEGORIES, first_index=len(features.NUMBERS))
+
+
 def _labelled_profile(spark: SparkSession, warehouse: str) -> DataFrame:
     profile = owners.user_profile(spark, warehouse)
     return conversion_label(profile, Warehouse(spark, warehouse).orders)

@@ -3,15 +3,20 @@
 import datetime
 import json
 import math
+import re
 from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from milemarker.errors import ModelInputError, NotConverged
 from milemarker.models import encoding, evaluation, logistic, propensity
+from milemarker.models.levels import Levels
+from milemarker.operators import joins
 from milemarker.operators.experiments import CONVERTED
 from milemarker.operators.features import CATEGORIES, NUMBERS, TOUCH_COUNTS
 from milemarker.operators.frames import local_frame
@@ -73,17 +78,33 @@ def test_identical_owners_all_score_one_half(features):
 def test_an_unseen_level_sets_no_indicator(spark):
     schema = "user_id string, trips int, tier string"
     seen = local_frame(spark, [("x", 4, "T1"), ("y", None, None)], schema)
-    fitted = encoding.Encoding.fit(seen, ["trips"], ["tier"])
+    scales, levels = encoding.fit_scales(seen, ["trips"]), Levels.fit(seen, ["tier"], 1)
     rows = local_frame(spark, [("a", None, "T9"), ("b", 1, None)], schema)
-    total = encoding.weighted_sum(np.array([1.0, 10.0, 100.0]))
-    encoded = fitted.apply(rows).orderBy("user_id").select(encoding.INPUTS, total).collect()
-    assert [(*inputs.toArray(), dot) for inputs, dot in encoded] == [(4, 0, 0, 4), (1, 0, 1, 101)]
-    indicators = encoding.one_hot_features(rows, ["tier"], fitted.levels)
-    assert tuples(indicators) == [("b", "tier", "tier_unknown", 2)]
+    scaled = encoding.standardize_features(rows, scales, levels).orderBy("user_id")
+    assert tuples(scaled, "features") == [([0, -1, -1],), ([0, -1, 1],)]
+    assert tuples(encoding.one_hot_features(rows, levels)) == [("b", "tier", "tier_unknown", 2)]
 
 
 @pytest.mark.usefixtures("without_broadcasts")
-def test_thousands_of_levels_are_encoded_scaled_and_fitted(spark):
+def test_only_a_huge_category_is_joined_by_shuffle(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100_000)
+    columns = dict.fromkeys(CATEGORIES, F.col("id") % 3) | {"model_segment": F.col("id") % 500}
+    rows = materialize(spark.range(1000).withColumns(columns).withColumnRenamed("id", "user_id"))
+    indicators = encoding.one_hot_features(rows, Levels.fit(rows, CATEGORIES))
+
+    indicators.explain()
+    plan = capsys.readouterr().out
+    for name in set(CATEGORIES) - {"model_segment"}:
+        assert re.search(rf"BroadcastHashJoin \[concat\({name}", plan)
+    assert plan.count("SortMergeJoin") == 1
+    assert all("model_segment" in key for key in re.findall(r"hashpartitioning\((.*)", plan))
+    last = indicators.where("user_id = 499")
+    assert sorted(tuples(last, "feature_index")) == [(n,) for n in (1, 4, 7, 10, 456, 513, 516)]
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_thousands_of_levels_are_encoded_scaled_and_fitted(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100_000)
     number = F.col("id")
     columns = dict.fromkeys(NUMBERS + CATEGORIES, F.lit(None).cast("int")) | {
         "user_id": F.format_string("u%04d", number),
@@ -97,7 +118,7 @@ def test_thousands_of_levels_are_encoded_scaled_and_fitted(spark):
 
     model, scored = propensity.fit_and_score(features)
 
-    weights = np.append(model.coefficients, model.intercept)
+    weights = propensity.propensity_coefficients(model).toPandas().coefficient.to_numpy()
     textbook = TextbookModel.fit(inputs, rows[CONVERTED], start=weights, steps=2)
     np.testing.assert_allclose(weights, textbook.weights, atol=1e-3)
     scores = scored.orderBy("user_id").toPandas().score
@@ -105,18 +126,60 @@ def test_thousands_of_levels_are_encoded_scaled_and_fitted(spark):
     imputed = encoding.impute_features(features, encoding.fit_fills(features, NUMBERS), CATEGORIES)
     assert list(imputed.toPandas().trips_30d) == list(inputs.trips_30d)
     last = features.where(number == 2499)
-    scaled = encoding.standardize_features(model.encoding.apply(last), model.scaling).first()
+    scaled = encoding.standardize_features(last, model.scales, model.levels).first()
     np.testing.assert_allclose(scaled.features, textbook.design(inputs)[2499, :-1], atol=1e-9)
-    indicators = encoding.one_hot_features(last, CATEGORIES, model.encoding.levels)
+    indicators = encoding.one_hot_features(last, model.levels)
     assert ("acquisition_channel_shop 2499", 2515) in tuples(indicators, *indicators.columns[2:])
 
 
-def test_an_unfinished_fit_is_reported(features, monkeypatch):
-    monkeypatch.setattr(logistic, "MAX_ITERATIONS", 2)
-    with pytest.raises(NotConverged):
+@pytest.mark.parametrize(("setting", "value"), [("MAX_ITERATIONS", 2), ("TOLERANCE", 1e-3)])
+def test_an_unfinished_fit_is_reported_even_if_the_optimiser_is_content(
+    features, monkeypatch, setting, value
+):
+    monkeypatch.setattr(logistic, setting, value)
+    with pytest.raises(NotConverged, match="gradient"):
         propensity.fit_propensity(features)
 
 
+def test_training_stores_its_features_twice_and_ranks_its_scores_once(
+    spark, messy_warehouse, monkeypatch
+):
+    stored, context = [], spark.sparkContext
+    frame, fit = type(spark.range(0)), LogisticRegression.fit
+
+    def watched(store, rows_of):
+        return lambda self, *args: stored.append(rows_of(self).columns) or store(self, *args)
+
+    def uncounted_fit(*args):
+        context.setLocalProperty("spark.jobGroup.id", "optimiser")
+        fitted = fit(*args)
+        context.setLocalProperty("spark.jobGroup.id", "training")
+        return fitted
+
+    monkeypatch.setattr(frame, "checkpoint", watched(frame.checkpoint, lambda rows: rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched(DataFrameWriter.parquet, _written))
+    monkeypatch.setattr(LogisticRegression, "fit", uncounted_fit)
+    context.setLocalProperty("spark.jobGroup.id", "training")
+    try:
+        modeling.train_propensity_model(spark, messy_warehouse)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    assert sum("trips_30d" in columns for columns in stored) == 2
+    assert sum("score" in columns for columns in stored) == 1
+    # The optimiser's own jobs, one for each step, depend on the data.
+    assert 40 < len(context.statusTracker().getJobIdsForGroup("training")) <= 62
+
+
+def test_one_ranking_gives_the_exact_auc_despite_ties(spark):
+    few_scores = F.xxhash64("user_id") % 4 + F.col(CONVERTED)
+    rows = _labelled(spark, 200, 60).withColumn("score", few_scores)
+    local = rows.toPandas()
+    assert evaluation.ranking_quality(rows, CONVERTED).first().auc == pytest.approx(
+        auc(local.score, local[CONVERTED]), abs=1e-12
+    )
+
+
 def test_training_needs_one_row_per_user_and_both_labels(features):
     with pytest.raises(ModelInputError, match="one row each"):
         propensity.model_metrics(features.union(features))
@@ -236,6 +299,10 @@ def test_without_owners_there_is_nothing_to_score(spark, empty_warehouse, plan):
     assert plan(spark, empty_warehouse).collect() == []
 
 
+def _written(writer: DataFrameWriter):
+    return writer._df
+
+
 def _labelled(spark, users: int, buyers: int):
     rows = [(str(number), int(number < buyers)) for number in range(users)]
     return local_frame(spark, rows, f"user_id string, {CONVERTED} int")
