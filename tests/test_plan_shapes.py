@@ -70,6 +70,11 @@ def test_the_funnel_shuffles_each_of_its_five_tables_once(explain):
     assert explain(lifecycle.lifecycle_funnel).count("hashpartitioning(") == 5
 
 
+def test_attribution_sorts_its_timeline_once(explain):
+    plan = explain(credit.attribution_models)
+    assert len(re.findall(r"Arguments: \[user_id#\d+ ASC.*day#", plan)) == 1
+
+
 def test_the_frequency_cap_trims_busy_days_before_shuffling_them(explain):
     assert re.search(r"row_number\(\), 3, Partial", explain(outreach.apply_frequency_cap))
 
