@@ -6,7 +6,7 @@ Each part knows the position of its first token, so nothing is lost and no row h
 """
 
 import hashlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -55,18 +55,23 @@ def conversation_parts(turns: DataFrame, model: bytes, part_tokens: int = PART_T
 
 
 def summed_up(
-    parts: DataFrame, counts: Mapping[str, Column], texts: Mapping[str, Column]
+    parts: DataFrame,
+    counts: Mapping[str, Column],
+    texts: Mapping[str, Column],
+    joined: Sequence[str] = (),
 ) -> DataFrame:
     """Per ``conv_id``, the sum of each of its parts' ``counts`` and the SHA-256 of their ``texts``.
 
     A single part is digested where it lies. SHA-256 cannot be computed in pieces, so several parts
-    stream through one task in order, which holds only a few of them at a time.
+    stream through one task in order, which holds only a few of them at a time. The ``joined``
+    columns are short texts that are put end to end.
     """
     is_whole = (F.col("first_position") == 0) & F.col("is_last")
     reduced = parts.select(
         "conv_id",
         "first_position",
         "is_last",
+        *joined,
         *(count.cast("long").alias(name) for name, count in counts.items()),
         *(
             F.when(is_whole, F.sha2(text, 256)).otherwise(text).alias(name)
@@ -74,10 +79,11 @@ def summed_up(
         ),
     )
     reduced = Scratch(parts.sparkSession, "digests").store(reduced)
-    whole = reduced.where(is_whole).select("conv_id", *counts, *texts)
+    whole = reduced.where(is_whole).select("conv_id", *counts, *joined, *texts)
     cut = reduced.where(~is_whole).repartition("conv_id")
     in_order = cut.sortWithinPartitions("conv_id", "first_position")
-    sum_up = partial(_summary_batches, list(counts), list(texts), to_arrow_schema(whole.schema))
+    schema = to_arrow_schema(whole.schema)
+    sum_up = partial(_summary_batches, list(counts), list(texts), joined, schema)
     return whole.union(in_order.mapInArrow(sum_up, whole.schema))
 
 
@@ -126,17 +132,29 @@ def _cut(counted: DataFrame, part_tokens: int) -> DataFrame:
 
 
 def _summary_batches(
-    counts: list[str], texts: list[str], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    counts: Sequence[str],
+    texts: Sequence[str],
+    joined: Sequence[str],
+    schema: pa.Schema,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     def summary(conv_id: int | None, parts: Iterator[dict]) -> dict:
         sums = dict.fromkeys(counts, 0)
         digests = {name: hashlib.sha256() for name in texts}
+        pieces = {name: [] for name in joined}
         for part in parts:
             for name in counts:
                 sums[name] += part[name]
             for name in texts:
                 digests[name].update(part[name].encode())
-        return {"conv_id": conv_id, **sums, **{name: digests[name].hexdigest() for name in texts}}
+            for name in joined:
+                pieces[name].append(part[name])
+        return {
+            "conv_id": conv_id,
+            **sums,
+            **{name: digests[name].hexdigest() for name in texts},
+            **{name: "".join(pieces[name]) for name in joined},
+        }
 
     conversations = groupby(as_rows(batches), itemgetter("conv_id"))
     return as_batches((summary(conv_id, parts) for conv_id, parts in conversations), schema)
