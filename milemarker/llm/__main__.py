@@ -18,6 +18,10 @@ REPORTS = {
     queries.embedding_duplicates: None,
     queries.conversation_trees: None,
     queries.secret_findings: "--ledger",
+    queries.repaired_conversations: None,
+    queries.hard_negatives: None,
+    queries.personal_data: None,
+    queries.without_personal_data: None,
 }
 
 

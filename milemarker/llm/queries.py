@@ -1,5 +1,6 @@
 """Each corpus operator as a ready-made report over a folder of tables."""
 
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,9 +8,14 @@ from pyspark.sql import functions as F
 
 from milemarker.llm import chat_trees, quality, secret_scan, sentence_pieces, simhash, warc
 from milemarker.llm.chat_parts import PART_TOKENS, summed_up
+from milemarker.llm.conversation_repair import FAULTS, repair_conversations, repaired_turns
 from milemarker.llm.decontamination import benchmark_overlap
 from milemarker.llm.embedding_dedup import embedding_groups
+from milemarker.llm.hard_negatives import mine_hard_negatives
 from milemarker.llm.language_model import score_documents
+from milemarker.llm.pii import fit_pii_detector
+from milemarker.llm.pii_candidates import RULED_KINDS
+from milemarker.llm.pii_examples import planted_examples
 from milemarker.llm.tables import read_table, texts, tokenizer_file
 from milemarker.llm.token_counts import count_tokens
 from milemarker.sources.storage import fresh_folder
@@ -19,6 +25,7 @@ SQL_FOLDER = Path(__file__).with_name("sql")
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 2048
+ANCHOR_EVERY = 100
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +129,65 @@ def chat_digests(turns: DataFrame, part_tokens: int = PART_TOKENS) -> DataFrame:
 def secret_findings(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
     """The secrets in each document; with the ``ledger`` of an earlier run, only news is scanned."""
     scanner = secret_scan.SecretLedger(spark, ledger or fresh_folder(spark, "ledger"))
-    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    found = scanner.scan(read_table(spark, folder, "documents")).select("path.doc_id", "spans")
+    return _span_report(found, [rule.kind for rule in secret_scan.BASE_RULES])
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's conversations without blank or repeated turns, and with roles in order."""
+    return repaired_turns(repair_conversations(read_table(spark, folder, "conversations")))
+
+
+def repair_digests(turns: DataFrame, expected: DataFrame, **options: int) -> DataFrame:
+    """Each ``expected`` conversation's faults and cheapest edits, and a digest of it as repaired.
+
+    One of which no turn has arrived has zeros, an empty audit and the digest of an empty text.
+    """
+    counts = ("gaps", *FAULTS, "illegal", "cost")
+
+    def line(turn: Column) -> Column:
+        separator = F.when(turn.turn > 0, "\n").otherwise("")
+        return F.concat(separator, turn.role, F.lit(":"), turn.text)
+
+    found = summed_up(
+        repair_conversations(turns, **options),
+        {name: F.col(name) for name in counts},
+        {"repaired_sha256": F.array_join(F.transform("turns", line), "")},
+        joined=["audit"],
+    )
+    ids = expected.select(F.col("conv_id").cast("long").alias("expected_id")).distinct()
+    return ids.join(found, F.col("expected_id").eqNullSafe(F.col("conv_id")), "left").select(
+        F.col("expected_id").alias("conv_id"),
+        *(F.zeroifnull(name).alias(name) for name in counts),
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
+
+
+def triplets(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for the five best matches of every row whose id is a multiple of 100."""
+    return mine_hard_negatives(embeddings, is_anchor=F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Anchor, positive and hard negative triplets from the folder's labelled embeddings."""
+    return triplets(read_table(spark, folder, "embeddings"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document, by a detector fitted to values planted in its corpus."""
+    docs = read_table(spark, folder, "documents")
+    return _span_report(fit_pii_detector(planted_examples(docs)).find(docs), RULED_KINDS)
+
+
+def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's documents with a placeholder for all that ``personal_data`` finds."""
+    docs = read_table(spark, folder, "documents")
+    return fit_pii_detector(planted_examples(docs)).redact(docs)
+
+
+def _span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Per document, a count of each of these kinds, a digest of their spans, and all spans."""
 
     def of_kind(*wanted: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*wanted))
@@ -131,8 +196,8 @@ def secret_findings(spark: SparkSession, folder: str, ledger: str | None = None)
         described = F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
         return F.array_join(described, ",")
 
-    return scanner.scan(read_table(spark, folder, "documents")).select(
-        "path.doc_id",
+    return found.select(
+        "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
