@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from milemarker.functions.arithmetic import quotient
-from milemarker.functions.columns import first_match, record
+from milemarker.functions.columns import first_match, holds, record
 from milemarker.llm import edit_weights
 from milemarker.llm.batches import as_batches, as_rows
 from milemarker.llm.edit_weights import DOOMED, FINISHED, NOTHING, OTHER_ROLE, RANKS
@@ -88,13 +88,13 @@ def _ordered_rows() -> Column:
 
 def _whole(rows: DataFrame) -> DataFrame:
     """One part for each of conversations that are known to be short."""
-    firsts = F.transform("said", lambda said: F.array_position("said", said).cast("int") - 1)
+    is_first = F.transform("said", lambda said, index: F.array_position("said", said) > index)
+    previous = _heading(F.get("rows", -1)).alias("previous")
     return (
         rows.groupBy("conversation")
         .agg(_ordered_rows())
         .withColumn("said", F.col("rows.said"))
-        .withColumn("firsts", firsts)
-        .select("conversation", "rows", _faults(), _heading(F.get("rows", -1)).alias("previous"))
+        .select("conversation", "rows", _faults(is_first), previous)
         .withColumns({name: F.lit(value).cast("long") for name, value in _WHOLE.items()})
     )
 
@@ -108,7 +108,8 @@ def _cut(rows: DataFrame, part_turns: int, scratch: Scratch) -> DataFrame:
     gathered = scratch.store(running.groupBy("conversation", part).agg(_ordered_rows()))
     scratch.discard(spread)
     with_firsts = gathered.join(_first_occurrences(gathered), _KEY, "left")
-    parts = scratch.store(with_firsts.select(*_KEY, "rows", _faults()))
+    is_first = F.transform("rows", lambda _, index: holds(F.array_contains("firsts", index)))
+    parts = scratch.store(with_firsts.select(*_KEY, "rows", _faults(is_first)))
     scratch.discard(gathered)
 
     @F.arrow_udf(from_arrow_type(_CROSSINGS))
@@ -187,13 +188,12 @@ def _heading(row: Column) -> Column:
     return record(turn=row["turn"], initial=F.substring(row["said"]["role"], 1, 1))
 
 
-def _faults() -> Column:
-    def fault(text: Column, index: Column) -> Column:
-        is_first = F.array_contains("firsts", index).eqNullSafe(True)
+def _faults(first_to_say_it: Column) -> Column:
+    def fault(text: Column, is_first: Column) -> Column:
         tests = (text.rlike(f"[^{_SPACE}]"), is_first, text.rlike(rf"[.!?][{_SPACE}]*+\z"))
         return first_match((~passed, name) for passed, name in zip(tests, FAULTS))
 
-    return F.transform("rows.said.text", fault).alias("faults")
+    return F.zip_with("rows.said.text", first_to_say_it, fault).alias("faults")
 
 
 def _shape() -> Column:
