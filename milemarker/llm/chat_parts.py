@@ -12,7 +12,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -29,7 +29,8 @@ PART_TOKENS = 131_072
 def conversation_parts(turns: DataFrame, model: bytes, part_tokens: int = PART_TOKENS) -> DataFrame:
     """A stored row per part: ``conv_id``, ``first_position``, ``is_last`` and ordered ``turns``.
 
-    A part has the turns that begin in the same stretch of ``part_tokens`` positions.
+    A part has the turns that begin in the same stretch of ``part_tokens`` positions. Its
+    ``history`` is a 128-bit digest of all turns before it, and null if there are none.
     """
     scratch = Scratch(turns.sparkSession, "conversations")
     role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))) for name in Turn._fields)
@@ -94,7 +95,13 @@ def _ordered_turns() -> Column:
 def _whole(rows: DataFrame) -> DataFrame:
     """One part for each of conversations that are known to be short."""
     gathered = rows.groupBy(F.col("conversation.conv_id").alias("conv_id")).agg(_ordered_turns())
-    return gathered.withColumns({"first_position": F.lit(0).cast("long"), "is_last": F.lit(True)})
+    return gathered.withColumns(
+        {
+            "first_position": F.lit(0).cast("long"),
+            "is_last": F.lit(True),
+            "history": F.lit(None).cast("array<long>"),
+        }
+    )
 
 
 def _with_token_counts(rows: DataFrame, model: bytes) -> DataFrame:
@@ -119,15 +126,22 @@ def _cut(counted: DataFrame, part_tokens: int) -> DataFrame:
     )
     # The begin token belongs to the first turn, and moves every later one by a position.
     position = before - F.col("start") + (before > F.col("start")).cast("long")
-    return (
-        lookup(running, extents, ["conversation"], spread_by="running_total")
-        .groupBy("conversation", quotient(position, part_tokens))
-        .agg(
-            F.min(position).alias("first_position"),
-            F.bool_or(through == F.col("end")).alias("is_last"),
-            _ordered_turns(),
-        )
-        .select("conversation.conv_id", "first_position", "is_last", "turns")
+    placed = lookup(running, extents, ["conversation"], spread_by="running_total")
+    parts = placed.groupBy("conversation", quotient(position, part_tokens).alias("part"))
+    halves = {f"half{n}": F.bit_xor(F.xxhash64(F.lit(n), position, "entry.said")) for n in (0, 1)}
+    earlier = Window.partitionBy("conversation").orderBy("part")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    digest = F.array(*(F.bit_xor(half).over(earlier) for half in halves))
+    histories = parts.agg(*(own.alias(half) for half, own in halves.items())).select(
+        "conversation", "part", F.when(F.col("part") > 0, digest).alias("history")
+    )
+    gathered = parts.agg(
+        F.min(position).alias("first_position"),
+        F.bool_or(through == F.col("end")).alias("is_last"),
+        _ordered_turns(),
+    )
+    return gathered.join(histories, ["conversation", "part"]).select(
+        "conversation.conv_id", "first_position", "is_last", "history", "turns"
     )
 
 

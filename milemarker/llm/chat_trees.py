@@ -2,7 +2,9 @@
 
 A tree is one training sequence. Its nodes are turns, laid out depth-first. A token's position id
 counts from the start of its own conversation, and a node attends causally to itself and to the
-intervals that its ancestors occupy. Each conversation thus sees exactly what it would see alone.
+intervals that its ancestors occupy. Where a very long conversation goes on in another tree,
+``part_links`` names the tree and intervals that it continues. Each conversation thus sees exactly
+what it would see alone.
 """
 
 from collections.abc import Iterator
@@ -12,16 +14,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from milemarker.functions.columns import record
 from milemarker.llm.batches import as_batches, as_rows
 from milemarker.llm.chat_parts import PART_TOKENS, conversation_parts
 from milemarker.llm.chat_template import ChatTokenizer, Turn, parse, unescape
 
 TREE_TOKENS = 8192
 TREE_CONVERSATIONS = 1024
+# A new tree repeats the shared turns, so they must first have served this many times their length.
+TOKENS_PER_SHARED = 3
 
 _INTERVAL = {"start": pa.int32(), "end": pa.int32()}
 _PART = {"conv_id": pa.int64(), "first_position": pa.int64(), "is_last": pa.bool_()}
@@ -61,22 +66,45 @@ def build_trees(
 
     Conversations are range-sorted by their turns, which is depth-first order, and a tree ends when
     it is full. So a system prompt that most conversations share opens many trees in many tasks.
-    A conversation longer than ``tree_tokens`` starts a tree of its own. Beyond ``part_tokens`` it
-    goes on in other trees, up to the entry that ``is_last``: position ids continue there from
-    ``first_position``, and all earlier parts count as ancestors too. No turn is ever cut.
+    The turns that the next conversation shares do not count towards ``tree_tokens``, and long ones
+    raise it, so an opening of any length is shared. Beyond ``part_tokens`` a conversation goes on
+    in further parts, up to the entry that ``is_last``. Position ids continue there from
+    ``first_position``, and parts that follow the same turns share theirs too. No turn is ever cut.
 
     A null role or text is empty. Rows with a null ``conv_id`` are one conversation. Null turn
     numbers come last, ties go by role and text, and a repeated row is a repeated turn. Bytes
-    that are not UTF-8 become U+FFFD, and no turns give no trees.
+    that are not UTF-8 become U+FFFD. Other columns are ignored, whatever they are called, and no
+    turns give no trees.
     """
     model = Path(model_path).read_bytes()
     parts = conversation_parts(turns, model, part_tokens)
-    path = F.transform("turns", lambda turn: F.xxhash64(turn, "first_position"))
+    path = F.transform("turns", lambda turn: F.xxhash64(turn, "history"))
     ranges = parts.withColumn("path", path).repartitionByRange("path", "conv_id")
     ordered = ranges.sortWithinPartitions("path", "conv_id").drop("path")
     return ordered.mapInArrow(partial(_tree_batches, model, tree_tokens), from_arrow_schema(_TREE))
 
 
+def part_links(trees: DataFrame) -> DataFrame:
+    """For each part of a conversation: where its tokens lie, and where those of the part before.
+
+    A ``place`` is a ``tree``, known by the ``conv_id`` and ``first_position`` of its first entry,
+    and ``intervals`` in it. A part attends to all of its ``parent`` place, to that part's parent,
+    and so on; a first part has none.
+    """
+    first = F.col("conversations")[0]
+    tree = F.struct(*(first[name].alias(name) for name in ("conv_id", "first_position")))
+
+    def located(entry: Column) -> Column:
+        node = F.col("nodes")[entry.last_node]
+        own = F.struct(*(node[name].alias(name) for name in _INTERVAL))
+        place = record(tree=tree, intervals=F.array_append(node.ancestors, own))
+        return record(conv_id=entry.conv_id, first_position=entry.first_position, place=place)
+
+    in_order = Window.partitionBy("conv_id").orderBy("first_position")
+    places = trees.select(F.inline(F.transform("conversations", located)))
+    return places.withColumn("parent", F.lag("place").over(in_order))
+
+
 def read_conversations(trees: DataFrame, model_path: str | Path) -> DataFrame:
     """Each conversation as the model sees it, rebuilt from tokens and attention intervals alone.
 
@@ -97,24 +125,26 @@ class _Tree:
         self._nodes: list[dict] = []
         self._runs: list[tuple[np.ndarray, ...]] = []
         self._size = 0
-        self._opening: list[Turn] = []
+        self._history: list[int] | None = None
+        self._turns: list[Turn] = []
         self._path: list[int] = []
 
     def add(self, part: dict) -> bool:
         """Add the conversation's part and say so, unless this tree has others and no room."""
         turns = [Turn(**turn) for turn in part["turns"]]
         opens = part["first_position"] == 0
-        # Later parts follow different turns, so they share nothing even where their own are equal.
-        opening = turns if opens else []
-        shared = sum(takewhile(bool, map(Turn.__eq__, opening, self._opening)))
+        comparable = self._turns if part["history"] == self._history else []
+        shared = sum(takewhile(bool, map(Turn.__eq__, turns, comparable)))
         new = [
             self._tokenizer.encode(turns[n], first=opens and n == 0)
             for n in range(shared, len(turns))
         ]
-        overflows = new and self._size + sum(len(tokens) for tokens, _ in new) > self._max_tokens
+        common = sum(self._nodes[n]["end"] - self._nodes[n]["start"] for n in self._path[:shared])
+        others = self._size - common + sum(len(tokens) for tokens, _ in new)
+        overflows = new and others > max(self._max_tokens, TOKENS_PER_SHARED * common)
         if len(self.members) >= TREE_CONVERSATIONS or (self.members and overflows):
             return False
-        self._opening, self._path = opening, self._path[:shared]
+        self._history, self._turns, self._path = part["history"], turns, self._path[:shared]
         for tokens, mask in new:
             self._append_node(tokens, mask, part["first_position"])
         for node in self._path:
@@ -179,9 +209,12 @@ def _unfold(tokenizer: ChatTokenizer, tree: pa.StructScalar) -> Iterator[dict]:
         if not np.array_equal(positions[seen], member["first_position"] + np.arange(len(seen))):
             raise ValueError(f"conversation {member['conv_id']} has gaps in its position ids")
         formatted = tokenizer.decode(tokens[seen])
+        # Each answer is unescaped alone, or the end of one and the start of the next could pair up.
+        masked = seen[mask[seen]]
+        answers = np.split(tokens[masked], np.flatnonzero(np.diff(masked) > 1) + 1)
         yield {
             **{name: member[name] for name in _PART},
             "turns": [turn._asdict() for turn in parse(formatted)],
             "formatted": formatted,
-            "loss_text": unescape(tokenizer.decode(tokens[seen[mask[seen]]])),
+            "loss_text": "".join(unescape(tokenizer.decode(answer)) for answer in answers),
         }

@@ -1,7 +1,9 @@
 """Chat trees read back exactly. All conversations here are made up for the test."""
 
+import random
+from collections import Counter
 from hashlib import sha256
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, product
 
 import pytest
 from hypothesis import given
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from milemarker.llm import chat_template
 from milemarker.llm.chat_template import ChatTokenizer, Turn, escape, parse, unescape
-from milemarker.llm.chat_trees import build_trees, read_conversations
+from milemarker.llm.chat_trees import build_trees, part_links, read_conversations
 from milemarker.llm.queries import chat_digests
 from milemarker.llm.tables import tokenizer_file
 from milemarker.operators.frames import local_frame
@@ -30,6 +32,14 @@ def tokenizer(model):
     return ChatTokenizer(model.read_bytes())
 
 
+@pytest.fixture
+def in_one_task(spark):
+    """Lets Spark merge small partitions, so that only the trees' own limits end a tree."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
 def table(spark, conversations):
     rows = [(n, k, *turn) for n, turns in conversations.items() for k, turn in enumerate(turns)]
     return with_clashes(local_frame(spark, rows[::-1], TURNS))
@@ -50,6 +60,7 @@ def test_a_turn_has_no_more_tokens_than_its_bound(tokenizer, text):
     assert len(tokens) <= of_bytes + chat_template.MAX_MARK_TOKENS
 
 
+@pytest.mark.usefixtures("in_one_task")
 def test_shared_turns_are_emitted_once_and_each_path_sees_only_itself(spark, model, tokenizer):
     system, ask = Turn("system", "Be brief."), Turn("user", "Is the car locked?")
     yes, no, thanks = Turn("assistant", "Yes."), Turn("assistant", "No."), Turn("user", "Thanks")
@@ -60,12 +71,7 @@ def test_shared_turns_are_emitted_once_and_each_path_sees_only_itself(spark, mod
         4: [system, ask, no, thanks],
         5: [ask],
     }
-    turns = table(spark, talks)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    try:
-        (tree,) = build_trees(turns, model).collect()
-    finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    (tree,) = build_trees(table(spark, talks), model).collect()
 
     assert sorted(node.uses for node in tree.nodes) == [1, 1, 1, 2, 2, 4, 4]
     assert [node.start for node in tree.nodes] == [0, *(node.end for node in tree.nodes[:-1])]
@@ -78,13 +84,55 @@ def test_shared_turns_are_emitted_once_and_each_path_sees_only_itself(spark, mod
         assert [tree.position_ids[at] for at in seen] == list(range(len(seen)))
 
 
+@pytest.mark.usefixtures("in_one_task")
+@pytest.mark.parametrize("part_tokens", [10_000, 30])
+def test_the_nodes_are_those_of_a_naive_trie_and_links_lead_to_all_ancestors(
+    spark, model, tokenizer, part_tokens
+):
+    rng, said = random.Random(4), [Turn("user", "a"), Turn("user", "b"), Turn("assistant", "a")]
+    talks = {n: rng.choices(said, [8, 1, 1], k=rng.randint(1, 12)) for n in range(60)}
+    trie = Counter(tuple(talk[: n + 1]) for talk in talks.values() for n in range(len(talk)))
+
+    def tokens_of(turns) -> tuple[int, ...]:
+        return tuple(t for n, turn in enumerate(turns) for t in tokenizer.encode(turn, n == 0)[0])
+
+    trees = build_trees(table(spark, talks), model, part_tokens=part_tokens).checkpoint()
+    (tree,) = trees.collect()
+
+    nodes = [(tree.position_ids[a], tuple(tree.token_ids[a:b]), n) for a, b, _, n in tree.nodes]
+    depths = {path: len(tokens_of(path[:-1])) for path in trie}
+    assert Counter(nodes) == Counter((d, tokens_of(p)[d:], trie[p]) for p, d in depths.items())
+    for conv_id, links in groupby(sorted(part_links(trees).collect()), lambda link: link.conv_id):
+        _, *later = links = list(links)
+        places = [*(link.parent for link in later), links[-1].place]
+        seen = (t for place in places for a, b in place.intervals for t in tree.token_ids[a:b])
+        assert tuple(seen) == tokens_of(talks[conv_id])
+        assert {place.tree for place in places} == {tree.conversations[0][:2]}
+
+
+@pytest.mark.usefixtures("in_one_task")
+def test_an_opening_longer_than_a_tree_is_still_emitted_once(spark, model):
+    opening = ("system", prose(0, 5000))
+    talks = {n: [opening, ("assistant", prose(n + 1, 10))] for n in range(40)}
+    (tree,) = build_trees(table(spark, talks), model).collect()
+    assert tree.nodes[0].end > 9000 and tree.nodes[0].uses == 40
+
+
+def test_no_two_answers_form_an_escape_between_them(spark, model):
+    texts = ["sleep 5 &", "#65; done", "#9999999; done", "&#", "6", "5;", "", "</", "s>"]
+    answers = list(product(texts, repeat=3))
+    talks = {n: [("assistant", text) for text in three] for n, three in enumerate(answers)}
+    found = read_conversations(build_trees(table(spark, talks), model), model)
+    assert [row.loss_text for row in sorted(found.collect())] == list(map("".join, answers))
+
+
 def test_a_common_opening_is_split_into_bounded_trees(spark, model):
     opening = ("system", prose(0, 20))
     talks = {n: [opening, ("assistant", prose(n % 70, 10))] for n in range(100)}
 
     trees = build_trees(table(spark, talks), model, tree_tokens=200).collect()
 
-    assert max(len(tree.token_ids) for tree in trees) <= 200
+    assert max(len(tree.token_ids) - tree.nodes[0].end for tree in trees) <= 200
     assert 3 < len(trees) < 50
     assert sorted(n for tree in trees for n, *_ in tree.conversations) == list(range(100))
 
