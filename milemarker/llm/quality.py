@@ -4,6 +4,7 @@ One dictionary is built from good text and one from bad. The difference of the t
 sizes, per byte of text, is a margin that a logistic curve turns into a probability.
 """
 
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -49,6 +50,7 @@ class QualityClassifier:
     typical_margin: float
     slope: float
     intercept: float
+    is_fitted: bool = True
 
     def with_scores(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Every row with the probability that its text is good, in a new or replaced column.
@@ -66,7 +68,12 @@ class QualityClassifier:
         return docs.withColumn(name, probability(whole_text(docs).cast("binary")))
 
     def accepted(self, docs: DataFrame, threshold: float = ACCEPT_FROM) -> DataFrame:
-        """The rows that score at least ``threshold``, with all their columns unchanged."""
+        """The rows that score at least ``threshold``, with all their columns unchanged.
+
+        A classifier that could not be fitted knows nothing about any text, and keeps every row.
+        """
+        if not self.is_fitted:
+            return docs
         score = unused_name(docs, "score")
         return self.with_scores(docs, score).where(F.col(score) >= threshold).drop(score)
 
@@ -83,13 +90,16 @@ def fit_quality_classifier(
     ``bytes_per_class`` of each class. The curve is fitted to margins from dictionaries that have
     not seen the text, with the classes weighted back to their shares among all labelled texts.
 
-    Null labels and ids are ignored, and a text labelled both ways is in both classes. Without two
-    texts of each class every score is the smoothed share of good ones: 0.5 without any labels.
+    Null labels and ids are ignored, and a text labelled both ways is in both classes. One text of
+    each class is enough. Without that there is a warning, and the classifier is not fitted: every
+    score is the smoothed share of good texts, 0.5 without any labels, and nothing is rejected.
     """
     classes, populations = _sample(docs, labels, rows_per_class, bytes_per_class)
-    if min(map(len, classes)) < 2:
+    if not all(classes):
+        warnings.warn("no good or no bad text is labelled, so quality is not judged", stacklevel=2)
         log_odds = float(np.log((populations[1] + 1) / (populations[0] + 1)))
-        return QualityClassifier(Dictionaries(b"", b""), 0.0, 0.0, log_odds)
+        return QualityClassifier(Dictionaries(b"", b""), 0.0, 0.0, log_odds, is_fitted=False)
+    classes = [_enough_for_all_folds(members) for members in classes]
     texts = classes[0] + classes[1]
     sizes = np.array([len(members) for members in classes])
     weights = np.repeat(np.divide(populations, sum(populations)) / sizes, sizes)
@@ -101,6 +111,16 @@ def fit_quality_classifier(
     return QualityClassifier(_train_dictionaries(classes), typical, *curve)
 
 
+def _enough_for_all_folds(texts: list[bytes]) -> list[bytes]:
+    """The texts, each cut into as few even pieces as give every fold one; mostly that is one."""
+    pieces = -(-CALIBRATION_FOLDS // len(texts))
+    return [
+        text[len(text) * n // pieces : len(text) * (n + 1) // pieces]
+        for text in texts
+        for n in range(pieces)
+    ]
+
+
 def _margins(savings: np.ndarray, texts: Sequence[bytes], typical: float) -> np.ndarray:
     return (savings + PRIOR_BYTES * typical) / [len(text) + PRIOR_BYTES for text in texts]
 
@@ -163,7 +183,7 @@ def _train_dictionaries(classes: Sequence[Sequence[bytes]]) -> Dictionaries:
             for segments in samples
         ]
     except zstandard.ZstdError:
-        # The trainer refuses a handful of segments; so little text serves as a dictionary as it is.
+        warnings.warn("too little text to train dictionaries; it is used as it is", stacklevel=2)
         trained = [b"".join(segments)[:size] for segments in samples]
     return Dictionaries(*trained)
 

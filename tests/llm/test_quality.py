@@ -1,6 +1,8 @@
 """The compression classifier on held-out rows and odd input."""
 
+import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from milemarker.llm.quality import fit_quality_classifier
@@ -46,10 +48,45 @@ def test_junk_at_the_end_of_a_long_text_counts(spark):
     assert scores[2] < scores[1]
 
 
-@pytest.mark.parametrize(("known", "score"), [([], 0.5), ([(1, 1), (2, 1)], 0.75)])
+def test_scores_follow_from_the_compressed_sizes_and_match_the_label_rate(spark):
+    # Every tenth label is wrong, so that a calibrated curve cannot be a step.
+    known = [int((n % 4 > 0) ^ (n % 10 == 1)) for n in range(400)]
+    texts = [text_of(n) for n in range(400)]
+    docs = frame(spark, enumerate(texts))
+    model = fit_quality_classifier(docs, local_frame(spark, enumerate(known[:200]), LABELS))
+
+    def size(text: bytes, dictionary: bytes) -> int:
+        shared = zstandard.ZstdCompressionDict(dictionary)
+        compressor = zstandard.ZstdCompressor(3, shared, write_dict_id=False)
+        return sum(len(compressor.compress(text[at : at + 256])) for at in range(0, len(text), 256))
+
+    def by_hand(text: bytes) -> float:
+        saved = size(text, model.dictionaries.bad) - size(text, model.dictionaries.good)
+        margin = (saved + 300 * model.typical_margin) / (len(text) + 300)
+        return 1 / (1 + np.exp(-model.slope * margin - model.intercept))
+
+    scores = np.array([row.score for row in sorted(model.with_scores(docs).collect())])
+    np.testing.assert_allclose(scores, [by_hand(text.encode()) for text in texts])
+    unseen, labels = scores[200:], np.array(known[200:])
+    for band in (unseen < 0.5, unseen >= 0.5):
+        assert unseen[band].mean() == pytest.approx(labels[band].mean(), abs=0.05)
+
+
+def test_one_good_text_is_enough_to_keep_the_clean_documents(spark):
+    docs = frame(spark, [(n, text_of(n)) for n in range(140)])
+    labels = local_frame(spark, [(21, 1), (20, 0), (24, 0), (28, 0), (32, 0)], LABELS)
+    kept = fit_quality_classifier(docs, labels).accepted(docs)
+    assert set(bag(kept, "doc_id")) == {(n,) for n in range(140) if n % 4}
+
+
+@pytest.mark.parametrize(
+    ("known", "score"), [([], 0.5), ([(1, 1), (2, 1)], 0.75), ([(1, 0), (2, 0)], 0.25)]
+)
 def test_without_both_classes_every_score_is_the_prior(spark, known, score):
     docs = frame(spark, [(1, "a"), (2, "b"), (3, None)])
-    model = fit_quality_classifier(docs, local_frame(spark, known, LABELS))
+    with pytest.warns(UserWarning, match="not judged"):
+        model = fit_quality_classifier(docs, local_frame(spark, known, LABELS))
+    assert model.accepted(docs).count() == 3
     assert [row.score for row in model.with_scores(docs).collect()] == pytest.approx([score] * 3)
     assert model.accepted(frame(spark, [])).collect() == []
 
@@ -57,5 +94,6 @@ def test_without_both_classes_every_score_is_the_prior(spark, known, score):
 def test_a_few_tiny_texts_are_enough_to_fit(spark):
     docs = frame(spark, [(1, "a"), (2, "b"), (3, None), (4, "!")])
     labels = local_frame(spark, [(1, 1), (2, 1), (3, 0), (4, 0)], LABELS)
-    scored = fit_quality_classifier(docs, labels).with_scores(docs)
+    with pytest.warns(UserWarning, match="too little text"):
+        scored = fit_quality_classifier(docs, labels).with_scores(docs)
     assert scored.where("score BETWEEN 0 AND 1").count() == 4
