@@ -9,9 +9,11 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milemarker.functions.columns import record
+from milemarker.functions.dates import each_between
 from milemarker.llm.components import label_components, spanning_links
 from milemarker.llm.projection_forest import grow_forest, unit_vectors
 from milemarker.llm.tables import Scratch
@@ -42,6 +44,7 @@ def embedding_groups(
 
     Every row, even if its id is null or repeated, gets its ``vec_id``, ``n_links`` to other rows,
     ``component_id``, the smallest id that links reach, and ``kept``, whether that is its own.
+    Other columns are ignored, whatever they are called, and no rows give no rows.
     """
     scratch = Scratch(embeddings.sparkSession, "embeddings")
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
@@ -93,26 +96,50 @@ def embedding_groups(
 
 
 def _places(leaves: DataFrame, leaf_size: int) -> DataFrame:
-    """Per ``node``, its ``places``: each of its leaves, and how many ``blocks`` that leaf fills."""
-    place = F.struct("leaf", F.ceil(F.col("size") / leaf_size).alias("blocks"))
-    return leaves.groupBy("node").agg(F.collect_list(place).alias("places"))
-
-
-def _tiles(placed: DataFrame) -> DataFrame:
-    """Deal each leaf into blocks, and each vector to every pair of blocks that its own is in.
+    """Per ``node``, its ``places``: each leaf, its ``block`` there and its number of partners.
 
     Most leaves are one block. A dense cluster is many, so it is compared in full by many tasks.
+    Every tree ends up with about the same cluster, though. So the largest set of a dense leaf's
+    vectors that have met in an earlier one fills the last blocks, which are not partners.
     """
-    block = F.pmod(F.xxhash64("node"), "blocks")
+    is_dense = F.col("size") > leaf_size
+    first_met = F.min(F.when(is_dense, F.col("leaf"))).over(Window.partitionBy("node"))
+    acquainted = (
+        leaves.where(is_dense)
+        .withColumn("met", first_met)
+        .where(F.col("met") < F.col("leaf"))
+        .groupBy("leaf", "met")
+        .count()
+        .groupBy("leaf")
+        .agg(F.max(F.struct("count", "met")).alias("known"))
+    )
+    dense = lookup(leaves.where(is_dense), acquainted, ["leaf"], spread_by="node")
+    members = union_all([dense, leaves.where(~is_dense)]).withColumn("met", first_met)
+
+    known, is_known = F.zeroifnull("known.count"), F.col("met") == F.col("known.met")
+    new_blocks, known_blocks = (F.ceil(n / leaf_size) for n in (F.col("size") - known, known))
+    draw = F.xxhash64("node")
+    place = record(
+        leaf="leaf",
+        block=F.when(is_known, new_blocks + F.pmod(draw, known_blocks)).otherwise(
+            F.pmod(draw, new_blocks)
+        ),
+        partners=F.when(is_known, new_blocks).otherwise(new_blocks + known_blocks),
+    )
+    return members.groupBy("node").agg(F.collect_list(place).alias("places"))
+
+
+def _tiles(placed: DataFrame) -> DataFrame:
+    """Deal each vector to the pairs of its block with each partner, which are the first blocks."""
     return (
         placed.select("*", F.inline("places"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("other", each_between(F.lit(0), F.col("partners") - 1))
         .select(
             "family",
             "leaf",
-            F.least(block, "other").alias("row_block"),
-            F.greatest(block, "other").alias("column_block"),
-            block.alias("block"),
+            F.least("block", "other").alias("row_block"),
+            F.greatest("block", "other").alias("column_block"),
+            "block",
             "node",
             "copies",
             "embedding",

@@ -3,14 +3,15 @@
 Each level of a tree projects the vectors on a random direction and cuts every large branch in two.
 Vectors in a narrow strip at the cut *spill* into both halves, so close pairs are seldom parted,
 and hardly ever by all trees. A cut is placed where the strip is emptiest for the balance it gives,
-which steers it around dense clusters. A branch that is one dense cluster has no good cut and stays
-whole, however large it is.
+which steers it around dense clusters. A tight branch, with no easy cut, takes the one of its next
+few directions in which it spreads widest. A branch that is one dense cluster has no good cut in any
+of them and stays whole, however large it is.
 
 Large branches are cut a level at a time, from histograms over all tasks. A branch that fits in a
 task grows to its leaves there, by the same rule, which saves a shuffle for each remaining level.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -18,14 +19,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milemarker.functions.arithmetic import quotient
 from milemarker.llm.batches import flat_bytes, offsets_of, owners, slices
 from milemarker.llm.tables import Scratch
 from milemarker.operators.joins import lookup
 
-# Enough for 2 ** 48 leaves. A branch that is still large at this depth is a leaf like any other.
+# A tree's directions. A branch that is still large when they run out is a leaf like any other.
 MAX_DEPTH = 48
+DIRECTIONS_TRIED = 6
 # A cut may spill at most this many vectors per vector on its smaller side.
-MAX_CUT_COST = 0.5
+MAX_CUT_COST = 0.6
+# A cut that is this cheap is taken without trying further directions.
+EASY_CUT_COST = 0.4
 # Counted as spilled in any cut, so that shaving off a few outliers is never free.
 BASE_SPILL = 0.02
 # A task grows branches of up to this many vectors, at about 100 bytes each.
@@ -74,13 +79,19 @@ def grow_forest(
     return scratch.store(leaves.union(dense.select("node", "branch", "size")))
 
 
-def _best_cut(histogram: np.ndarray) -> int | None:
-    """The strip to cut at, given the number of vectors in each; none if no cut is good."""
-    size, through = histogram.sum(), histogram.cumsum()
-    smaller_side = np.minimum(through - histogram, size - through)
-    with np.errstate(divide="ignore"):
-        cost = (histogram + BASE_SPILL * size) / smaller_side
-    return int(cost.argmin()) if cost.min() <= MAX_CUT_COST else None
+def _best_cut(histograms: Iterable[np.ndarray]) -> tuple[int, int] | tuple[None, None]:
+    """The direction and strip to cut at, if any is good, given the vectors in each strip."""
+    least, best = MAX_CUT_COST, (None, None)
+    for direction, histogram in enumerate(histograms):
+        size, through = histogram.sum(), histogram.cumsum()
+        smaller_side = np.minimum(through - histogram, size - through)
+        with np.errstate(divide="ignore"):
+            cost = (histogram + BASE_SPILL * size) / smaller_side
+        if cost.min() <= least:
+            least, best = cost.min(), (direction, int(cost.argmin()))
+        if least <= EASY_CUT_COST:
+            break
+    return best
 
 
 def _cut_large_branches(level: DataFrame, largest: int, scratch: Scratch) -> DataFrame:
@@ -88,8 +99,10 @@ def _cut_large_branches(level: DataFrame, largest: int, scratch: Scratch) -> Dat
 
     Rows of the latter have its ``size``. The others' ``strips`` begin with the next one to use.
     """
-    own, cut = F.conv(F.hex(F.substring("strips", 1, 1)), 16, 10).cast("int"), F.col("cut")
-    later_strips = F.concat(F.substring("strips", 2, MAX_DEPTH), F.lit(bytes(1)))
+    direction, cut = F.col("direction"), F.col("cut")
+    own = F.conv(F.hex(F.substring("strips", direction + 1, 1)), 16, 10).cast("int")
+    padded = F.concat("strips", F.lit(bytes(DIRECTIONS_TRIED)))
+    later_strips = F.substring(padded, direction + 2, MAX_DEPTH)
     sides = F.array_compact(F.array(F.when(own <= cut, 0), F.when(own >= cut, 1)))
     is_cut = cut.isNotNull()
     rows = level.withColumn("size", F.lit(None).cast("long"))
@@ -109,17 +122,21 @@ def _cut_large_branches(level: DataFrame, largest: int, scratch: Scratch) -> Dat
 
 
 def _cuts(growing: DataFrame, strip: Column, largest: int) -> DataFrame:
-    """Each ``branch`` of over ``largest`` ``vectors``, and its ``cut``, null if none is good."""
+    """Each ``branch`` of over ``largest`` ``vectors``; its ``direction`` and ``cut`` if good."""
 
-    def choose(histogram: pa.Table) -> pa.Table:
-        cut = _best_cut(np.bincount(histogram["strip"], histogram["count"]))
-        branch = histogram.select(["branch", "vectors"]).slice(0, 1)
-        return branch.append_column("cut", pa.array([cut], pa.int32()))
+    def choose(counts: pa.Table) -> pa.Table:
+        histograms = np.zeros((DIRECTIONS_TRIED, 256))
+        histograms[counts["direction"], counts["strip"]] = counts["count"]
+        direction, cut = (pa.array([value], pa.int32()) for value in _best_cut(histograms))
+        branch = counts.select(["branch", "vectors"]).slice(0, 1)
+        return branch.append_column("direction", direction).append_column("cut", cut)
 
-    histograms = growing.groupBy("branch", strip.alias("strip")).count()
-    sized = histograms.withColumn("vectors", F.sum("count").over(Window.partitionBy("branch")))
-    large = sized.where(F.col("vectors") > largest).groupBy("branch")
-    return large.applyInArrow(choose, "branch long, vectors long, cut int")
+    tried = growing.withColumn("direction", F.explode(F.lit(list(range(DIRECTIONS_TRIED)))))
+    counts = tried.groupBy("branch", "direction", strip.alias("strip")).count()
+    vectors = quotient(F.sum("count").over(Window.partitionBy("branch")), DIRECTIONS_TRIED)
+    large = counts.withColumn("vectors", vectors).where(F.col("vectors") > largest)
+    columns = "branch long, vectors long, direction int, cut int"
+    return large.groupBy("branch").applyInArrow(choose, columns)
 
 
 def _finish_branches(rows: pa.Table, leaf_size: int) -> pa.Table:
@@ -129,13 +146,13 @@ def _finish_branches(rows: pa.Table, leaf_size: int) -> pa.Table:
     strips = flat_bytes(rows["strips"].combine_chunks())[0].reshape(-1, MAX_DEPTH)
 
     def grow(members: np.ndarray, depth: int) -> Iterator[np.ndarray]:
-        is_large = len(members) > leaf_size and depth < MAX_DEPTH
-        cut = _best_cut(np.bincount(strips[members, depth])) if is_large else None
+        tried = strips[members, depth : depth + DIRECTIONS_TRIED].T
+        direction, cut = _best_cut(map(np.bincount, tried) if len(members) > leaf_size else [])
         if cut is None:
             yield members
         else:
-            yield from grow(members[strips[members, depth] <= cut], depth + 1)
-            yield from grow(members[strips[members, depth] >= cut], depth + 1)
+            yield from grow(members[tried[direction] <= cut], depth + direction + 1)
+            yield from grow(members[tried[direction] >= cut], depth + direction + 1)
 
     branches = np.split(np.arange(len(rows)), np.flatnonzero(branch[1:] != branch[:-1]) + 1)
     leaves = [leaf for members in branches for leaf in grow(members, 0)]

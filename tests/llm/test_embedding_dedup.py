@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from milemarker.llm import embedding_dedup
 from milemarker.llm.embedding_dedup import embedding_groups
 from milemarker.llm.projection_forest import grow_forest
 from milemarker.llm.tables import Scratch
@@ -56,6 +57,44 @@ def test_leaves_are_the_same_whether_one_task_or_many_cut_a_branch(spark):
     assert max(in_one_task)[0] >= len(crowd) and len(in_one_task) > 20
 
 
+def test_a_tight_cluster_is_split_with_fewer_comparisons_than_brute_force(spark):
+    random = np.random.default_rng(3)
+
+    def turned(vectors: np.ndarray, cosine: float) -> np.ndarray:
+        aside = random.standard_normal(vectors.shape)
+        aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+        aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+        return cosine * vectors + np.sqrt(1 - cosine**2) * aside
+
+    # Any two vectors are at about 0.95; only the planted pairs are at the threshold.
+    spread = random.standard_normal((29_000, 63))
+    spread /= np.linalg.norm(spread, axis=1, keepdims=True)
+    spread = np.vstack([spread, turned(spread[:1000], (0.9801 - 0.95) / 0.05)])
+    rows = [(n, np.r_[np.sqrt(0.95), np.sqrt(0.05) * own], 0) for n, own in enumerate(spread)]
+    vectors = local_frame(spark, rows, "node long, embedding array<double>, family int")
+
+    leaves = grow_forest(vectors, 0.1, 8, 512, 0, Scratch(spark, "forest")).toPandas()
+
+    assert (leaves["size"] - 1).sum() < 0.4 * 30_000**2 and leaves["size"].max() <= 512
+    met = leaves[leaves.node < 1000].merge(leaves.assign(node=leaves.node - 29_000))
+    assert met.node.nunique() >= 900
+
+
+def test_a_dense_cluster_is_compared_once_and_not_once_per_tree(spark, monkeypatch):
+    crowd = 1 + 0.001 * np.random.default_rng(1).standard_normal((320, 8))
+    rows = [(n, vector, 0) for n, vector in enumerate(crowd.tolist())]
+    dealt, deal = [], embedding_dedup._tiles
+
+    def counted(placed):
+        dealt.append(dealt[0] if dealt else deal(placed).count())
+        return deal(placed)
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counted)
+    groups = embedding_groups(local_frame(spark, rows, VECTORS), leaf_size=32)
+    assert bag(groups, "n_links", "component_id") == {(319, 0): 320}
+    assert dealt[0] == 320 * 10
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, inf], [-inf, 1.0]]
