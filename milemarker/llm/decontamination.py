@@ -63,9 +63,7 @@ def benchmark_overlap(
     probes = scratch.store(corpus.mapInArrow(probe, f"{ROW_KEY}, {columns}"))
     occurrences = scratch.store(_verified(probes.where(F.col("shingle").isNotNull()), prefixes))
 
-    found = lookup(
-        occurrences, items.select("passage", "item_id"), ["passage"], spread_by="row_key"
-    )
+    found = _items_found(occurrences, items)
     item_ids = found.groupBy("row_key").agg(F.sort_array(F.collect_set("item_id")).alias("ids"))
     n_hit = F.coalesce("n_hit", F.lit(0))
     return (
@@ -150,6 +148,19 @@ def _verified(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     return contained.select("row_key", "passage", *place).distinct()
 
 
+def _items_found(occurrences: DataFrame, items: DataFrame) -> DataFrame:
+    """Each document with the items of its passages, however often those occur in it.
+
+    A passage weighs as many rows as it makes, so one that many items share is split early.
+    """
+    seen = occurrences.select("row_key", "passage").distinct()
+    owners = items.select("passage", "item_id").distinct()
+    sizes = owners.groupBy("passage").agg(F.count("*").alias("items"))
+    made = seen.groupBy("passage").count().join(sizes, "passage")
+    census = made.select("passage", (F.col("count") * F.col("items")).alias("rows"))
+    return lookup(seen, owners, ["passage"], spread_by="row_key", census=census, weight="rows")
+
+
 def _words_hit(occurrences: DataFrame) -> DataFrame:
     """Per document, the size of the union of its occurrences."""
     earlier = Window.partitionBy("row_key").orderBy("start", "stop")
