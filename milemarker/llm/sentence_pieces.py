@@ -31,6 +31,8 @@ from milemarker.llm.tables import valid_text
 _SEPARATOR = 0xFF
 _NO_PIECE = -1
 _REMEMBERED_PAIRS = 300_000
+# With fewer edges than this at a position, array operations cost more than they save.
+_EDGES_WORTH_A_STEP = 256
 
 
 def encode(docs: DataFrame, model_path: str | Path) -> DataFrame:
@@ -72,15 +74,15 @@ class _MergeRules:
         self._pieces = model.pieces
         self._score = {model.pieces[n]: model.scores[n] for n in model.ids_of(NORMAL)}
         self._history = cache(self._history)
-        self._pair_stays_apart = lru_cache(_REMEMBERED_PAIRS)(self._pair_stays_apart)
+        self.pair_stays_apart = lru_cache(_REMEMBERED_PAIRS)(self.pair_stays_apart)
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The verdict on each pair of ids, where ``left`` may be ``_NO_PIECE``."""
         pairs = pa.array(left.astype(np.int64) << 32 | right).dictionary_encode()
-        verdicts = map(self._pair_stays_apart, pairs.dictionary.to_numpy().tolist())
+        verdicts = map(self.pair_stays_apart, pairs.dictionary.to_numpy().tolist())
         return np.fromiter(verdicts, bool)[pairs.indices.to_numpy()]
 
-    def _pair_stays_apart(self, pair: int) -> bool:
+    def pair_stays_apart(self, pair: int) -> bool:
         """Replay both pieces' merges, best and leftmost first, and see if one across them wins."""
         left, right = divmod(pair, 1 << 32)
         on_right = self._history(right)
@@ -178,17 +180,29 @@ class _Encoder:
     def _relax(
         self, ending_at: np.ndarray, piece: np.ndarray, start: np.ndarray, offsets: np.ndarray
     ) -> None:
-        """Relax the edges in the order of their end's position within its word."""
+        """Relax the edges in the order of their end's position within its word.
+
+        Positions that only a few very long words reach are relaxed edge by edge, by the same rule.
+        """
         in_word = batches.ranges(np.zeros(len(offsets) - 1, np.int64), np.diff(offsets))
         in_word = in_word.astype(np.min_scalar_type(in_word.max(initial=0)))
         position = in_word[start + self._size[piece]]
         order = np.argsort(position, kind="stable")
         piece, start = piece[order], start[order]
-        for first, stop in pairwise(np.unique(batches.offsets_of(np.bincount(position)))):
+        edges = np.bincount(position)
+        crowded = np.flatnonzero(edges >= _EDGES_WORTH_A_STEP).max(initial=-1) + 1
+        steps = np.unique(batches.offsets_of(edges[:crowded]))
+        for first, stop in pairwise(steps):
             pieces, starts = piece[first:stop], start[first:stop]
             wins = self._rules.stay_apart(ending_at[starts], pieces)
             ending_at[starts[wins] + self._size[pieces[wins]]] = pieces[wins]
 
+        piece, start = piece[steps[-1] :], start[steps[-1] :]
+        best, stays_apart = memoryview(ending_at), self._rules.pair_stays_apart
+        for right, begin, end in zip(*map(memoryview, (piece, start, start + self._size[piece]))):
+            if stays_apart(best[begin] << 32 | right):
+                best[end] = right
+
 
 class _Decoder:
     def __init__(self, model: PieceModel) -> None:

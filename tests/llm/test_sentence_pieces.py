@@ -55,6 +55,14 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, model, library):
     )
 
 
+def test_megabyte_runs_without_a_word_boundary_get_the_same_ids(spark, model, library):
+    letters = "".join(random.Random(1).choices("acgt", k=300_000))
+    docs = list(enumerate(["=" * 1_000_003, f"a{' ' * 1_000_000}b", letters]))
+    assert bag(encode(frame(spark, docs), model), "doc_id", "ids") == Counter(
+        (n, tuple(library.encode(text))) for n, text in docs
+    )
+
+
 def test_decoding_equals_the_library(spark, model, library):
     lists = [[1, *library.encode("  Grüße 🚗\n"), 2], [], [0], [3 + 0xE2, 264], [2, 1]]
     rows = local_frame(spark, [*enumerate(lists), (9, None)], "n int, ids array<int>")
