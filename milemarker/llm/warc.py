@@ -37,6 +37,7 @@ ARCHIVE_BYTES = 1024 * MEGABYTE
 MAX_GAP_BYTES = 64 * 1024
 MAX_READ_BYTES = 4 * MEGABYTE
 
+_BITMAP_WORDS = 1 << 20
 _RECORD = {
     "record_id": pa.string(),
     "record_type": pa.string(),
@@ -60,7 +61,8 @@ def write_archives(
 
     The payload is the html in UTF-8, empty if null. Of equal payloads of ``revisit_from_bytes`` or
     more, the one with the largest id, then URL, is a response and the others revisit it. Nulls
-    sort first, and repeats of that very row are responses too. No pages give an empty index.
+    sort first, and repeats of that very row are responses too, each with an id of its own. Other
+    columns are ignored, whatever they are called, and no pages give an empty index.
 
     The folder must not hold an index yet. Every task attempt writes archives of its own and Spark
     commits the index last, so whatever a lost executor leaves behind is never listed.
@@ -73,11 +75,27 @@ def write_archives(
         F.length(payload).alias("payload_bytes"),
         payload.alias("payload"),
     )
-    revisits = _revisits(hashed.where(F.col("payload_bytes") >= revisit_from_bytes))
-    records = hashed.join(revisits, ["page", "payload_digest"], "left").select("page.*", "*")
+    scratch = Scratch(pages.sparkSession, "archiving")
     write = partial(_write_batches, _uri(pages.sparkSession, folder), date, archive_bytes)
-    index = records.drop("page").mapInArrow(write, from_arrow_schema(_INDEX))
+
+    def archived(records: DataFrame) -> DataFrame:
+        flat = records.select("page.*", "*").drop("page")
+        return flat.mapInArrow(write, from_arrow_schema(_INDEX))
+
+    large = hashed.where(F.col("payload_bytes") >= revisit_from_bytes).drop("payload")
+    revisits = scratch.store(_revisits(scratch.store(large)))
+    if revisits.isEmpty():
+        index = archived(hashed)
+    else:
+        # Responses go first, so that revisits can name the ids that they were given.
+        responses = scratch.store(archived(_without(hashed, revisits)))
+        originals = responses.groupBy("payload_digest").agg(
+            F.min(F.struct("record_id", "url")).alias("original")
+        )
+        referring = lookup(revisits, originals, ["payload_digest"], spread_by="page")
+        index = responses.union(archived(referring))
     index.write.parquet(storage.join_path(folder, "index"))
+    scratch.keep_only()
     return read_index(pages.sparkSession, folder)
 
 
@@ -159,16 +177,29 @@ def coalesce_reads(places: Iterable[dict]) -> Iterator[list[dict]]:
         yield run
 
 
-def _revisits(candidates: DataFrame) -> DataFrame:
-    """The ``original`` of each page that has one, worked out on digests alone."""
-    scratch = Scratch(candidates.sparkSession, "revisits")
-    digests = scratch.store(candidates.select("page", "payload_digest").distinct())
+def _revisits(digests: DataFrame) -> DataFrame:
+    """The rows whose payload a later page has too, worked out on digests alone."""
     copies = digests.groupBy("payload_digest").agg(
-        F.max("page").alias("original"), F.count("*").alias("copies")
+        F.max("page").alias("latest"), F.count("*").alias("copies")
     )
-    originals = copies.where(F.col("copies") > 1).drop("copies")
-    paired = lookup(digests, originals, ["payload_digest"], spread_by="page", how="inner")
-    return scratch.store(paired.where(F.col("page") != F.col("original")))
+    repeated = copies.where(F.col("copies") > 1).drop("copies")
+    paired = lookup(digests, repeated, ["payload_digest"], spread_by="page", how="inner")
+    return paired.where(F.col("page") != F.col("latest")).drop("latest")
+
+
+def _without(pages: DataFrame, revisits: DataFrame) -> DataFrame:
+    """The pages that are no revisits.
+
+    A join would shuffle every payload. A bitmap of bounded size clears most pages where they lie,
+    and only those that it cannot clear are joined.
+    """
+    word = F.pmod(F.xxhash64("page"), _BITMAP_WORDS).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("page"), 64))
+    bitmap = F.broadcast(revisits.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    tested = pages.select("*", word).join(bitmap, "word", "left")
+    cleared = F.zeroifnull("bits").bitwiseAND(bit) == 0
+    others = tested.where(~cleared).join(revisits, ["page", "payload_digest"], "left_anti")
+    return tested.where(cleared).unionByName(others).select(*pages.columns)
 
 
 def _uri(spark: SparkSession, folder: str) -> str:
@@ -196,15 +227,15 @@ def _write_pages(uri: str, date: str, archive_bytes: int, pages: Iterator[dict])
         with file_system.open_output_stream(f"{folder}/{archive}", compression=None) as stream:
             offset = stream.write(warc_format.info_record(date))
             for page in chain([first], pages):
-                length = stream.write(warc_format.page_record(page, date))
-                original, digest = page["original"], page["payload_digest"]
+                record_id, original = warc_format.new_record_id(), page.get("original")
+                length = stream.write(warc_format.page_record(page, record_id, date))
                 yield {
-                    "record_id": warc_format.record_id(page["page_id"], page["url"], digest),
+                    "record_id": record_id,
                     "record_type": REVISIT if original else RESPONSE,
                     "page_id": page["page_id"],
                     "url": warc_format.target_uri(page["url"]),
-                    "original_id": original and warc_format.record_id(**original, digest=digest),
-                    "payload_digest": digest,
+                    "original_id": original and original["record_id"],
+                    "payload_digest": page["payload_digest"],
                     "archive": archive,
                     "offset": offset,
                     "length": length,

@@ -27,28 +27,28 @@ def target_uri(url: str | None) -> str:
     return quote(url or "about:blank", safe=_URI_CHARACTERS)
 
 
-def record_id(page_id: int | None, url: str | None, digest: str) -> str:
-    """The same id on every run, so that a revisit can name a record that another task writes."""
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {target_uri(url)} {digest}').urn}>"
+def new_record_id() -> str:
+    """An id that no other record has, not even one of the same page."""
+    return f"<{uuid.uuid4().urn}>"
 
 
 def info_record(date: str) -> bytes:
     """The record that opens an archive."""
     headers = {
         "WARC-Type": "warcinfo",
-        "WARC-Record-ID": f"<{uuid.uuid4().urn}>",
+        "WARC-Record-ID": new_record_id(),
         "WARC-Date": date,
         "Content-Type": "application/warc-fields",
     }
     return _member(headers, b"software: milemarker\r\nformat: WARC File Format 1.1\r\n")
 
 
-def page_record(page: dict, date: str) -> bytes:
+def page_record(page: dict, record_id: str, date: str) -> bytes:
     """A response with the page's payload, or a revisit without it if it has an ``original``."""
-    original, digest = page["original"], page["payload_digest"]
+    original, digest = page.get("original"), page["payload_digest"]
     headers = {
         "WARC-Type": REVISIT if original else RESPONSE,
-        "WARC-Record-ID": record_id(page["page_id"], page["url"], digest),
+        "WARC-Record-ID": record_id,
         "WARC-Date": date,
         "WARC-Target-URI": target_uri(page["url"]),
         "WARC-Payload-Digest": f"sha1:{digest}",
@@ -59,8 +59,8 @@ def page_record(page: dict, date: str) -> bytes:
     if original:
         headers |= {
             "WARC-Profile": _IDENTICAL_PAYLOAD,
-            "WARC-Refers-To": record_id(original["page_id"], original["url"], digest),
-            "WARC-Refers-To-Target-URI": target_uri(original["url"]),
+            "WARC-Refers-To": original["record_id"],
+            "WARC-Refers-To-Target-URI": original["url"],
             "WARC-Refers-To-Date": date,
         }
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": page["payload_bytes"]}

@@ -52,6 +52,7 @@ def test_every_payload_comes_back(spark, folder):
 def test_the_index_locates_each_record_in_a_plain_gzip_file(spark, folder):
     index = warc.read_index(spark, str(folder)).collect()
     assert len({row.archive for row in index}) > 3
+    assert len({row.record_id for row in index}) == len(ROWS)
     for row in index:
         content = (folder / row.archive).read_bytes()
         assert gzip.decompress(content).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo")
@@ -61,6 +62,16 @@ def test_the_index_locates_each_record_in_a_plain_gzip_file(spark, folder):
             assert hashlib.sha1(record["payload"]).hexdigest() == row.payload_digest
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_payloads_that_occur_once_are_not_shuffled(spark, capsys):
+    pages = spark.range(50).selectExpr("struct(id) page", "id % 9 payload_digest", "'x' payload")
+    responses = warc._without(pages.checkpoint(), pages.limit(5).drop("payload").checkpoint())
+    responses.explain()
+    cleared, joined = capsys.readouterr().out.split("SortMergeJoin")
+    assert "hashpartitioning(page" in joined and "hashpartitioning(page" not in cleared
+    assert "payload#" in cleared and responses.count() == 45
+
+
 def test_only_selected_records_are_read(spark, folder):
     (folder / "left-by-a-lost-task.warc.gz").write_bytes(b"\x1f\x8b cut short")
     selected = warc.read_index(spark, str(folder)).where(F.col("url").rlike("/1[0-3]5$"))
