@@ -1,7 +1,10 @@
 """Reading a corpus, telling its rows apart, and keeping intermediate tables."""
 
 import os
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +15,8 @@ from milemarker.sources import storage
 ROW_KEY = "row_key struct<doc_id: long, text_hash: long>"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock = threading.Lock()
+_settings_found: dict[SparkSession, list[str]] = {}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,6 +50,15 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(doc_id, F.xxhash64(whole_text(docs)).alias("text_hash")).alias("row_key")
 
 
+def bounded_sample(rows: DataFrame, draw: Column, size: int) -> DataFrame:
+    """At most ``size`` rows, chosen repeatably by the hash ``draw``.
+
+    The table is first thinned to about twice that, or else every task would offer so many.
+    """
+    one_in = max(rows.count() // (2 * size), 1)
+    return rows.where(F.pmod(draw, one_in) == 0).orderBy(draw).limit(size)
+
+
 def unused_name(rows: DataFrame, wish: str) -> str:
     """A name for a temporary column that clashes with none of the frame's own."""
     taken = {name.lower() for name in rows.columns}
@@ -53,6 +67,19 @@ def unused_name(rows: DataFrame, wish: str) -> str:
     return wish
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn on the clean-up of shuffles; whoever leaves last restores what the first one found."""
+    with _cleanup_lock:
+        _settings_found.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, _settings_found[spark].pop())
+
+
 class Scratch:
     """Intermediate tables of one job, in a new folder on shared storage.
 
@@ -69,12 +96,8 @@ class Scratch:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now and return them as stored."""
         path = storage.join_path(self._folder, uuid.uuid4().hex)
-        setting = self._spark.conf.get(_SHUFFLE_CLEANUP)
-        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        try:
+        with _freeing_shuffles(self._spark):
             rows.write.parquet(path, compression="zstd")
-        finally:
-            self._spark.conf.set(_SHUFFLE_CLEANUP, setting)
         table = self._spark.read.schema(rows.schema).parquet(path)
         self._paths[table] = path
         return table
