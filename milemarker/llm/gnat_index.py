@@ -110,7 +110,7 @@ class GnatIndex:
         """The ``count`` best rows in each of a query's windows, over the shards it is sent to.
 
         Queries are indexed rows with arrays of score ``floors`` and ``ceilings``. The result has
-        the query's ``row``, the ``window`` from 0, and each ``found_id`` with ``score`` and ``rank``.
+        the query's ``row``, the ``window`` from 0, and each ``found_id``, ``score`` and ``rank``.
         """
         space = self.space
 

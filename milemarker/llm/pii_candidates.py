@@ -64,7 +64,8 @@ class Generator:
 
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
-_LETTERS = r"A-Za-z0-9À-ɏͰ-ӿ"
+# Digits and the Latin, Greek and Cyrillic letters.
+_LETTERS = r"A-Za-z0-9\x{C0}-\x{24F}\x{370}-\x{4FF}"
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at )", r"(?: ?[\[(]dot[\])] ?| dot |\.)"
 
 GENERATORS = (
@@ -128,7 +129,7 @@ _BEFORE = {
     "identity_cue": r"\b(?:ssn|social security|tax id|passport|ausweis|dni)\b",
     "account_cue": r"\b(?:iban|account|bank|konto|compte|cuenta)\b",
     "birth_cue": r"\b(?:born|birth|dob\b|geboren|geburts|née? le|naissance|nacid[oa]|nacimiento)",
-    "reference_cue": r"\b(?:order|invoice|serial|isbn|version|tracking|ref|sku|rechnung|commande)\b",
+    "trade_cue": r"\b(?:order|invoice|serial|isbn|version|tracking|ref|sku|rechnung|commande)\b",
     "glued_before": r"(?:[\w#$€£/=]|\w[.-])\z",
 }
 # ...and in the text after it.

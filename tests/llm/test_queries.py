@@ -1,18 +1,22 @@
 """The reports on the sample tables, against SQL, brute force and held-out labels."""
 
 import zlib
+from hashlib import sha256
 from itertools import combinations
 
 import duckdb
 import pandas as pd
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from milemarker.llm import __main__ as command_line
 from milemarker.llm import queries
 from milemarker.llm.tables import tokenizer_file
 from tests.comparison import SPARK_TYPES, assert_same_rows
+from tests.llm.corpus import words
 from tests.llm.graphs import components
+from tests.llm.test_pii import ruled_spans
 from tests.llm.test_simhash import distance, fingerprint
 
 
@@ -59,3 +63,40 @@ def test_quality_predictions_agree_with_held_out_labels(spark, medium_warehouse)
     judged = scores[scores.held_out].merge(stored(medium_warehouse, "labels"))
     kept = judged.groupby("quality").predicted.mean()
     assert kept[1] >= 0.98 and kept[0] <= 0.2
+
+
+def test_the_language_model_holds_out_a_seventh_and_beats_unigrams_there(spark, small_warehouse):
+    scores = queries.language_model_scores(spark, small_warehouse).toPandas()
+    docs = scores.merge(stored(small_warehouse, "documents"))
+    assert list(docs.held_out) == [zlib.crc32(str(n).encode()) % 7 == 2 for n in docs.doc_id]
+    assert list(docs.n_tokens) == [len(words(text)) + 1 for text in docs.text]
+    assert set(docs.train_tokens) == {docs.n_tokens[~docs.held_out].sum()}
+    assert docs.score[docs.held_out].sum() > docs.base_score[docs.held_out].sum()
+
+
+def test_piece_id_report(spark, small_warehouse):
+    library = SentencePieceProcessor(model_file=str(tokenizer_file(queries.PIECE_TOKENIZER)))
+    docs = stored(small_warehouse, "documents")
+    encoded = zip(docs.doc_id, map(library.encode, docs.text))
+    expected = [(doc_id, len(ids), ids, True) for doc_id, ids in encoded]
+    assert_same_rows(queries.piece_ids(spark, small_warehouse).collect(), expected)
+
+
+def test_the_embedding_report_links_from_a_cosine_of_98_percent(spark, tmp_path):
+    vectors = [[1.0, 0.0], [0.9801, 0.1985], [0.9799, -0.1995]]
+    table = pd.DataFrame({"vec_id": [1, 2, 3], "embedding": vectors, "label": 0})
+    table.to_parquet(tmp_path / "embeddings.parquet")
+    groups = queries.embedding_duplicates(spark, str(tmp_path)).collect()
+    assert_same_rows(groups, [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)])
+
+
+def test_personal_data_report(spark, medium_warehouse):
+    found = queries.personal_data(spark, medium_warehouse).toPandas()
+    docs = stored(medium_warehouse, "documents").merge(found, how="left")
+    for doc in docs.itertuples():
+        spans = ruled_spans(doc.text)
+        listed = [":".join(map(str, span)) for span in spans]
+        assert doc.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(doc.spans.split(",")) and bool(doc.spans) == bool(spans)
+        for kind in ("email", "ip", "card", "phone"):
+            assert getattr(doc, f"n_{kind}") == sum(span[0] == kind for span in spans)
