@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder with the
 ``labels`` and ``benchmark`` tables. All but the last return the columns they were given. Null and
-empty texts, null and repeated ids, and empty tables are all valid input.
+empty texts, null and repeated ids, extra columns of any name and empty tables are all valid input.
+A text of any length is processed whole, by one task, whose memory grows in proportion to it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from milemarker.sources.storage import fresh_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the compression classifier rejects; without any labels, everything stays."""
+    """Drop what the compression classifier rejects; without labels of both kinds, all stays."""
     return queries.quality_classifier(docs, sf_dir).accepted(docs)
 
 

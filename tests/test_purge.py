@@ -68,8 +68,8 @@ def test_a_purge_survives_a_crash_inside_a_table_and_leaves_no_trace(warehouse,
     links = tuples(warehouse.events, "event_id", "vehicle_id", "touchpoint_id")
     assert_same_rows(links, EVENTS_LEFT)
     for file in filter(Path.is_file, Path(warehouse.folder).rglob("*")):
-        content = pq.read_table(file).to_pylist() if file.suffix == ".parquet" else file.read_bytes()
-        assert "gone" not in str(content), file
+        held = pq.read_table(file).to_pylist() if file.suffix == ".parquet" else file.read_bytes()
+        assert "gone" not in str(held), file
     (audit,) = Path(warehouse.folder, AUDIT_FOLDER).glob("*/part-*")
     records = [tuple(json.loads(line).values()) for line in audit.read_text().splitlines()]
     assert {name: tuple(counts) for name, *counts, _ in records} == COUNTS
