@@ -18,7 +18,7 @@ from milemarker.functions.columns import first_match, holds
 from milemarker.llm import boosting
 from milemarker.llm.pii_candidates import FEATURES, KINDS, RULED_KINDS, candidates
 from milemarker.llm.redaction import blank_out
-from milemarker.llm.tables import Scratch, row_key, unused_name
+from milemarker.llm.tables import Scratch, bounded_sample, row_key, unused_name
 
 MAX_LABELLED_TEXTS = 20_000
 PRECISION = 0.95
@@ -105,8 +105,9 @@ def fit_pii_detector(
     that never reaches it is never reported. Raises ``ModelInputError`` unless both shares hold true
     and false proposals. ``pii_examples`` makes labelled documents for a corpus that has none.
     """
-    sample = labelled.select("doc_id", "text", "spans").orderBy(F.xxhash64("doc_id", "text"))
-    proposed = candidates(sample.limit(max_texts), "spans").where(~F.col("kind").isin(*RULED_KINDS))
+    draw = F.xxhash64("doc_id", "text")
+    sample = bounded_sample(labelled.select("doc_id", "text", "spans"), draw, max_texts)
+    proposed = candidates(sample, "spans").where(~F.col("kind").isin(*RULED_KINDS))
 
     def is_proposed(span: Column) -> Column:
         same_place = (span.start == F.col("start")) & (span.end == F.col("end"))

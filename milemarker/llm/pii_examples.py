@@ -11,7 +11,7 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milemarker.llm.tables import texts
+from milemarker.llm.tables import bounded_sample, texts
 from milemarker.operators.frames import local_frame
 
 EXAMPLES = 6000
@@ -58,8 +58,9 @@ _LABELLED = "doc_id long, text string, spans array<struct<kind: string, start: l
 
 def planted_examples(docs: DataFrame, examples: int = EXAMPLES, seed: int = 0) -> DataFrame:
     """Short texts with their true ``spans``, set among words from up to ``SNIPPETS`` documents."""
-    drawn = texts(docs).select(F.xxhash64("doc_id", F.lit(seed)), F.left("text", F.lit(200)))
-    snippets = drawn.toDF("order", "snippet").orderBy("order", "snippet").take(SNIPPETS)
+    openings = texts(docs).withColumn("text", F.left("text", F.lit(200)))
+    draw = F.xxhash64("doc_id", "text", F.lit(seed))
+    snippets = bounded_sample(openings, draw, SNIPPETS).collect()
     # Only plain words are borrowed, so that no real value slips in unlabelled.
     words = [word for _, text in snippets for word in text.split() if word.strip(".,").isalpha()]
     rng, rows = random.Random(seed), []
