@@ -38,6 +38,7 @@ def score_documents(
     strength: float = STRENGTH,
     seed: int = 0,
     block_bytes: int = BLOCK_BYTES,
+    exact: bool = False,
 ) -> DataFrame:
     """Learn from the rows where ``held_out`` is not true, and score every row, repeated or not.
 
@@ -49,6 +50,8 @@ def score_documents(
 
     Discounts are estimated from how many words and pairs occur once and twice. A run repeats
     exactly, also after lost tasks, given the same seed and the same partitions of the input.
+    The tables of frequent words and pairs are drawn from a close approximation, unless ``exact`` is
+    set, which takes time quadratic in the largest count and so suits small corpora only.
     """
     if burn_in < 0 or samples < 1 or strength <= 0:
         raise ValueError("the model needs at least one sample and a positive strength")
@@ -75,6 +78,7 @@ def score_documents(
         parent_discount=_discount(counted["words seen once"], counted["words seen twice"]),
         strength=strength,
         seed=seed,
+        exact=exact,
     )
     kept = list(range(burn_in + 1, burn_in + samples + 1))
     seatings, parents, parent_totals = _sample(model, pairs, fixed, kept, scratch)

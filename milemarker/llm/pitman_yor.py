@@ -1,6 +1,7 @@
 """What each group of the distributed Pitman-Yor bigram model computes.
 
-There are three kinds of group, all of bounded size however skewed the text is:
+There are three kinds of group. What each keeps is bounded however skewed the text is, but a shard
+also receives one record from every block for each of its words or pairs that occurs there:
 
 - A *block* holds some megabytes of documents, as numbers into its own list of words.
 - A *word shard* holds some words: their ids, counts and seats in the parent restaurant, and the
@@ -131,6 +132,7 @@ class Restaurants:
     parent_discount: float
     strength: float
     seed: int
+    exact: bool
 
     def seat_parent(self, sweep: int, parent_tables: int, inbox: Inbox) -> Iterator[pa.Table]:
         """Word shard: reseat the parent, whose customers are all other tables, and draw weights."""
@@ -143,7 +145,7 @@ class Restaurants:
 
         unseated = self._unseated_mass(parent_tables)
         weight = np.full(len(customers), unseated)
-        tables = draw_tables(customers, weight, self.parent_discount, random)
+        tables = draw_tables(customers, weight, self.parent_discount, random, self.exact)
         mass = _in_units(random.gamma(customers - self.parent_discount * tables + unseated))
         opening = _in_units(random.gamma(self.strength / self.discount + in_context, self.discount))
         yield send("context weights", inbox.owner, context_shards, opening[contexts])
@@ -161,7 +163,7 @@ class Restaurants:
         weight = np.full(len(customers), 1 / (_WEIGHT_UNIT * mass))
         for role, (ids, index) in roles.items():
             weight *= inbox.answers(f"{role} weights", ids % self.shards.word_shards)[0][index]
-        tables = draw_tables(customers, weight, self.discount, random)
+        tables = draw_tables(customers, weight, self.discount, random, self.exact)
         yield send(f"seating {sweep}", inbox.owner, inbox.owner, tables)
         for role, (ids, index) in roles.items():
             yield self.shards.to_words(f"{role} tables", inbox.owner, ids, _sums(index, tables))

@@ -18,23 +18,27 @@ def log_stirling(size: int, discount: float) -> np.ndarray:
     table = np.full((size + 1, size + 1), -np.inf)
     table[1, 1] = 0
     for seated in range(1, size):
-        joins = table[seated, 1 : seated + 1] + np.log(seated - discount * np.arange(1, seated + 1))
-        table[seated + 1, 1 : seated + 1] = np.logaddexp(joins, table[seated, :seated])
-        table[seated + 1, seated + 1] = 0
+        table[seated + 1, 1 : seated + 2] = _one_more(table[seated, 1 : seated + 1], discount)
     return table
 
 
 def draw_tables(
-    customers: np.ndarray, weight: np.ndarray, discount: float, random: np.random.Generator
+    customers: np.ndarray,
+    weight: np.ndarray,
+    discount: float,
+    random: np.random.Generator,
+    exact: bool = False,
 ) -> np.ndarray:
     """Sample every dish's number of tables.
 
     Up to ``TABULATED_CUSTOMERS`` the draw is from the exact distribution, and beyond from its
-    saddle-point approximation, whose error shrinks as the customers grow.
+    saddle-point approximation, whose error shrinks as the customers grow. With ``exact`` every
+    draw is exact, in time quadratic in the customers of the largest dish.
     """
     tables = np.minimum(customers, 1)
     crowded = customers > TABULATED_CUSTOMERS
-    tables[crowded] = _draw_crowded(customers[crowded], weight[crowded], discount, random)
+    draw = _draw_exactly if exact else _draw_crowded
+    tables[crowded] = draw(customers[crowded], weight[crowded], discount, random)
 
     dishes = np.flatnonzero((customers > 1) & ~crowded)
     stirling = log_stirling(int(customers[dishes].max(initial=1)), discount)
@@ -50,6 +54,25 @@ def draw_tables(
     return tables
 
 
+def _one_more(row: np.ndarray, discount: float) -> np.ndarray:
+    """``log S(c + 1, t)`` for 1 to ``c + 1`` tables, from ``log S(c, t)`` for 1 to ``c``."""
+    joins = row + np.log(len(row) - discount * np.arange(1, len(row) + 1))
+    return np.logaddexp(np.append(joins, -np.inf), np.append(-np.inf, row))
+
+
+def _draw_exactly(
+    customers: np.ndarray, weight: np.ndarray, discount: float, random: np.random.Generator
+) -> np.ndarray:
+    """Serve the dishes from the smallest up, keeping only the latest row of Stirling numbers."""
+    tables, row = np.empty_like(customers), np.zeros(1)
+    for dish in np.argsort(customers, kind="stable"):
+        while len(row) < customers[dish]:
+            row = _one_more(row, discount)
+        odds = row + np.arange(len(row)) * np.log(weight[dish])
+        tables[dish] = 1 + np.argmax(odds + random.gumbel(size=len(row)))
+    return tables
+
+
 def _draw_crowded(
     customers: np.ndarray, weight: np.ndarray, discount: float, random: np.random.Generator
 ) -> np.ndarray:

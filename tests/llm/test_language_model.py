@@ -164,3 +164,22 @@ def test_parcels_carry_any_integers_in_order(records):
     senders, *received = Inbox(mail).requests("numbers", 2)
     assert senders.tolist() == [1] * len(records) + [2] * len(records)
     assert list(zip(*received)) == records * 2
+
+
+def test_exact_draws_have_the_exact_mean_beyond_the_table():
+    odds = log_stirling(257, 0.75)[257, 1:] + np.arange(257) * np.log(30)
+    mean = np.average(np.arange(1, 258), weights=np.exp(odds - odds.max()))
+    dishes = np.full(20_000, 257), np.full(20_000, 30.0)
+    drawn = draw_tables(*dishes, 0.75, np.random.default_rng(0), exact=True)
+    assert drawn.mean() == pytest.approx(mean, abs=0.15)
+
+
+@pytest.mark.parametrize("exact", [False, True])
+def test_pairs_with_hundreds_of_customers_score_as_in_the_textbook(spark, exact):
+    docs = [(n, f"{chain_text(n)} {'very common ' * 12}") for n in range(50)]
+    training = [pair for n, text in docs if n % 5 for pair in pairs_of(text)]
+    wanted = [pair for n, text in docs if not n % 5 for pair in pairs_of(text)]
+    assert max(Counter(training).values()) > 256
+    scored = score_documents(frame(spark, docs), F.col("doc_id") % 5 == 0, exact=exact)
+    (found,) = scored.where("held_out").agg(F.sum("score")).first()
+    assert found == pytest.approx(textbook_score(training, wanted), rel=0.01)
