@@ -16,7 +16,7 @@ MEGABYTE = 1 << 20
 ROWS_PER_BATCH = 50_000
 
 # What a row counts for besides its text, so that a batch of empty texts is bounded too.
-_ROW_BYTES = 128
+ROW_BYTES = 128
 _OBJECT_ROWS = 64
 
 
@@ -24,7 +24,7 @@ def sized_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.
     """Regroup rows into batches that end with the row whose ``text`` reaches ``limit`` bytes."""
     held, room = [], limit
     for batch in batches:
-        before = offsets_of(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)
+        before = offsets_of(pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES)
         start = 0
         while start < len(batch):
             stop = min(int(np.searchsorted(before, before[start] + room)), len(batch))

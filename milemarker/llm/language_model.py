@@ -1,33 +1,56 @@
-"""Scoring documents with a hierarchical Pitman-Yor language model (Teh, 2006).
+"""Scoring documents with a hierarchical Pitman-Yor language model of any order (Teh, 2006).
 
-Every word is the context of a Chinese restaurant whose customers are the words that follow it.
-These restaurants share one parent: each of their tables is a customer there, and the parent's own
-tables draw from the uniform distribution. The seating is sampled by Gibbs sweeps over the whole
-corpus, and predictive probabilities are averaged over the last sweeps.
+Every sequence of words is the context of a Chinese restaurant whose customers are the words that
+follow it. Contexts that differ only in their first word share a parent: each of their tables is a
+customer there. The tables of the root, whose context is empty, draw from the uniform distribution.
+The seating is sampled by Gibbs sweeps over the whole corpus, and predictive probabilities are
+averaged over the last sweeps.
 
 No part of the model is broadcast or collected. Counts and seats stay in shards, whose number
-grows with the corpus, and documents look up what they need there. ``pitman_yor`` has the steps.
+grows with the corpus, and documents look up what they need there. ``ngram_shards`` counts,
+``pitman_yor`` samples and scores, and ``relays`` keeps common words from flooding their shards.
 """
 
+from collections import Counter
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milemarker.llm.batches import MEGABYTE
+from milemarker.llm.batches import MEGABYTE, ROW_BYTES
+from milemarker.llm.ngram_shards import ROLES, Shards
 from milemarker.llm.parcels import PARCEL, deliver, of_kind, returned, totals
-from milemarker.llm.pitman_yor import SCORES, Restaurants, Shards
+from milemarker.llm.pitman_yor import SCORES, Restaurants
+from milemarker.llm.relays import FAN_IN, Gathering
 from milemarker.llm.tables import Scratch, whole_text
+from milemarker.operators.frames import union_all
 
+ORDER = 2
 BURN_IN = 4
 SAMPLES = 3
 STRENGTH = 1.0
 BLOCK_BYTES = 6 * MEGABYTE
-MIN_SHARDS = 4
 
-_BLOCK = ("documents", "tokens", "homes")
-_TABLES = ("context tables", "word tables")
-_WEIGHTS = ("context weights", "word weights")
+# A sweep touches only the repeated n-grams of a shard, so a task takes several shards.
+_SWEPT_PER_TASK = 4
+
+
+class _Level(NamedTuple):
+    """The counted n-grams of one length: how the blocks reached them, and what was stored."""
+
+    gathering: Gathering
+    shards: DataFrame
+    ids: DataFrame
+
+
+class _Sweep(NamedTuple):
+    """Each level's seating, how it reached the level below in each role, and the root's sums."""
+
+    seatings: dict[int, DataFrame]
+    gatherings: dict[tuple[int, str], Gathering]
+    root: Counter[str]
+    scratch: Scratch
 
 
 def score_documents(
@@ -39,6 +62,8 @@ def score_documents(
     seed: int = 0,
     block_bytes: int = BLOCK_BYTES,
     exact: bool = False,
+    order: int = ORDER,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Learn from the rows where ``held_out`` is not true, and score every row, repeated or not.
 
@@ -48,52 +73,47 @@ def score_documents(
     under add-one unigrams, ``base_score``, and under the model, ``score``, and its ``perplexity``.
     Without training rows every token is unknown and both scores are zero.
 
-    Discounts are estimated from how many words and pairs occur once and twice. A run repeats
-    exactly, also after lost tasks, given the same seed and the same partitions of the input.
-    The tables of frequent words and pairs are drawn from a close approximation, unless ``exact`` is
-    set, which takes time quadratic in the largest count and so suits small corpora only.
+    A token is predicted from the ``order - 1`` before it in its own text. Discounts are estimated
+    from how many n-grams of each length occur once and twice. A run repeats exactly, also after
+    lost tasks, given the same seed and the same partitions of the input. ``fan_in``, about the
+    most groups that any group hears from, changes no result.
+    The tables of frequent n-grams are drawn from a close approximation, unless ``exact`` is set,
+    which takes time quadratic in the largest count and so suits small corpora only.
     """
     if burn_in < 0 or samples < 1 or strength <= 0:
         raise ValueError("the model needs at least one sample and a positive strength")
+    if order < 2 or fan_in < 2:
+        raise ValueError("the order and the fan-in must be at least 2")
     scratch = Scratch(docs.sparkSession, "language-model")
     flag = F.coalesce(held_out, F.lit(False)).alias("held_out")
     corpus = docs.select(docs["doc_id"].cast("long"), flag, whole_text(docs))
-    n_blocks = (corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
-    shards = Shards(block_bytes, MIN_SHARDS + n_blocks // 4, MIN_SHARDS + n_blocks)
-
-    blocks = scratch.store(corpus.mapInArrow(shards.cut_blocks, PARCEL))
-    words = scratch.store(deliver([of_kind(blocks, "spellings", "counts")], shards.number_words))
-    ids, vocabulary = of_kind(words, "ids"), of_kind(words, "vocabulary")
-    listed = deliver([of_kind(blocks, *_BLOCK), ids], shards.list_pairs)
-    pairs = scratch.store(deliver([listed], shards.merge_pairs))
-    seen_once = of_kind(pairs, "context fixed", "word fixed")
-    fixed = scratch.store(deliver([vocabulary, seen_once], shards.sum_fixed_tables))
-
-    counted = totals(words.union(pairs))
+    shards = Shards(order, *_extent(corpus, block_bytes), block_bytes, fan_in)
+    cut = scratch.store(corpus.mapInArrow(shards.cut_blocks, PARCEL))
+    blocks = of_kind(cut, "documents", "tokens", "stops")
+    levels = _count(shards, cut, blocks, scratch)
+
+    counted = totals(union_all(level.shards for level in levels.values()))
     model = Restaurants(
         shards,
         train_tokens=counted["tokens in all"],
         vocabulary=counted["words in all"],
-        discount=_discount(counted["pairs seen once"], counted["pairs seen twice"]),
-        parent_discount=_discount(counted["words seen once"], counted["words seen twice"]),
+        discounts={
+            n: _discount(counted[f"seen once {n}"], counted[f"seen twice {n}"]) for n in levels
+        },
         strength=strength,
+        kept=range(burn_in + 1, burn_in + samples + 1),
         seed=seed,
         exact=exact,
     )
-    kept = list(range(burn_in + 1, burn_in + samples + 1))
-    seatings, parents, parent_totals = _sample(model, pairs, fixed, kept, scratch)
-
-    of_pairs = [returned(of_kind(pairs, "slots")), of_kind(pairs, "repeated"), *seatings]
-    of_words = [returned(ids), vocabulary, *parents]
-    reports = scratch.store(
-        deliver(of_pairs, partial(model.report_pairs, kept)).union(
-            deliver(of_words, partial(model.report_words, kept))
-        )
-    )
-    scratch.keep_only(blocks, words, reports)
-    score = partial(model.score_block, parent_totals)
-    scores = deliver([of_kind(blocks, *_BLOCK), ids, reports], score, SCORES)
-    return scores.select(
+    sweeps = _Sampler(model, levels).run()
+    reports = [_report(model, n, level, sweeps, scratch) for n, level in levels.items()]
+    scratch.discard(levels[order].shards)
+    for sweep in sweeps:
+        sweep.scratch.keep_only()
+
+    ids = [levels[n].ids for n in range(1, order)]
+    score = partial(model.score_block, [sweep.root for sweep in sweeps])
+    return deliver([blocks, *ids, *reports], score, shards.blocks, SCORES).select(
         "doc_id",
         "held_out",
         "n_tokens",
@@ -105,35 +125,105 @@ def score_documents(
     )
 
 
+def _extent(corpus: DataFrame, block_bytes: int) -> tuple[int, int, int]:
+    """The corpus's bytes of text, its partitions and the blocks they make; at least 1 each."""
+    partitions = corpus.groupBy(F.spark_partition_id().alias("number")).agg(
+        F.sum(F.octet_length("text")).alias("bytes"), F.count("*").alias("rows")
+    )
+    blocks = F.ceil((F.col("bytes") + ROW_BYTES * F.col("rows")) / block_bytes)
+    measured = partitions.agg(F.sum("bytes"), F.max("number") + 1, F.sum(blocks)).first()
+    return tuple(value or 1 for value in measured)
+
+
+def _count(
+    shards: Shards, cut: DataFrame, blocks: DataFrame, scratch: Scratch
+) -> dict[int, _Level]:
+    """Count and number the n-grams of each length, from the ids of the shorter ones."""
+    levels, posted, number = {}, cut, shards.number_words
+    for n in range(1, shards.order + 1):
+        if levels:
+            known = [blocks, *(level.ids for level in levels.values())]
+            posted = deliver(known, partial(shards.list_ngrams, n), shards.blocks)
+            number = partial(shards.number_ngrams, n)
+        gathering = Gathering(shards.from_blocks(n), posted, scratch)
+        stored = scratch.store(deliver([gathering.mail], number, shards.at(n)))
+        levels[n] = _Level(gathering, stored, gathering.answers(stored, f"ids {n}"))
+    return levels
+
+
 def _discount(seen_once: int, seen_twice: int) -> float:
     """Ney's estimate, smoothed so that it lies strictly between 0 and 1."""
     return (seen_once + 1) / (seen_once + 2 * seen_twice + 2)
 
 
-def _sample(
-    model: Restaurants, pairs: DataFrame, fixed: DataFrame, kept: list[int], scratch: Scratch
-) -> tuple[list[DataFrame], list[DataFrame], dict[int, dict[str, int]]]:
-    """Sweep, and return the kept seatings of the contexts and the parent, and the parent's sums."""
-
-    def seat_parent(sweep: int, parent_tables: int, seating: DataFrame) -> DataFrame:
-        step = partial(model.seat_parent, sweep, parent_tables)
-        return scratch.store(deliver([fixed, of_kind(seating, *_TABLES)], step))
-
-    repeated = scratch.store(of_kind(pairs, "repeated"))
-    parent = seat_parent(0, model.vocabulary, pairs)
-    sums = totals(parent)
-    seatings, parents, parent_totals = [], [], {}
-    for sweep in range(1, kept[-1] + 1):
-        step = partial(model.seat_contexts, sweep, sums["mass"])
-        seating = scratch.store(deliver([repeated, of_kind(parent, *_WEIGHTS)], step))
-        if sweep - 1 not in kept:
-            scratch.discard(parent)
-        parent = seat_parent(sweep, sums["tables"], seating)
-        sums = totals(parent)
-        if sweep in kept:
-            seatings.append(of_kind(seating, f"seating {sweep}"))
-            parents.append(of_kind(parent, f"parent {sweep}"))
-            parent_totals[sweep] = sums
-        else:
-            scratch.discard(seating)
-    return seatings, parents, parent_totals
+def _report(
+    model: Restaurants, n: int, level: _Level, sweeps: list[_Sweep], scratch: Scratch
+) -> DataFrame:
+    """The kept seatings of a level, as they reach the blocks that hold its n-grams."""
+    mail = [
+        returned(of_kind(level.shards, f"ids {n}")),
+        of_kind(level.shards, "repeated" if n == model.shards.order else "counts"),
+        *(of_kind(sweep.seatings[n], f"seating {k}") for k, sweep in zip(model.kept, sweeps)),
+    ]
+    stored = scratch.store(deliver(mail, partial(model.report, n), model.shards.at(n)))
+    return level.gathering.answers(stored, f"report {n}")
+
+
+class _Sampler:
+    """Runs the Gibbs sweeps, storing each step and deleting it once nothing will read it."""
+
+    def __init__(self, model: Restaurants, levels: dict[int, _Level]) -> None:
+        self._model, self._spark, shards = model, levels[1].shards.sparkSession, model.shards
+        self._scratch = scratch = Scratch(self._spark, "language-model")
+        self._tasks = {n: -(-shards.at(n) // _SWEPT_PER_TASK) for n in levels}
+        self._repeated, self._singles = {}, {}
+        for n in range(1, shards.order):
+            longer = levels[n + 1].shards
+            routes = (shards.to_shorter(n + 1, f"{role} singles") for role in ROLES)
+            mail = [Gathering(route, longer, scratch).mail for route in routes]
+            mail.append(of_kind(levels[n].shards, "counts"))
+            summed = deliver(mail, partial(shards.sum_singles, n), shards.at(n))
+            self._singles[n] = scratch.store(summed)
+            self._repeated[n + 1] = scratch.store(of_kind(longer, "repeated"))
+
+    def run(self) -> list[_Sweep]:
+        """The sweeps whose seatings are kept."""
+        sweeps = [self._sweep(0, None)]
+        for number in range(1, self._model.kept[-1] + 1):
+            last = sweeps[-1]
+            sweeps.append(self._sweep(number, last))
+            needed = last.seatings.values() if number - 1 in self._model.kept else ()
+            last.scratch.keep_only(*needed)
+        self._scratch.keep_only()
+        return [sweeps[number] for number in self._model.kept]
+
+    def _sweep(self, number: int, last: _Sweep | None) -> _Sweep:
+        model, scratch = self._model, Scratch(self._spark, "language-model")
+        weights = self._weights(last, scratch) if last else {}
+        root = last.root if last else Counter(tables=model.vocabulary)
+        seatings, gatherings, from_above = {}, {}, []
+        for n in range(model.shards.order, 1, -1):
+            mail = [self._repeated[n], *weights.get(n, ()), *from_above]
+            step = partial(model.seat_ngrams, n, number, root["mass"])
+            seatings[n] = scratch.store(deliver(mail, step, self._tasks[n]))
+            for role in ROLES:
+                gatherings[n, role] = Gathering(model.route(n, role), seatings[n], scratch)
+            from_above = [self._singles[n - 1], *(gatherings[n, role].mail for role in ROLES)]
+        step = partial(model.seat_words, number, root["tables"])
+        seatings[1] = scratch.store(deliver(from_above, step, model.shards.at(1)))
+        return _Sweep(seatings, gatherings, totals(seatings[1]), scratch)
+
+    def _weights(self, last: _Sweep, scratch: Scratch) -> dict[int, list[DataFrame]]:
+        """Per level above the words, what its contexts and parents drew given the last seating."""
+        model, weights, chances = self._model, {}, last.seatings[1]
+        for n in range(2, model.shards.order + 1):
+            weights[n] = [
+                last.gatherings[n, "context"].answers(last.seatings[n - 1], "context weights"),
+                last.gatherings[n, "parent"].answers(chances, "chances"),
+            ]
+            if n < model.shards.order:
+                shares, asked = (of_kind(last.seatings[n], kind) for kind in ("shares", "asked"))
+                mail = [self._repeated[n], shares, returned(asked), *weights[n]]
+                step = partial(model.pass_chances, n, last.root["mass"])
+                chances = scratch.store(deliver(mail, step, self._tasks[n]))
+        return weights

@@ -18,6 +18,7 @@ from milemarker.llm.batches import flat_bytes, offsets_of, slices
 from milemarker.operators.frames import union_all
 
 PARCEL = "kind string, sender long, receiver long, payload binary, amount long"
+MAX_TASKS = 1 << 16
 
 
 def parcels(kind: str, sender: int, receivers: np.ndarray, records: pa.Array) -> pa.Table:
@@ -94,14 +95,23 @@ class Inbox:
 
 
 def deliver(
-    mail: Iterable[DataFrame], handle: Callable[[Inbox], Iterable[pa.Table]], schema: str = PARCEL
+    mail: Iterable[DataFrame],
+    handle: Callable[[Inbox], Iterable[pa.Table]],
+    tasks: int,
+    schema: str = PARCEL,
 ) -> DataFrame:
-    """Group the parcels by receiver and collect what ``handle`` makes of each group."""
+    """Group the parcels by receiver and collect what ``handle`` makes of each group.
+
+    Receivers are dealt to the tasks in turn; hashing so few keys would give some tasks several
+    times their share. A task holds one group at a time.
+    """
 
     def handle_group(group: pa.Table) -> pa.Table:
         return pa.concat_tables(handle(Inbox(group)))
 
-    return union_all(mail).groupBy("receiver").applyInArrow(handle_group, schema)
+    dealt = union_all(mail).withColumn("task", (F.col("receiver") % tasks).cast("int"))
+    groups = dealt.repartitionById(min(tasks, MAX_TASKS), "task").groupBy("task", "receiver")
+    return groups.applyInArrow(handle_group, schema)
 
 
 def _table(

@@ -1,124 +1,33 @@
-"""What each group of the distributed Pitman-Yor bigram model computes.
+"""What each shard and block of the distributed Pitman-Yor n-gram model computes.
 
-There are three kinds of group. What each keeps is bounded however skewed the text is, but a shard
-also receives one record from every block for each of its words or pairs that occurs there:
+An n-gram is a dish in the restaurant of its context, and each of its tables is a customer of its
+parent. All but the longest n-grams are also the context of a restaurant, whose totals they keep.
+An n-gram seen once has one customer at one table for good, so only repeated ones are reseated.
 
-- A *block* holds some megabytes of documents, as numbers into its own list of words.
-- A *word shard* holds some words: their ids, counts and seats in the parent restaurant, and the
-  table totals of the restaurants that they are the context of.
-- A *pair shard* holds some (context, word) pairs. Pairs are dealt by a hash of both words, so even
-  the restaurant of the commonest context is spread over all shards.
-
-A pair that was seen once has one customer at one table for good, so sweeps touch only the repeated
-pairs. Each sweep is a blocked Gibbs step. Word shards draw the parent's word probabilities and an
-auxiliary gamma variable per restaurant; given those, all pairs are reseated independently.
+A sweep is a blocked Gibbs step. From the words up, every dish's probability is drawn given the
+seating. Given those and an auxiliary gamma variable per restaurant, the dishes of a level are
+independent, and they are reseated level by level from the longest n-grams down.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 
-from milemarker.llm import batches
-from milemarker.llm.parcels import Inbox, parcels, send, sending_order, tally
+from milemarker.llm.ngram_shards import ROLES, Block, Shards
+from milemarker.llm.parcels import Inbox, send, tally
+from milemarker.llm.relays import Route, factorize, sums
 from milemarker.llm.seating import draw_tables
 
 SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 )
 
-_DOCUMENTS = pa.schema({"doc_id": pa.int64(), "held_out": pa.bool_(), "n_tokens": pa.int64()})
-# The empty word ends every text and is the context of its first word.
-_BOUNDARY = pa.array([b" "], pa.large_binary())
-# Random weights travel as whole multiples of one over this.
-_WEIGHT_UNIT = 4096
-# A pair's slot is 0 if training never saw it, 1 if it saw it once, or else names a repeated pair.
-_FIRST_REPEATED_SLOT = 2
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
-
-
-@dataclass(frozen=True)
-class Shards:
-    """How the corpus is dealt out, and the steps that count it."""
-
-    block_bytes: int
-    word_shards: int
-    pair_shards: int
-
-    def cut_blocks(self, docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Number each block's words, commonest first, and report them to the word shards."""
-        for number, batch in enumerate(batches.sized_batches(docs, self.block_bytes)):
-            block = TaskContext.get().partitionId() << 32 | number
-            words = batches.split_words(batch["text"])
-            spellings, tokens = words.distinct()
-            tokens = np.insert(tokens, words.bounds[1:], len(spellings))
-            spellings = pa.concat_arrays([spellings, _BOUNDARY])
-            columns = [batch["doc_id"], batch["held_out"], np.diff(words.bounds) + 1]
-            documents = pa.record_batch(columns, schema=_DOCUMENTS)
-            counts = np.bincount(tokens[_is_training(documents)], minlength=len(spellings))
-            commonest, rank = _by_frequency(counts)
-            homes = (batches.hashes(spellings) % self.word_shards).astype(np.int64)[commonest]
-            order = sending_order(homes)
-            serialized = pa.array([documents.serialize().to_pybytes()])
-            for mail in (
-                parcels("documents", block, np.array([block]), serialized),
-                send("tokens", block, block, rank[tokens]),
-                send("homes", block, block, homes),
-                parcels("spellings", block, homes[order], spellings.take(commonest[order])),
-                send("counts", block, homes, counts[commonest]),
-            ):
-                yield from mail.to_batches()
-
-    def number_words(self, inbox: Inbox) -> Iterator[pa.Table]:
-        """Word shard: add up the counts and tell the blocks each word's id, small if common."""
-        blocks, counts = inbox.requests("counts", 1)
-        data, _ = batches.flat_bytes(inbox.raw("spellings")[1])
-        starts = np.append(0, np.flatnonzero(data == batches.SPACE) + 1)
-        word = batches.slices(data, starts).dictionary_encode().indices.to_numpy()
-        counts = _sums(word, counts)
-        commonest, rank = _by_frequency(counts)
-        yield send("ids", inbox.owner, blocks, rank[word])
-        yield send("vocabulary", inbox.owner, inbox.owner, counts[commonest])
-        yield tally("tokens in all", counts.sum())
-        yield tally("words in all", np.count_nonzero(counts))
-        yield from _rare_tallies("words", counts)
-
-    def list_pairs(self, inbox: Inbox) -> Iterator[pa.Table]:
-        """Block: report each distinct pair with its training count, which may be zero."""
-        block = _Block(inbox, self)
-        counts = np.bincount(block.pair[_is_training(block.documents)], minlength=len(block.word))
-        context, word = block.ids[block.context], block.ids[block.word]
-        yield send("pairs", inbox.owner, block.pair_homes, context, word, counts)
-
-    def merge_pairs(self, inbox: Inbox) -> Iterator[pa.Table]:
-        """Pair shard: add up the customers, and seat those of each pair at one table."""
-        blocks, context, word, counts = inbox.requests("pairs", 3)
-        (contexts, context), (words, word) = _factorize(context), _factorize(word)
-        keys, pair = _factorize(context * len(words) + word)
-        context, word = contexts[keys // len(words)], words[keys % len(words)]
-        customers = _sums(pair, counts)
-        once, repeated = customers == 1, customers > 1
-        slot = np.where(repeated, np.cumsum(repeated) - 1 + _FIRST_REPEATED_SLOT, customers)
-        yield send("slots", inbox.owner, blocks, slot[pair])
-        cells = context[repeated], word[repeated], customers[repeated]
-        yield send("repeated", inbox.owner, inbox.owner, *cells)
-        for role, ids in (("context", context), ("word", word)):
-            for kind, chosen in (("fixed", once), ("tables", repeated)):
-                distinct, tables = np.unique(ids[chosen], return_counts=True)
-                yield self.to_words(f"{role} {kind}", inbox.owner, distinct, tables)
-        yield from _rare_tallies("pairs", customers)
-
-    def sum_fixed_tables(self, inbox: Inbox) -> Iterator[pa.Table]:
-        """Word shard: per word, the tables of pairs seen once that it is context or word of."""
-        size = inbox.read("vocabulary").size
-        fixed = [_sums(*inbox.read(f"{role} fixed", 2), size) for role in ("context", "word")]
-        yield send("fixed", inbox.owner, inbox.owner, *fixed)
-
-    def to_words(self, kind: str, sender: int, ids: np.ndarray, values: np.ndarray) -> pa.Table:
-        """Parcels that take a value for each word id to that word's shard."""
-        return send(kind, sender, ids % self.word_shards, ids // self.word_shards, values)
+# Random shares that are added up on their way travel as whole multiples of one over this.
+_SHARE_UNIT = 4096
+# Other random weights travel as single-precision numbers without this many of their last bits.
+_DROPPED_BITS = 11
 
 
 @dataclass(frozen=True)
@@ -128,142 +37,200 @@ class Restaurants:
     shards: Shards
     train_tokens: int
     vocabulary: int
-    discount: float
-    parent_discount: float
+    discounts: Mapping[int, float]
     strength: float
+    kept: Sequence[int]
     seed: int
     exact: bool
 
-    def seat_parent(self, sweep: int, parent_tables: int, inbox: Inbox) -> Iterator[pa.Table]:
-        """Word shard: reseat the parent, whose customers are all other tables, and draw weights."""
-        random = np.random.default_rng([self.seed, sweep, 0, inbox.owner])
-        in_context, customers = inbox.read("fixed", 2)
-        context_shards, contexts, tables = inbox.requests("context tables", 2)
-        in_context += _sums(contexts, tables, len(in_context))
-        word_shards, words, tables = inbox.requests("word tables", 2)
-        customers += _sums(words, tables, len(customers))
-
-        unseated = self._unseated_mass(parent_tables)
-        weight = np.full(len(customers), unseated)
-        tables = draw_tables(customers, weight, self.parent_discount, random, self.exact)
-        mass = _in_units(random.gamma(customers - self.parent_discount * tables + unseated))
-        opening = _in_units(random.gamma(self.strength / self.discount + in_context, self.discount))
-        yield send("context weights", inbox.owner, context_shards, opening[contexts])
-        yield send("word weights", inbox.owner, word_shards, mass[words])
-        yield send(f"parent {sweep}", inbox.owner, inbox.owner, in_context, customers, tables)
-        yield tally("customers", customers.sum())
-        yield tally("tables", tables.sum())
-        yield tally("mass", mass[customers > 0].sum())
+    def route(self, level: int, role: str) -> Route:
+        """Parents hear of a level's tables; contexts also of its customers and any shares."""
+        width = 1 if role == "parent" else 2 if level == self.shards.order else 3
+        return self.shards.to_shorter(level, f"{role} tables", width)
 
-    def seat_contexts(self, sweep: int, mass: int, inbox: Inbox) -> Iterator[pa.Table]:
-        """Pair shard: reseat the customers of every repeated pair."""
+    def seat_words(self, sweep: int, root_tables: int, inbox: Inbox) -> Iterator[pa.Table]:
+        """Word shard: reseat the root restaurant, and draw the words' unnormalised chances."""
         random = np.random.default_rng([self.seed, sweep, 1, inbox.owner])
-        context, word, customers = inbox.read("repeated", 3)
-        roles = {"context": _factorize(context), "word": _factorize(word)}
-        weight = np.full(len(customers), 1 / (_WEIGHT_UNIT * mass))
-        for role, (ids, index) in roles.items():
-            weight *= inbox.answers(f"{role} weights", ids % self.shards.word_shards)[0][index]
-        tables = draw_tables(customers, weight, self.discount, random, self.exact)
-        yield send(f"seating {sweep}", inbox.owner, inbox.owner, tables)
-        for role, (ids, index) in roles.items():
-            yield self.shards.to_words(f"{role} tables", inbox.owner, ids, _sums(index, tables))
-
-    def report_pairs(self, sweeps: list[int], inbox: Inbox) -> Iterator[pa.Table]:
-        """Pair shard: tell the blocks each pair's customers, and its tables summed over samples."""
-        blocks, slot = inbox.requests("slots", 1)
-        customers = np.append([0, 1], inbox.read("repeated", 3)[2])
-        tables = np.append([0, len(sweeps)], sum(inbox.read(f"seating {n}")[0] for n in sweeps))
-        yield send("pair report", inbox.owner, blocks, customers[slot], tables[slot])
-
-    def report_words(self, sweeps: list[int], inbox: Inbox) -> Iterator[pa.Table]:
-        """Word shard: tell the blocks each word's count and its seating in every sample."""
-        blocks, word = inbox.requests("ids", 1)
-        yield send("count report", inbox.owner, blocks, inbox.read("vocabulary")[0][word])
-        for sweep in sweeps:
-            seating = (column[word] for column in inbox.read(f"parent {sweep}", 3))
-            yield send(f"parent report {sweep}", inbox.owner, blocks, *seating)
-
-    def score_block(self, samples: dict[int, dict[str, int]], inbox: Inbox) -> Iterator[pa.Table]:
-        """Block: average each pair's predictive probability over the samples, and sum the logs."""
-        block = _Block(inbox, self.shards)
-        customers, tables = inbox.answers("pair report", block.pair_homes, 2)
-        (counts,) = inbox.answers("count report", block.homes)
-        mass = len(samples) * customers - self.discount * tables
-        for sweep, parent in samples.items():
-            in_context, customers, tables = inbox.answers(f"parent report {sweep}", block.homes, 3)
-            seated = customers - self.parent_discount * tables
-            inherited = seated + self._unseated_mass(parent["tables"])
-            inherited /= self.strength + parent["customers"]
-            opening = self.strength + self.discount * in_context
-            mass += opening[block.context] * inherited[block.word]
-        probability = mass / (len(samples) * (self.strength + counts))[block.context]
+        hosts, discount = _Hosts(self, 1, inbox), self.discounts[1]
+        unseated = self._unseated_mass(root_tables)
+        weight = np.full(len(hosts.customers), unseated)
+        tables = draw_tables(hosts.customers, weight, discount, random, self.exact)
+        mass = _in_units(random.gamma(hosts.customers - discount * tables + unseated))
+        yield hosts.as_parents.reply("chances", inbox.owner, _encoded(mass[hosts.parents]))
+        yield from hosts.conclude(sweep, tables, random)
+        yield tally("customers", hosts.customers.sum())
+        yield tally("tables", tables.sum())
+        yield tally("mass", mass[hosts.customers > 0].sum())
+
+    def pass_chances(self, level: int, root_mass: int, inbox: Inbox) -> Iterator[pa.Table]:
+        """Shard between the ends: mix each dish's own share with its parent's chance."""
+        dishes = _Dishes(self, level, inbox)
+        _, unseated, total = dishes.context_weights()
+        chance = (inbox.read("shares")[0] + unseated * dishes.parent_chances(root_mass)) / total
+        children, dish = inbox.requests("asked", 1)
+        yield send("chances", inbox.owner, children, _encoded(chance)[dish])
+
+    def seat_ngrams(
+        self, level: int, sweep: int, root_mass: int, inbox: Inbox
+    ) -> Iterator[pa.Table]:
+        """Shard: reseat every repeated n-gram's customers; sweep 0 puts them at one table."""
+        random = np.random.default_rng([self.seed, sweep, level, inbox.owner])
+        dishes, discount = _Dishes(self, level, inbox), self.discounts[level]
+        hosts = _Hosts(self, level, inbox) if level < self.shards.order else None
+        customers = hosts.customers[: len(dishes.counts)] if hosts else dishes.counts
+        tables = np.ones_like(customers)
+        if sweep:
+            weight = dishes.context_weights()[0] * dishes.parent_chances(root_mass)
+            tables = draw_tables(customers, weight, discount, random, self.exact)
+        yield dishes.post("parent", tables)
+        if hosts:
+            shares = _in_units(random.gamma(customers - discount * tables))
+            yield dishes.post("context", tables, customers, shares)
+            yield send("shares", inbox.owner, inbox.owner, shares)
+            yield hosts.as_parents.reply("asked", inbox.owner, hosts.parents)
+            all_tables = np.append(tables, hosts.customers[len(tables) :])
+            yield from hosts.conclude(sweep, all_tables, random)
+        else:
+            yield dishes.post("context", tables, customers)
+            yield send(f"seating {sweep}", inbox.owner, inbox.owner, tables)
+
+    def report(self, level: int, inbox: Inbox) -> Iterator[pa.Table]:
+        """Shard: tell the blocks each n-gram's count and its seating in the kept sweeps.
+
+        The longest n-grams' customers never change, so their tables are summed over the samples
+        and their restaurants' customers are told once.
+        """
+        blocks, ids = inbox.requests(f"ids {level}", 1)
+        if level == self.shards.order:
+            tables = sum(inbox.read(f"seating {sweep}")[0] for sweep in self.kept)
+            counts = np.append([0, 1], inbox.read("repeated", 3)[2])
+            columns = [counts, np.append([0, len(self.kept)], tables)]
+        else:
+            ids = ids // self.shards.at(level)
+            seatings = (inbox.read(f"seating {sweep}", 4) for sweep in self.kept)
+            customers, tables, hosted_tables, guests = zip(*seatings)
+            guests = guests[: self._guest_samples(level)]
+            columns = [*inbox.read("counts"), *customers, *tables, *hosted_tables, *guests]
+        yield send(f"report {level}", inbox.owner, blocks, *(column[ids] for column in columns))
+
+    def score_block(self, roots: Sequence[Mapping[str, int]], inbox: Inbox) -> Iterator[pa.Table]:
+        """Block: average each n-gram's predictive probability over the samples, and sum logs."""
+        order, samples = self.shards.order, len(self.kept)
+        block = Block(inbox, self.shards, order)
+
+        def seating(level: int) -> list[np.ndarray]:
+            width = 1 + 3 * samples + self._guest_samples(level)
+            columns = inbox.answers(f"report {level}", block.stops[level], width)
+            return np.split(columns, 1 + samples * np.arange(4))
+
+        (counts,), customers, tables, hosted_tables, guests = seating(1)
+        probability = customers - self.discounts[1] * tables
+        probability += [[self._unseated_mass(root["tables"])] for root in roots]
+        probability /= [[self.strength + root["customers"]] for root in roots]
+        for level, (context, parent) in block.links.items():
+            discount = self.discounts[level]
+            probability = probability.take(parent, axis=1)
+            probability *= (self.strength + discount * hosted_tables).take(context, axis=1)
+            total = (self.strength + guests).take(context, axis=1)
+            if level < order:
+                _, customers, tables, hosted_tables, guests = seating(level)
+            else:
+                customers, summed = inbox.answers(f"report {level}", block.stops[level], 2)
+                tables = summed / samples
+            probability += customers - discount * tables
+            probability /= total
         add_one = (counts + 1) / (self.train_tokens + self.vocabulary + 1)
 
-        firsts = batches.offsets_of(block.documents["n_tokens"].to_numpy())[:-1]
         scores = block.documents
-        for name, of_pair in (
+        for name, of_token in (
             ("n_known", np.minimum(counts, 1)[block.word]),
             ("base_score", np.log10(add_one)[block.word]),
-            ("score", np.log10(probability)),
+            ("score", np.log10(probability.mean(axis=0))[block.ngram]),
         ):
-            scores = scores.append_column(name, np.add.reduceat(of_pair[block.pair], firsts))
+            scores = scores.append_column(name, np.add.reduceat(of_token, block.firsts))
         yield pa.table(scores)
 
-    def _unseated_mass(self, parent_tables: int) -> float:
-        """A word's share of the parent's new tables; all unknown words count as one more word."""
-        return (self.strength + self.parent_discount * parent_tables) / (self.vocabulary + 1)
-
-
-class _Block:
-    """A block's distinct pairs as ``context`` and ``word``, and which ``pair`` each token ends."""
-
-    def __init__(self, inbox: Inbox, shards: Shards) -> None:
-        serialized = inbox.raw("documents")[1][0].as_py()
-        self.documents = pa.ipc.read_record_batch(serialized, _DOCUMENTS)
-        (tokens,), (self.homes,) = inbox.read("tokens"), inbox.read("homes")
-        self.ids = inbox.answers("ids", self.homes)[0] * shards.word_shards + self.homes
-        keys, self.pair = _factorize(np.roll(tokens, 1) * len(self.ids) + tokens)
-        self.context, self.word = np.divmod(keys, len(self.ids))
-        mixed = self.ids.view(np.uint64) * _MIXER
-        mixed = (mixed[self.context] + (mixed >> 29)[self.word]) * _MIXER >> 32
-        self.pair_homes = (mixed * shards.pair_shards >> 32).view(np.int64)
-
-
-def _is_training(documents: pa.RecordBatch) -> np.ndarray:
-    held_out = documents["held_out"].to_numpy(zero_copy_only=False)
-    return np.repeat(~held_out, documents["n_tokens"].to_numpy())
-
-
-def _factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in ascending order, and which of them each value is."""
-    place_bits = len(values).bit_length()
-    if int(values.max(initial=0)).bit_length() + place_bits > 63:
-        return np.unique(values, return_inverse=True)
-    # Sorting values that carry their place is several times faster than an indirect sort.
-    tagged = np.sort(values << place_bits | np.arange(len(values)))
-    ordered = tagged >> place_bits
-    is_new = np.diff(ordered, prepend=-1) > 0
-    index = np.empty(len(values), np.int64)
-    index[tagged & (1 << place_bits) - 1] = np.cumsum(is_new) - 1
-    return ordered[is_new], index
-
-
-def _by_frequency(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions from the largest count down, and each position's rank in that order."""
-    commonest = np.argsort(-counts, kind="stable")
-    rank = np.empty_like(commonest)
-    rank[commonest] = np.arange(len(counts))
-    return commonest, rank
-
-
-def _sums(index: np.ndarray, values: np.ndarray, size: int = 0) -> np.ndarray:
-    return np.bincount(index, values, size).astype(np.int64)
-
-
-def _in_units(weights: np.ndarray) -> np.ndarray:
-    return (weights * _WEIGHT_UNIT).astype(np.int64) + 1
-
-
-def _rare_tallies(what: str, counts: np.ndarray) -> Iterator[pa.Table]:
-    yield tally(f"{what} seen once", np.count_nonzero(counts == 1))
-    yield tally(f"{what} seen twice", np.count_nonzero(counts == 2))
+    def _guest_samples(self, level: int) -> int:
+        return 1 if level == self.shards.order - 1 else len(self.kept)
+
+    def _unseated_mass(self, root_tables: int) -> float:
+        """A word's share of the root's new tables; all unknown words count as one more word."""
+        return (self.strength + self.discounts[1] * root_tables) / (self.vocabulary + 1)
+
+
+class _Dishes:
+    """A shard's repeated n-grams, and their mail to and from the level below."""
+
+    def __init__(self, model: Restaurants, level: int, inbox: Inbox) -> None:
+        *shorter, self.counts = inbox.read("repeated", 3)
+        self._level, self._inbox, self._ways = level, inbox, {}
+        self._are_longest = level == model.shards.order
+        for role, ids in zip(ROLES, shorter):
+            route, (keys, index) = model.route(level, role), factorize(ids)
+            self._ways[role] = route, route.stops(inbox.owner, keys), keys, index
+
+    def post(self, role: str, *values: np.ndarray) -> pa.Table:
+        """The values added up per context or parent."""
+        route, stops, keys, index = self._ways[role]
+        return route.post(self._inbox.owner, stops, keys, *(sums(index, part) for part in values))
+
+    def context_weights(self) -> np.ndarray:
+        """What ``_Hosts.conclude`` drew for each dish's restaurant."""
+        return self._answers("context", "context weights", 1 if self._are_longest else 3)
+
+    def parent_chances(self, root_mass: int) -> np.ndarray:
+        """The drawn probability of each dish in its restaurant's parent."""
+        return self._answers("parent", "chances")[0] / (root_mass if self._level == 2 else 1)
+
+    def _answers(self, role: str, kind: str, width: int = 1) -> np.ndarray:
+        _, stops, _, index = self._ways[role]
+        return _decoded(self._inbox.answers(kind, stops, width)).take(index, axis=1)
+
+
+class _Hosts:
+    """All n-grams of a shard as the contexts and parents of the level above, as it now sits."""
+
+    def __init__(self, model: Restaurants, level: int, inbox: Inbox) -> None:
+        self._model, self._owner, self._discount = model, inbox.owner, model.discounts[level + 1]
+        self._singles, self.customers = inbox.read("singles", 2)
+        self._as_contexts = model.route(level + 1, "context").receive(inbox)
+        self.as_parents = model.route(level + 1, "parent").receive(inbox)
+        self._contexts = self._as_contexts.keys // model.shards.at(level)
+        self.parents = self.as_parents.keys // model.shards.at(level)
+        self.customers[self.parents] += self.as_parents.sums[0]
+
+    def conclude(
+        self, sweep: int, own_tables: np.ndarray, random: np.random.Generator
+    ) -> Iterator[pa.Table]:
+        """Draw the restaurants' weights for the next sweep, and record a seating that is kept.
+
+        Each gets its weight of a new table and, if it has children, its unseated and whole share.
+        """
+        strength, discount = self._model.strength, self._discount
+        tables, customers, *shares = self._as_contexts.sums
+        singles = self._singles[self._contexts]
+        weights = [random.gamma(strength / discount + singles + tables, discount)]
+        if shares:
+            unseated = _in_units(random.gamma(strength + discount * (singles + tables)))
+            of_singles = _in_units(random.gamma((1 - discount) * singles))
+            weights += [unseated, unseated + of_singles + shares[0]]
+        yield self._as_contexts.reply("context weights", self._owner, *map(_encoded, weights))
+        if sweep in self._model.kept:
+            hosted = np.tile(self._singles, (2, 1))
+            hosted[:, self._contexts] += np.stack([tables, customers])
+            seating = self.customers, own_tables, *hosted
+            yield send(f"seating {sweep}", self._owner, self._owner, *seating)
+
+
+def _in_units(shares: np.ndarray) -> np.ndarray:
+    return (shares * _SHARE_UNIT).astype(np.int64) + 1
+
+
+def _encoded(weights: np.ndarray) -> np.ndarray:
+    return weights.astype(np.float32).view(np.uint32) >> _DROPPED_BITS
+
+
+def _decoded(codes: np.ndarray) -> np.ndarray:
+    """The middle of the range of weights that each code stands for, which is never zero."""
+    bits = (2 * codes + 1) << (_DROPPED_BITS - 1)
+    return bits.astype(np.uint32).view(np.float32).astype(np.float64)

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -33,6 +34,20 @@ def pairs_of(text: str | None) -> list[tuple[str, str]]:
     return list(pairwise([END, *words(text), END]))
 
 
+def two_step_text(seed: int) -> str:
+    """Forty words, each of which mostly follows from the two before it, but not from one."""
+    rng = random.Random(seed)
+    text = [rng.randrange(11), rng.randrange(11)]
+    while len(text) < 40:
+        text.append((text[-1] + 3 * text[-2]) % 11 if rng.random() < 0.85 else rng.randrange(200))
+    return " ".join(f"w{word}" for word in text)
+
+
+def ngrams_of(text: str | None, order: int) -> list[tuple[str, ...]]:
+    padded = [*[END] * (order - 1), *words(text), END]
+    return list(zip(*(padded[skipped:] for skipped in range(order))))
+
+
 class Restaurant:
     """The textbook restaurant, with every table's size, reseated one customer at a time."""
 
@@ -73,33 +88,38 @@ class Restaurant:
 
 
 def textbook_score(training, wanted):
-    def discount(items):
-        rare = Counter(Counter(items).values())
+    """The log10 probability of the wanted n-grams, of any one length, given the training ones."""
+
+    @cache
+    def discount(length):
+        rare = Counter(Counter(ngram[-length:] for ngram in training).values())
         return (rare[1] + 1) / (rare[1] + 2 * rare[2] + 2)
 
-    rng, dishes = random.Random(0), [word for _, word in training]
-    parent = Restaurant(discount(dishes), None, rng, len(set(dishes)) + 1)
-    shared = discount(training)
-    contexts = defaultdict(lambda: Restaurant(shared, parent, rng, None))
+    @cache
+    def restaurant(*context):
+        parent = restaurant(*context[1:]) if context else None
+        return Restaurant(discount(len(context) + 1), parent, rng, outcomes)
+
+    rng, outcomes = random.Random(0), len({ngram[-1] for ngram in training}) + 1
     samples = []
     for sweep in range(25):
-        for context, word in training:
+        for *context, word in training:
             if sweep:
-                contexts[context].remove(word)
-            contexts[context].add(word)
-        samples.append([contexts[context].probability(word) for context, word in wanted])
+                restaurant(*context).remove(word)
+            restaurant(*context).add(word)
+        samples.append([restaurant(*context).probability(word) for *context, word in wanted])
     return np.log10(np.mean(samples[10:], axis=0)).sum()
 
 
-def test_counts_and_base_scores_are_exact(spark):
+@pytest.mark.parametrize("order", [2, 3])
+def test_counts_and_base_scores_are_exact(spark, order):
     docs = [*((n, chain_text(n)) for n in range(30)), *odd_docs()]
     is_held_out = {n: n is not None and n % 5 == 1 and n > 0 for n, _ in docs}
     counts = Counter(w for n, text in docs if not is_held_out[n] for _, w in pairs_of(text))
     total = counts.total()
 
-    scored = score_documents(
-        frame(spark, docs), F.col("doc_id") % 5 == 1, burn_in=0, samples=1, block_bytes=20_000
-    )
+    options = {"burn_in": 0, "samples": 1, "block_bytes": 20_000, "order": order}
+    scored = score_documents(frame(spark, docs), F.col("doc_id") % 5 == 1, **options)
 
     def expected(n, text):
         found = [counts[word] for _, word in pairs_of(text)]
@@ -124,8 +144,9 @@ def test_held_out_scores_match_the_textbook_sampler_and_beat_unigrams(spark):
     assert score > 0.75 * base
 
 
-def test_tables_without_training_text(spark):
-    quick = {"burn_in": 0, "samples": 1}
+@pytest.mark.parametrize("order", [2, 3])
+def test_tables_without_training_text(spark, order):
+    quick = {"burn_in": 0, "samples": 1, "order": order}
     assert score_documents(frame(spark, []), F.lit(False), **quick).collect() == []
     unseen = score_documents(frame(spark, [(1, "a b"), (2, None)]), F.lit(True), **quick)
     assert bag(unseen, "n_tokens", "n_known", "base_score", "score") == Counter(
@@ -183,3 +204,31 @@ def test_pairs_with_hundreds_of_customers_score_as_in_the_textbook(spark, exact)
     scored = score_documents(frame(spark, docs), F.col("doc_id") % 5 == 0, exact=exact)
     (found,) = scored.where("held_out").agg(F.sum("score")).first()
     assert found == pytest.approx(textbook_score(training, wanted), rel=0.01)
+
+
+@pytest.mark.parametrize("order", [3, 4])
+def test_longer_contexts_match_the_textbook_sampler_and_beat_bigrams(spark, order):
+    docs = [(n, two_step_text(n)) for n in range(120)]
+
+    def by_the_book(length):
+        ngrams = [ngrams_of(text, length) for _, text in docs]
+        return textbook_score(sum(ngrams[:100], []), sum(ngrams[100:], []))
+
+    scored = score_documents(frame(spark, docs), F.col("doc_id") >= 100, order=order)
+    (score,) = scored.where("held_out").agg(F.sum("score")).first()
+
+    assert score == pytest.approx(by_the_book(order), rel=0.01)
+    assert score > 0.8 * by_the_book(2)
+
+
+def test_relays_change_no_score(spark):
+    docs = frame(spark, [(n, two_step_text(n)) for n in range(40)]).repartition(4, "doc_id")
+    options = {"held_out": F.col("doc_id") >= 30, "burn_in": 0, "samples": 1, "order": 3}
+    direct, relayed = (score_documents(docs, fan_in=size, **options) for size in (4, 2))
+    assert sorted(relayed.collect()) == sorted(direct.collect())
+
+
+@pytest.mark.parametrize("options", [{"order": 1}, {"fan_in": 1}, {"samples": 0}])
+def test_impossible_settings_are_refused(spark, options):
+    with pytest.raises(ValueError):
+        score_documents(frame(spark, []), F.lit(False), **options)
