@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from milemarker.llm.batches import MEGABYTE, ROW_BYTES
 from milemarker.llm.ngram_shards import ROLES, Shards
-from milemarker.llm.parcels import PARCEL, deliver, of_kind, returned, totals
+from milemarker.llm.parcels import PARCEL, Handler, deliver, of_kind, returned, totals
 from milemarker.llm.pitman_yor import SCORES, Restaurants
 from milemarker.llm.relays import FAN_IN, Gathering
 from milemarker.llm.tables import Scratch, whole_text
@@ -32,8 +32,8 @@ SAMPLES = 3
 STRENGTH = 1.0
 BLOCK_BYTES = 6 * MEGABYTE
 
-# A sweep touches only the repeated n-grams of a shard, so a task takes several shards.
-_SWEPT_PER_TASK = 4
+# A sweep touches only the repeated n-grams of a shard, so a task takes many shards.
+_SWEPT_PER_TASK = 32
 
 
 class _Level(NamedTuple):
@@ -175,15 +175,13 @@ class _Sampler:
     def __init__(self, model: Restaurants, levels: dict[int, _Level]) -> None:
         self._model, self._spark, shards = model, levels[1].shards.sparkSession, model.shards
         self._scratch = scratch = Scratch(self._spark, "language-model")
-        self._tasks = {n: -(-shards.at(n) // _SWEPT_PER_TASK) for n in levels}
         self._repeated, self._singles = {}, {}
         for n in range(1, shards.order):
             longer = levels[n + 1].shards
             routes = (shards.to_shorter(n + 1, f"{role} singles") for role in ROLES)
             mail = [Gathering(route, longer, scratch).mail for route in routes]
             mail.append(of_kind(levels[n].shards, "counts"))
-            summed = deliver(mail, partial(shards.sum_singles, n), shards.at(n))
-            self._singles[n] = scratch.store(summed)
+            self._singles[n] = scratch.store(self._at(n, mail, partial(shards.sum_singles, n)))
             self._repeated[n + 1] = scratch.store(of_kind(longer, "repeated"))
 
     def run(self) -> list[_Sweep]:
@@ -205,12 +203,12 @@ class _Sampler:
         for n in range(model.shards.order, 1, -1):
             mail = [self._repeated[n], *weights.get(n, ()), *from_above]
             step = partial(model.seat_ngrams, n, number, root["mass"])
-            seatings[n] = scratch.store(deliver(mail, step, self._tasks[n]))
+            seatings[n] = scratch.store(self._at(n, mail, step))
             for role in ROLES:
                 gatherings[n, role] = Gathering(model.route(n, role), seatings[n], scratch)
             from_above = [self._singles[n - 1], *(gatherings[n, role].mail for role in ROLES)]
         step = partial(model.seat_words, number, root["tables"])
-        seatings[1] = scratch.store(deliver(from_above, step, model.shards.at(1)))
+        seatings[1] = scratch.store(self._at(1, from_above, step))
         return _Sweep(seatings, gatherings, totals(seatings[1]), scratch)
 
     def _weights(self, last: _Sweep, scratch: Scratch) -> dict[int, list[DataFrame]]:
@@ -225,5 +223,8 @@ class _Sampler:
                 shares, asked = (of_kind(last.seatings[n], kind) for kind in ("shares", "asked"))
                 mail = [self._repeated[n], shares, returned(asked), *weights[n]]
                 step = partial(model.pass_chances, n, last.root["mass"])
-                chances = scratch.store(deliver(mail, step, self._tasks[n]))
+                chances = scratch.store(self._at(n, mail, step))
         return weights
+
+    def _at(self, level: int, mail: list[DataFrame], step: Handler) -> DataFrame:
+        return deliver(mail, step, self._model.shards.at(level), per_task=_SWEPT_PER_TASK)

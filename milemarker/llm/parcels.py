@@ -7,6 +7,7 @@ order, so an answer needs no keys: it lines up with the request.
 
 from collections import Counter
 from collections.abc import Callable, Iterable
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from milemarker.llm.batches import flat_bytes, offsets_of, slices
 from milemarker.operators.frames import union_all
 
 PARCEL = "kind string, sender long, receiver long, payload binary, amount long"
+GROUPS_PER_TASK = 4
 MAX_TASKS = 1 << 16
 
 
@@ -94,24 +96,31 @@ class Inbox:
         return columns
 
 
+Handler = Callable[[Inbox], Iterable[pa.Table]]
+
+
 def deliver(
     mail: Iterable[DataFrame],
-    handle: Callable[[Inbox], Iterable[pa.Table]],
-    tasks: int,
+    handle: Handler,
+    groups: int,
     schema: str = PARCEL,
+    per_task: int = GROUPS_PER_TASK,
 ) -> DataFrame:
     """Group the parcels by receiver and collect what ``handle`` makes of each group.
 
-    Receivers are dealt to the tasks in turn; hashing so few keys would give some tasks several
-    times their share. A task holds one group at a time.
+    The receivers, about ``groups`` of them, are dealt to the tasks in turn; hashing so few keys
+    would give some tasks several times their share. A task holds one group at a time, and takes
+    fewer than ``per_task`` rather than leave cores idle.
     """
 
     def handle_group(group: pa.Table) -> pa.Table:
         return pa.concat_tables(handle(Inbox(group)))
 
-    dealt = union_all(mail).withColumn("task", (F.col("receiver") % tasks).cast("int"))
-    groups = dealt.repartitionById(min(tasks, MAX_TASKS), "task").groupBy("task", "receiver")
-    return groups.applyInArrow(handle_group, schema)
+    dealt = union_all(mail).withColumn("turn", (F.col("receiver") % groups).cast("int"))
+    cores = dealt.sparkSession.sparkContext.defaultParallelism
+    tasks = min(groups, cores * ceil(groups / (cores * per_task)), MAX_TASKS)
+    grouped = dealt.repartitionById(tasks, "turn").groupBy("turn", "receiver")
+    return grouped.applyInArrow(handle_group, schema)
 
 
 def _table(

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from milemarker.llm.parcels import PARCEL, Inbox, deliver, send
+from milemarker.llm.parcels import GROUPS_PER_TASK, PARCEL, Inbox, deliver, send
 from milemarker.llm.relays import Gathering, PairRoute, Route, WordRoute
 from milemarker.llm.tables import Scratch
 
@@ -74,8 +74,10 @@ def test_answers_spread_back_to_every_sender(spark):
 
 
 def test_groups_are_dealt_evenly_in_one_shuffle(spark):
-    mail = spark.createDataFrame(send("numbers", 0, np.arange(12), np.arange(12)), PARCEL)
-    handled = deliver([mail], lambda box: [pa.table({"owner": [box.owner]})], 6, "owner long")
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    owners = np.arange(tasks * GROUPS_PER_TASK)
+    mail = spark.createDataFrame(send("numbers", 0, owners, owners), PARCEL)
+    handled = deliver([mail], lambda box: [pa.table({"n": [box.owner]})], len(owners), "n long")
     assert handled._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
-    tasks = Counter(task for (task,) in handled.select(F.spark_partition_id()).collect())
-    assert tasks == dict.fromkeys(range(6), 2)
+    dealt = Counter(task for (task,) in handled.select(F.spark_partition_id()).collect())
+    assert dealt == dict.fromkeys(range(tasks), GROUPS_PER_TASK)
