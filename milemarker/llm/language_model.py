@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 
 from milemarker.llm.batches import MEGABYTE, ROW_BYTES
 from milemarker.llm.ngram_shards import ROLES, Shards
-from milemarker.llm.parcels import PARCEL, Handler, deliver, of_kind, returned, totals
+from milemarker.llm.parcels import (
+    GROUPS_PER_TASK,
+    PARCEL,
+    Handler,
+    deliver,
+    of_kind,
+    returned,
+    totals,
+)
 from milemarker.llm.pitman_yor import SCORES, Restaurants
 from milemarker.llm.relays import FAN_IN, Gathering
 from milemarker.llm.tables import Scratch, whole_text
@@ -32,8 +40,8 @@ SAMPLES = 3
 STRENGTH = 1.0
 BLOCK_BYTES = 6 * MEGABYTE
 
-# A sweep touches only the repeated n-grams of a shard, so a task takes many shards.
-_SWEPT_PER_TASK = 32
+# A sweep touches only the repeated n-grams of a shard, so a task takes more such shards.
+_SWEPT_PER_TASK = 2 * GROUPS_PER_TASK
 
 
 class _Level(NamedTuple):
@@ -227,4 +235,5 @@ class _Sampler:
         return weights
 
     def _at(self, level: int, mail: list[DataFrame], step: Handler) -> DataFrame:
-        return deliver(mail, step, self._model.shards.at(level), per_task=_SWEPT_PER_TASK)
+        per_task = GROUPS_PER_TASK if level == 1 else _SWEPT_PER_TASK
+        return deliver(mail, step, self._model.shards.at(level), per_task=per_task)
