@@ -39,8 +39,9 @@ def embedding_groups(
     """Group rows of ``vec_id``, ``embedding`` and ``label`` by links of ``min_cosine`` or more.
 
     Only vectors of equal label and length are compared. No link is false; a few may be missed, and
-    fewer with more ``trees``. A row links with nothing if its label is null, or its vector is null,
-    empty or zero or has a null or non-finite component. Copies link with each other.
+    fewer with more ``trees``. Large, tight clusters get further trees until even a pair right at
+    the threshold is found nine times in ten. A row links with nothing if its label is null, or its
+    vector is null, empty or zero or has a null or non-finite component. Copies link to each other.
 
     Every row, even if its id is null or repeated, gets its ``vec_id``, ``n_links`` to other rows,
     ``component_id``, the smallest id that links reach, and ``kept``, whether that is its own.
@@ -67,7 +68,6 @@ def embedding_groups(
     # A pair at the threshold differs along a direction by about its distance: two strips.
     strip = max(sqrt(2 - 2 * min_cosine) / 2, _NARROWEST_STRIP)
     leaves = grow_forest(vectors, strip, trees, leaf_size, seed, scratch)
-    scratch.keep_only(vectors, leaves)
     placed = scratch.store(vectors.join(_places(leaves, leaf_size), "node"))
     scratch.keep_only(placed)
 

@@ -7,12 +7,18 @@ which steers it around dense clusters. A tight branch, with no easy cut, takes t
 few directions in which it spreads widest. A branch that is one dense cluster has no good cut in any
 of them and stays whole, however large it is.
 
+The tighter a branch, the likelier its cut parts a close pair, and the risks of a deep tree add up.
+So every branch carries the chance that a close pair is still *together* in it, worked out from its
+own histograms. Trees grow a *grove* at a time, and vectors that may well have missed a partner in
+all groves so far get another. That keeps the recall from fading as a cluster grows.
+
 Large branches are cut a level at a time, from histograms over all tasks. A branch that fits in a
 task grows to its leaves there, by the same rule, which saves a shuffle for each remaining level.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +28,11 @@ from pyspark.sql import functions as F
 from milemarker.functions.arithmetic import quotient
 from milemarker.llm.batches import flat_bytes, offsets_of, owners, slices
 from milemarker.llm.tables import Scratch
+from milemarker.operators.frames import union_all
 from milemarker.operators.joins import lookup
 
+# A vector gets further trees until a pair right at the threshold is this likely to share a leaf.
+MIN_RECALL = 0.91
 # A tree's directions. A branch that is still large when they run out is a leaf like any other.
 MAX_DEPTH = 48
 DIRECTIONS_TRIED = 6
@@ -37,8 +46,20 @@ BASE_SPILL = 0.02
 TASK_VECTORS = 250_000
 MIN_TASKS = 64
 
-_LEAVES = "node long, branch long, number long, size long"
+_LEAVES = "node long, branch long, number long, size long, together double"
+_CUT = pa.schema({"direction": pa.int32(), "cut": pa.int32(), "spared": pa.float64()})
 _VECTORS_AT_ONCE = 2048
+# The pairs at the threshold that a cut parts, for each vector that it spills. A normal difference of
+# two strips gives 0.8 in a wide branch; in a tight one, pairs crowd around the cut and give this.
+_PARTED_PER_SPILLED = 0.95
+
+
+class _Cut(NamedTuple):
+    """The direction and strip to cut at, if any, and the share of close pairs that this spares."""
+
+    direction: int | None = None
+    cut: int | None = None
+    spared: float = 1.0
 
 
 def unit_vectors(embeddings: pa.Array) -> np.ndarray:
@@ -59,9 +80,45 @@ def grow_forest(
 ) -> DataFrame:
     """Every ``leaf`` that each ``node`` lies in, and its ``size``; a ``family`` has its own trees.
 
-    ``strip`` is the width of the spill in standard deviations of unrelated vectors' projections.
+    ``strip`` is the width of the spill in standard deviations of unrelated vectors' projections,
+    and a close pair is up to two strips apart. A grove has that many ``trees``.
     ``task_vectors`` decides where a branch is cut, never how: the leaves are the same at any value.
     """
+    groves, unsure = [], vectors.withColumn("missed", F.lit(1.0))
+    while True:
+        numbers = range(len(groves) * trees, (len(groves) + 1) * trees)
+        work = Scratch(vectors.sparkSession, "grove")
+        leaves = scratch.store(_grove(unsure, strip, numbers, leaf_size, seed, work, task_vectors))
+        work.keep_only()
+        groves.append(leaves.drop("together"))
+        if leaves.where(F.pow(1 - F.col("together"), trees) > 1 - MIN_RECALL).isEmpty():
+            return union_all(groves)
+        unsure = scratch.store(_still_unsure(unsure, leaves, trees))
+        if unsure.isEmpty():
+            return union_all(groves)
+
+
+def _still_unsure(vectors: DataFrame, leaves: DataFrame, trees: int) -> DataFrame:
+    """The vectors whose chance to have ``missed`` a partner is too high even after these leaves."""
+    chances = leaves.groupBy("node").agg(F.pow(1 - F.avg("together"), trees).alias("missed_here"))
+    return (
+        vectors.join(chances, "node")
+        .withColumn("missed", F.col("missed") * F.col("missed_here"))
+        .where(F.col("missed") > 1 - MIN_RECALL)
+        .select("node", "family", "embedding", "missed")
+    )
+
+
+def _grove(
+    vectors: DataFrame,
+    strip: float,
+    trees: range,
+    leaf_size: int,
+    seed: int,
+    scratch: Scratch,
+    task_vectors: int,
+) -> DataFrame:
+    """The leaves of the trees with these numbers."""
     hashed = vectors.select("node", F.xxhash64("family").alias("family"), "embedding")
     columns = "node long, family long, tree long, strips binary"
     projected = hashed.mapInArrow(partial(_project, strip, trees, seed), columns)
@@ -73,22 +130,24 @@ def grow_forest(
 
     dense, small = rows.where(F.col("size").isNotNull()), rows.where(F.col("size").isNull())
     tasks = max(MIN_TASKS, small.count() // task_vectors)
-    dealt = small.select("node", "branch", "strips", F.pmod("branch", F.lit(tasks)).alias("task"))
+    dealt = small.drop("size").withColumn("task", F.pmod("branch", F.lit(tasks)))
     grown = dealt.groupBy("task").applyInArrow(finish, _LEAVES)
-    leaves = grown.select("node", F.xxhash64("branch", "number").alias("leaf"), "size")
-    return scratch.store(leaves.union(dense.select("node", "branch", "size")))
+    leaves = grown.select("node", F.xxhash64("branch", "number").alias("leaf"), "size", "together")
+    return leaves.union(dense.select("node", "branch", "size", "together"))
 
 
-def _best_cut(histograms: Iterable[np.ndarray]) -> tuple[int, int] | tuple[None, None]:
-    """The direction and strip to cut at, if any is good, given the vectors in each strip."""
-    least, best = MAX_CUT_COST, (None, None)
+def _best_cut(histograms: Iterable[np.ndarray]) -> _Cut:
+    """The cheapest cut, if any is good, given the vectors in each strip of each direction."""
+    least, best = MAX_CUT_COST, _Cut()
     for direction, histogram in enumerate(histograms):
         size, through = histogram.sum(), histogram.cumsum()
         smaller_side = np.minimum(through - histogram, size - through)
         with np.errstate(divide="ignore"):
             cost = (histogram + BASE_SPILL * size) / smaller_side
-        if cost.min() <= least:
-            least, best = cost.min(), (direction, int(cost.argmin()))
+        cut = int(cost.argmin())
+        if cost[cut] <= least:
+            spared = 1 - _PARTED_PER_SPILLED * float(histogram[cut] / size)
+            least, best = cost[cut], _Cut(direction, cut, spared)
         if least <= EASY_CUT_COST:
             break
     return best
@@ -105,7 +164,7 @@ def _cut_large_branches(level: DataFrame, largest: int, scratch: Scratch) -> Dat
     later_strips = F.substring(padded, direction + 2, MAX_DEPTH)
     sides = F.array_compact(F.array(F.when(own <= cut, 0), F.when(own >= cut, 1)))
     is_cut = cut.isNotNull()
-    rows = level.withColumn("size", F.lit(None).cast("long"))
+    rows = level.withColumns({"size": F.lit(None).cast("long"), "together": F.lit(1.0)})
     while True:
         cuts = scratch.store(_cuts(rows.where(F.col("size").isNull()), own, largest))
         if cuts.isEmpty():
@@ -118,24 +177,26 @@ def _cut_large_branches(level: DataFrame, largest: int, scratch: Scratch) -> Dat
             F.when(is_cut, F.xxhash64("branch", "side")).otherwise(F.col("branch")).alias("branch"),
             F.when(is_cut, later_strips).otherwise(F.col("strips")).alias("strips"),
             F.when(~is_cut, F.coalesce("size", "vectors")).alias("size"),
+            (F.col("together") * F.coalesce("spared", F.lit(1.0))).alias("together"),
         )
 
 
 def _cuts(growing: DataFrame, strip: Column, largest: int) -> DataFrame:
-    """Each ``branch`` of over ``largest`` ``vectors``; its ``direction`` and ``cut`` if good."""
+    """Each ``branch`` of over ``largest`` ``vectors``, with the fields of its best cut."""
 
     def choose(counts: pa.Table) -> pa.Table:
         histograms = np.zeros((DIRECTIONS_TRIED, 256))
         histograms[counts["direction"], counts["strip"]] = counts["count"]
-        direction, cut = (pa.array([value], pa.int32()) for value in _best_cut(histograms))
-        branch = counts.select(["branch", "vectors"]).slice(0, 1)
-        return branch.append_column("direction", direction).append_column("cut", cut)
+        best = pa.Table.from_pylist([_best_cut(histograms)._asdict()], _CUT)
+        for name in ("branch", "vectors"):
+            best = best.append_column(name, counts[name].slice(0, 1))
+        return best
 
     tried = growing.withColumn("direction", F.explode(F.lit(list(range(DIRECTIONS_TRIED)))))
     counts = tried.groupBy("branch", "direction", strip.alias("strip")).count()
     vectors = quotient(F.sum("count").over(Window.partitionBy("branch")), DIRECTIONS_TRIED)
     large = counts.withColumn("vectors", vectors).where(F.col("vectors") > largest)
-    columns = "branch long, vectors long, direction int, cut int"
+    columns = "direction int, cut int, spared double, branch long, vectors long"
     return large.groupBy("branch").applyInArrow(choose, columns)
 
 
@@ -145,41 +206,50 @@ def _finish_branches(rows: pa.Table, leaf_size: int) -> pa.Table:
     branch = rows["branch"].to_numpy()
     strips = flat_bytes(rows["strips"].combine_chunks())[0].reshape(-1, MAX_DEPTH)
 
-    def grow(members: np.ndarray, depth: int) -> Iterator[np.ndarray]:
+    def grow(members: np.ndarray, depth: int, chance: float) -> Iterator[tuple[np.ndarray, float]]:
         tried = strips[members, depth : depth + DIRECTIONS_TRIED].T
-        direction, cut = _best_cut(map(np.bincount, tried) if len(members) > leaf_size else [])
+        histograms = map(np.bincount, tried) if len(members) > leaf_size else []
+        direction, cut, spared = _best_cut(histograms)
         if cut is None:
-            yield members
+            yield members, chance
         else:
-            yield from grow(members[tried[direction] <= cut], depth + direction + 1)
-            yield from grow(members[tried[direction] >= cut], depth + direction + 1)
+            for side in (tried[direction] <= cut, tried[direction] >= cut):
+                yield from grow(members[side], depth + direction + 1, chance * spared)
 
     branches = np.split(np.arange(len(rows)), np.flatnonzero(branch[1:] != branch[:-1]) + 1)
-    leaves = [leaf for members in branches for leaf in grow(members, 0)]
+    leaves, chances = zip(*(leaf for members in branches for leaf in grow(members, 0, 1.0)))
     sizes = np.array([len(leaf) for leaf in leaves])
     number = owners(offsets_of(sizes))
-    placed = rows.select(["node", "branch"]).take(np.concatenate(leaves))
-    return placed.append_column("number", [number]).append_column("size", [sizes[number]])
+    placed = rows.select(["node", "branch", "together"]).take(np.concatenate(leaves))
+    return pa.table(
+        {
+            "node": placed["node"],
+            "branch": placed["branch"],
+            "number": number,
+            "size": sizes[number],
+            "together": placed["together"].to_numpy() * np.take(chances, number),
+        }
+    )
 
 
 def _project(
-    strip: float, trees: int, seed: int, batches: Iterator[pa.RecordBatch]
+    strip: float, trees: range, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per vector and tree, a byte for its strip at each level; growing needs nothing else."""
     for batch in batches:
         lengths = batch["embedding"].value_lengths().to_numpy()
         for length in np.unique(lengths):
-            random = np.random.default_rng([seed, length])
-            directions = random.standard_normal((length, trees * MAX_DEPTH)) / strip
+            random = np.random.default_rng([seed, length, trees.start])
+            directions = random.standard_normal((length, len(trees) * MAX_DEPTH)) / strip
             for some in pa.table(batch.filter(lengths == length)).to_batches(_VECTORS_AT_ONCE):
                 projections = unit_vectors(some["embedding"]) @ directions
                 strips = np.rint(projections + 128).clip(0, 255).astype(np.uint8)
                 offsets = np.arange(0, strips.size + 1, MAX_DEPTH)
                 yield pa.record_batch(
                     {
-                        "node": np.repeat(some["node"], trees),
-                        "family": np.repeat(some["family"], trees),
-                        "tree": np.tile(np.arange(trees), len(some)),
+                        "node": np.repeat(some["node"], len(trees)),
+                        "family": np.repeat(some["family"], len(trees)),
+                        "tree": np.tile(trees, len(some)),
                         "strips": slices(strips.ravel(), offsets).cast(pa.binary()),
                     }
                 )

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from milemarker.llm import embedding_dedup
+from milemarker.llm import embedding_dedup, projection_forest
 from milemarker.llm.embedding_dedup import embedding_groups
 from milemarker.llm.projection_forest import grow_forest
 from milemarker.llm.tables import Scratch
@@ -57,7 +57,8 @@ def test_leaves_are_the_same_whether_one_task_or_many_cut_a_branch(spark):
     assert max(in_one_task)[0] >= len(crowd) and len(in_one_task) > 20
 
 
-def test_a_tight_cluster_is_split_with_fewer_comparisons_than_brute_force(spark):
+def tight_cluster(spark, size):
+    """Vectors at a cosine of about 0.95; only the first and last 1,000 pair up at the threshold."""
     random = np.random.default_rng(3)
 
     def turned(vectors: np.ndarray, cosine: float) -> np.ndarray:
@@ -66,18 +67,38 @@ def test_a_tight_cluster_is_split_with_fewer_comparisons_than_brute_force(spark)
         aside /= np.linalg.norm(aside, axis=1, keepdims=True)
         return cosine * vectors + np.sqrt(1 - cosine**2) * aside
 
-    # Any two vectors are at about 0.95; only the planted pairs are at the threshold.
-    spread = random.standard_normal((29_000, 63))
+    spread = random.standard_normal((size - 1000, 63))
     spread /= np.linalg.norm(spread, axis=1, keepdims=True)
     spread = np.vstack([spread, turned(spread[:1000], (0.9801 - 0.95) / 0.05)])
     rows = [(n, np.r_[np.sqrt(0.95), np.sqrt(0.05) * own], 0) for n, own in enumerate(spread)]
-    vectors = local_frame(spark, rows, "node long, embedding array<double>, family int")
+    return local_frame(spark, rows, "node long, embedding array<double>, family int")
+
+
+def planted_pairs_met(leaves, size):
+    partners = leaves.assign(node=leaves.node - (size - 1000))
+    return leaves[leaves.node < 1000].merge(partners).node.nunique()
+
+
+def test_a_tight_cluster_is_split_with_fewer_comparisons_than_brute_force(spark):
+    vectors = tight_cluster(spark, 30_000)
 
     leaves = grow_forest(vectors, 0.1, 8, 512, 0, Scratch(spark, "forest")).toPandas()
 
     assert (leaves["size"] - 1).sum() < 0.4 * 30_000**2 and leaves["size"].max() <= 512
-    met = leaves[leaves.node < 1000].merge(leaves.assign(node=leaves.node - 29_000))
-    assert met.node.nunique() >= 900
+    assert planted_pairs_met(leaves, 30_000) >= 900
+
+
+def test_trees_too_deep_to_keep_pairs_together_are_joined_by_more(spark, monkeypatch):
+    vectors = tight_cluster(spark, 3_000)
+
+    def pairs_met():
+        leaves = grow_forest(vectors, 0.1, 3, 128, 0, Scratch(spark, "forest")).toPandas()
+        assert leaves.groupby("leaf").size().max() <= 128
+        return planted_pairs_met(leaves, 3_000)
+
+    assert pairs_met() >= 900
+    monkeypatch.setattr(projection_forest, "MIN_RECALL", 0.0)
+    assert pairs_met() < 850
 
 
 def test_a_dense_cluster_is_compared_once_and_not_once_per_tree(spark, monkeypatch):
