@@ -1,5 +1,6 @@
-"""A text of several megabytes counts to its last word. The planted credential is made up."""
+"""A text of several megabytes counts to its last word. The chat and credential are made up."""
 
+import hashlib
 import math
 from collections import Counter
 
@@ -16,6 +17,7 @@ from milemarker.llm.language_model import score_documents
 from milemarker.llm.simhash import near_duplicate_groups
 from milemarker.llm.tables import tokenizer_file
 from milemarker.llm.token_counts import count_tokens
+from milemarker.operators.frames import local_frame
 from tests.llm.corpus import frame, prose, words
 from tests.llm.test_pipeline import write_tables
 from tests.llm.test_simhash import signed
@@ -51,6 +53,30 @@ def test_fingerprint(spark, book):
     assert near_duplicate_groups(frame(spark, [(1, book)])).first().fingerprint == signed(bits)
 
 
+def test_archived_page_and_its_revisit(spark, tmp_path, book):
+    rows = [(n, f"https://example.org/{n}", book) for n in (1, 2)]
+    pages = local_frame(spark, rows, "page_id long, url string, html string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+
+    archived = queries.archived_pages(spark, str(tmp_path)).collect()
+
+    payload = len(book.encode()), hashlib.sha1(book.encode()).hexdigest()
+    assert sorted(archived) == [(1, *payload, "revisit", 2), (2, *payload, "response", None)]
+
+
+def test_formatted_answer_and_the_turns_after_it(spark, book):
+    said = [("user", "Read it out."), ("assistant", book), ("user", "More?"), ("assistant", "No.")]
+    rows = [(1, turn, role, text) for turn, (role, text) in enumerate(said)]
+    turns = local_frame(spark, rows, "conv_id long, turn long, role string, text string")
+
+    (chat,) = queries.chat_digests(turns).collect()
+
+    listed, answers = "".join(f"{role}\n{text}\n" for role, text in said), f"{book}No."
+    assert (chat.n_turns, chat.turns_sha256) == (4, hashlib.sha256(listed.encode()).hexdigest())
+    assert chat.loss_chars == len(answers)
+    assert chat.loss_sha256 == hashlib.sha256(answers.encode()).hexdigest()
+
+
 def test_every_stage_of_the_pipeline(spark, tmp_path, book):
     def junk(text: str) -> str:
         return text.upper().replace(" ", "!! ")
