@@ -3,7 +3,8 @@
 The root has a bounded number of split points, so every task can hold it. The rows nearest to one
 of them are a *cell*. A cell is dealt into *shards* of bounded size, which also spreads a heap of
 copies, and each shard's subtree is built by one task and stored. A search eliminates cells at the
-root and sends a query only to the shards of the others.
+root and sends a query only to the shards of the others. The subtrees are stored in buckets, so
+searches move only their queries, however many of them there are.
 """
 
 import math
@@ -29,6 +30,8 @@ ROOT_DEGREES = (gnat.DEGREE, 256)
 # A shard of very short vectors is sized as if they had this length.
 _LEAST_DIMENSIONS = 64
 _QUERIES_AT_ONCE = 1024
+# Spark's default limit on a table's buckets.
+_MAX_BUCKETS = 100_000
 _NODE = pa.schema(
     dict.fromkeys(("shard", "number"), pa.int32())
     | dict.fromkeys(("splits", "lows", "highs"), pa.list_(pa.float64()))
@@ -87,8 +90,10 @@ class GnatIndex:
             numbered = [{"shard": key[0].as_py(), "number": n, **node} for n, node in nodes]
             return pa.Table.from_pylist(numbered, _NODE)
 
-        by_shard = rows.repartition(first_shards[-1], "shard").groupBy("shard")
-        nodes = scratch.store(by_shard.applyInArrow(subtree, from_arrow_schema(_NODE)))
+        buckets = _buckets(first_shards)
+        by_shard = rows.repartition(buckets, "shard").groupBy("shard")
+        subtrees = by_shard.applyInArrow(subtree, from_arrow_schema(_NODE))
+        nodes = scratch.store_bucketed(subtrees, buckets, "shard")
         root = vectors.sparkSession.sparkContext.broadcast(_root(nodes, splits, first_shards))
         return cls(rows, space, root, first_shards, nodes)
 
@@ -118,16 +123,18 @@ class GnatIndex:
             return pa.Table.from_batches(_hits(space, nodes, visitors, count, same_label), _HIT)
 
         needed = queries.select("shard", "row", "vec_id", "label", "vector", "floors", "ceilings")
-        nodes, visitors = (
-            side.repartition(self.first_shards[-1], "shard").groupBy("shard")
-            for side in (self.nodes, needed)
-        )
-        hits = nodes.cogroup(visitors).applyInArrow(search_shard, from_arrow_schema(_HIT))
+        visitors = needed.repartition(_buckets(self.first_shards), "shard").groupBy("shard")
+        visits = self.nodes.groupBy("shard").cogroup(visitors)
+        hits = visits.applyInArrow(search_shard, from_arrow_schema(_HIT))
         best_first = Window.partitionBy("row", "window").orderBy(F.desc("score"), "found_id")
         ranked = hits.withColumn("rank", F.row_number().over(best_first))
         return ranked.where(F.col("rank") <= count)
 
 
+def _buckets(first_shards: list[int]) -> int:
+    return min(first_shards[-1], _MAX_BUCKETS)
+
+
 def _root_splits(rows: DataFrame, space: gnat.Space, degree: int) -> np.ndarray:
     shuffled = rows.orderBy(F.xxhash64("vec_id")).select("vector")
     sample = [row.vector for row in shuffled.take(gnat.CANDIDATES_PER_SPLIT * degree)]

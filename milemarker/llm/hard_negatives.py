@@ -55,7 +55,7 @@ def mine_hard_negatives(
     index = GnatIndex.build(vectors, scratch, shard_values, leaf_rows)
     mined = []
     if index is not None:
-        anchors = index.rows.where("is_anchor")
+        anchors = scratch.store(index.rows.where("is_anchor"))
         blocks = math.ceil(anchors.count() / block_anchors)
         for number in range(blocks):
             block = scratch.store(anchors.where(F.pmod(F.xxhash64("row"), blocks) == number))

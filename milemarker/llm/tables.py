@@ -102,8 +102,21 @@ class Scratch:
         self._paths[table] = path
         return table
 
+    def store_bucketed(self, rows: DataFrame, buckets: int, key: str) -> DataFrame:
+        """Like ``store``, in a layout that can be grouped by ``key`` without a shuffle."""
+        name = f"scratch_{uuid.uuid4().hex}"
+        path = storage.join_path(self._folder, name)
+        with _freeing_shuffles(self._spark):
+            writer = rows.write.bucketBy(buckets, key)
+            writer.saveAsTable(name, "parquet", path=path, compression="zstd")
+        table = self._spark.table(name)
+        # The frame now knows its layout, and an external table's files outlive its catalog entry.
+        self._spark.sql(f"DROP TABLE {name}")
+        self._paths[table] = path
+        return table
+
     def discard(self, table: DataFrame) -> None:
-        """Delete a table that ``store`` returned and that nothing will read again."""
+        """Delete a table that was stored here and that nothing will read again."""
         file_system, location = storage.locate(self._spark, self._paths.pop(table))
         file_system.delete(location, True)
 

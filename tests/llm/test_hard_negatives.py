@@ -84,17 +84,35 @@ def test_a_subtree_search_is_exact_for_any_windows(magnitude):
     assert list(zip(*found)) == expected
 
 
-def test_the_root_keeps_queries_away_from_far_clusters(spark):
+@pytest.fixture(scope="module")
+def index(spark):
+    """Twelve tight clusters and a heap of copies, in shards of about 100 rows."""
     vectors = np.floor(256 * clustered(1200, 16)).astype(int).tolist()
     rows = [(n, 0, v, float(np.dot(v, v))) for n, v in enumerate(vectors + vectors[:1] * 600)]
     schema = "vec_id long, label long, vector array<long>, squared_norm double"
     table = local_frame(spark, rows, schema)
-    index = GnatIndex.build(table, Scratch(spark, "test"), shard_values=64 * 100)
+    return GnatIndex.build(table, Scratch(spark, "test"), shard_values=64 * 100)
 
+
+@pytest.fixture
+def queries(index):
     ends = {"floors": 52_000, "ceilings": 66_000}
-    queries = index.rows.where("vec_id < 100").withColumns(
+    return index.rows.where("vec_id < 100").withColumns(
         {name: F.array(F.lit(score).cast("long")) for name, score in ends.items()}
     )
+
+
+def test_a_search_shuffles_its_queries_but_not_the_index(spark, index, queries, capsys):
+    found = index.search(index.routed(queries), 1, same_label=True)
+    found.explain()
+
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(shard") == 1 and "Bucketed: true" in plan
+    assert found.count() == 100
+    assert spark.catalog.listTables(pattern="scratch_*") == []
+
+
+def test_the_root_keeps_queries_away_from_far_clusters(index, queries):
     assert index.routed(queries).count() < 100 * index.first_shards[-1] / 3
     assert index.rows.groupBy("shard").count().agg(F.max("count")).first()[0] < 140
 
