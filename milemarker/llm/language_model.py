@@ -20,15 +20,7 @@ from pyspark.sql import functions as F
 
 from milemarker.llm.batches import MEGABYTE, ROW_BYTES
 from milemarker.llm.ngram_shards import ROLES, Shards
-from milemarker.llm.parcels import (
-    GROUPS_PER_TASK,
-    PARCEL,
-    Handler,
-    deliver,
-    of_kind,
-    returned,
-    totals,
-)
+from milemarker.llm.parcels import PARCEL, Handler, deliver, of_kind, returned, totals
 from milemarker.llm.pitman_yor import SCORES, Restaurants
 from milemarker.llm.relays import FAN_IN, Gathering
 from milemarker.llm.tables import Scratch, whole_text
@@ -40,8 +32,8 @@ SAMPLES = 3
 STRENGTH = 1.0
 BLOCK_BYTES = 6 * MEGABYTE
 
-# A sweep touches only the repeated n-grams of a shard, so a task takes more such shards.
-_SWEPT_PER_TASK = 2 * GROUPS_PER_TASK
+# A sweep touches only the repeated n-grams of a shard, so its tasks take this many times the shards.
+_SWEEP_LOAD = 2
 
 
 class _Level(NamedTuple):
@@ -154,11 +146,18 @@ def _count(
             posted = deliver(known, partial(shards.list_ngrams, n), shards.blocks)
             number = partial(shards.number_ngrams, n)
         gathering = Gathering(shards.from_blocks(n), posted, scratch)
-        stored = scratch.store(deliver([gathering.mail], number, shards.at(n)))
+        stored = scratch.store(_in_shards(shards, n, [gathering.mail], number))
         levels[n] = _Level(gathering, stored, gathering.answers(stored, f"ids {n}"))
     return levels
 
 
+def _in_shards(
+    shards: Shards, level: int, mail: list[DataFrame], step: Handler, load: int = 1
+) -> DataFrame:
+    """What the step makes of the mail in each shard of a level."""
+    return deliver(mail, step, shards.at(level), per_task=load * shards.per_task(level))
+
+
 def _discount(seen_once: int, seen_twice: int) -> float:
     """Ney's estimate, smoothed so that it lies strictly between 0 and 1."""
     return (seen_once + 1) / (seen_once + 2 * seen_twice + 2)
@@ -173,7 +172,7 @@ def _report(
         of_kind(level.shards, "repeated" if n == model.shards.order else "counts"),
         *(of_kind(sweep.seatings[n], f"seating {k}") for k, sweep in zip(model.kept, sweeps)),
     ]
-    stored = scratch.store(deliver(mail, partial(model.report, n), model.shards.at(n)))
+    stored = scratch.store(_in_shards(model.shards, n, mail, partial(model.report, n)))
     return level.gathering.answers(stored, f"report {n}")
 
 
@@ -235,5 +234,4 @@ class _Sampler:
         return weights
 
     def _at(self, level: int, mail: list[DataFrame], step: Handler) -> DataFrame:
-        per_task = GROUPS_PER_TASK if level == 1 else _SWEPT_PER_TASK
-        return deliver(mail, step, self._model.shards.at(level), per_task=per_task)
+        return _in_shards(self._model.shards, level, mail, step, _SWEEP_LOAD)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 
 from milemarker.llm import batches
-from milemarker.llm.parcels import Inbox, parcels, send, tally
+from milemarker.llm.parcels import GROUPS_PER_TASK, Inbox, parcels, send, tally
 from milemarker.llm.relays import PairRoute, Route, WordRoute, factorize, ranks
 
 ROLES = ("context", "parent")
@@ -45,8 +45,11 @@ class Shards:
 
     def at(self, level: int) -> int:
         """The number of shards of a level."""
-        shard_bytes = self.block_bytes * (_BLOCKS_PER_WORD_SHARD if level == 1 else 1)
-        return MIN_SHARDS + self.size // shard_bytes
+        return MIN_SHARDS + self.size // (self.block_bytes * _blocks_per_shard(level))
+
+    def per_task(self, level: int) -> int:
+        """How many shards of a level a task takes, so that it serves as much text at any level."""
+        return GROUPS_PER_TASK // _blocks_per_shard(level)
 
     def from_blocks(self, level: int) -> Route:
         """The route of the blocks' counts to the shards of a level."""
@@ -161,6 +164,10 @@ class Block:
         self.ngram = ngram[1:]
 
 
+def _blocks_per_shard(level: int) -> int:
+    return _BLOCKS_PER_WORD_SHARD if level == 1 else 1
+
+
 def _is_training(documents: pa.RecordBatch) -> np.ndarray:
     held_out = documents["held_out"].to_numpy(zero_copy_only=False)
     return np.repeat(~held_out, documents["n_tokens"].to_numpy())
