@@ -32,7 +32,7 @@ SAMPLES = 3
 STRENGTH = 1.0
 BLOCK_BYTES = 6 * MEGABYTE
 
-# A sweep touches only the repeated n-grams of a shard, so its tasks take this many times the shards.
+# A sweep touches only a shard's repeated n-grams, so its tasks take this many times the shards.
 _SWEEP_LOAD = 2
 
 

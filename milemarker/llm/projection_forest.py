@@ -49,8 +49,8 @@ MIN_TASKS = 64
 _LEAVES = "node long, branch long, number long, size long, together double"
 _CUT = pa.schema({"direction": pa.int32(), "cut": pa.int32(), "spared": pa.float64()})
 _VECTORS_AT_ONCE = 2048
-# The pairs at the threshold that a cut parts, for each vector that it spills. A normal difference of
-# two strips gives 0.8 in a wide branch; in a tight one, pairs crowd around the cut and give this.
+# The pairs at the threshold that a cut parts, for each vector that it spills. A normal difference
+# of two strips gives 0.8 in a wide branch; in a tight one, pairs crowd around the cut and give this.
 _PARTED_PER_SPILLED = 0.95
 
 
