@@ -9,7 +9,7 @@ pattern matching. The ledger holds positions, never the secrets themselves.
 import hashlib
 import uuid
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,13 +31,15 @@ _ENTRY = (
 class Rule:
     """A kind of secret: ``group`` of a pattern's matches, if it has ``min_length`` characters.
 
-    The group must end where the match ends, and a match must not be empty.
+    The group must end where the match ends, and a match must not be empty. With ``whole_match``
+    the span also covers what leads up to the group, whose own length still decides.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
@@ -67,6 +69,8 @@ RULES = (
     Rule("bearer", r"Bearer ([\w.~+/-]{20,}=*)", group=1),
     Rule("url_password", r"://[^\s:/@]++:([^\s/@\[]++)(?=@)", group=1),
 )
+# A report locates an assignment from the credential's name on; redaction leaves that name readable.
+REPORT_RULES = tuple(replace(rule, whole_match=rule.kind == "assign") for rule in RULES)
 
 
 @dataclass(frozen=True)
@@ -159,7 +163,7 @@ class SecretLedger:
         pair = ["address", "rule_version"]
         end = F.sum("match.advance").over(Window.partitionBy(*pair).orderBy("number"))
         span = F.struct("kind", (F.col("end") - F.col("match.length")).alias("start"), "end")
-        spans = F.collect_list(F.when(F.col("match.length") >= F.col("min_length"), span))
+        spans = F.collect_list(F.when(F.col("match.secret_length") >= F.col("min_length"), span))
         return (
             blobs.select("address", F.inline_outer(F.array(*attempts)))
             .where(F.col("rule_version").isNotNull())
@@ -185,9 +189,10 @@ def _address(versions: DataFrame, path: Sequence[str]) -> Column:
 
 
 def _matches(rule: Rule, text: Column) -> Column:
-    """Per match, the ``advance`` from the previous match's end and the secret's ``length``."""
+    """Per match, the ``advance`` from the last one's end, and its span's and secret's lengths."""
     whole, secret = (F.regexp_extract_all(text, F.lit(rule.pattern), n) for n in (0, rule.group))
     advance = F.zip_with(F.split(text, rule.pattern), whole, lambda a, b: F.length(a) + F.length(b))
-    length = F.transform(secret, lambda value: F.length(value))
-    matches = F.arrays_zip(advance.alias("advance"), length.alias("length"))
+    measured = {"length": whole if rule.whole_match else secret, "secret_length": secret}
+    lengths = (F.transform(parts, F.length).alias(name) for name, parts in measured.items())
+    matches = F.arrays_zip(advance.alias("advance"), *lengths)
     return F.when(text.rlike(rule.pattern), matches)

@@ -66,7 +66,7 @@ def test_reports_digest_what_the_operators_find(spark, tmp_path):
     )
 
     assert queries.secret_findings(spark, folder).collect() == [
-        (7, 1, 0, 0, sha256("assign:6:13"), "assign:6:13")
+        (7, 1, 0, 0, sha256("assign:0:13"), "assign:0:13")
     ]
     assert queries.benchmark_contamination(spark, folder).collect() == [
         (7, 3, 2, 2, sha256("10,9"), True)
