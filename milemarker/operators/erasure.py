@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from milemarker.functions.arithmetic import total
 from milemarker.functions.columns import flag
-from milemarker.operators.joins import key_bytes, sized_lookup
+from milemarker.operators.joins import key_bytes, never_broadcast, sized_lookup
 from milemarker.sources.schemas import TABLES, key_of
 from milemarker.sources.storage import as_table
 
@@ -32,7 +32,8 @@ def links_of(table: str) -> dict[str, str]:
 
 def erased_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     """Each ``user_id`` of the rows that has no account; signed-out rows belong to nobody."""
-    return rows.select("user_id").dropna().distinct().join(users, "user_id", "left_anti")
+    named = rows.select("user_id").dropna().distinct()
+    return named.join(never_broadcast(users), "user_id", "left_anti")
 
 
 def doomed_keys(table: str, rows: DataFrame, users: DataFrame) -> DataFrame:

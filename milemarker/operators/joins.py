@@ -29,6 +29,7 @@ def lookup(
     weight: str | None = None,
     rows_per_shard: int = ROWS_PER_SHARD,
     expands: bool = False,
+    large: bool = False,
 ) -> DataFrame:
     """Join facts to a table with few rows per key, splitting every heavy key over many tasks.
 
@@ -44,6 +45,9 @@ def lookup(
 
     Set ``expands`` when the output is far larger than the input. Judging by the input, Spark would
     use few tasks, or broadcast the facts and buffer all matches of a dimension row at once.
+
+    Set ``large`` when the dimension is a stored table that grows with the data, such as the users;
+    ``never_broadcast`` says why.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied dimension rows")
@@ -65,9 +69,20 @@ def lookup(
         tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         dealt = dealt.repartition(tasks, *shard_keys).hint("merge")
         copied = copied.repartition(tasks, *shard_keys)
+    if large:
+        copied = never_broadcast(copied)
     return dealt.join(copied, shard_keys, how).drop("_shard")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a table that grows with the data, so that its next join shuffles and sorts both sides.
+
+    Spark judges a table by its compressed files, so it takes millions of ids for a few megabytes.
+    Broadcast, they would fill hundreds on the driver and on every executor, and could not spill.
+    """
+    return rows.hint("merge")
+
+
 def key_bytes(key: str) -> Column:
     """Aggregate: the size of a narrow table with this text key, for ``sized_lookup``."""
     return total(F.octet_length(key) + _BYTES_BESIDE_KEY)
@@ -90,7 +105,7 @@ def sized_lookup(
     if dimension_bytes <= BROADCAST_BYTES:
         joined = facts.join(F.broadcast(dimension), list(on), "left")
     else:
-        joined = lookup(facts, dimension, on, spread_by=spread_by, census=census)
+        joined = lookup(facts, dimension, on, spread_by=spread_by, census=census, large=True)
     return joined.select(*facts.columns, *(name for name in dimension.columns if name not in on))
 
 

@@ -107,6 +107,13 @@ def test_lists_too_large_to_broadcast_purge_the_same_rows(warehouse, monkeypatch
     assert_same_rows(tuples(left, "event_id", "vehicle_id", "touchpoint_id"), EVENTS_LEFT)
 
 
+def test_the_accounts_are_not_broadcast_however_small_their_files(warehouse, capsys):
+    erased = erasure.erased_users(warehouse.events, warehouse.users)
+    assert sorted(erased.collect()) == [("gone",), ("gone too",)]
+    erased.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def _purge(warehouse: Warehouse, stop_after: str | None = None) -> dict[str, tuple]:
     counts = purge_erased_owners(warehouse.spark, warehouse.folder, stop_after)
     return {row.table_name: row[1:] for row in counts.collect()}
