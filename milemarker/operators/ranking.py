@@ -14,13 +14,19 @@ from milemarker.functions.columns import ColumnOrName
 from milemarker.sources.storage import materialize
 
 
-def ranked(rows: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str] = ()) -> DataFrame:
+def ranked(
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    within: Sequence[str] = (),
+    slices: int | None = None,
+) -> DataFrame:
     """Add each row's gapless ``position`` from 1, and the ``population`` it is ranked among.
 
     ``order`` should end in a unique key, which makes positions repeatable and lets ties spread
     over several slices. ``within`` restarts the count for a handful of groups of any size.
+    The result's partitions are the slices, in order; by default Spark chooses how many.
     """
-    pieces = _sorted_pieces(rows, order, within)
+    pieces = _sorted_pieces(rows, order, within, slices)
     placed = _with_offsets(pieces, F.count("*"), within)
     position = F.col("_before") + F.col("_row") - F.col("_first_row") + 1
     return placed.select(*rows.columns, position.alias("position"), "population")
@@ -79,7 +85,7 @@ def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> Data
 
 
 def _sorted_pieces(
-    rows: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str]
+    rows: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str], slices: int | None = None
 ) -> DataFrame:
     """Sort the rows and name their ``_piece``: the part of one group that lies in one slice.
 
@@ -88,7 +94,12 @@ def _sorted_pieces(
     """
     piece = F.struct(F.spark_partition_id().alias("_slice"), *within)
     labels = {"_piece": piece, "_row": F.monotonically_increasing_id()}
-    return materialize(rows.orderBy(*within, *order).withColumns(labels))
+    keys = [*within, *order]
+    if slices:
+        in_order = rows.repartitionByRange(slices, *keys).sortWithinPartitions(*keys)
+    else:
+        in_order = rows.orderBy(*keys)
+    return materialize(in_order.withColumns(labels))
 
 
 def _with_offsets(pieces: DataFrame, size: Column, within: Sequence[str]) -> DataFrame:
