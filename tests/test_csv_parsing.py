@@ -4,9 +4,11 @@ import csv
 import datetime
 import io
 import random
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -80,6 +82,34 @@ def test_parsed_records_never_go_back_to_the_text(spark, tmp_path):
     assert tuples(parsed, "values.user_id", "status") == [("u", "loaded")]
 
 
+def test_sound_events_are_parsed_by_methods_short_enough_to_compile(
+    spark, tmp_path, monkeypatch, capsys
+):
+    schema, path, write = TABLES["app_events"], tmp_path / "events.csv", DataFrameWriter.parquet
+    path.write_text(",".join(schema.names) + '\ne,"",,2025-01-01,"a,b",,,,,,2025-01-01 08:00:00\n')
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain("codegen")
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    parsed = csv_parsing.parse_csv(spark, "app_events", str(path), schema)
+
+    assert tuples(parsed, "values.user_id", "values.event_name") == [(None, "a,b")]
+    # The JVM only interprets a method of over 8,000 bytes.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_records_name_their_own_file(spark, tmp_path):
+    for name in ("one", "two", "three"):
+        (tmp_path / f"{name}.csv").write_text(f'"a",b\n{name},1\n')
+    schema = StructType.fromDDL("a string, b int")
+    parsed = csv_parsing.parse_csv(spark, "notes", str(tmp_path), schema).collect()
+    assert sorted((Path(row.source_file).stem, row["values"].a) for row in parsed) == [
+        (name, name) for name in ("one", "three", "two")
+    ]
+
+
 def test_each_record_gets_the_first_status_that_applies(parse):
     lines = {
         b'17" wheel,2025-01-01': "loaded",
