@@ -23,6 +23,7 @@ def renewal_propensity(subscriptions: DataFrame, user_features: DataFrame) -> Da
         ["user_id"],
         spread_by="subscription_id",
         census=subscriptions,
+        large=True,
     )
     periods = materialize(
         described.select("subscription_id", "renewed", *PERIOD_CATEGORIES, *SNAPSHOT_NUMBERS)

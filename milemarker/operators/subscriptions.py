@@ -24,7 +24,7 @@ def subscription_terms(orders: DataFrame, products: DataFrame, users: DataFrame)
     sold = distinct_orders(
         subscribed, "user_id", "product_id", "order_timestamp", "subscription_months"
     )
-    staged = lookup(sold, renewing, ["user_id"], spread_by="order_id", census=orders)
+    staged = lookup(sold, renewing, ["user_id"], spread_by="order_id", census=orders, large=True)
     return staged.select(
         "order_id",
         "user_id",
