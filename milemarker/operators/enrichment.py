@@ -14,7 +14,7 @@ from milemarker.functions.predicates import (
 )
 from milemarker.operators.facts import attach, distinct_touches
 from milemarker.operators.frames import union_all
-from milemarker.operators.joins import lookup
+from milemarker.operators.joins import lookup, never_broadcast
 from milemarker.vocabulary import INTENT
 
 # Vehicle age buckets with their last day; older vehicles fall in the open bucket.
@@ -52,9 +52,9 @@ def user_profile(
     model or an audience than any other owner.
     """
     return (
-        users.join(_main_vehicle(vehicles), "user_id")
-        .join(user_features, "user_id")
-        .join(assignments, "user_id")
+        users.join(never_broadcast(_main_vehicle(vehicles)), "user_id")
+        .join(never_broadcast(user_features), "user_id")
+        .join(never_broadcast(assignments), "user_id")
         .select("*", *_age_columns())
     )
 

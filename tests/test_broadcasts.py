@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from milemarker.plans import lifecycle, owners
+from milemarker.plans import lifecycle, outreach, owners
 from tests.builders import assignment, event, order, user, write_warehouse
 
 ROWS = {
@@ -23,6 +23,7 @@ ROWS = {
     [
         lifecycle.events_in_window,
         owners.vehicle_age_and_warranty,
+        outreach.target_campaigns,
     ],
 )
 def test_owners_are_joined_by_sorting(spark, tmp_path, monkeypatch, capsys, plan):
