@@ -24,6 +24,7 @@ ROWS = {
         lifecycle.events_in_window,
         owners.vehicle_age_and_warranty,
         outreach.target_campaigns,
+        outreach.recommend_offers,
     ],
 )
 def test_owners_are_joined_by_sorting(spark, tmp_path, monkeypatch, capsys, plan):
