@@ -55,7 +55,8 @@ class EventLoad(StreamJob):
 
     def _store(self, batch: DataFrame, number: int) -> None:
         rejected = F.col("reason").isNotNull()
-        # Ranges spread a busy day over many writers and still give a quiet day only one file.
-        accepted = batch.where(~rejected).repartitionByRange("event_timestamp", "event_id")
+        # This spreads a busy day over many writers and still gives a quiet day only one file.
+        # Ranges would do the same, but read the whole batch once more to find their bounds.
+        accepted = batch.where(~rejected).hint("rebalance", "event_timestamp")
         self.stored.write(accepted, number)
         self.quarantine.write(batch.where(rejected), number)

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from milemarker.sources.batch_table import BatchTable
 from milemarker.streaming.activity import DailyActivity, ServiceActiveRate, UserActivity
 from milemarker.streaming.event_load import EventLoad
 from milemarker.streaming.experiment_monitor import ExperimentMonitor
@@ -87,6 +88,23 @@ def test_each_event_ends_up_once_and_unchanged_in_one_table(spark, table, tmp_pa
     assert reasons == [("e3", "missing_user"), ("e4", "dated_after_arrival")]
 
 
+def test_a_day_gets_one_file_without_a_sampling_pass(spark, tmp_path, monkeypatch, capsys):
+    write = BatchTable.write
+
+    def explain_and_write(stored, rows, batch):
+        rows.explain()
+        write(stored, rows, batch)
+
+    monkeypatch.setattr(BatchTable, "write", explain_and_write)
+    live = Live(spark, tmp_path, EventLoad)
+
+    summary = live.run(app_events=[event(f"e{n}", "a", "app_login", n % 2) for n in range(60)])
+
+    assert summary == [(day(0), 30, 0, 0), (day(1), 30, 0, 0)]
+    assert len(live.job.stored.read().inputFiles()) == 2
+    assert "rangepartitioning" not in capsys.readouterr().out
+
+
 def test_a_late_older_event_counts_but_is_not_the_last_one(spark, tmp_path):
     login = event("e2", "a", "app_login", 5)
     live = Live(spark, tmp_path, UserActivity)
