@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milemarker.functions.predicates import is_delivered, is_event, is_high_pressure, is_paid
+from milemarker.operators.joins import never_broadcast
 
 
 def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
@@ -89,7 +90,8 @@ def event_days(events: DataFrame, **names: str) -> DataFrame:
 
 def attach(users: DataFrame, *summaries: DataFrame) -> DataFrame:
     """Add summaries that have one row per user; all the joins share one partitioning."""
-    return reduce(lambda left, right: left.join(right, "user_id", "left"), summaries, users)
+    shuffled = map(never_broadcast, summaries)
+    return reduce(lambda left, right: left.join(right, "user_id", "left"), shuffled, users)
 
 
 def latest(rows: DataFrame, day: str) -> Column:

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from milemarker.plans import lifecycle, outreach, owners
+from milemarker.plans import lifecycle, modeling, outreach, owners
 from tests.builders import assignment, event, order, user, write_warehouse
 
 ROWS = {
@@ -26,6 +26,7 @@ ROWS = {
         outreach.target_campaigns,
         outreach.recommend_offers,
         outreach.contact_plan,
+        modeling.stratified_split,
     ],
 )
 def test_owners_are_joined_by_sorting(spark, tmp_path, monkeypatch, capsys, plan):
