@@ -27,6 +27,7 @@ ROWS = {
         outreach.recommend_offers,
         outreach.contact_plan,
         modeling.stratified_split,
+        outreach.margin_routed_contacts,
     ],
 )
 def test_owners_are_joined_by_sorting(spark, tmp_path, monkeypatch, capsys, plan):
